@@ -1,0 +1,38 @@
+"""A first look at a warehouse: which tables it holds, how large they are and what their rows look like."""
+
+from __future__ import annotations
+
+from collections.abc import Container, Mapping
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from stocktally.profiling.tables import previews, table_sizes
+from stocktally.session import run_concurrently
+from stocktally.sources.warehouse import Warehouse
+
+
+@dataclass(frozen=True)
+class Overview:
+    """The stored tables ``table_sizes`` and ``table_previews``."""
+
+    sizes: DataFrame
+    previews: DataFrame
+
+
+def find_tables(warehouse: Warehouse, only: Container[str] | None = None) -> dict[str, DataFrame]:
+    """List a warehouse and read its tables, or ``only`` some of them, with the schemas they were stored with."""
+    names = [name for name in warehouse.names() if only is None or name in only]
+    if not names:
+        raise FileNotFoundError(f"found no tables in {warehouse.root}")
+    return run_concurrently(warehouse.spark, {name: partial(warehouse.read, name) for name in names})
+
+
+def store_overview(tables: Mapping[str, DataFrame], destination: Warehouse) -> Overview:
+    """Store the size and a preview of each table."""
+    writes = {
+        "sizes": lambda: destination.replace("table_sizes", table_sizes(tables)),
+        "previews": lambda: destination.replace("table_previews", previews(tables)),
+    }
+    return Overview(**run_concurrently(destination.spark, writes))
