@@ -14,8 +14,8 @@ from stocktally.plans.summary import store_summary
 from stocktally.sources.scratch import materialize
 from stocktally.sources.tables import read_sources
 from stocktally.sources.warehouse import Warehouse
-from stocktally.summary.build import PRODUCT_KEY
-from stocktally.summary.queries import profitable_rows, summary_rows
+from stocktally.summary.build import PRODUCT_KEY, summary_of
+from stocktally.summary.queries import profitable_rows
 
 _ORDER_FIGURES = ("total_purchase_quantity", "total_purchase_dollars")
 _MARGIN_FIGURES = ("total_sales_dollars", "profit_margin")
@@ -29,7 +29,7 @@ def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the profitable rows with unit price, order size and unsold value as CSV, and read them back."""
-    return export_analysis(_stored(spark, data_dir, "*"), Warehouse.temporary(spark).folder("analysis_export"))
+    return export_analysis(_stored(spark, data_dir, "*"), Warehouse.temporary(spark))
 
 
 def brand_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def unsold_capital_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unprofitable_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unsold and loss-making products, with the capital they tie up."""
-    return stock.unprofitable(summary_rows(spark, data_dir))
+    return stock.unprofitable(summary_of(spark, data_dir))
 
 
 def performance_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql.types import StructType
 
 from stocktally.ingest.lines import NUMBER_PARSERS, Layout
@@ -20,6 +23,29 @@ SOURCE_NUMBER_TYPES = {
 SALES_EXPORT_SCHEMA = StructType([column for column in SOURCE_SCHEMAS[SALES] if column.name != "loaded_at"])
 
 
-def source_layout(header_line: str) -> Layout:
+@dataclass(frozen=True)
+class Naming:
+    """How an exporting system names things, where that differs from the source tables.
+
+    ``export_names`` maps a table to its file name without ``.csv``, such as ``{"store_sales": "sales"}``.
+    With ``snake_case_headers``, a header like ``VendorNumber`` is read as ``vendor_number``.
+    """
+
+    export_names: Mapping[str, str] = field(default_factory=dict)
+    snake_case_headers: bool = False
+
+    def __post_init__(self) -> None:
+        if unknown := set(self.export_names) - set(SOURCE_SCHEMAS):
+            raise ValueError(f"{sorted(unknown)} are not among the source tables {list(SOURCE_SCHEMAS)}")
+
+    def export_of(self, table: str) -> str:
+        """The name of the export that holds a source table."""
+        return self.export_names.get(table, table)
+
+
+SAME_NAMES = Naming()
+
+
+def source_layout(header_line: str, naming: Naming = SAME_NAMES) -> Layout:
     """The layout of a source export with this header, in whatever order it has its columns."""
-    return Layout(header_line, SOURCE_NUMBER_TYPES)
+    return Layout(header_line, SOURCE_NUMBER_TYPES, naming.snake_case_headers)

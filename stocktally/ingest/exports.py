@@ -22,7 +22,6 @@ REJECT_SCHEMA = schema_of(source_file=StringType(), line_text=StringType(), reas
 class Export:
     """One table's CSV: a UTF-8 file, or a folder of parts that all start with the same header."""
 
-    table: str
     path: str
     header_line: str
     parts: tuple[Entry, ...]
@@ -42,10 +41,12 @@ class SortedLines:
 
 
 def find_exports(spark: SparkSession, folder: str) -> dict[str, Export]:
-    """The exports in a folder by table name: everything whose name ends in ``.csv``, less that ending."""
-    entries = Location(spark, folder).entries()
-    exports = [_export(spark, entry) for entry in entries if entry.name.endswith(CSV_SUFFIX)]
-    return {export.table: export for export in exports}
+    """Everything in a folder whose name ends in ``.csv`` and is not hidden, by its name without that ending."""
+    return {
+        entry.name.removesuffix(CSV_SUFFIX): _export(spark, entry)
+        for entry in Location(spark, folder).entries()
+        if entry.name.endswith(CSV_SUFFIX) and not entry.is_hidden
+    }
 
 
 def with_source_file(text: DataFrame) -> DataFrame:
@@ -80,4 +81,4 @@ def _export(spark: SparkSession, entry: Entry) -> Export:
     parts = Location(spark, entry.path).entries() if entry.is_folder else [entry]
     parts = [part for part in parts if part.size and not (part.is_folder or part.is_hidden)]
     header_line = Location(spark, parts[0].path).first_line() if parts else ""
-    return Export(entry.name.removesuffix(CSV_SUFFIX), entry.path, header_line, tuple(parts))
+    return Export(entry.path, header_line, tuple(parts))

@@ -8,6 +8,7 @@ file of any size can be split between tasks.
 from __future__ import annotations
 
 import csv
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -61,18 +62,25 @@ def header_names(header_line: str) -> list[str]:
     return next(csv.reader([header_line])) or [""]
 
 
+def snake_case(name: str) -> str:
+    """``VendorNumber`` as ``vendor_number``, and ``PONumber`` or ``PO Number`` as ``po_number``."""
+    return re.sub(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])| +", "_", name.strip()).lower()
+
+
 @dataclass(frozen=True)
 class Layout:
     """A file's header, and the type of each of its number columns; all other columns are text."""
 
     header_line: str
     number_types: Mapping[str, DataType] = field(default_factory=dict)
+    snake_case_names: bool = False
 
     @cached_property
     def columns(self) -> list[str]:
         """The header's names. A blank or repeated one gets its position appended, so that no column is lost."""
         names: list[str] = []
         for position, name in enumerate(header_names(self.header_line), start=1):
+            name = snake_case(name) if self.snake_case_names else name
             while not name or name.lower() in map(str.lower, names):
                 name = f"{name or 'column'}_{position}"
             names.append(name)

@@ -1,9 +1,11 @@
 """Pearson correlation of all pairs of columns, each pair on the rows where both are finite.
 
-Each task reduces its rows to a few small matrices by matrix products, and Spark combines those.
-One SQL aggregate per pair would be too wide for code generation, and MLlib cannot skip missing
-values pair by pair. Moments are kept about their means and combined as in Chan, Golub and LeVeque,
-"Algorithms for Computing the Sample Variance" (1983), so large ids lose no precision.
+Each task reduces its rows to a few small matrices by matrix products, and Spark combines those as in
+Chan, Golub and LeVeque, "Algorithms for Computing the Sample Variance" (1983). One SQL aggregate per
+pair would be too wide for code generation, and MLlib cannot skip missing values pair by pair.
+
+A mean is kept as its distance from an anchor, which is one of the values. Large ids therefore lose
+no precision, and a constant column has a spread of exactly 0.
 """
 
 from __future__ import annotations
@@ -19,13 +21,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocktally.functions.arithmetic import sum_or_zero
 from stocktally.operators.joins import union_all
 from stocktally.operators.variables import numeric_columns
 from stocktally.sources.warehouse import column_named
 
 _TASK_SCHEMA = (
-    "pair_no long, count double, mean_a double, mean_b double, squares_a double, squares_b double, "
-    "products double, least_a double, least_b double, greatest_a double, greatest_b double"
+    "pair_no long, count long, products double, anchor_a double, anchor_b double, "
+    "mean_a double, mean_b double, squares_a double, squares_b double"
 )
 
 
@@ -36,32 +39,27 @@ def correlations(frame: DataFrame, names: Sequence[str] | None = None) -> DataFr
     every_pair = frame.sparkSession.range(0, len(names) ** 2, 1, 1).toDF("pair_no")
     per_task = union_all([numbers.mapInArrow(_task_moments, _TASK_SCHEMA), every_pair])
 
+    # Restate each task's means as distances from a common anchor, and then from the overall mean.
     count, pair = F.col("count"), Window.partitionBy("pair_no")
-    shift_a, shift_b = F.col("shift_a"), F.col("shift_b")
-    shifts = {
-        f"shift_{side}": F.col(f"mean_{side}") - F.sum(count * F.col(f"mean_{side}")).over(pair) / F.sum(count).over(pair)
-        for side in "ab"
-    }
-    combined = (
-        per_task.withColumns(shifts)
-        .groupBy("pair_no")
-        .agg(
-            F.sum(count).alias("count"),
-            F.sum(F.col("squares_a") + count * shift_a * shift_a).alias("squares_a"),
-            F.sum(F.col("squares_b") + count * shift_b * shift_b).alias("squares_b"),
-            F.sum(F.col("products") + count * (shift_a * shift_b)).alias("products"),
-            ((F.min("least_a") < F.max("greatest_a")) & (F.min("least_b") < F.max("greatest_b"))).alias("both_vary"),
-        )
-    )
-
+    for side in "ab":
+        anchor, mean = F.col(f"anchor_{side}"), F.col(f"mean_{side}")
+        per_task = per_task.withColumn(f"mean_{side}", anchor - F.min(anchor).over(pair) + mean)
+        per_task = per_task.withColumn(f"mean_{side}", mean - F.sum(count * mean).over(pair) / F.sum(count).over(pair))
+
+    mean_a, mean_b = F.col("mean_a"), F.col("mean_b")
+    spread_a = F.sqrt(F.sum(F.col("squares_a") + count * mean_a * mean_a))
+    spread_b = F.sqrt(F.sum(F.col("squares_b") + count * mean_b * mean_b))
+    pearson = F.try_divide(F.sum(F.col("products") + count * (mean_a * mean_b)), spread_a * spread_b)
     a, b = F.floor(F.col("pair_no") / len(names)), F.col("pair_no") % len(names)
-    pearson = F.try_divide("products", F.sqrt("squares_a") * F.sqrt("squares_b"))
-    bounded = F.when((a == b) | (pearson > 1), 1.0).when(pearson < -1, -1.0).otherwise(pearson)
-    return combined.select(
-        F.lit(names)[a].alias("column_a"),
-        F.lit(names)[b].alias("column_b"),
-        F.coalesce(count.cast("long"), F.lit(0)).alias("pair_count"),
-        F.when(F.col("both_vary"), bounded).alias("correlation"),
+    return (
+        per_task.groupBy("pair_no")
+        .agg(sum_or_zero(count).alias("pair_count"), pearson.alias("pearson"))
+        .select(
+            F.lit(names)[a].alias("column_a"),
+            F.lit(names)[b].alias("column_b"),
+            "pair_count",
+            F.when((a == b) | (F.abs("pearson") > 1), F.signum("pearson")).otherwise(F.col("pearson")).alias("correlation"),
+        )
     )
 
 
@@ -69,11 +67,10 @@ class _Moments(NamedTuple):
     """Entry [a, b] of each matrix describes column a on the rows where both a and b are finite."""
 
     count: np.ndarray
+    products: np.ndarray
+    anchor: np.ndarray
     mean: np.ndarray
     squares: np.ndarray
-    products: np.ndarray
-    least: np.ndarray
-    greatest: np.ndarray
 
 
 def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,10 +79,9 @@ def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     if first is None:
         return
     total = reduce(_combined, parts, first)
-    figures = {"pair_no": np.arange(total.count.size), "count": total.count}
-    figures |= {"mean_a": total.mean, "mean_b": total.mean.T, "squares_a": total.squares, "squares_b": total.squares.T}
-    figures |= {"products": total.products, "least_a": total.least, "least_b": total.least.T}
-    figures |= {"greatest_a": total.greatest, "greatest_b": total.greatest.T}
+    figures = {"pair_no": np.arange(total.count.size), "count": total.count, "products": total.products}
+    for name in ("anchor", "mean", "squares"):
+        figures |= {f"{name}_a": getattr(total, name), f"{name}_b": getattr(total, name).T}
     seen = total.count.ravel() > 0
     yield pa.record_batch({name: matrix.ravel()[seen] for name, matrix in figures.items()})
 
@@ -100,30 +96,27 @@ def _batch_moments(batch: pa.RecordBatch) -> Iterator[_Moments]:
     for rows in np.split(order, starts):
         block = np.where(present[rows[0]], values[rows], 0.0)
         paired = np.outer(present[rows[0]], present[rows[0]])
-        mean = block[0] + (block - block[0]).mean(axis=0)
-        centred = block - mean
+        anchor = block[0]
+        mean = (block - anchor).mean(axis=0)
+        centred = block - anchor - mean
         products = centred.T @ centred
         yield _Moments(
-            count=paired * float(len(block)),
-            mean=paired * mean[:, None],
-            squares=paired * products.diagonal()[:, None],
-            products=products,
-            least=np.where(paired, block.min(axis=0)[:, None], np.inf),
-            greatest=np.where(paired, block.max(axis=0)[:, None], -np.inf),
+            paired * len(block), products, *(paired * figure[:, None] for figure in (anchor, mean, products.diagonal()))
         )
 
 
 def _combined(left: _Moments, right: _Moments) -> _Moments:
     count = left.count + right.count
+    anchor = np.where(left.count > 0, left.anchor, right.anchor)
+    gap = right.anchor - anchor + right.mean - left.mean
     right_share = right.count / np.maximum(count, 1)
-    gap, weight = right.mean - left.mean, left.count * right_share
+    weight = left.count * right_share
     return _Moments(
         count=count,
+        products=left.products + right.products + weight * (gap * gap.T),
+        anchor=anchor,
         mean=left.mean + gap * right_share,
         squares=left.squares + right.squares + weight * gap * gap,
-        products=left.products + right.products + weight * (gap * gap.T),
-        least=np.minimum(left.least, right.least),
-        greatest=np.maximum(left.greatest, right.greatest),
     )
 
 

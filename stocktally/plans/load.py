@@ -6,7 +6,7 @@ Each table is replaced whole, and the lines that it rejects replace the quaranti
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from stocktally.functions.arithmetic import sum_or_zero
-from stocktally.ingest.declared import source_layout
+from stocktally.ingest.declared import SAME_NAMES, Naming, source_layout
 from stocktally.ingest.exports import REJECT_SCHEMA, Export, find_exports, sorted_lines
 from stocktally.ingest.inference import with_inferred_types
 from stocktally.ingest.lines import Layout
@@ -39,20 +39,23 @@ def load_folder(folder: str, destination: Warehouse) -> DataFrame:
     """Load every export into a table named after it, with inferred types, and return the :func:`load_report`."""
     exports = find_exports(destination.spark, folder)
     loads = {
-        table: partial(_load, export, Layout(export.header_line), destination, with_inferred_types)
+        table: partial(_load, export, Layout(export.header_line), destination, table, infer_types=True)
         for table, export in exports.items()
     }
     run_concurrently(destination.spark, loads)
     return load_report(destination, exports)
 
 
-def load_sources(folder: str, destination: Warehouse) -> None:
-    """Load the four source exports under their declared types. Extra columns are kept; an absent file is an empty table."""
+def load_sources(folder: str, destination: Warehouse, naming: Naming = SAME_NAMES) -> None:
+    """Load the four source exports under their declared types, keeping extra columns.
+
+    An absent file gives an empty table.
+    """
     exports = find_exports(destination.spark, folder)
 
     def load(table: str) -> None:
-        if table in exports:
-            _load(exports[table], source_layout(exports[table].header_line), destination)
+        if export := exports.get(naming.export_of(table)):
+            _load(export, source_layout(export.header_line, naming), destination, table)
         else:
             log.warning("%s has no export of %s; the table is now empty", folder, table)
             destination.replace(table, empty_frame(destination.spark, SOURCE_SCHEMAS[table]))
@@ -61,9 +64,9 @@ def load_sources(folder: str, destination: Warehouse) -> None:
     run_concurrently(destination.spark, {table: partial(load, table) for table in SOURCE_SCHEMAS})
 
 
-def load_and_summarise(folder: str, destination: Warehouse) -> StoredSummary:
+def load_and_summarise(folder: str, destination: Warehouse, naming: Naming = SAME_NAMES) -> StoredSummary:
     """Load the four source exports, then build the summary from the stored tables."""
-    load_sources(folder, destination)
+    load_sources(folder, destination, naming)
     return store_summary(read_sources(destination.spark, destination.root), destination)
 
 
@@ -85,12 +88,10 @@ def load_report(warehouse: Warehouse, tables: Collection[str]) -> DataFrame:
     return union_all([empty_frame(warehouse.spark, _REPORT_SCHEMA), *map(counts, tables)])
 
 
-def _load(
-    export: Export, layout: Layout, destination: Warehouse, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> None:
+def _load(export: Export, layout: Layout, destination: Warehouse, table: str, infer_types: bool = False) -> None:
     with sorted_lines(export.lines(destination.spark), layout) as lines:
         if lines.headed_files != len(export.parts):
             raise ValueError(f"not every file of {export.path} starts with the header {export.header_line!r}")
-        destination.replace(export.table, finish(lines.accepted))
-        destination.quarantine.replace(export.table, lines.rejected)
-    log.info("loaded %s into %s", export.path, destination.path(export.table))
+        destination.replace(table, with_inferred_types(lines.accepted) if infer_types else lines.accepted)
+        destination.quarantine.replace(table, lines.rejected)
+    log.info("loaded %s into %s", export.path, destination.path(table))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktally.forecasting.settings import DEFAULT_FORECAST, ForecastSettings
+from stocktally.ingest.declared import SAME_NAMES, Naming
 from stocktally.ingest.exports import find_exports
 from stocktally.operators.joins import union_all
 from stocktally.operators.ranking import TOP_COUNT
@@ -43,6 +44,7 @@ def refresh(
     destination: Warehouse,
     settings: ForecastSettings = DEFAULT_FORECAST,
     vendor_count: int | None = TOP_COUNT,
+    naming: Naming = SAME_NAMES,
 ) -> DataFrame:
     """Run the four stages on a folder of exports, and return the number of rows in each result table.
 
@@ -51,7 +53,7 @@ def refresh(
     """
     spark, root = destination.spark, destination.root
     stages = (
-        _Stage("load", tuple(SOURCE_SCHEMAS), lambda: load_sources(folder, destination)),
+        _Stage("load", tuple(SOURCE_SCHEMAS), lambda: load_sources(folder, destination, naming)),
         _Stage("summary", (SUMMARY_TABLE,), lambda: store_summary(read_sources(spark, root), destination)),
         _Stage("training", (METRICS_TABLE,), lambda: train_and_compare(destination.read(SUMMARY_TABLE), destination)),
         _Stage(
@@ -61,7 +63,7 @@ def refresh(
         ),
     )
     journal = Location(spark, destination.folder("_refresh"))
-    run_no = _resume_or_begin(journal, _fingerprint(spark, folder, settings, vendor_count), stages[-1])
+    run_no = _resume_or_begin(journal, _fingerprint(spark, folder, naming, settings, vendor_count), stages[-1])
     for stage in stages:
         marker = _marker(journal, run_no, stage)
         if marker.exists():
@@ -93,10 +95,11 @@ def _marker(journal: Location, run_no: int, stage: _Stage) -> Location:
     return journal / f"done-{run_no:06d}-{stage.name}.json"
 
 
-def _fingerprint(spark: SparkSession, folder: str, *choices: object) -> str:
+def _fingerprint(spark: SparkSession, folder: str, naming: Naming, *choices: object) -> str:
     """A digest of the source exports' paths, sizes and times of change, and of the run's settings."""
-    exports = [export for export in find_exports(spark, folder).values() if export.table in SOURCE_SCHEMAS]
-    return hashlib.sha256(repr((exports, choices)).encode()).hexdigest()
+    exports = find_exports(spark, folder)
+    used = [exports.get(naming.export_of(table)) for table in SOURCE_SCHEMAS]
+    return hashlib.sha256(repr((used, naming, choices)).encode()).hexdigest()
 
 
 def _row_count(warehouse: Warehouse, table: str, stage_no: int) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +10,12 @@ from pyspark.sql import functions as F
 from stocktally.analysis import brands, order_sizes, stock, vendors
 from stocktally.analysis.segments import Segments
 from stocktally.operators.joins import union_all
-from stocktally.session import run_concurrently
 from stocktally.sources.csv_export import read_csv, write_csv
 from stocktally.sources.warehouse import Warehouse
 from stocktally.summary.build import profitable
 
 HEADLINES_TABLE = "analysis_report"
+EXPORT_FOLDER = "analysis_export"
 
 
 def store_report(summary: DataFrame, destination: Warehouse) -> DataFrame:
@@ -26,7 +25,7 @@ def store_report(summary: DataFrame, destination: Warehouse) -> DataFrame:
     """
     rows = profitable(summary)
     segments = Segments.by_quartiles(rows)
-    questions: dict[str, Callable[[], DataFrame]] = {
+    questions = {
         "promotion_candidates": lambda: brands.products_to_promote(rows),
         "procurement_concentration": lambda: vendors.concentration(
             destination.replace("purchase_pareto", vendors.pareto(rows))
@@ -40,20 +39,16 @@ def store_report(summary: DataFrame, destination: Warehouse) -> DataFrame:
         "unsold_capital_total": lambda: stock.unsold_capital(rows),
         "unsold_capital_by_vendor": lambda: stock.most_unsold_capital(rows),
     }
+    return destination.replace(HEADLINES_TABLE, _headlines(summary, destination.replace_all(questions)))
 
-    def answer(name: str) -> DataFrame:
-        return destination.replace(name, questions[name]())
 
-    answers = run_concurrently(destination.spark, {name: partial(answer, name) for name in questions})
-    return destination.replace(HEADLINES_TABLE, _headlines(summary, answers))
-
-
-def export_analysis(summary: DataFrame, folder: str) -> DataFrame:
-    """Replace a CSV export of the profitable rows of a stored summary, and return it as read back.
+def export_analysis(summary: DataFrame, destination: Warehouse) -> DataFrame:
+    """Replace the CSV export of the profitable rows of a stored summary, and return it as read back.
 
     Each row also has its unit price, order size and unsold value.
     """
     rows = order_sizes.with_order_size(profitable(summary)).withColumn("unsold_inventory_value", stock.unsold_value())
+    folder = destination.folder(EXPORT_FOLDER)
     write_csv(rows, folder)
     return read_csv(summary.sparkSession, folder, rows.schema)
 

@@ -8,7 +8,7 @@ from stocktally.plans.training import train_and_compare
 from stocktally.prediction import regression
 from stocktally.sources.scratch import materialize
 from stocktally.sources.warehouse import Warehouse
-from stocktally.summary.queries import summary_rows
+from stocktally.summary.build import summary_of
 
 
 def predict_linear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(summary_rows(spark, data_dir).select(*regression.EXAMPLE_COLUMNS))
+    return materialize(summary_of(spark, data_dir).select(*regression.EXAMPLE_COLUMNS))
 
 
 def _held_out_predictions(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:

@@ -3,31 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stocktally.operators import distributions
 from stocktally.operators.correlation import correlations
 from stocktally.operators.variables import Variables, numeric_columns
-from stocktally.plans.overview import find_tables, store_overview
+from stocktally.plans.profile import SIZES_TABLE, find_tables, store_overview
 from stocktally.profiling import sketches, tables, vendors
 from stocktally.sources.scratch import materialize
 from stocktally.sources.tables import INVOICES, PURCHASES, SALES, SOURCE_SCHEMAS, read_source, read_sources
 from stocktally.sources.warehouse import Warehouse
-from stocktally.summary.build import PRODUCT_KEY, is_profitable, raw_summary
-from stocktally.summary.queries import profitable_rows, summary_rows
+from stocktally.summary.build import PRODUCT_KEY, TEXT_COLUMNS, populations, raw_summary, summary_of
+from stocktally.summary.queries import profitable_rows
 
 DRILLDOWN_VENDOR = 4466
-TEXT_COLUMNS = ("vendor_name", "description")
 
 
 def raw_table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which source tables exist, how large they are and how many of their rows differ; previews are stored too."""
-    return store_overview(find_tables(Warehouse(spark, data_dir), SOURCE_SCHEMAS), Warehouse.temporary(spark)).sizes
+    return store_overview(_source_tables(spark, data_dir), Warehouse.temporary(spark))[SIZES_TABLE]
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, type, nulls and different values of every column of the source tables."""
-    return tables.column_profiles(find_tables(Warehouse(spark, data_dir), SOURCE_SCHEMAS))
+    return tables.column_profiles(_source_tables(spark, data_dir))
 
 
 def vendor_drilldown(spark: SparkSession, data_dir: str, vendor: int = DRILLDOWN_VENDOR) -> DataFrame:
@@ -96,11 +94,14 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_values(read_source(spark, data_dir, PURCHASES), TEXT_COLUMNS)
 
 
+def _source_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return find_tables(Warehouse(spark, data_dir), only=SOURCE_SCHEMAS)
+
+
 def _summary_numbers(spark: SparkSession, data_dir: str) -> Variables:
-    summary = summary_rows(spark, data_dir)
+    summary = summary_of(spark, data_dir)
     return Variables.of_columns(materialize(summary.select(*numeric_columns(summary))))
 
 
 def _shapes_by_population(spark: SparkSession, data_dir: str) -> distributions.Shapes:
-    populations = {"all": F.lit(True), "profitable": is_profitable()}
-    return distributions.Shapes.measure(_summary_numbers(spark, data_dir).split("population", populations))
+    return distributions.Shapes.measure(_summary_numbers(spark, data_dir).split("population", populations()))

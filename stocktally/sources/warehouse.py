@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from stocktally.session import run_concurrently
 from stocktally.sources.files import Location, literal_path
 from stocktally.sources.keyed_table import KeyedTable
 from stocktally.sources.scratch import scratch_folder
@@ -82,6 +85,14 @@ class Warehouse:
         """Create or replace a table, schema included, and return its stored rows."""
         return self._overwrite(name, rows, rows.schema)
 
+    def replace_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Build and replace several independent tables side by side."""
+
+        def build_and_replace(name: str) -> DataFrame:
+            return self.replace(name, tables[name]())
+
+        return run_concurrently(self.spark, {name: partial(build_and_replace, name) for name in tables})
+
     def declare(self, name: str, schema: StructType) -> None:
         """Create an empty table with this schema, unless the table already has it."""
         if self._recorded_schema(name) != schema:

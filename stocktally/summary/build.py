@@ -7,18 +7,19 @@ vendor's whole freight on each of its rows. :mod:`stocktally.ledger` counts ever
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktally.functions.arithmetic import MONEY_TOTAL, or_zero, percent, ratio
 from stocktally.functions.text import parse_double, strip
 from stocktally.operators.joins import salted_join, splittable_join
 from stocktally.operators.variables import numeric_columns
-from stocktally.sources.tables import Sources
+from stocktally.sources.tables import Sources, read_sources
 from stocktally.summary.totals import PURCHASE_VARIANT, freight_by_vendor, listed_purchases, sales_by_product
 
 SUMMARY_TABLE = "vendor_sales_summary"
 PRODUCT_KEY = ("vendor_number", "brand")
+TEXT_COLUMNS = ("vendor_name", "description")
 SALES_TOTALS = ("total_sales_quantity", "total_sales_dollars", "total_sales_price", "total_excise_tax")
 RAW_COLUMNS = (
     *PURCHASE_VARIANT,
@@ -32,6 +33,11 @@ RAW_COLUMNS = (
 SUMMARY_COLUMNS = (*RAW_COLUMNS, "gross_profit", "profit_margin", "stock_turnover", "sales_to_purchase_ratio")
 
 
+def summary_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned summary of the source tables in a folder."""
+    return vendor_summary(read_sources(spark, folder))
+
+
 def vendor_summary(sources: Sources) -> DataFrame:
     """The cleaned summary with profit, margin and turnover."""
     return clean_summary(raw_summary(sources))
@@ -55,9 +61,7 @@ def clean_summary(raw: DataFrame) -> DataFrame:
 
     Rows that become equal are not merged. Columns beyond the summary's own pass through unchanged.
     """
-    typed = raw.withColumns(
-        {"volume": parse_double("volume"), "vendor_name": strip("vendor_name"), "description": strip("description")}
-    )
+    typed = raw.withColumns({"volume": parse_double("volume"), **{name: strip(name) for name in TEXT_COLUMNS}})
     filled = typed.withColumns({name: or_zero(name) for name in numeric_columns(typed) if name in RAW_COLUMNS})
     return with_measures(filled)
 
@@ -87,3 +91,8 @@ def is_profitable() -> Column:
 def profitable(summary: DataFrame) -> DataFrame:
     """The summary rows that the business questions are asked of."""
     return summary.where(is_profitable())
+
+
+def populations() -> dict[str, Column]:
+    """The two sets of summary rows whose distributions are compared."""
+    return {"all": F.lit(True), "profitable": is_profitable()}

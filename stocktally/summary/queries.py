@@ -12,14 +12,9 @@ from stocktally.sources.warehouse import Warehouse
 from stocktally.summary import audit, build, totals
 
 
-def summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned summary, not stored."""
-    return build.vendor_summary(read_sources(spark, data_dir))
-
-
 def profitable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary rows that sold something at a profit."""
-    return build.profitable(summary_rows(spark, data_dir))
+    return build.profitable(build.summary_of(spark, data_dir))
 
 
 def vendor_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +29,7 @@ def vendor_summary_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the summary under its declared types, and tell what became of each row."""
-    outcomes = publish_typed_summary(materialize(summary_rows(spark, data_dir)), Warehouse.temporary(spark))
+    outcomes = publish_typed_summary(materialize(build.summary_of(spark, data_dir)), Warehouse.temporary(spark))
     return outcomes.select(
         "vendor_number", "brand", "description", "purchase_price", "total_purchase_dollars", "outcome", "key_repeats"
     )

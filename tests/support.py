@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -88,6 +89,17 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def t_tail_by_quadrature(t: float, degrees: float) -> float:
+    """Student's two-sided tail by Simpson's rule, after substituting t = √v · tan θ."""
+
+    def area_from(start: float) -> float:
+        angles, step = np.linspace(start, min(start + 40 / math.sqrt(degrees), math.pi / 2), 400_001, retstep=True)
+        heights = np.cos(angles) ** (degrees - 1)
+        return step / 3 * (heights[0] + 4 * heights[1::2].sum() + 2 * heights[2:-1:2].sum() + heights[-1])
+
+    return float(area_from(math.atan(abs(t) / math.sqrt(degrees))) / area_from(0))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value.normalize() if isinstance(value, Decimal) else value) for value in row if not isinstance(value, float)]
     return exact, [float(f"{value:.7g}") for value in row if isinstance(value, float)]
