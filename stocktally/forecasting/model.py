@@ -5,7 +5,7 @@ A model is one row of plain columns, so a table of them can be stored, joined an
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from statistics import NormalDist
 
 import numpy as np
@@ -94,13 +94,6 @@ def _vendor_fitter(settings: ForecastSettings) -> Callable[[pa.Table], pa.Table]
     return fit_vendor
 
 
-def future_days(models: DataFrame, horizon_days: int) -> DataFrame:
-    """The days after each model's history, for forecasting from stored models without the sales."""
-    return models.select(
-        "vendor_no", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("days_ahead"), "last_ds"
-    ).select("vendor_no", F.date_add("last_ds", "days_ahead").alias("ds"), "days_ahead")
-
-
 def predict(models: DataFrame, days: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST) -> DataFrame:
     """Add the components, ``yhat`` and its interval to rows with ``vendor_no`` and ``ds``.
 
@@ -108,6 +101,16 @@ def predict(models: DataFrame, days: DataFrame, settings: ForecastSettings = DEF
     of a multiplicative one are fractions of the trend. Sales cannot be negative, so the forecast and
     its bounds are floored at 0. Of the settings, only the holidays and the interval's width are used.
     """
+    return _evaluated(days.join(models, "vendor_no"), days.columns, settings)
+
+
+def predict_ahead(models: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST) -> DataFrame:
+    """:func:`predict` for the horizon after each model's history. This needs neither the sales nor a shuffle."""
+    ahead = models.withColumn("days_ahead", F.explode(F.sequence(F.lit(1), F.lit(settings.horizon_days))))
+    return _evaluated(ahead.withColumn("ds", F.date_add("last_ds", "days_ahead")), ["vendor_no", "ds"], settings)
+
+
+def _evaluated(model_days: DataFrame, keep: Sequence[str], settings: ForecastSettings) -> DataFrame:
     date, time, y_scale = F.col("ds"), F.col("_time"), F.col("y_scale")
     multiplicative = F.col("seasonality_mode") == MULTIPLICATIVE
     effect_unit = F.when(multiplicative, 1.0).otherwise(y_scale)
@@ -122,8 +125,7 @@ def predict(models: DataFrame, days: DataFrame, settings: ForecastSettings = DEF
     }
     effects["holidays"] = or_zero(F.col("holiday_effects")[holiday_marked(date, settings.holidays)])
     components = (
-        days.join(models, "vendor_no")
-        .withColumn("_time", scaled_time(date))
+        model_days.withColumn("_time", scaled_time(date))
         .withColumn("trend", y_scale * (F.col("m") + F.col("k") * time + bends))
         .withColumns({name: effect * effect_unit for name, effect in effects.items()})
     )
@@ -134,7 +136,7 @@ def predict(models: DataFrame, days: DataFrame, settings: ForecastSettings = DEF
     deviation = y_scale * F.sqrt(F.pow("sigma", 2) + F.pow(trend_weight, 2) * _trend_variance(time))
     half_width = NormalDist().inv_cdf((1 + settings.interval_width) / 2) * deviation
     return components.withColumns({"_centre": centre, "_half_width": half_width}).select(
-        *days.columns,
+        *keep,
         "vendor_name",
         "target",
         "trend",

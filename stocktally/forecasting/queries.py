@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktally.forecasting import features, model, outlook, series
-from stocktally.forecasting.settings import ADDITIVE, DEFAULT_FORECAST, HORIZON_DAYS, ForecastSettings
+from stocktally.forecasting.settings import ADDITIVE, DEFAULT_FORECAST, ForecastSettings
 from stocktally.operators.ranking import TOP_COUNT
 from stocktally.plans.forecast import CSV_FOLDER, forecast_file_index, run_forecast
 from stocktally.sources.scratch import materialize
@@ -99,8 +99,7 @@ def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest vendors ranked by forecast sales dollars for the coming 90 days."""
-    models = materialize(model.fit_models(_largest_series(spark, data_dir)))
-    forecasts = model.predict(models, model.future_days(models, HORIZON_DAYS))
+    forecasts = model.predict_ahead(model.fit_models(_largest_series(spark, data_dir)))
     totals = outlook.coming_totals(forecasts, _sales(spark, data_dir))
     return totals.withColumnRenamed("forecast_total", "forecast_dollars")
 

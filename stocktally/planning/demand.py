@@ -1,7 +1,7 @@
 """How many units of each product will sell in the coming days.
 
-One product sells too rarely to show its own seasons. Its recent rate of sale is therefore scaled by
-its vendor's outlook: the vendor's forecast rate over its recent rate.
+One product sells too rarely to show a trend or seasons of its own. Units are therefore forecast per
+vendor and shared out among the vendor's products by their rates of sale.
 """
 
 from __future__ import annotations
@@ -9,18 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktally.forecasting.model import fit_models, future_days, predict
-from stocktally.forecasting.series import latest_day
-from stocktally.forecasting.settings import HORIZON_DAYS, MIN_HISTORY_DAYS, ForecastSettings
-from stocktally.functions.arithmetic import floor_at_zero, sum_or_zero
+from stocktally.forecasting.model import fit_models, predict_ahead
+from stocktally.forecasting.settings import ADDITIVE, HORIZON_DAYS, MIN_HISTORY_DAYS, ForecastSettings
+from stocktally.functions.arithmetic import floor_at_zero, or_zero, sum_or_zero
 from stocktally.functions.dates import parse_day
 from stocktally.operators.joins import salted_join
 from stocktally.sources.scratch import materialize
 from stocktally.summary.build import PRODUCT_KEY
 
-RECENT_DAYS = 365
 # With under two years a yearly pattern cannot be told from the trend, and the recent rate stands as it is.
 SEASONAL_HISTORY_DAYS = 730
+RECENT_DAYS = 365
+# A new product's rate is taken over at least this long, so that its first few sales do not inflate it.
+MIN_RATE_DAYS = 90
+# How long a product or vendor is expected to stay on the shelves.
+MEAN_LIFE_DAYS = 3650
 
 
 def product_demand(sales: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
@@ -28,47 +31,64 @@ def product_demand(sales: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFr
 
     Sales are taken to arrive independently, so the variance of demand grows with the squares of their sizes.
     """
-    today = F.lit(latest_day(sales).first()[0]).cast("date")
     dated = sales.dropna(subset=["vendor_no", "brand"]).withColumn("ds", parse_day("sales_date"))
-    recent_units = F.when(_is_recent(today), F.col("sales_quantity").cast("double"))
-    products = dated.groupBy(F.col("vendor_no").alias("vendor_number"), "brand").agg(
-        sum_or_zero("sales_quantity").alias("sold_units"),
-        floor_at_zero(sum_or_zero(recent_units)).alias("recent_units"),
-        sum_or_zero(recent_units * recent_units).alias("recent_squares"),
-    )
-    multiples = _vendor_multiples(dated, today, horizon_days).withColumnRenamed("vendor_no", "vendor_number")
-    multiple = F.coalesce("multiple", F.lit(0.0))
-    return salted_join(products, multiples, ["vendor_number"], "left", spread_by=["brand"]).select(
-        *PRODUCT_KEY,
+    days = materialize(dated.groupBy("vendor_no", "ds").agg(sum_or_zero("sales_quantity").alias("sales_quantity")))
+    today = F.lit(days.agg(F.max("ds")).first()[0]).cast("date")
+
+    products = materialize(_product_rates(dated, today))
+    vendors = products.groupBy("vendor_no").agg(F.sum("rate").alias("vendor_rate"))
+    vendors = vendors.join(_vendor_units(days.where(F.col("ds").isNotNull()), today, horizon_days), "vendor_no")
+    units = or_zero(F.col("vendor_units") * F.try_divide("rate", "vendor_rate"))
+    return salted_join(products, vendors, ["vendor_no"], "left", spread_by=["brand"]).select(
+        F.col("vendor_no").alias("vendor_number"),
+        "brand",
         "sold_units",
-        (F.col("recent_units") * multiple).alias("forecast_units"),
-        F.sqrt(F.col("recent_squares") * multiple).alias("forecast_deviation"),
+        units.alias("forecast_units"),
+        F.sqrt(units * F.col("variance_per_unit")).alias("forecast_deviation"),
     )
 
 
-def _is_recent(today: Column) -> Column:
-    return F.col("ds") > F.date_sub(today, RECENT_DAYS)
+def _product_rates(dated: DataFrame, today: Column) -> DataFrame:
+    """Each product's units per day since its first sale, discounted by the chance that it has been dropped."""
+    sold_units = sum_or_zero("sales_quantity")
+    return dated.groupBy("vendor_no", "brand").agg(
+        sold_units.alias("sold_units"),
+        or_zero(floor_at_zero(sold_units) / _rate_days(today) * _still_sold(today)).alias("rate"),
+        or_zero(F.try_divide(F.sum(F.pow("sales_quantity", 2)), floor_at_zero(sold_units))).alias("variance_per_unit"),
+    )
 
 
-def _vendor_multiples(dated: DataFrame, today: Column, horizon_days: int) -> DataFrame:
-    """Per vendor, the units expected over the horizon as a ``multiple`` of its recent units."""
-    days = materialize(
-        dated.where(F.col("ds").isNotNull())
-        .groupBy("vendor_no", "ds")
-        .agg(sum_or_zero("sales_quantity").alias("sales_quantity"))
+def _vendor_units(days: DataFrame, today: Column, horizon_days: int) -> DataFrame:
+    """The units that each vendor is expected to sell over the horizon."""
+    is_recent = F.col("ds") > F.date_sub(today, RECENT_DAYS)
+    recent_units = floor_at_zero(sum_or_zero(F.when(is_recent, F.col("sales_quantity"))))
+    recent_days = F.greatest(F.least(F.date_diff(today, F.min("ds")) + 1, F.lit(RECENT_DAYS)), F.lit(MIN_HISTORY_DAYS))
+    by_rate = days.groupBy("vendor_no").agg(
+        (recent_units * horizon_days / recent_days).alias("by_rate"), _still_sold(today).alias("still_sold")
     )
-    vendors = days.groupBy("vendor_no").agg(
-        (F.date_diff(today, F.min("ds")) + 1).alias("age_days"),
-        F.sum(F.when(_is_recent(today), F.col("sales_quantity"))).alias("recent_units"),
+
+    # Long runs of idle days take the trend to 0, where effects that multiply it are poorly determined.
+    settings = ForecastSettings("SalesQuantity", ADDITIVE, horizon_days)
+    forecasts = predict_ahead(fit_models(_seasonal_series(days, today), settings), settings)
+    by_model = forecasts.groupBy("vendor_no").agg(F.sum("yhat").alias("by_model"))
+    return by_rate.join(by_model, "vendor_no", "left").select(
+        "vendor_no", (F.coalesce("by_model", "by_rate") * F.col("still_sold")).alias("vendor_units")
     )
-    settings = ForecastSettings(target="SalesQuantity", horizon_days=horizon_days)
-    models = materialize(fit_models(_seasonal_series(days, today), settings))
-    forecasts = predict(models, future_days(models, horizon_days), settings)
-    expected = forecasts.groupBy("vendor_no").agg(F.sum("yhat").alias("forecast_units"))
-
-    by_model = F.when(F.col("recent_units") > 0, F.col("forecast_units") / F.col("recent_units"))
-    by_rate = horizon_days / F.greatest(F.least("age_days", F.lit(RECENT_DAYS)), F.lit(MIN_HISTORY_DAYS))
-    return vendors.join(expected, "vendor_no", "left").select("vendor_no", F.coalesce(by_model, by_rate).alias("multiple"))
+
+
+def _rate_days(today: Column) -> Column:
+    return F.greatest(F.date_diff(today, F.min("ds")) + 1, F.lit(MIN_RATE_DAYS))
+
+
+def _still_sold(today: Column) -> Column:
+    """An aggregate over sales: the chance that their product or vendor has not been dropped.
+
+    It nears 0 after many times the usual gap between sales without one (Schmittlein, Morrison and
+    Colombo, "Counting Your Customers", 1987).
+    """
+    drop_rate = 1 / MEAN_LIFE_DAYS
+    event_rate = F.count("ds") / _rate_days(today) + drop_rate
+    return 1 / (1 + drop_rate / event_rate * F.expm1(event_rate * F.date_diff(today, F.max("ds"))))
 
 
 def _seasonal_series(days: DataFrame, today: Column) -> DataFrame:

@@ -17,6 +17,8 @@ from stocktally.summary.build import PRODUCT_KEY
 from stocktally.summary.totals import is_priced
 
 ORDER, ORDER_IN_BULK = "order", "order_in_bulk"
+# Demand that rounds to no unit at all is not worth stocking for.
+MIN_DEMAND_UNITS = 0.5
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,7 @@ def recommend(positions: DataFrame, policy: OrderPolicy = DEFAULT_POLICY) -> Dat
     saving = F.col("bulk_quantity") * (F.col("regular_price") - F.col("bulk_price"))
     unit_price = F.when(F.col("tops_up") | (surplus <= 0), F.col("bulk_price")).otherwise(F.col("regular_price"))
     advice = (
-        F.when(forecast <= 0, "no_demand")
+        F.when(forecast < MIN_DEMAND_UNITS, "no_demand")
         .when(need <= 0, "enough_stock")
         .when(F.col("unit_price").isNull(), "no_price")
         .when(F.col("unit_price") * (1 + F.col("freight_rate")) >= F.col("list_price"), "unprofitable")

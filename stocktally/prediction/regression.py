@@ -27,6 +27,8 @@ FEATURES = (
 EXAMPLE_COLUMNS = ("vendor_number", "brand", *FEATURES, LABEL)
 HELD_OUT_EVERY = 5
 ROWS_PER_TASK = 500_000
+# A bootstrap sample of fewer rows can come out empty, and its tree would then predict 0.
+MIN_BOOTSTRAP_ROWS = 30
 SEED = 20_240_101
 
 LINEAR, RANDOM_FOREST, BOOSTED_TREES = "linear", "random_forest", "boosted_trees"
@@ -72,7 +74,10 @@ def train(split: Split, model_name: str) -> PipelineModel:
     """Fit one of ``ESTIMATORS`` on the training rows, of which there must be some."""
     assembler = VectorAssembler(inputCols=list(_inputs()), outputCol="features")
     examples = split.training.withColumns({**_inputs(), "label": F.col(LABEL).cast("double")})
-    return Pipeline(stages=[assembler, ESTIMATORS[model_name]()]).fit(examples)
+    estimator = ESTIMATORS[model_name]()
+    if isinstance(estimator, RandomForestRegressor):
+        estimator.setBootstrap(split.training_rows >= MIN_BOOTSTRAP_ROWS)
+    return Pipeline(stages=[assembler, estimator]).fit(examples)
 
 
 def with_prediction(rows: DataFrame, model: PipelineModel | None, column: str = "prediction") -> DataFrame:

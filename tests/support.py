@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.csv as arrow_csv
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType
@@ -41,6 +44,14 @@ def sources(spark: SparkSession, sales=(), purchases=(), prices=(), invoices=())
     return Sources(*(frame(spark, name, table) for name, table in rows.items()))
 
 
+def export_sources(data_dir: str, folder: Path, header_name: Callable[[str], str] = str) -> str:
+    """Write the four source tables of a data set into a folder as CSV files."""
+    for name in SOURCE_SCHEMAS:
+        table = pq.read_table(f"{data_dir}/{name}.parquet")
+        arrow_csv.write_csv(table.rename_columns(list(map(header_name, table.column_names))), folder / f"{name}.csv")
+    return str(folder)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL on the tables of a folder."""
     with duckdb.connect() as connection:

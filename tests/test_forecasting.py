@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stocktally.forecasting import queries
 from stocktally.forecasting.features import holiday_table
 from stocktally.forecasting.holidays import US_HOLIDAYS, FixedDate
-from stocktally.forecasting.model import future_days, predict
+from stocktally.forecasting.model import predict_ahead
 from stocktally.forecasting.outlook import FORECAST_COLUMNS, coming_totals, forecast
 from stocktally.forecasting.series import long_series, vendor_days
 from stocktally.forecasting.settings import ADDITIVE, MULTIPLICATIVE, SEASONALITY_MODES, ForecastSettings
@@ -259,7 +259,7 @@ def test_stored_models_forecast_without_the_sales(spark, tiny_dir, warehouse):
     run = run_forecast(read_source(spark, tiny_dir, SALES), warehouse, vendor_count=None, write_csv=False)
     models = warehouse.read(f"{FORECAST_TABLE}_models")
     assert models.where("NOT converged").isEmpty()
-    again = predict(models, future_days(models, 90)).withColumn("ds", F.col("ds").cast("string")).select(*FORECAST_COLUMNS)
+    again = predict_ahead(models).withColumn("ds", F.col("ds").cast("string")).select(*FORECAST_COLUMNS)
     assert again.count() == 90 * models.count()
     assert again.exceptAll(run.forecasts).isEmpty()
 
