@@ -26,7 +26,7 @@ def with_order_size(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
         {
             "unit_purchase_price": ratio("total_purchase_dollars", quantity),
-            "order_size": F.when(quantity <= small_limit, SMALL).when(quantity <= medium_limit, MEDIUM).otherwise(LARGE),
+            "order_size": F.when(quantity > medium_limit, LARGE).when(quantity > small_limit, MEDIUM).otherwise(SMALL),
         }
     )
 

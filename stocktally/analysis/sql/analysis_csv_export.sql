@@ -5,4 +5,6 @@ SELECT * EXCLUDE (smaller, n),
        CASE WHEN 3 * smaller <= n - 1 THEN 'Small' WHEN 3 * smaller <= 2 * (n - 1) THEN 'Medium'
             ELSE 'Large' END AS order_size,
        ((total_purchase_quantity - total_sales_quantity) * purchase_price)::DECIMAL(25, 2) AS unsold_inventory_value
-FROM (SELECT *, rank() OVER (ORDER BY total_purchase_quantity) - 1 AS smaller, count(*) OVER () AS n FROM profitable_rows)
+FROM (
+    SELECT *, rank() OVER (ORDER BY total_purchase_quantity) - 1 AS smaller, count(*) OVER () AS n FROM profitable_rows
+)

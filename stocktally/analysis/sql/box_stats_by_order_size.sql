@@ -1,5 +1,7 @@
 -- uses: analysis_csv_export
-WITH prices AS (SELECT order_size, unit_purchase_price AS v FROM analysis_csv_export WHERE isfinite(unit_purchase_price)),
+WITH prices AS (
+    SELECT order_size, unit_purchase_price AS v FROM analysis_csv_export WHERE isfinite(unit_purchase_price)
+),
 fenced AS (
     SELECT *, q1 - 1.5 * (q3 - q1) - v > 1e-9 * (q3 - q1) AS low, v - (q3 + 1.5 * (q3 - q1)) > 1e-9 * (q3 - q1) AS high
     FROM prices

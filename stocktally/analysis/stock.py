@@ -33,7 +33,8 @@ def slowest_vendors(rows: DataFrame, count: int = TOP_COUNT) -> DataFrame:
 
 def unsold_capital(rows: DataFrame) -> DataFrame:
     """One row with the net value of all unsold stock."""
-    total = rows.agg(F.count("*").alias("row_count"), sum_or_zero(unsold_value()).cast(MONEY_TOTAL).alias("unsold_value"))
+    net_value = sum_or_zero(unsold_value()).cast(MONEY_TOTAL)
+    total = rows.agg(F.count("*").alias("row_count"), net_value.alias("unsold_value"))
     return total.withColumn("unsold_label", dollar_label("unsold_value"))
 
 

@@ -31,7 +31,8 @@ def best_sellers(rows: DataFrame, key: str, count: int = TOP_COUNT) -> DataFrame
 
 def purchase_shares(rows: DataFrame) -> DataFrame:
     """Each vendor's purchases, profit and sales, and its unrounded share of all purchase dollars."""
-    vendors = materialize(dollars_by(rows, "vendor_name", "total_purchase_dollars", "gross_profit", "total_sales_dollars"))
+    amounts = ("total_purchase_dollars", "gross_profit", "total_sales_dollars")
+    vendors = materialize(dollars_by(rows, "vendor_name", *amounts))
     all_purchases = vendors.agg(F.sum("total_purchase_dollars")).scalar()
     return vendors.withColumn("contribution_pct", share_pct("total_purchase_dollars", all_purchases))
 
@@ -63,7 +64,9 @@ def concentration(largest: DataFrame) -> DataFrame:
         floor_at_zero(round_hundredths(100 - F.col("top_ten_pct"))).alias("contribution_pct"),
     )
     return slices.select(
-        F.inline(F.concat("slices", F.array(others))), "top_ten_pct", percent_label("top_ten_pct").alias("top_ten_label")
+        F.inline(F.concat("slices", F.array(others))),
+        "top_ten_pct",
+        percent_label("top_ten_pct").alias("top_ten_label"),
     )
 
 

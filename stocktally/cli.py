@@ -123,7 +123,8 @@ def _merge(args: Namespace, warehouse: Warehouse) -> None:
 
 def _stream_csv(args: Namespace, warehouse: Warehouse) -> None:
     """Append sales CSV files to the sales table as they land."""
-    csv_files.keep_loading_sales(args.exports, warehouse, _stream_options(args), args.files_per_batch).awaitTermination()
+    stream = csv_files.keep_loading_sales(args.exports, warehouse, _stream_options(args), args.files_per_batch)
+    stream.awaitTermination()
 
 
 def _stream_daily(args: Namespace, warehouse: Warehouse) -> None:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stocktally.forecasting.holidays import US_HOLIDAYS, Holidays, holiday_marked, holiday_on
 from stocktally.functions.arithmetic import zero_below
+from stocktally.functions.literals import array_of
 
 MAX_CHANGEPOINTS = 25
 # The last fifth of a history gets no changepoint, so the final slope rests on enough days.
@@ -24,23 +24,24 @@ class Season:
     period_days: float
     order: int
 
-    def terms(self) -> list[str]:
-        """The names of the waves, in the order of :meth:`waves`."""
-        return [f"{self.name}_{wave}_{harmonic}" for harmonic in range(1, self.order + 1) for wave in ("sin", "cos")]
-
-    def waves(self, date: Column) -> list[Column]:
-        """The waves on a date. Days are reduced to one period first, so that the values repeat exactly."""
-        phase = F.pmod(F.unix_date(date), F.lit(self.period_days)) * (2 * math.pi / self.period_days)
-        return [wave(phase * harmonic) for harmonic in range(1, self.order + 1) for wave in (F.sin, F.cos)]
+    def waves(self) -> dict[str, str]:
+        """The SQL of each wave on the day ``ds``, by name. Days are reduced to one period, so values repeat exactly."""
+        angle = f"2 * pi() * pmod(unix_date(ds), {self.period_days}D) / {self.period_days}D"
+        return {
+            f"{self.name}_{wave}_{harmonic}": f"{wave}({angle} * {harmonic})"
+            for harmonic in range(1, self.order + 1)
+            for wave in ("sin", "cos")
+        }
 
 
 SEASONS = (Season("yearly", 365.25, 10), Season("weekly", 7.0, 3))
-WAVE_TERMS = [term for season in SEASONS for term in season.terms()]
+WAVES = {term: wave for season in SEASONS for term, wave in season.waves().items()}
+WAVE_TERMS = list(WAVES)
 
 
-def all_waves(date: Column) -> Column:
-    """An array of every season's waves, in the order of ``WAVE_TERMS``."""
-    return F.array(*(wave for season in SEASONS for wave in season.waves(date)))
+def all_waves() -> Column:
+    """An array of every season's waves on the day ``ds``, in the order of ``WAVE_TERMS``."""
+    return F.expr(f"array({', '.join(WAVES.values())})")
 
 
 def scaled_time(date: Column) -> Column:
@@ -87,8 +88,8 @@ def changepoints(series: DataFrame, value: str) -> DataFrame:
 
 def wave_table(days: DataFrame) -> DataFrame:
     """One row per different day ``ds`` and wave ``term``."""
-    waves = days.select("ds").distinct().select("ds", F.posexplode(all_waves(F.col("ds"))).alias("term_no", "wave"))
-    term = F.lit(WAVE_TERMS)[F.col("term_no")]
+    waves = days.select("ds").distinct().select("ds", F.posexplode(all_waves()).alias("term_no", "wave"))
+    term = array_of(WAVE_TERMS, "string")[F.col("term_no")]
     return waves.select("ds", term.alias("term"), zero_below(F.col("wave"), 1e-9).alias("feature_value"))
 
 

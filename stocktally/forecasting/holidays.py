@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stocktally.functions.literals import array_of
+
 MONDAY, THURSDAY, FRIDAY = 0, 3, 4
 LAST = -1
 
@@ -20,9 +23,9 @@ class FixedDate:
     day: int
     first_year: int = 1
 
-    def falls_on(self, date: Column) -> Column:
-        """Whether the holiday itself is on this date."""
-        return (F.month(date) == self.month) & (F.day(date) == self.day) & (F.year(date) >= self.first_year)
+    def occasions(self) -> list[tuple[int, int]]:
+        """Each day of the month and weekday on which the holiday can fall."""
+        return [(self.day, weekday) for weekday in range(7)]
 
 
 @dataclass(frozen=True)
@@ -33,14 +36,16 @@ class NthWeekday:
     month: int
     weekday: int
     nth: int
+    first_year: int = 1
+
+    def __post_init__(self) -> None:
+        if self.nth == LAST and self.month == 2:
+            raise ValueError("the last week of February has no fixed dates")
 
-    def falls_on(self, date: Column) -> Column:
-        """Whether the holiday is on this date."""
-        if self.nth == LAST:
-            in_its_week = F.date_diff(F.last_day(date), date) < 7
-        else:
-            in_its_week = F.day(date).between(7 * self.nth - 6, 7 * self.nth)
-        return (F.weekday(date) == self.weekday) & (F.month(date) == self.month) & in_its_week
+    def occasions(self) -> list[tuple[int, int]]:
+        """Each day of the month and weekday on which the holiday can fall."""
+        latest = monthrange(self.first_year, self.month)[1] if self.nth == LAST else 7 * self.nth
+        return [(day, self.weekday) for day in range(latest - 6, latest + 1)]
 
 
 Holidays = tuple[FixedDate | NthWeekday, ...]
@@ -62,8 +67,16 @@ US_HOLIDAYS: Holidays = (
 
 
 def holiday_on(date: Column, holidays: Holidays = US_HOLIDAYS) -> Column:
-    """The name of the holiday that falls on a date, or null."""
-    return F.coalesce(*(F.when(holiday.falls_on(date), holiday.name) for holiday in holidays), F.lit(None).cast("string"))
+    """The name of the holiday that falls on a date, or null. Month, day and weekday together decide it."""
+    occasions = {
+        holiday.month * 1000 + day * 10 + weekday: {"name": holiday.name, "first_year": holiday.first_year}
+        for holiday in holidays
+        for day, weekday in holiday.occasions()
+    }
+    entries = array_of(occasions.values(), "struct<name string, first_year int>")
+    table = F.map_from_arrays(array_of(occasions, "int"), entries)
+    found = table[F.month(date) * 1000 + F.day(date) * 10 + F.weekday(date)]
+    return F.when(found["first_year"] <= F.year(date), found["name"])
 
 
 def holiday_marked(date: Column, holidays: Holidays = US_HOLIDAYS) -> Column:

@@ -5,7 +5,7 @@ A model is one row of plain columns, so a table of them can be stored, joined an
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from statistics import NormalDist
 
 import numpy as np
@@ -13,11 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktally.forecasting.features import SEASONS, WAVE_TERMS, all_waves, scaled_time, with_timeline
+from stocktally.forecasting.features import MAX_CHANGEPOINTS, SEASONS, WAVE_TERMS, all_waves, scaled_time, with_timeline
 from stocktally.forecasting.holidays import holiday_marked
 from stocktally.forecasting.posterior import Posterior, hinge_basis
 from stocktally.forecasting.settings import DEFAULT_FORECAST, MULTIPLICATIVE, ForecastSettings
 from stocktally.functions.arithmetic import floor_at_zero, or_zero
+from stocktally.functions.literals import array_of
+from stocktally.operators.columns import with_computed
 from stocktally.session import shuffle_partitions
 
 _FIT_SCHEMA = (
@@ -33,7 +35,7 @@ def fit_models(series: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST)
     ``vendor_name`` is the name on the vendor's first day. The partition count is stated because
     adaptive execution sizes tasks by bytes and would give all this arithmetic to a few of them.
     """
-    holiday_names = F.lit([holiday.name for holiday in settings.holidays]).cast("array<string>")
+    holiday_names = array_of((holiday.name for holiday in settings.holidays), "string")
     spread = series.repartition(shuffle_partitions(series.sparkSession), "vendor_no")
     rows = with_timeline(spread, settings.target_column).select(
         "vendor_no",
@@ -44,7 +46,7 @@ def fit_models(series: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST)
         "scaled_time",
         "changepoint_no",
         F.col(settings.target_column).cast("double").alias("y"),
-        all_waves(F.col("ds")).alias("waves"),
+        all_waves().alias("waves"),
         or_zero(F.array_position(holiday_names, holiday_marked(F.col("ds"), settings.holidays))).alias("holiday_no"),
     )
     return (
@@ -77,7 +79,8 @@ def _vendor_fitter(settings: ForecastSettings) -> Callable[[pa.Table], pa.Table]
         posterior = Posterior(values / y_scale, hinge_basis(times, changepoints), features, multiplicative, prior_scale)
         mode, converged = posterior.find_mode()
 
-        scalars = {"converged": converged, "y_scale": y_scale, "m": mode.trend[0], "k": mode.trend[1], "sigma": mode.noise}
+        intercept, slope = mode.trend[:2]
+        scalars = {"converged": converged, "y_scale": y_scale, "m": intercept, "k": slope, "sigma": mode.noise}
         vectors = {
             "changepoints": changepoints,
             "deltas": mode.trend[2:],
@@ -115,27 +118,30 @@ def _evaluated(model_days: DataFrame, keep: Sequence[str], settings: ForecastSet
     multiplicative = F.col("seasonality_mode") == MULTIPLICATIVE
     effect_unit = F.when(multiplicative, 1.0).otherwise(y_scale)
 
-    bends = _dot("deltas", F.transform("changepoints", lambda changepoint: F.greatest(time - changepoint, F.lit(0.0))))
+    bends = _sum_of(
+        f"coalesce(get(deltas, {j}) * greatest(_time - get(changepoints, {j}), 0), 0)" for j in range(MAX_CHANGEPOINTS)
+    )
     effects = {
-        season.name: _dot(
-            F.slice("wave_effects", WAVE_TERMS.index(season.terms()[0]) + 1, len(season.terms())),
-            F.array(*season.waves(date)),
+        season.name: _sum_of(
+            f"get(wave_effects, {WAVE_TERMS.index(term)}) * {wave}" for term, wave in season.waves().items()
         )
         for season in SEASONS
     }
     effects["holidays"] = or_zero(F.col("holiday_effects")[holiday_marked(date, settings.holidays)])
-    components = (
-        model_days.withColumn("_time", scaled_time(date))
-        .withColumn("trend", y_scale * (F.col("m") + F.col("k") * time + bends))
-        .withColumns({name: effect * effect_unit for name, effect in effects.items()})
+    components = model_days.withColumn("_time", scaled_time(date)).withColumns(
+        {
+            "trend": y_scale * (F.col("m") + F.col("k") * time + bends),
+            "_trend_variance": _trend_variance(time),
+            **{name: effect * effect_unit for name, effect in effects.items()},
+        }
     )
 
     trend, effect = F.col("trend"), sum(map(F.col, effects))
     centre = F.when(multiplicative, trend * (1 + effect)).otherwise(trend + effect)
-    trend_weight = F.when(multiplicative, 1 + effect).otherwise(1.0)
-    deviation = y_scale * F.sqrt(F.pow("sigma", 2) + F.pow(trend_weight, 2) * _trend_variance(time))
-    half_width = NormalDist().inv_cdf((1 + settings.interval_width) / 2) * deviation
-    return components.withColumns({"_centre": centre, "_half_width": half_width}).select(
+    trend_variance = F.col("_trend_variance")
+    drift = F.when(multiplicative, F.pow(1 + effect, 2) * trend_variance).otherwise(trend_variance)
+    half_width = NormalDist().inv_cdf((1 + settings.interval_width) / 2) * y_scale * F.sqrt(F.pow("sigma", 2) + drift)
+    return with_computed(components, {"_centre": centre, "_half_width": half_width}).select(
         *keep,
         "vendor_name",
         "target",
@@ -151,11 +157,16 @@ def coefficient_table(models: DataFrame) -> DataFrame:
     """The models as one row per vendor and named ``term``."""
     scalars = ["y_scale", "m", "k", "sigma"]
     delta_terms = F.transform("deltas", lambda _, position: F.format_string("delta_%d", position + 1))
-    terms = F.concat(F.lit(scalars), delta_terms, F.lit(WAVE_TERMS), F.map_keys("holiday_effects"))
+    terms = F.concat(F.lit(scalars), delta_terms, array_of(WAVE_TERMS, "string"), F.map_keys("holiday_effects"))
     values = F.concat(F.array(*scalars), "deltas", "wave_effects", F.map_values("holiday_effects"))
     return models.select("vendor_no", F.explode(F.map_from_arrays(terms, values)).alias("term", "coefficient"))
 
 
+def _sum_of(terms: Iterable[str]) -> Column:
+    """A sum written out term by term, which Spark compiles; a sum over arrays would be interpreted."""
+    return F.expr(" + ".join(terms))
+
+
 def _trend_variance(time: Column) -> Column:
     """How uncertain the trend is if it goes on changing as often and as much as it did in the past.
 
@@ -165,7 +176,3 @@ def _trend_variance(time: Column) -> Column:
     total_change = F.aggregate("deltas", F.lit(0.0), lambda total, delta: total + F.abs(delta))
     rate = or_zero(F.try_divide(2 * F.pow(total_change, 2), F.size("deltas")))
     return F.when(time > 1, rate * F.pow(time - 1, 3) / 3).otherwise(0.0)
-
-
-def _dot(left: Column | str, right: Column) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)

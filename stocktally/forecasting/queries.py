@@ -34,6 +34,11 @@ def series_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.history_extents(_sales(spark, data_dir))
 
 
+def series_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each vendor's sales reaches its forecast series, and why the rest does not."""
+    return series.coverage_of_sales(_sales(spark, data_dir))
+
+
 def forecast_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days to predict for every vendor."""
     return series.calendar(forecast_series(spark, data_dir))

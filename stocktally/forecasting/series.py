@@ -10,17 +10,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktally.forecasting.settings import HORIZON_DAYS, MIN_HISTORY_DAYS
-from stocktally.functions.arithmetic import sum_or_zero
-from stocktally.functions.dates import parse_day
+from stocktally.functions.arithmetic import MONEY_TOTAL, or_zero, sum_money, sum_or_zero
 from stocktally.operators.ranking import TOP_COUNT, top_rows
+from stocktally.summary.totals import with_sale_day
 
 DAILY_COLUMNS = ("vendor_no", "vendor_name", "ds", "sales_dollars", "sales_quantity")
 
 
 def daily_totals(sales: DataFrame) -> DataFrame:
-    """Dollars and units per vendor, raw name and day ``ds``, of a table or a stream. Unreadable dates are a null day."""
-    return sales.groupBy("vendor_no", "vendor_name", parse_day("sales_date").alias("ds")).agg(
-        F.sum("sales_dollars").alias("sales_dollars"), F.sum("sales_quantity").alias("sales_quantity")
+    """Dollars and units per vendor, raw name and day ``ds``, of a table or a stream; an unreadable day is null."""
+    return with_sale_day(sales).groupBy("vendor_no", "vendor_name", "ds").agg(
+        sum_money("sales_dollars").alias("sales_dollars"), F.sum("sales_quantity").alias("sales_quantity")
     )
 
 
@@ -29,7 +29,7 @@ def largest_vendors(sales: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     totals = (
         sales.where(F.col("vendor_no").isNotNull())
         .groupBy("vendor_no")
-        .agg(sum_or_zero("sales_dollars").alias("total_sales_dollars"))
+        .agg(or_zero(sum_money("sales_dollars")).alias("total_sales_dollars"))
     )
     return top_rows(totals, [F.desc("total_sales_dollars"), "vendor_no"], count)
 
@@ -43,8 +43,7 @@ def vendor_days(sales: DataFrame, vendor_count: int | None = None) -> DataFrame:
     sales = sales.where(F.col("vendor_no").isNotNull())
     if vendor_count is not None:
         sales = sales.join(largest_vendors(sales, vendor_count), "vendor_no", "left_semi")
-    spelling_no = F.row_number().over(Window.partitionBy("vendor_no", "ds").orderBy("vendor_name"))
-    return daily_totals(sales).withColumn("spelling_no", spelling_no).where("spelling_no = 1").drop("spelling_no")
+    return daily_totals(sales).withColumn("spelling_no", _spelling_no()).where("spelling_no = 1").drop("spelling_no")
 
 
 def long_series(days: DataFrame, min_days: int = MIN_HISTORY_DAYS) -> DataFrame:
@@ -54,14 +53,14 @@ def long_series(days: DataFrame, min_days: int = MIN_HISTORY_DAYS) -> DataFrame:
     return dated.where(F.col("day_count") >= min_days).drop("day_count")
 
 
-def skipped_vendors(days: DataFrame, min_days: int = MIN_HISTORY_DAYS) -> DataFrame:
-    """The vendors that :func:`long_series` leaves out, with their ``day_count``."""
-    return days.groupBy("vendor_no").agg(F.count("ds").alias("day_count")).where(F.col("day_count") < min_days)
+def day_counts(days: DataFrame) -> DataFrame:
+    """Each vendor's ``day_count``, which is 0 if none of its dates is readable."""
+    return days.groupBy("vendor_no").agg(F.count("ds").alias("day_count"))
 
 
 def latest_day(sales: DataFrame) -> DataFrame:
     """One row with the last day on which anything was sold."""
-    return sales.agg(F.max(parse_day("sales_date")).alias("latest_day"))
+    return with_sale_day(sales).agg(F.max("ds").alias("latest_day"))
 
 
 def calendar(series: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
@@ -95,3 +94,31 @@ def history_extents(sales: DataFrame, horizon_days: int = HORIZON_DAYS, min_days
             "days_behind": F.date_diff(latest_day(sales).scalar(), "last_ds"),
         }
     )
+
+
+def coverage_of_sales(sales: DataFrame, min_days: int = MIN_HISTORY_DAYS) -> DataFrame:
+    """Each vendor's sales by ``outcome``: ``used`` in its series, or else the first rule that leaves them out."""
+    dated, stands_for_day = F.col("ds").isNotNull(), F.col("spelling_no") == 1
+    outcome = (
+        F.when(F.col("vendor_no").isNull(), "no_vendor")
+        .when(~dated, "no_day")
+        .when(~stands_for_day, "other_spelling")
+        .otherwise("used")
+    )
+    too_short = (F.col("outcome") == "used") & (F.col("day_count") < min_days)
+    return (
+        daily_totals(sales)
+        .withColumn("spelling_no", _spelling_no())
+        .groupBy("vendor_no", outcome.alias("outcome"))
+        .agg(
+            F.count("*").alias("day_count"),
+            sum_or_zero("sales_dollars").cast(MONEY_TOTAL).alias("sales_dollars"),
+            sum_or_zero("sales_quantity").alias("sales_quantity"),
+        )
+        .withColumn("outcome", F.when(too_short, "short_history").otherwise(F.col("outcome")))
+        .drop("day_count")
+    )
+
+
+def _spelling_no() -> Column:
+    return F.row_number().over(Window.partitionBy("vendor_no", "ds").orderBy("vendor_name"))

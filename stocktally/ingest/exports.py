@@ -15,7 +15,9 @@ from stocktally.ingest.lines import Layout
 from stocktally.sources.files import Entry, Location, literal_path
 from stocktally.sources.tables import schema_of
 
-REJECT_SCHEMA = schema_of(source_file=StringType(), line_text=StringType(), reason=StringType(), bad_column=StringType())
+REJECT_SCHEMA = schema_of(
+    source_file=StringType(), line_text=StringType(), reason=StringType(), bad_column=StringType()
+)
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 
 from stocktally.functions.arithmetic import or_zero
 from stocktally.functions.text import parse_double, parse_integer
-from stocktally.ingest.lines import field_value, is_well_quoted, split_fields, unquoted
+from stocktally.ingest.lines import field_value, is_well_quoted, split_fields
 from stocktally.sources.warehouse import column_named
 
 # From narrow to wide. A column has the widest type that any of its values needs.
@@ -52,11 +52,11 @@ def describe_columns(headers: DataFrame, lines: DataFrame) -> DataFrame:
         )
     )
     type_name = F.get(F.lit([data_type.simpleString() for data_type in INFERRED_TYPES]), "type_no")
-    columns = headers.select("file_name", F.posexplode(names).alias("column_no", "name"))
+    columns = headers.select("file_name", F.posexplode(names).alias("column_no", "column_name"))
     return columns.join(found, ["file_name", "column_no"], "left").select(
         "file_name",
         (F.col("column_no") + 1).alias("column_position"),
-        unquoted(F.col("name")).alias("column_name"),
+        "column_name",
         F.coalesce(type_name, F.lit(StringType().simpleString())).alias("inferred_type"),
         (or_zero("line_count") - or_zero("value_count")).alias("null_count"),
     )
@@ -71,7 +71,11 @@ def _field_evidence(lines: DataFrame, *keys: str) -> DataFrame:
         .select(*keys, F.size("fields").alias("field_count"), F.posexplode_outer("fields").alias("position", "raw"))
         .withColumn("text", field_value(F.col("raw")))
         .groupBy(*keys, "field_count", "position")
-        .agg(F.count("*").alias("line_count"), F.count(text).alias("value_count"), F.max(_type_no(text)).alias("type_no"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count(text).alias("value_count"),
+            F.max(_type_no(text)).alias("type_no"),
+        )
     )
 
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StructType
 
 from stocktally.functions.arithmetic import MONEY
 from stocktally.functions.text import parse_double, parse_integer, parse_money
+from stocktally.operators.columns import with_computed
 
 # What an export writes for a missing value, quoted or not.
 NULL_TEXTS = ("", "NA", "N/A", "NULL", "NaN")
@@ -41,20 +42,19 @@ def is_well_quoted(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a well-quoted line, still in their quotes."""
+    """The texts of the fields of a well-quoted line. A backslash is ordinary text."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.transform(quoted_fields, _unquoted)).otherwise(F.split(line, ","))
 
 
-def unquoted(raw: Column) -> Column:
-    """A field without its enclosing quotes and with doubled ones made single. A backslash is ordinary text."""
+def _unquoted(raw: Column) -> Column:
     inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
     return F.when(raw.startswith('"'), inner).otherwise(raw)
 
 
-def field_value(raw: Column) -> Column:
+def field_value(text: Column) -> Column:
     """A field's text, or null if it stands for a missing value."""
-    return F.when(~raw.isin(*NULL_TEXTS, *(f'"{text}"' for text in NULL_TEXTS)), unquoted(raw))
+    return F.when(~F.array_contains(F.lit(list(NULL_TEXTS)), text), text)
 
 
 def header_names(header_line: str) -> list[str]:
@@ -102,20 +102,14 @@ class Layout:
         ]
         bad_column = F.coalesce(*failures, F.lit(None).cast("string"))
         malformed = F.when(~is_well_quoted(line), BAD_QUOTING).when(F.size("_fields") > len(texts), TOO_MANY_FIELDS)
-        verdict = F.struct(
-            F.struct(*(F.col(value).alias(name) for value, name in zip(values, self.columns, strict=True))).alias("row"),
-            F.coalesce(malformed, F.when(bad_column.isNotNull(), BAD_VALUE)).alias("reason"),
-            F.when(malformed.isNull(), bad_column).alias("bad_column"),
-        )
-        # Filters cannot pass the generator. Pushed further down, one on ``reason`` would split every
-        # line again for each field that it looks at.
-        return (
-            lines.where(line != "")
-            .withColumn("_fields", split_fields(line))
-            .withColumns(texts)
-            .withColumns(values)
-            .select(*lines.columns, F.inline(F.array(verdict)))
-        )
+        verdict = {
+            "row": F.struct(*(F.col(value).alias(name) for value, name in zip(values, self.columns, strict=True))),
+            "reason": F.coalesce(malformed, F.when(bad_column.isNotNull(), BAD_VALUE)),
+            "bad_column": F.when(malformed.isNull(), bad_column),
+        }
+        split = lines.where(line != "").withColumn("_fields", split_fields(line))
+        fields = split.withColumns(texts).withColumns(values)
+        return with_computed(fields, verdict).select(*lines.columns, *verdict)
 
     def project(self, schema: StructType) -> list[Column]:
         """A schema's columns out of a parsed ``row``; null where the header lacks one."""

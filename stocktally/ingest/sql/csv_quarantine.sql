@@ -5,7 +5,8 @@ WITH bad_values AS (
     WHERE cell IS NOT NULL AND (
         column_name IN ('vendor_no', 'vendor_number', 'brand', 'store', 'po_number', 'quantity', 'sales_quantity')
             AND NOT is_integer
-        OR column_name IN ('price', 'purchase_price', 'dollars', 'freight', 'sales_price', 'sales_dollars', 'excise_tax')
+        OR column_name IN ('price', 'purchase_price', 'dollars', 'freight',
+                           'sales_price', 'sales_dollars', 'excise_tax')
             AND NOT regexp_full_match(cell, ' *[+-]?\d{1,13}(\.\d\d?)? *')
     )
     GROUP BY ALL

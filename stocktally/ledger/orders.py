@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktally.functions.arithmetic import MONEY_TOTAL, sum_or_zero
+from stocktally.functions.arithmetic import MONEY_TOTAL, or_zero, sum_money, sum_or_zero
 from stocktally.operators.joins import union_all
 from stocktally.summary.build import PRODUCT_KEY
 from stocktally.summary.totals import is_priced
@@ -38,10 +38,10 @@ def billing_states(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
         .agg(
             F.count_if(~F.col("is_invoice")).alias("line_count"),
             sum_or_zero("line_quantity").alias("line_quantity"),
-            sum_or_zero("line_dollars").alias("line_dollars"),
+            or_zero(sum_money("line_dollars")).alias("line_dollars"),
             F.count_if("is_invoice").alias("invoice_count"),
             sum_or_zero("billed_quantity").alias("billed_quantity"),
-            sum_or_zero("billed_dollars").alias("billed_dollars"),
+            or_zero(sum_money("billed_dollars")).alias("billed_dollars"),
         )
     )
     agrees = (F.col("line_quantity") == F.col("billed_quantity")) & (F.col("line_dollars") == F.col("billed_dollars"))

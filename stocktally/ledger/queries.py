@@ -31,3 +31,8 @@ def monthly_vendor_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unsold units and turnover month by month for every vendor and brand."""
     return accounts.stock_months(read_source(spark, data_dir, PURCHASES), read_source(spark, data_dir, SALES))
+
+
+def stock_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each product's unsold units have been in stock, and what they cost."""
+    return accounts.stock_ages(read_source(spark, data_dir, PURCHASES), read_source(spark, data_dir, SALES))

@@ -6,7 +6,8 @@ WITH months AS (
         FROM purchases GROUP BY ALL
     )
     FULL JOIN (
-        SELECT vendor_no AS vendor_number, brand, date_trunc('month', ds)::DATE AS month_start, sum(sales_quantity) AS sold
+        SELECT vendor_no AS vendor_number, brand, date_trunc('month', ds)::DATE AS month_start,
+               sum(sales_quantity) AS sold
         FROM dated_sales GROUP BY ALL
     ) USING (vendor_number, brand, month_start)
     WHERE vendor_number IS NOT NULL AND brand IS NOT NULL AND month_start IS NOT NULL

@@ -51,6 +51,7 @@ def correlations(frame: DataFrame, names: Sequence[str] | None = None) -> DataFr
     spread_b = F.sqrt(F.sum(F.col("squares_b") + count * mean_b * mean_b))
     pearson = F.try_divide(F.sum(F.col("products") + count * (mean_a * mean_b)), spread_a * spread_b)
     a, b = F.floor(F.col("pair_no") / len(names)), F.col("pair_no") % len(names)
+    is_perfect = (a == b) | (F.abs("pearson") > 1)
     return (
         per_task.groupBy("pair_no")
         .agg(sum_or_zero(count).alias("pair_count"), pearson.alias("pearson"))
@@ -58,7 +59,7 @@ def correlations(frame: DataFrame, names: Sequence[str] | None = None) -> DataFr
             F.lit(names)[a].alias("column_a"),
             F.lit(names)[b].alias("column_b"),
             "pair_count",
-            F.when((a == b) | (F.abs("pearson") > 1), F.signum("pearson")).otherwise(F.col("pearson")).alias("correlation"),
+            F.when(is_perfect, F.signum("pearson")).otherwise(F.col("pearson")).alias("correlation"),
         )
     )
 

@@ -35,16 +35,12 @@ _KERNEL_REACH = 39
 def describe(variables: Variables) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles; infinities count, and NaN results are null."""
     value, mean = F.col("value"), F.avg("value")
-    moments = (
-        union_all([variables.stacked(), variables.numbers()])
-        .groupBy("variable_no")
-        .agg(
-            F.count(value).alias("value_count"),
-            F.when(~F.isnan(mean), mean).alias("mean_value"),
-            finite(F.stddev_samp(value)).alias("std_value"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-        )
+    moments = variables.aggregate(
+        F.count(value).alias("value_count"),
+        F.when(~F.isnan(mean), mean).alias("mean_value"),
+        finite(F.stddev_samp(value)).alias("std_value"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
     )
     quartiles = (column.alias(name) for column, name in zip(_quartiles(variables), ("p25", "p50", "p75"), strict=True))
     return moments.select(
@@ -113,12 +109,7 @@ class Shapes:
     def measure(cls, variables: Variables) -> Shapes:
         """Read the frame once for the count, range and deviation of each variable."""
         variables = variables.only_finite()
-        rows = (
-            union_all([variables.stacked(), variables.numbers()])
-            .groupBy("variable_no")
-            .agg(F.count("value"), F.min("value"), F.max("value"), F.stddev_samp("value"))
-            .collect()
-        )
+        rows = variables.aggregate(F.count("value"), F.min("value"), F.max("value"), F.stddev_samp("value")).collect()
         _, *figures = zip(*sorted(rows), strict=True)
         return cls(variables, *map(per_variable, figures))
 

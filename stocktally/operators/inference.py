@@ -18,8 +18,7 @@ SMALLEST_P_VALUE = 1e-300
 
 def mean_intervals(variables: Variables, confidence: float = CONFIDENCE) -> DataFrame:
     """Per variable, the ``count``, ``mean`` and ``deviation`` of its finite values and a t interval for the mean."""
-    moments = variables.frame.agg(F.array(*map(_moments, variables.expressions.values())).alias("moments"))
-    rows = moments.select(F.posexplode("moments").alias("variable_no", "moments")).select("variable_no", "moments.*")
+    rows = variables.aggregate(_moments(F.col("value")).alias("moments")).select("variable_no", "moments.*")
     count, mean, deviation = F.col("count"), F.col("mean"), F.sqrt("variance")
     half_width = t_critical(confidence, F.when(count > 1, count - 1)) * F.try_divide(deviation, F.sqrt(count))
     return rows.withColumn("half_width", half_width).select(

@@ -1,34 +1,36 @@
 """Exact quantiles without sorting the table or gathering a column in one task.
 
 Spark's exact ``percentile`` keeps every different value in one buffer. This module instead closes
-in on each wanted rank. A pass counts the values below and inside a bracket exactly and sketches
-those inside; the sketch yields a new bracket that is over a hundred times narrower. Once the
-brackets are small, a last pass lists what they hold. A million values take two passes and a
-hundred billion take five, and no pass shuffles more than a sketch per task and bracket.
-
-Brackets are open intervals, so a value that fills a third of the table ends up as a border, where
-it is only counted.
+in on each wanted rank. A pass counts the values in ordered cells and keeps the cell that holds the
+rank; the next pass divides only that cell. The first cells are 1% wide on a logarithmic scale, so
+they suit any range of values, and each later pass narrows them several thousand times. Once a cell
+holds few values, each becomes a cell of its own.
+
+Millions of values usually take two passes and a hundred billion four. The precision of a double
+allows no more than five. Tasks shuffle only their counts, and a value that fills a third of the
+table is one count like any other.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocktally.functions.arithmetic import or_zero
+from stocktally.functions.literals import array_of
 from stocktally.operators.variables import Variables
 
-MAX_LISTED_VALUES = 10_000
-SKETCH_CELLS = 512
-# The sketch's rank error is then at most a quarter of a cell.
-SKETCH_ACCURACY = 4 * SKETCH_CELLS
-# A new bracket spans three cells; the fourth allows for the error at its borders.
-_SHRINKAGE = 4 / SKETCH_CELLS
-
 QUARTILES = (0.25, 0.5, 0.75)
+CELLS_PER_PASS = 4096
+MAX_LISTED_VALUES = 100_000
+_CELLS_PER_LOG_UNIT = 100
+# More than the magnitude of the natural logarithm of any double.
+_LOG_RANGE = 750
 
 
 class _Rank(NamedTuple):
@@ -36,24 +38,23 @@ class _Rank(NamedTuple):
     position: int
 
 
-class _Bracket(NamedTuple):
+class _Cell(NamedTuple):
+    """The ``size`` values of a variable from ``low`` to ``high``, of which the least has position ``start``."""
+
     variable_no: int
     low: float
     high: float
+    start: int
+    size: int
 
+    def holds(self, rank: _Rank) -> bool:
+        return rank.variable_no == self.variable_no and 0 <= rank.position - self.start < self.size
 
-class _Census(NamedTuple):
-    """How many values lie up to each border of a bracket, and the sorted landmarks inside it."""
-
-    below_low: int = 0
-    up_to_low: int = 0
-    below_high: int = 0
-    up_to_high: int = 0
-    landmarks: Sequence[float] = ()
-
-    @property
-    def inside(self) -> int:
-        return self.below_high - self.up_to_low
+    def value_at(self, position: int) -> float | None:
+        """The value at a position in this cell, if the cell's ends already tell it."""
+        if position == self.start or self.low == self.high:
+            return self.low
+        return self.high if position == self.start + self.size - 1 else None
 
 
 def exact_quantiles(
@@ -71,89 +72,88 @@ def exact_quantiles(
     if not all(0 <= share <= 1 for share in shares):
         raise ValueError(f"probabilities must lie between 0 and 1: {probabilities}")
 
-    whole_ranges = [_Bracket(number, -math.inf, math.inf) for number in range(len(variables))]
-    censuses = _take_censuses(variables, whole_ranges, list_values=False)
-    counts = [censuses[bracket].up_to_high for bracket in whole_ranges]
+    stacked = variables.stacked()
+    cells, counts = _first_cells(stacked, shares)
     wanted = {
-        _Rank(number, nearest(share * (count - 1))): whole_ranges[number]
-        for number, count in enumerate(counts)
-        if count
+        _Rank(variable_no, nearest(share * (count - 1)))
+        for variable_no, count in counts.items()
         for share in shares
         for nearest in (math.floor, math.ceil)
     }
-    values = _values_at(variables, wanted, censuses, max_listed_values)
+    values: dict[_Rank, float | None] = {}
+    while wanted:
+        homes = {rank: _home(rank, cells) for rank in wanted}
+        values |= {rank: cell.value_at(rank.position) for rank, cell in homes.items()}
+        wanted = {rank for rank in wanted if values[rank] is None}
+        if wanted:
+            cells = _divided(stacked, {rank: homes[rank] for rank in wanted}, max_listed_values)
     return [
-        [_interpolated(values, number, share * (count - 1)) if count else None for share in shares]
-        for number, count in enumerate(counts)
+        [_interpolated(values, number, share * (counts[number] - 1)) if number in counts else None for share in shares]
+        for number in range(len(variables))
     ]
 
 
-def _values_at(
-    variables: Variables, wanted: dict[_Rank, _Bracket], censuses: dict[_Bracket, _Census], max_listed_values: int
-) -> dict[_Rank, float]:
-    """Narrow the bracket of every rank until exact counts pin its value down."""
-    found, listed = {}, False
-    while True:
-        narrowed, largest = {}, 0.0
-        for rank, bracket in wanted.items():
-            census = censuses[bracket]
-            offset = rank.position - census.up_to_low
-            if not census.below_low <= rank.position < census.up_to_high:
-                raise RuntimeError("the rows changed between two passes; store the frame before taking its quantiles")
-            if offset < 0:
-                found[rank] = bracket.low
-            elif offset >= census.inside:
-                found[rank] = bracket.high
-            elif listed:
-                found[rank] = census.landmarks[offset]
-            else:
-                narrowed[rank] = _around(bracket, census, offset)
-                largest = max(largest, census.inside * _SHRINKAGE)
-        if not narrowed:
-            return found
-        wanted, listed = narrowed, largest <= max_listed_values
-        censuses = _take_censuses(variables, set(wanted.values()), listed)
-
-
-def _around(bracket: _Bracket, census: _Census, offset: int) -> _Bracket:
-    """The sketch cell that holds an offset into the bracket, with a cell and a value to spare on both sides."""
-    first = (offset - 1) * SKETCH_CELLS // census.inside - 1
-    last = -(-(offset + 2) * SKETCH_CELLS // census.inside) + 1
-    low = census.landmarks[first] if first >= 0 else bracket.low
-    high = census.landmarks[last] if last <= SKETCH_CELLS else bracket.high
-    return _Bracket(bracket.variable_no, low, high)
-
-
-def _take_censuses(variables: Variables, brackets: Collection[_Bracket], list_values: bool) -> dict[_Bracket, _Census]:
-    """One pass over the frame, which returns one row per bracket."""
-    brackets = sorted(brackets)
-    by_variable = [
-        [number for number, bracket in enumerate(brackets) if bracket.variable_no == variable_no]
-        for variable_no in range(len(variables))
-    ]
-    own_brackets = F.lit(by_variable).cast("array<array<int>>")[F.col("variable_no")]
+def _first_cells(stacked: DataFrame, shares: Sequence[Fraction]) -> tuple[list[_Cell], dict[int, int]]:
+    """The logarithmic cells around each quantile, and the number of values of each variable that has any."""
     value = F.col("value")
-    low = F.lit([bracket.low for bracket in brackets])[F.col("bracket_no")]
-    high = F.lit([bracket.high for bracket in brackets])[F.col("bracket_no")]
-
-    inside = F.when((value > low) & (value < high), value)
-    if list_values:
-        landmarks = F.sort_array(F.collect_list(inside))
-    else:
-        borders = ", ".join(f"{cell / SKETCH_CELLS}D" for cell in range(SKETCH_CELLS + 1))
-        landmarks = F.percentile_approx(inside, F.expr(f"array({borders})"), SKETCH_ACCURACY)
+    cell = or_zero(F.signum(value) * F.rint((F.ln(F.abs(value)) + _LOG_RANGE) * _CELLS_PER_LOG_UNIT))
+    positions = F.transform(array_of(map(float, shares), "double"), lambda share: share * (F.col("total") - 1))
+    rows = _cells_near(stacked.select("variable_no", F.lit(0).alias("offset"), cell.alias("cell"), value), positions)
+    return [cell for cell, _ in rows], {cell.variable_no: total for cell, total in rows}
+
+
+def _divided(stacked: DataFrame, homes: Mapping[_Rank, _Cell], max_listed_values: int) -> list[_Cell]:
+    """The parts of some cells that lie around the ranks wanted in them."""
+    numbers = range(max(rank.variable_no for rank in homes) + 1)
+    parents = [[cell._asdict() for cell in set(homes.values()) if cell.variable_no == number] for number in numbers]
+    positions = [[rank.position for rank in homes if rank.variable_no == number] for number in numbers]
+
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    equal_part = F.rint((value - low) / (high - low) * CELLS_PER_PASS)
+    part = F.when(F.col("size") <= max_listed_values, value).otherwise(equal_part)
+    parent_type = "struct<low double, high double, start long, size long>"
+    own_parents = F.get(array_of(parents, f"array<{parent_type}>"), "variable_no")
+    inside = (
+        stacked.select("*", F.inline(own_parents))
+        .where(value.between(low, high))
+        .select("variable_no", F.col("start").alias("offset"), part.alias("cell"), value)
+    )
+    return [cell for cell, _ in _cells_near(inside, F.get(array_of(positions, "array<long>"), "variable_no"))]
+
+
+def _cells_near(values: DataFrame, positions: Column) -> list[tuple[_Cell, int]]:
+    """Count values by ``cell``, and fetch only the few cells within two places of one of the positions.
+
+    The values of one ``variable_no`` and ``offset`` form a run that starts at that position. Each
+    cell comes with the ``total`` of its run.
+    """
+    run = Window.partitionBy("variable_no", "offset").orderBy("cell")
+    start, size = F.col("start"), F.col("size")
     rows = (
-        variables.stacked()
-        .select("value", F.explode(own_brackets).alias("bracket_no"))
-        .where(value <= high)
-        .groupBy("bracket_no")
-        .agg(F.count_if(value < low), F.count_if(value <= low), F.count_if(value < high), F.count("*"), landmarks.alias("landmarks"))
+        values.groupBy("variable_no", "offset", "cell")
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size"))
+        .select(
+            "variable_no",
+            "low",
+            "high",
+            (F.col("offset") + F.sum(size).over(run) - size).alias("start"),
+            size,
+            F.sum(size).over(run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"),
+        )
+        .where(F.exists(positions, lambda position: position.between(start - 2, start + size + 1)))
         .collect()
     )
-    return dict.fromkeys(brackets, _Census()) | {brackets[number]: _Census(*figures) for number, *figures in rows}
+    return [(_Cell(*cell), total) for *cell, total in rows]
+
+
+def _home(rank: _Rank, cells: Sequence[_Cell]) -> _Cell:
+    for cell in cells:
+        if cell.holds(rank):
+            return cell
+    raise RuntimeError("the rows changed between two passes; store the frame before taking its quantiles")
 
 
-def _interpolated(values: dict[_Rank, float], variable_no: int, position: Fraction) -> float | None:
+def _interpolated(values: Mapping[_Rank, float], variable_no: int, position: Fraction) -> float | None:
     below = values[_Rank(variable_no, math.floor(position))]
     above = values[_Rank(variable_no, math.ceil(position))]
     if math.isinf(below) or math.isinf(above):

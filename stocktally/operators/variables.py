@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from stocktally.functions.arithmetic import as_column, finite
+from stocktally.functions.literals import array_of
+from stocktally.operators.joins import union_all
 from stocktally.sources.warehouse import column_named
 
 Label = tuple[str, ...]
@@ -22,7 +24,7 @@ def numeric_columns(frame: DataFrame) -> list[str]:
 
 @dataclass(frozen=True)
 class Variables:
-    """Labelled expressions over one frame; a row takes no part in a variable that is null on it.
+    """Labelled values of one frame, each taken once per group of rows; nulls and NaN take no part.
 
     The variables are named in code and never taken from the data. A figure per variable is
     therefore small at any table size, and goes back into a plan as a constant instead of a join.
@@ -30,7 +32,9 @@ class Variables:
 
     frame: DataFrame
     label_columns: Label
-    expressions: Mapping[Label, Column]
+    values: Mapping[Label, Column]
+    groups: Mapping[Label, Column] = field(default_factory=lambda: {(): F.lit(True)})
+    keep_infinities: bool = True
 
     @classmethod
     def of(cls, frame: DataFrame, value: Column | str) -> Variables:
@@ -45,38 +49,48 @@ class Variables:
 
     def split(self, label_column: str, groups: Mapping[str, Column]) -> Variables:
         """Every variable once per group of rows. Groups are conditions and may overlap."""
-        expressions = {
-            (group, *label): F.when(member, value)
-            for group, member in groups.items()
-            for label, value in self.expressions.items()
+        nested = {
+            (name, *label): outer & inner for name, outer in groups.items() for label, inner in self.groups.items()
         }
-        return Variables(self.frame, (label_column, *self.label_columns), expressions)
+        return replace(self, label_columns=(label_column, *self.label_columns), groups=nested)
 
     def only_finite(self) -> Variables:
         """The same variables without their infinite values."""
-        return replace(self, expressions={label: finite(value) for label, value in self.expressions.items()})
+        return replace(self, keep_infinities=False)
 
     def __len__(self) -> int:
-        return len(self.expressions)
+        return len(self.groups) * len(self.values)
 
     def stacked(self, *keep: str) -> DataFrame:
-        """One row of ``variable_no`` and a double ``value`` per value that is neither null nor NaN."""
-        values = F.array(*(value.cast("double") for value in self.expressions.values()))
-        rows = self.frame.select(*keep, F.posexplode(values).alias("variable_no", "value"))
-        return rows.where(F.col("value").isNotNull() & ~F.isnan("value"))
+        """One row of ``variable_no`` and a double ``value`` for each row and variable."""
+        value = F.col("value")
+        values = F.array(*(column.cast("double") for column in self.values.values()))
+        return (
+            self.frame.select(*keep, values.alias("values"), F.array(*self.groups.values()).alias("memberships"))
+            .select("*", F.posexplode_outer("memberships").alias("group_no", "is_member"))
+            .where("is_member")
+            .select("*", F.posexplode_outer("values").alias("value_no", "value"))
+            .where(value.isNotNull() & ~F.isnan(value) if self.keep_infinities else finite(value).isNotNull())
+            .select(*keep, (F.col("group_no") * len(self.values) + F.col("value_no")).alias("variable_no"), value)
+        )
+
+    def aggregate(self, *figures: Column) -> DataFrame:
+        """Aggregates of ``value`` for every ``variable_no``, also for those without values."""
+        return union_all([self.stacked(), self.numbers()]).groupBy("variable_no").agg(*figures)
 
     def numbers(self) -> DataFrame:
-        """One row of ``variable_no`` per variable, with which results include those without values."""
+        """One row of ``variable_no`` per variable."""
         return self.frame.sparkSession.range(0, len(self), 1, 1).select(F.col("id").cast("int").alias("variable_no"))
 
     def labels(self) -> list[Column]:
         """The label columns, for a frame that has ``variable_no``."""
+        labels = [group + value for group in self.groups for value in self.values]
         return [
-            per_variable([label[position] for label in self.expressions], "string").alias(name)
+            per_variable([label[position] for label in labels], "string").alias(name)
             for position, name in enumerate(self.label_columns)
         ]
 
 
 def per_variable(figures: Sequence[object], data_type: str = "double") -> Column:
     """Each row's own entry in a list that has one figure per variable."""
-    return F.lit(list(figures)).cast(f"array<{data_type}>")[F.col("variable_no")]
+    return F.get(array_of(figures, data_type), "variable_no")

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from stocktally.forecasting.model import fit_models, predict_ahead
 from stocktally.forecasting.settings import ADDITIVE, HORIZON_DAYS, MIN_HISTORY_DAYS, ForecastSettings
 from stocktally.functions.arithmetic import floor_at_zero, or_zero, sum_or_zero
-from stocktally.functions.dates import parse_day
 from stocktally.operators.joins import salted_join
 from stocktally.sources.scratch import materialize
-from stocktally.summary.build import PRODUCT_KEY
+from stocktally.summary.totals import with_sale_day
 
 # With under two years a yearly pattern cannot be told from the trend, and the recent rate stands as it is.
 SEASONAL_HISTORY_DAYS = 730
@@ -31,7 +30,7 @@ def product_demand(sales: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFr
 
     Sales are taken to arrive independently, so the variance of demand grows with the squares of their sizes.
     """
-    dated = sales.dropna(subset=["vendor_no", "brand"]).withColumn("ds", parse_day("sales_date"))
+    dated = with_sale_day(sales.dropna(subset=["vendor_no", "brand"]))
     days = materialize(dated.groupBy("vendor_no", "ds").agg(sum_or_zero("sales_quantity").alias("sales_quantity")))
     today = F.lit(days.agg(F.max("ds")).first()[0]).cast("date")
 

@@ -5,17 +5,16 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
 from stocktally.forecasting.model import fit_models, predict
 from stocktally.forecasting.outlook import FORECAST_COLUMNS
-from stocktally.forecasting.series import calendar, long_series, skipped_vendors, vendor_days
+from stocktally.forecasting.series import calendar, day_counts, long_series, vendor_days
 from stocktally.forecasting.settings import DEFAULT_FORECAST, MIN_HISTORY_DAYS, ForecastSettings
 from stocktally.functions.dates import day_text
 from stocktally.operators.ranking import TOP_COUNT
-from stocktally.session import run_concurrently
 from stocktally.sources.csv_export import read_csv, write_csv_partitions
 from stocktally.sources.files import Location
 from stocktally.sources.scratch import materialize
@@ -61,34 +60,37 @@ def run_forecast(
     days, in ``<table>_skipped``. The models go to ``<table>_models``. A run without any forecast leaves
     the earlier forecasts and models in place. CSV outputs of other vendors and targets always stay.
     """
-    spark = destination.spark
     days = materialize(vendor_days(sales, vendor_count))
-    series = long_series(days)
-    checks = run_concurrently(
-        spark, {"skipped": lambda: destination.replace(f"{table}_skipped", skipped_vendors(days)), "none": series.isEmpty}
+    tally, too_short = Observation(), F.col("day_count") < MIN_HISTORY_DAYS
+    vendors = day_counts(days).observe(
+        tally, F.count_if(too_short).alias("skipped"), F.count_if(~too_short).alias("kept")
     )
-    log.info("vendors with under %d days of sales are listed in %s_skipped", MIN_HISTORY_DAYS, table)
+    skipped = destination.replace(f"{table}_skipped", vendors.where(too_short))
+    log.info("forecasting %(kept)d vendors; %(skipped)d more have too few days of sales", tally.get)
+
+    series = long_series(days)
 
     def forecasts_of(models: DataFrame) -> DataFrame:
         predicted = predict(models, calendar(series, settings.horizon_days), settings)
         return predicted.select(*FORECAST_COLUMNS).withColumn("ds", day_text("ds"))
 
     models = fit_models(series, settings)
-    if checks["none"]:
+    if not tally.get["kept"]:
         log.warning("no vendor has enough history; %s is unchanged", table)
-        return ForecastRun(forecasts_of(models).limit(0), models.limit(0), checks["skipped"])
+        return ForecastRun(forecasts_of(models).limit(0), models.limit(0), skipped)
 
     models = destination.replace(f"{table}_models", models)
     forecasts = destination.replace(table, forecasts_of(models))
     if write_csv:
         write_forecast_files(forecasts, destination.folder(CSV_FOLDER))
-    return ForecastRun(forecasts, models, checks["skipped"])
+    return ForecastRun(forecasts, models, skipped)
 
 
 def write_forecast_files(forecasts: DataFrame, folder: str) -> None:
     """Write each vendor and target, in date order, to ``output_name=<vendor>_<target>_forecast.csv``."""
     named = forecasts.withColumn("output_name", F.concat_ws("_", "vendor_no", "target", F.lit("forecast.csv")))
-    write_csv_partitions(named.repartition("output_name").sortWithinPartitions("output_name", "ds"), folder, "output_name")
+    in_order = named.repartition("output_name").sortWithinPartitions("output_name", "ds")
+    write_csv_partitions(in_order, folder, "output_name")
 
 
 def forecast_file_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,4 +104,6 @@ def _fingerprint(spark: SparkSession, folder: str, naming: Naming, *choices: obj
 
 def _row_count(warehouse: Warehouse, table: str, stage_no: int) -> DataFrame:
     rows = warehouse.read(table) if warehouse.has(table) else warehouse.spark.range(0)
-    return rows.agg(F.lit(table).alias("table_name"), F.lit(stage_no).alias("stage_no"), F.count("*").alias("row_count"))
+    return rows.agg(
+        F.lit(table).alias("table_name"), F.lit(stage_no).alias("stage_no"), F.count("*").alias("row_count")
+    )

@@ -26,7 +26,8 @@ FEATURES = (
 )
 EXAMPLE_COLUMNS = ("vendor_number", "brand", *FEATURES, LABEL)
 HELD_OUT_EVERY = 5
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 250_000
+MIN_TASKS = 4
 # A bootstrap sample of fewer rows can come out empty, and its tree would then predict 0.
 MIN_BOOTSTRAP_ROWS = 30
 SEED = 20_240_101
@@ -66,7 +67,7 @@ class Split:
         """
         training = summary.where(~is_held_out()).select(*FEATURES, LABEL)
         count = training.count()
-        laid_out = training.repartition(max(math.ceil(count / ROWS_PER_TASK), 1), *training.columns)
+        laid_out = training.repartition(max(math.ceil(count / ROWS_PER_TASK), MIN_TASKS), *training.columns)
         return cls(laid_out.sortWithinPartitions(*training.columns), summary.where(is_held_out()), count)
 
 

@@ -53,6 +53,12 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.describe(_summary_numbers(spark, data_dir))
 
 
+def describe_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, spread, extremes and exact quartiles of the amounts on the raw sales rows."""
+    amounts = ["sales_quantity", "sales_price", "sales_dollars", "excise_tax"]
+    return distributions.describe(Variables.of_columns(read_source(spark, data_dir, SALES), amounts))
+
+
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of every numeric summary column, over all rows and over the profitable ones."""
     return _shapes_by_population(spark, data_dir).histograms()

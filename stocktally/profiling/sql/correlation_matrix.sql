@@ -6,7 +6,10 @@ WITH names AS (
     )
 ),
 cells AS MATERIALIZED (
-    UNPIVOT (SELECT row_number() OVER () AS row_no, COLUMNS(* EXCLUDE (vendor_name, description))::DOUBLE FROM profitable_rows)
+    UNPIVOT (
+        SELECT row_number() OVER () AS row_no, COLUMNS(* EXCLUDE (vendor_name, description))::DOUBLE
+        FROM profitable_rows
+    )
     ON COLUMNS(* EXCLUDE (row_no)) INTO NAME column_name VALUE v
 ),
 found AS (

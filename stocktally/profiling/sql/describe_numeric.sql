@@ -4,7 +4,8 @@ WITH counts AS (
     ON COLUMNS(*) INTO NAME column_name VALUE value_count
 ),
 sorted AS (
-    SELECT column_name, list(v ORDER BY v) AS vs, count(*) - 1 AS last, nullif(sum(v) / count(*), 'NaN'::DOUBLE) AS mean,
+    SELECT column_name, list(v ORDER BY v) AS vs, count(*) - 1 AS last,
+           nullif(sum(v) / count(*), 'NaN'::DOUBLE) AS mean,
            CASE WHEN bool_and(isfinite(v)) THEN stddev_samp(v) FILTER (isfinite(v)) END AS deviation
     FROM summary_values
     GROUP BY ALL

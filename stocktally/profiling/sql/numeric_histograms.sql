@@ -6,7 +6,8 @@ WITH ranges AS (
     GROUP BY population, column_name
 ),
 binned AS (
-    SELECT population, column_name, v, least(floor(30 * (v - range_low) / (range_high - range_low) + 1e-9), 29) AS bin_no
+    SELECT population, column_name, v,
+           least(floor(30 * (v - range_low) / (range_high - range_low) + 1e-9), 29) AS bin_no
     FROM population_values JOIN ranges USING (population, column_name)
 )
 SELECT population, column_name, bin_no::INT AS bin_no, range_low, range_high, count(v) AS row_count

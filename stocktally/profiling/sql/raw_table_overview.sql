@@ -5,7 +5,8 @@ UNION ALL
 SELECT 'purchases', (SELECT count(*) FROM purchases), (SELECT count(*) FROM (DESCRIBE purchases))::INT,
        (SELECT count(*) FROM (SELECT DISTINCT * FROM purchases))
 UNION ALL
-SELECT 'purchase_prices', (SELECT count(*) FROM purchase_prices), (SELECT count(*) FROM (DESCRIBE purchase_prices))::INT,
+SELECT 'purchase_prices', (SELECT count(*) FROM purchase_prices),
+       (SELECT count(*) FROM (DESCRIBE purchase_prices))::INT,
        (SELECT count(*) FROM (SELECT DISTINCT * FROM purchase_prices))
 UNION ALL
 SELECT 'vendor_invoice', (SELECT count(*) FROM vendor_invoice), (SELECT count(*) FROM (DESCRIBE vendor_invoice))::INT,

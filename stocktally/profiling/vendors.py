@@ -29,7 +29,9 @@ def vendor_trail(sources: Sources, vendor: int) -> DataFrame:
         INVOICES: sources.invoices.where(is_vendor).withColumn("date_text", day_text("invoice_date")),
     }
     rows = union_all(trail.withColumn("source_table", F.lit(name)) for name, trail in trails.items())
-    return rows.select("source_table", "brand", "po_number", "date_text", "quantity", "unit_price", "dollars", "freight")
+    return rows.select(
+        "source_table", "brand", "po_number", "date_text", "quantity", "unit_price", "dollars", "freight"
+    )
 
 
 def order_counts(invoices: DataFrame) -> DataFrame:

@@ -51,6 +51,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether there is a folder here."""
+        return self._file_system.isDirectory(self._path)
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._file_system.getContentSummary(self._path).getLength()

@@ -103,16 +103,22 @@ class KeyedTable:
         snapshot = self._scan(manifest, manifest.snapshot)
         if not manifest.change_sets:
             return snapshot
-        changes = self._newest_changes(manifest)
-        return snapshot.join(changes, same_keys(snapshot, changes, manifest.keys), "left_anti").unionByName(changes)
+        changes = self._all_changes(manifest)
+        unchanged = snapshot.join(changes, same_keys(snapshot, changes, manifest.keys), "left_anti")
+        return unchanged.unionByName(self._newest_changes(manifest))
 
     def _newest_changes(self, manifest: _Manifest) -> DataFrame:
-        scans = [self._scan(manifest, name) for name in manifest.change_sets]
-        if len(scans) == 1:
-            return scans[0]
-        changes = union_all(scan.withColumn("_change_no", F.lit(number)) for number, scan in enumerate(scans))
-        age = F.row_number().over(Window.partitionBy(*manifest.keys).orderBy(F.desc("_change_no")))
-        return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_change_no", "_age")
+        changes = self._all_changes(manifest)
+        if len(manifest.change_sets) > 1:
+            age = F.row_number().over(Window.partitionBy(*manifest.keys).orderBy(F.desc("_change_no")))
+            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
+        return changes.drop("_change_no", "_age")
+
+    def _all_changes(self, manifest: _Manifest) -> DataFrame:
+        return union_all(
+            self._scan(manifest, name).withColumn("_change_no", F.lit(number))
+            for number, name in enumerate(manifest.change_sets)
+        )
 
     def _scan(self, manifest: _Manifest, name: str) -> DataFrame:
         return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(literal_path(self._folder(name)))

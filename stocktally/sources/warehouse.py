@@ -76,10 +76,15 @@ class Warehouse:
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read a table. ``schema`` declares the columns of one that was written by another tool."""
-        keyed = self.keyed(name)
-        if keyed.exists():
-            return keyed.read()
-        return self._scan(name, self._recorded_schema(name) or schema)
+        table = Location(self.spark, self.path(name))
+        if table.is_folder():
+            if recorded := self._recorded_schema(name):
+                return self._scan(name, recorded)
+            if self.keyed(name).exists():
+                return self.keyed(name).read()
+            if table.last_match("[^_.]*") is None:
+                raise FileNotFoundError(f"{table.path} holds no data; the job that was writing it did not finish")
+        return self._scan(name, schema)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table, schema included, and return its stored rows."""

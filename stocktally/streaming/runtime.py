@@ -47,7 +47,10 @@ def source_stream(spark: SparkSession, folder: str, table: str, files_per_batch:
 
 
 def start(
-    stream: DataFrame, write_batch: Callable[[DataFrame, int], None], options: StreamOptions, output_mode: str = "update"
+    stream: DataFrame,
+    write_batch: Callable[[DataFrame, int], None],
+    options: StreamOptions,
+    output_mode: str = "update",
 ) -> StreamingQuery:
     """Start a stream. After a stop its last batch may come again, so ``write_batch`` must be safe to repeat."""
     spark = stream.sparkSession

@@ -57,7 +57,8 @@ def keep_summary(sources: Sources, table: KeyedTable, options: StreamOptions) ->
             # The state only advances if the whole batch is read, which a join to an empty summary would skip.
             if totals.count():
                 products = table.read_snapshot().drop(*SALES_TOTALS)
-                table.upsert(with_measures(splittable_join(products, totals, ["_sold_as", "brand"], "inner")), ["_row_id"])
+                affected = splittable_join(products, totals, ["_sold_as", "brand"], "inner")
+                table.upsert(with_measures(affected), ["_row_id"])
         finally:
             totals.unpersist()
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktally.functions.arithmetic import MONEY_TOTAL, or_zero, sum_or_zero
+from stocktally.functions.arithmetic import MONEY_TOTAL, or_zero, sum_money
 from stocktally.functions.text import strip
 from stocktally.operators.joins import splittable_join, union_all
 from stocktally.sources.tables import PURCHASES, SALES, Sources
@@ -52,7 +52,10 @@ def coverage_of_sources(purchases: DataFrame, prices: DataFrame, sales: DataFram
     )
     times = F.col("times")
     outcome = (
-        F.when(~F.col("priced"), "unpriced").when(times == 0, "unmatched").when(times == 1, "once").otherwise("repeatedly")
+        F.when(~F.col("priced"), "unpriced")
+        .when(times == 0, "unmatched")
+        .when(times == 1, "once")
+        .otherwise("repeatedly")
     )
     return (
         union_all([bought, sold])
@@ -76,7 +79,7 @@ def name_spellings(purchases: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def _size(dollars: str) -> list[Column]:
-    return [F.count("*").alias("row_count"), sum_or_zero(dollars).alias("dollars")]
+    return [F.count("*").alias("row_count"), or_zero(sum_money(dollars)).alias("dollars")]
 
 
 def _listings_per_brand(prices: DataFrame) -> DataFrame:

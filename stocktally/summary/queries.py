@@ -24,7 +24,8 @@ def vendor_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_summary_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary before cleaning, largest purchases first."""
-    return build.raw_summary(read_sources(spark, data_dir)).orderBy(F.desc("total_purchase_dollars"), *build.PRODUCT_KEY)
+    raw = build.raw_summary(read_sources(spark, data_dir))
+    return raw.orderBy(F.desc("total_purchase_dollars"), *build.PRODUCT_KEY)
 
 
 def typed_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktally.functions.arithmetic import MONEY_TOTAL
+from stocktally.functions.arithmetic import MONEY_TOTAL, sum_money
+from stocktally.functions.dates import parse_day
+from stocktally.operators.columns import with_computed
 from stocktally.operators.joins import splittable_join
 
 # A change in any of these, be it only the padding of a name, starts a new summary row.
@@ -20,18 +22,23 @@ def is_priced() -> Column:
     return F.col("purchase_price") > 0
 
 
+def with_sale_day(sales: DataFrame) -> DataFrame:
+    """Add the day ``ds`` of each sale; null where its date text is unreadable."""
+    return with_computed(sales, {"ds": parse_day("sales_date")})
+
+
 def freight_by_vendor(invoices: DataFrame) -> DataFrame:
     """The freight billed by each vendor."""
-    return invoices.groupBy("vendor_number").agg(F.sum("freight").alias("freight_cost"))
+    return invoices.groupBy("vendor_number").agg(sum_money("freight").alias("freight_cost"))
 
 
 def sales_by_product(sales: DataFrame) -> DataFrame:
     """Sales totals per vendor and brand. ``total_sales_price`` is a plain sum of unit prices."""
     return sales.groupBy("vendor_no", "brand").agg(
         F.sum("sales_quantity").alias("total_sales_quantity"),
-        F.sum("sales_dollars").alias("total_sales_dollars"),
-        F.sum("sales_price").alias("total_sales_price"),
-        F.sum("excise_tax").alias("total_excise_tax"),
+        sum_money("sales_dollars").alias("total_sales_dollars"),
+        sum_money("sales_price").alias("total_sales_price"),
+        sum_money("excise_tax").alias("total_excise_tax"),
     )
 
 
@@ -40,7 +47,7 @@ def sales_by_store(sales: DataFrame) -> DataFrame:
     return sales.groupBy("store").agg(
         F.count("*").alias("row_count"),
         F.sum("sales_quantity").alias("sales_quantity"),
-        F.sum("sales_dollars").alias("sales_dollars"),
+        sum_money("sales_dollars").alias("sales_dollars"),
     )
 
 
@@ -50,7 +57,7 @@ def purchases_by_price(purchases: DataFrame) -> DataFrame:
     return (
         purchases.dropna(subset=keys)
         .groupBy(*keys)
-        .agg(F.sum("quantity").alias("quantity"), F.sum("dollars").alias("dollars"))
+        .agg(F.sum("quantity").alias("quantity"), sum_money("dollars").alias("dollars"))
     )
 
 
@@ -104,7 +111,7 @@ def _priced_totals(purchases: DataFrame, *keys: str) -> DataFrame:
         .groupBy(*keys)
         .agg(
             F.sum("quantity").alias("quantity"),
-            F.sum("dollars").alias("dollars"),
+            sum_money("dollars").alias("dollars"),
             F.min("purchase_price").alias("lowest_price"),
         )
     )

@@ -110,7 +110,8 @@ def _ordinary_rows(rng: random.Random) -> dict[str, list[dict]]:
             listing = {"price": cost * rng.choice([2, 2, 3]), "purchase_price": cost, "volume": rng.choice(VOLUMES)}
             prices.append(product | listing | {"vendor_number": rng.choice([vendor, vendor, 11])})
         for _ in range(rng.choice([0, 1, 2, 4])):
-            price, units = rng.choice([cost, cost, cost, cost + 1, 0, -cost]), rng.choice([-2, 0, 6, 6, 12, 12, 24, 100])
+            price = rng.choice([cost, cost, cost, cost + 1, 0, -cost])
+            units = rng.choice([-2, 0, 6, 6, 12, 12, 24, 100])
             order = {"po_number": rng.randrange(15), "quantity": units, "dollars": price * units}
             line = {"vendor_name": rng.choice(TEXTS), "description": description, "purchase_price": price}
             purchases.append(product | order | line | {"purchase_date": some_day()})
@@ -119,7 +120,8 @@ def _ordinary_rows(rng: random.Random) -> dict[str, list[dict]]:
                 invoices.append(order | bill)
         for _ in range(rng.choice([0, 1, 10, 30, 60])):
             day, units = some_day(), rng.choice([-1, 0, 1, 1, 1, 2, 3])
-            sale = {"vendor_no": vendor, "vendor_name": rng.choice(TEXTS[:5]), "brand": brand, "store": rng.randrange(4)}
+            sale = {"vendor_no": vendor, "vendor_name": rng.choice(TEXTS[:5]), "brand": brand}
+            sale["store"] = rng.randrange(4)
             sale["sales_date"] = rng.choice(UNREADABLE_DATES) if rng.random() < 0.1 else f"{day}{rng.choice(TIMES)}"
             sale["loaded_at"] = datetime(day.year, day.month, day.day) + timedelta(rng.choice([1, 1, 1, 40]))
             amounts = {"sales_price": 2 * cost, "sales_dollars": 2 * cost * units, "excise_tax": units / 4}
@@ -146,7 +148,8 @@ def _extreme_rows() -> dict[str, list[dict]]:
         prices.append({"vendor_number": 30, "brand": brand, "price": 20, "volume": "750"})
         sales.append({"vendor_no": 30, "brand": brand, "sales_quantity": sold, "sales_dollars": earned})
     for brand, price, paid in [(111, 100_000_000, 5), (112, 5, LARGEST_AMOUNT)]:
-        purchases += 2 * [{"vendor_number": 31, "brand": brand, "purchase_price": price, "quantity": 1, "dollars": paid}]
+        line = {"vendor_number": 31, "brand": brand, "purchase_price": price, "quantity": 1, "dollars": paid}
+        purchases += [line, line]
         prices.append({"vendor_number": 31, "brand": brand, "price": 20})
 
     series = {

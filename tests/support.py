@@ -79,7 +79,9 @@ def assert_same_rows(actual, expected, rel: float = 1e-9, absolute: float = 1e-9
     actual, expected = sorted(rows_of(actual), key=_sort_key), sorted(rows_of(expected), key=_sort_key)
     for got, wanted in zip(actual, expected, strict=False):
         agrees = (
-            math.isclose(a, b, rel_tol=rel, abs_tol=absolute) if isinstance(a, float) and isinstance(b, float) else a == b
+            math.isclose(a, b, rel_tol=rel, abs_tol=absolute)
+            if isinstance(a, float) and isinstance(b, float)
+            else a == b
             for a, b in zip(got, wanted, strict=True)
         )
         assert all(agrees), f"{got} != {wanted}"
@@ -112,5 +114,6 @@ def t_tail_by_quadrature(t: float, degrees: float) -> float:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value.normalize() if isinstance(value, Decimal) else value) for value in row if not isinstance(value, float)]
+    others = (value for value in row if not isinstance(value, float))
+    exact = [repr(value.normalize() if isinstance(value, Decimal) else value) for value in others]
     return exact, [float(f"{value:.7g}") for value in row if isinstance(value, float)]

@@ -76,10 +76,12 @@ def test_job_writes_to_its_destination(built, tmp_path, command, output):
 
 
 def test_forecast_takes_its_settings(built, capsys):
-    run("forecast", built.root, *"--vendors 2 --horizon 7 --target SalesQuantity --seasonality additive --table f".split())
+    options = "--vendors 2 --horizon 7 --target SalesQuantity --seasonality additive --table f"
+    run("forecast", built.root, *options.split())
     fitted = 2 - built.read("f_skipped").count()
-    assert rows_of(built.read("f_models").select("target", "seasonality_mode")) == [("SalesQuantity", "additive")] * fitted
-    assert rows_of(built.sql("SELECT count(*) FROM f JOIN f_models USING (vendor_no) WHERE ds > last_ds")) == [(7 * fitted,)]
+    models = built.read("f_models").select("target", "seasonality_mode")
+    assert rows_of(models) == [("SalesQuantity", "additive")] * fitted
+    assert built.sql("SELECT * FROM f JOIN f_models USING (vendor_no) WHERE ds > last_ds").count() == 7 * fitted
     assert "forecast_label" in capsys.readouterr().out
 
 
@@ -114,7 +116,8 @@ def test_merge(tiny_dir, landed, warehouse):
 )
 def test_upserting_stream(built, tiny_dir, landed, command, inputs, definition):
     folders = [word for option, name in inputs.items() for word in (option, landed / name)]
-    run(command, built.root, *folders, "--checkpoint", landed / "checkpoint", "--table", command, "--state-partitions", 2)
+    options = ["--checkpoint", landed / "checkpoint", "--table", command, "--state-partitions", 2]
+    run(command, built.root, *folders, *options)
     assert_same_table(built.read(command), defined(tiny_dir, definition))
 
 

@@ -38,6 +38,10 @@ def forecast_of(spark, rows, settings):
     return forecast(series, settings).toPandas().sort_values(KEY, ignore_index=True)
 
 
+def largest_extents(data_dir):
+    return defined(data_dir, "series_extent").to_pandas().merge(defined(data_dir, "top_vendor_ids").to_pandas())
+
+
 def assert_sound_band(forecasts):
     band = forecasts[BAND].to_numpy(dtype=float)
     assert np.isfinite(band).all()
@@ -99,7 +103,8 @@ def test_other_holidays_can_be_given(spark, holidays):
 
 
 def test_holidays_are_observed_on_the_days_of_the_federal_calendar(spark):
-    days = spark.range(365 * 30).select(F.lit(1).alias("vendor_no"), F.date_from_unix_date(F.col("id").cast("int") + 12_000).alias("ds"))
+    day = F.date_from_unix_date(F.col("id").cast("int") + 12_000)
+    days = spark.range(365 * 30).select(F.lit(1).alias("vendor_no"), day.alias("ds"))
     marked = holiday_table(days).where(F.weekday("ds") < 5)
     first, last = days.agg(F.min("ds"), F.max("ds")).first()
     assert {row.ds for row in marked.collect()} == set(USFederalHolidayCalendar().holidays(first, last).date)
@@ -133,9 +138,11 @@ def test_no_single_coefficient_can_raise_the_posterior(spark, filled_dir):
         assert fitted.y_scale == (np.abs(dollars).max() or 1)
         if len(days) >= 100:
             elapsed = np.array([(day - days.ds.iloc[0]).days for day in days.ds])
-            data = (dollars / fitted.y_scale, elapsed / elapsed[-1], bends.scaled_time.to_numpy(), features.loc[days.ds].to_numpy())
+            times, waves = elapsed / elapsed[-1], features.loc[days.ds].to_numpy()
+            data = (dollars / fitted.y_scale, times, bends.scaled_time.to_numpy(), waves)
             best = fitted[terms].to_numpy()
-            steps = np.vstack([sign * 10.0**power * np.eye(len(best)) for sign in (1, -1) for power in np.arange(-6, 1, 0.5)])
+            sizes = [sign * 10.0**power for sign in (1, -1) for power in np.arange(-6, 1, 0.5)]
+            steps = np.vstack([size * np.eye(len(best)) for size in sizes])
             assert log_posteriors(best + steps, *data).max() <= log_posteriors(best[None], *data)[0] + 1e-4
 
 
@@ -145,13 +152,14 @@ def log_posteriors(candidates, values, times, bends, features):
     deltas, betas = np.split(candidates[:, 3:], [len(bends)], axis=1)
     trend = line[:, :1] + line[:, 1:] * times + deltas @ np.maximum(times - bends[:, None], 0)
     squares = ((values - trend * (1 + betas @ features.T)) ** 2).sum(axis=1)
-    priors = (line**2).sum(axis=1) / 50 + np.abs(deltas).sum(axis=1) / 0.05 + (betas**2).sum(axis=1) / 200 + 2 * sigma**2
+    normal_priors = (line**2).sum(axis=1) / 50 + (betas**2).sum(axis=1) / 200 + 2 * sigma**2
+    priors = normal_priors + np.abs(deltas).sum(axis=1) / 0.05
     return -len(values) * np.log(sigma) - squares / (2 * sigma**2) - priors
 
 
 def test_largest_vendors_get_their_whole_calendar_under_their_first_name(filled_dir, largest):
     days = defined(filled_dir, "forecast_calendar").to_pandas()
-    days = days.merge(defined(filled_dir, "top_vendor_ids").to_pandas()).merge(defined(filled_dir, "series_extent").to_pandas())
+    days = days.merge(largest_extents(filled_dir))
     assert_same_rows(largest[[*KEY, "vendor_name"]].values, days[[*KEY, "vendor_name"]].values)
     assert set(largest.target) == {"SalesDollars"}
     assert_sound_band(largest)
@@ -171,7 +179,8 @@ def test_fits_beat_weekday_means_and_their_bands_cover_the_sales(spark, sample_d
 def test_components_multiply_back_to_the_forecast(spark, filled_dir, largest):
     parts = queries.forecast_components(spark, filled_dir).toPandas()
     assert_same_rows(parts[[*KEY, "yhat"]].values, largest[[*KEY, "yhat"]].values)
-    np.testing.assert_allclose(parts.yhat, (parts.trend * (1 + parts.weekly + parts.yearly + parts.holidays)).clip(0), atol=1e-6)
+    product = parts.trend * (1 + parts.weekly + parts.yearly + parts.holidays)
+    np.testing.assert_allclose(parts.yhat, product.clip(0), atol=1e-6)
 
     weekly = parts.weekly.groupby([parts.vendor_no, parts.ds.map(date.weekday)])
     assert (weekly.nunique() == 1).all()
@@ -243,7 +252,8 @@ def test_no_sales_give_no_forecast(spark, empty_dir, query):
 
 def test_job_skips_short_histories_without_replacing_them(spark, warehouse):
     undated = [{"vendor_no": 4, "sales_date": "soon", "sales_dollars": 9000}]
-    sales = frame(spark, SALES, daily_sales(1, [90] * 13) + daily_sales(2, [50] * 14) + daily_sales(3, [1] * 30) + undated)
+    dated = daily_sales(1, [90] * 13) + daily_sales(2, [50] * 14) + daily_sales(3, [1] * 30)
+    sales = frame(spark, SALES, dated + undated)
     run = run_forecast(sales, warehouse, ForecastSettings(horizon_days=5), vendor_count=3)
 
     assert_same_rows(run.skipped, [(1, 13), (4, 0)])
@@ -283,9 +293,10 @@ def test_a_run_replaces_only_its_own_outputs(spark, warehouse):
 
 
 def test_outputs_of_both_targets_are_listed(spark, awkward_dir):
-    extents = defined(awkward_dir, "series_extent").to_pandas().merge(defined(awkward_dir, "top_vendor_ids").to_pandas())
+    extents = largest_extents(awkward_dir)
     expected = [
-        (row.vendor_no, target, f"{row.vendor_no}_{target}_forecast.csv", row.day_count + 90, row.first_ds, row.forecast_end)
+        (row.vendor_no, target, f"{row.vendor_no}_{target}_forecast.csv")
+        + (row.day_count + 90, row.first_ds, row.forecast_end)
         for row in extents[extents.can_forecast].itertuples()
         for target in ("SalesDollars", "SalesQuantity")
     ]
@@ -294,7 +305,13 @@ def test_outputs_of_both_targets_are_listed(spark, awkward_dir):
 
 @pytest.mark.parametrize(
     "choice",
-    [{"target": "Profit"}, {"seasonality_mode": "both"}, {"horizon_days": 0}, {"interval_width": 95}, {"changepoint_prior_scale": 0}],
+    [
+        {"target": "Profit"},
+        {"seasonality_mode": "both"},
+        {"horizon_days": 0},
+        {"interval_width": 95},
+        {"changepoint_prior_scale": 0},
+    ],
 )
 def test_impossible_settings_are_refused(choice):
     with pytest.raises(ValueError, match=next(iter(choice))):

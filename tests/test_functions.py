@@ -12,9 +12,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stocktally.functions.arithmetic import finite, floor_at_zero, ratio, round_hundredths
+from stocktally.functions.arithmetic import MONEY, finite, floor_at_zero, ratio, round_hundredths, sum_money
 from stocktally.functions.dates import parse_day
 from stocktally.functions.labels import dollar_label, grouped_label, percent_label
+from stocktally.functions.literals import array_of
 from stocktally.functions.student_t import critical_value, t_critical, tail_probability
 from stocktally.functions.text import WHITE_SPACE, parse_double, parse_integer, parse_money, strip
 from tests.awkward_data import UNREADABLE_DATES
@@ -27,7 +28,8 @@ def check(spark):
 
     def run(expression, input_type, cases):
         inputs = spark.createDataFrame([(value,) for value in cases], f"x {input_type}")
-        assert dict(zip(cases, (row[0] for row in inputs.select(expression(F.col("x"))).collect()), strict=True)) == cases
+        results = (row[0] for row in inputs.select(expression(F.col("x"))).collect())
+        assert dict(zip(cases, results, strict=True)) == cases
 
     return run
 
@@ -37,6 +39,21 @@ def test_division_by_zero_keeps_the_sign(check):
     check(lambda pair: ratio(pair["a"], pair["b"]), "struct<a: long, b: long>", cases)
 
 
+@pytest.mark.parametrize(
+    "amounts",
+    [["9999999999999.99"] * 20_000, ["-9999999999999.99", "0.01", None] * 20_000, ["-0.01", "10485.76"], [None]],
+)
+def test_money_sums_are_exact_beyond_64_bits_of_cents(spark, amounts):
+    column = spark.createDataFrame([(amount,) for amount in amounts], "x string").select(F.col("x").cast(MONEY))
+    values = [Decimal(amount) for amount in amounts if amount]
+    assert column.agg(sum_money("x")).first()[0] == (sum(values) if values else None)
+
+
+def test_constant_arrays_keep_every_double(spark):
+    values = [0.1, 5e-324, -math.inf, math.inf, None, 1.7976931348623157e308]
+    assert spark.range(1).select(array_of(values, "double")).first()[0] == values
+
+
 def test_only_finite_values_are_kept(check):
     check(finite, "double", {1.5: 1.5, math.inf: None, -math.inf: None, math.nan: None, None: None})
 
@@ -67,7 +84,8 @@ def test_dollar_labels(check):
 
 
 def test_dollar_labels_round_like_python(check):
-    check(dollar_label, "decimal(25, 2)", {Decimal(amount): f"{amount / 1000:.2f}K" for amount in range(1005, 20_000, 10)})
+    halves = {Decimal(amount): f"{amount / 1000:.2f}K" for amount in range(1005, 20_000, 10)}
+    check(dollar_label, "decimal(25, 2)", halves)
 
 
 def test_percent_and_grouped_labels(check):
@@ -88,7 +106,8 @@ def test_white_space_is_pythons_without_the_four_separator_controls():
 def test_numbers_are_read_strictly(check):
     junk = dict.fromkeys(["", " ", "1d", "NaN", "Infinity", "0x10", "1 2", "\t1", "1\n", "+", ".", "1,000", None])
     check(parse_integer, "string", {" +007 ": 7, str(-(2**63)): -(2**63), str(2**63): None, "1.0": None} | junk)
-    check(parse_money, "string", {" -1.5": Decimal("-1.5"), "1.234": None, "1.": None, ".5": None, "1" * 14: None} | junk)
+    not_money = dict.fromkeys(["1.234", "1.", ".5", "1" * 14])
+    check(parse_money, "string", {" -1.5": Decimal("-1.5")} | not_money | junk)
     check(parse_double, "string", {" 162.5 ": 162.5, "5.": 5.0, "-.5e+2": -50.0, "750mL": None, "1e": None} | junk)
 
 

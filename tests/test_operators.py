@@ -55,20 +55,22 @@ def test_quantiles_by_hand(variables):
     assert exact_quantiles(variables(x=[1, 2, 2, 2, 3, 4, 5]), [Fraction(1, 3), Fraction(2, 3)]) == [[2, 3]]
 
 
-@pytest.mark.parametrize("max_listed_values", [10, quantiles.MAX_LISTED_VALUES])
-def test_quantiles_match_numpy_and_never_list_more_than_allowed(variables, rough_columns, max_listed_values, monkeypatch):
-    take_censuses, listed = quantiles._take_censuses, []
-
-    def watched(measured, brackets, list_values):
-        censuses = take_censuses(measured, brackets, list_values)
-        listed.extend(len(census.landmarks) for census in censuses.values() if list_values)
-        return censuses
-
-    monkeypatch.setattr(quantiles, "_take_censuses", watched)
-    found = exact_quantiles(variables(**rough_columns), PROBABILITIES, max_listed_values)
-    expected = [np.quantile(values, [float(p) for p in PROBABILITIES]) for values in rough_columns.values()]
+@pytest.mark.parametrize(("max_listed_values", "most_passes"), [(0, 5), (quantiles.MAX_LISTED_VALUES, 2)])
+def test_quantiles_match_numpy_in_few_passes(variables, rough_columns, max_listed_values, most_passes, monkeypatch):
+    cells_near, fetched = quantiles._cells_near, []
+
+    def watched(*arguments):
+        cells = cells_near(*arguments)
+        fetched.append(len(cells))
+        return cells
+
+    monkeypatch.setattr(quantiles, "_cells_near", watched)
+    columns = rough_columns | {"ever_closer": 1 + 2.0 ** -np.linspace(5, 52, 60_000)}
+    found = exact_quantiles(variables(**columns), PROBABILITIES, max_listed_values)
+    expected = [np.quantile(values, [float(p) for p in PROBABILITIES]) for values in columns.values()]
     np.testing.assert_allclose(found, expected, rtol=1e-12)
-    assert 0 < max(listed) <= max_listed_values
+    assert len(fetched) <= most_passes
+    assert max(fetched) <= 6 * len(PROBABILITIES) * len(columns)
 
 
 @settings(max_examples=15, deadline=None)

@@ -1,5 +1,6 @@
 """Order recommendations by hand, and the demand forecast against days that it has not seen."""
 
+import math
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -27,6 +28,10 @@ POSITION = {
 }
 
 
+def sale(day, units, vendor=1, brand=1):
+    return {"vendor_no": vendor, "brand": brand, "sales_date": str(day), "sales_quantity": units}
+
+
 @pytest.mark.parametrize(
     ("changes", "expected"),
     [
@@ -52,7 +57,7 @@ def test_positions_take_stock_prices_and_freight_from_the_history(spark):
     lines = [(10, 6), (10, 12), (9, 48), (9, 96), (0, 1), (-5, 1), (8, -4)]
     shop = sources(
         spark,
-        sales=[{"vendor_no": 1, "brand": 1, "sales_date": f"2024-01-{day:02}", "sales_quantity": 2} for day in range(1, 31)],
+        sales=[sale(f"2024-01-{day:02}", 2) for day in range(1, 31)],
         purchases=[product | {"purchase_price": price, "quantity": units} for price, units in lines],
         prices=[product | {"price": 15}] * 2,
         invoices=[{"vendor_number": 1, "dollars": 200, "freight": 4}, {"vendor_number": 1, "dollars": 900}],
@@ -63,14 +68,14 @@ def test_positions_take_stock_prices_and_freight_from_the_history(spark):
 
 def test_demand_follows_the_season_and_counts_idle_days(spark):
     days = [date(2022, 1, 1) + timedelta(offset) for offset in range(0, 1004, 2)]
-    rows = [{"vendor_no": 1, "brand": 1, "sales_date": str(day), "sales_quantity": 30 if day.month > 9 else 10} for day in days]
+    rows = [sale(day, 30 if day.month > 9 else 10) for day in days]
     assert product_demand(frame(spark, SALES, rows)).first().forecast_units == pytest.approx(45 * 30, rel=0.1)
 
 
 def test_dropped_products_and_vendors_have_no_demand(spark):
     days = [str(date(2024, 1, 1) + timedelta(offset)) for offset in range(300)]
-    rows = [{"vendor_no": 1, "brand": i // 200, "sales_date": day, "sales_quantity": 1} for i, day in enumerate(days)]
-    rows += [{"vendor_no": 2, "brand": 2, "sales_date": day, "sales_quantity": 1} for day in days[:200]]
+    rows = [sale(day, 1, brand=i // 200) for i, day in enumerate(days)]
+    rows += [sale(day, 1, vendor=2, brand=2) for day in days[:200]]
     found = product_demand(frame(spark, SALES, rows))
     assert_same_rows(found.select("brand", "forecast_units"), [(0, 0.0), (1, 90.0), (2, 0.0)])
 
@@ -86,7 +91,8 @@ def test_demand_beats_the_last_quarter_on_held_out_days(spark, sample_dir):
 
     assert (found.forecast_units - found.actual).abs().mean() < 0.9 * (found.quarter_before - found.actual).abs().mean()
     selling = found[found.forecast_units > 0]
-    assert (selling.actual <= (selling.forecast_units + 1.645 * selling.forecast_deviation).map(float.__ceil__)).mean() > 0.9
+    stocked = (selling.forecast_units + 1.645 * selling.forecast_deviation).map(math.ceil)
+    assert (selling.actual <= stocked).mean() > 0.9
 
 
 def test_plan_covers_every_product_once_and_orders_enough(spark, data_dir):

@@ -20,7 +20,8 @@ def stored(data_dir, name):
 
 def test_column_profile_is_exact(spark, data_dir):
     expected = [
-        (name, field.name, i + 1, field.dataType.simpleString(), len(cells), cells.null_count, len(cells.drop_null().unique()))
+        (name, field.name, i + 1, field.dataType.simpleString())
+        + (len(cells), cells.null_count, len(cells.drop_null().unique()))
         for name, schema in SOURCE_SCHEMAS.items()
         for i, (field, cells) in enumerate(zip(schema, stored(data_dir, name).columns, strict=True))
     ]
@@ -65,7 +66,8 @@ def test_estimated_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir
 
 def test_estimated_distinct_counts_are_close(spark, data_dir):
     counts = """
-        count(*), count(DISTINCT vendor_number), count(DISTINCT brand), count(DISTINCT vendor_number || '/' || po_number)
+        count(*), count(DISTINCT vendor_number), count(DISTINCT brand),
+        count(DISTINCT vendor_number || '/' || po_number)
         FROM purchases
     """
     by_month = f"SELECT strftime(purchase_date, '%Y-%m'), {counts} WHERE purchase_date IS NOT NULL GROUP BY 1"
@@ -88,7 +90,8 @@ def assert_frequent_values(found, values: pd.Series):
 @pytest.mark.parametrize("column", ["vendor_name", "description"])
 def test_frequent_values_of_the_purchases(spark, data_dir, column):
     found = queries.approx_frequent_values(spark, data_dir).where(F.col("column_name") == column).collect()
-    assert_frequent_values(found, pd.Series(stored(data_dir, PURCHASES)[column].drop_null().to_pylist(), dtype=str).str.strip())
+    values = pd.Series(stored(data_dir, PURCHASES)[column].drop_null().to_pylist(), dtype=str)
+    assert_frequent_values(found, values.str.strip())
 
 
 def test_frequent_values_among_far_more_values_than_the_sketch_holds(spark):

@@ -52,6 +52,13 @@ def test_a_loaded_source_is_brought_to_its_declared_schema(spark, warehouse):
     assert set(rows_of(invoices)) == {(None, None, date(2024, 3, 1), None, None, 1.5), (None,) * 6}
 
 
+def test_a_half_written_table_is_not_taken_for_an_empty_one(spark, warehouse):
+    with pytest.raises(PySparkException, match="stopped"):
+        warehouse.replace(INVOICES, spark.range(1).select(F.raise_error("stopped").cast("long").alias("po_number")))
+    with pytest.raises(FileNotFoundError, match="did not finish"):
+        read_source(spark, warehouse.root, INVOICES)
+
+
 def test_csv_round_trip_is_exact(spark, tmp_path):
     numbers = [math.inf, -math.inf, None, 1 / 3, 5e-324]
     rows = [(text, numbers[i % len(numbers)], i) for i, text in enumerate([*TEXTS, None, '""', '\\"', "null", "\r"])]
@@ -87,7 +94,8 @@ def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path, first_keys, snap
     batches = [range(first_keys), *(rng.sample([None, *range(-3, 6)], size) for size in (4, 9, 0, 5, 3))]
     expected = {}
     for number, keys in enumerate(batches):
-        table.upsert(spark.createDataFrame([(key, number) for key in keys], "key long, value int"), ["key"], f"b{number}")
+        rows = spark.createDataFrame([(key, number) for key in keys], "key long, value int")
+        table.upsert(rows, ["key"], f"b{number}")
         expected |= dict.fromkeys(keys, number)
         assert_same_rows(table.read(), expected.items())
 

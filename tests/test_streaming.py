@@ -69,7 +69,8 @@ def test_daily_totals_count_a_replayed_batch_once(awkward_dir, warehouse, delive
 
 def test_invoices_may_come_long_before_or_after_their_lines(awkward_dir, warehouse, deliver, options, crash_after):
     def start(lines, bills):
-        return keep_billing_states(deliver(PURCHASES, *lines), deliver(INVOICES, *bills), warehouse.keyed("orders"), options)
+        streams = deliver(PURCHASES, *lines), deliver(INVOICES, *bills)
+        return keep_billing_states(*streams, warehouse.keyed("orders"), options)
 
     start([], [0, 1]).awaitTermination()
     assert {row.outcome for row in warehouse.read("orders").collect()} == {"no_lines"}
@@ -121,7 +122,10 @@ def test_csv_files_are_appended_once_and_each_by_its_own_header(tmp_path, wareho
     assert warehouse.read(SALES).isEmpty()
     # The corrupt lines are made up for the test.
     start(a_csv="store,sales_quantity\n1,5\n1,5\n\n2,many\n", notes_txt="store\n9\n").awaitTermination()
-    later = {"b_csv": 'sales_quantity,till,store\n7,x,3\n"8\n', "c_csv": "store,sales_quantity\nstore,sales_quantity\n4\n"}
+    later = {
+        "b_csv": 'sales_quantity,till,store\n7,x,3\n"8\n',
+        "c_csv": "store,sales_quantity\nstore,sales_quantity\n4\n",
+    }
     crash_after(Warehouse, "append_batch", lambda: start(**later))
     start(d_csv="").awaitTermination()
 
@@ -145,7 +149,8 @@ def test_merged_batches_add_up_to_the_daily_totals(spark, awkward_dir, warehouse
 
 def test_merge_tells_what_the_last_batch_did(spark, warehouse):
     def batch(*rows):
-        return frame(spark, SALES, [{"vendor_no": vendor, "sales_date": day, "sales_quantity": n} for vendor, day, n in rows])
+        sales = [{"vendor_no": vendor, "sales_date": day, "sales_quantity": units} for vendor, day, units in rows]
+        return frame(spark, SALES, sales)
 
     def outcome(batch_id):
         return totals_after(table, batch_id).select("vendor_no", "ds", "sales_quantity", "merge_action")

@@ -38,7 +38,13 @@ PURCHASES = purchase_lines(
 PRICES = listings((1, 10, 15, "750"), (1, 11, 8, "1750"), (2, 20, 30, "162.5"), (2, 21, 5, "x"), (3, 30, 3, "a pint"))
 SALES = named(
     "vendor_no brand sales_quantity sales_price sales_dollars excise_tax",
-    [(1, 10, 5, 15, 75, 0.5), (1, 10, 3, 15, 45, 0.5), (2, 20, 5, 30, 150, 2), (3, 30, 10, 3, 30, 3), (3, 77, 1, 9, 9, 1)],
+    [
+        (1, 10, 5, 15, 75, 0.5),
+        (1, 10, 3, 15, 45, 0.5),
+        (2, 20, 5, 30, 150, 2),
+        (3, 30, 10, 3, 30, 3),
+        (3, 77, 1, 9, 9, 1),
+    ],
 )
 INVOICES = named("vendor_number po_number freight", [(1, 100, 3.5), (1, 101, 1.5), (3, 300, 2)])
 
@@ -94,7 +100,8 @@ def test_business_questions_by_hand(shop):
 
 @pytest.mark.parametrize(("quantities", "sizes"), [([1, 2, 2, 2, 3, 4, 5], "SSSSMLL"), ([1, 1, 1, 1, 2], "SSSSL")])
 def test_equal_quantities_share_an_order_size(spark, quantities, sizes):
-    rows = spark.createDataFrame([(q, 1) for q in quantities], "total_purchase_quantity long, total_purchase_dollars long")
+    schema = "total_purchase_quantity long, total_purchase_dollars long"
+    rows = spark.createDataFrame([(quantity, 1) for quantity in quantities], schema)
     assert "".join(row.order_size[0] for row in with_order_size(rows).collect()) == sizes
 
 
