@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,6 +65,8 @@ class Split:
         MLlib draws its samples by partition and position. The training rows are therefore laid out by
         their values alone, which makes a model independent of file sizes, input order and the cluster.
         """
+        # A volume such as "1e999" is the only way for a feature to be infinite.
+        summary = summary.withColumn("volume", or_zero(finite("volume")))
         training = summary.where(~is_held_out()).select(*FEATURES, LABEL)
         count = training.count()
         laid_out = training.repartition(max(math.ceil(count / ROWS_PER_TASK), MIN_TASKS), *training.columns)
@@ -72,20 +74,27 @@ class Split:
 
 
 def train(split: Split, model_name: str) -> PipelineModel:
-    """Fit one of ``ESTIMATORS`` on the training rows, of which there must be some."""
-    assembler = VectorAssembler(inputCols=list(_inputs()), outputCol="features")
-    examples = split.training.withColumns({**_inputs(), "label": F.col(LABEL).cast("double")})
-    estimator = ESTIMATORS[model_name]()
-    if isinstance(estimator, RandomForestRegressor):
+    """Fit one of ``ESTIMATORS`` on the training rows, of which there must be some.
+
+    The result adds a ``prediction`` in dollars to summary rows. Inside it, trees learn the signed square
+    root of sales, because on plain dollars a few freak products would decide most of their splits.
+    """
+    label, estimator = F.col(LABEL).cast("double"), ESTIMATORS[model_name]()
+    stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="features"), estimator]
+    if model_name != LINEAR:
+        label = F.signum(label) * F.sqrt(F.abs(label))
+        estimator.setPredictionCol("root")
+        stages.append(SQLTransformer(statement="SELECT *, round(root * abs(root), 2) AS prediction FROM __THIS__"))
+    if model_name == RANDOM_FOREST:
         estimator.setBootstrap(split.training_rows >= MIN_BOOTSTRAP_ROWS)
-    return Pipeline(stages=[assembler, estimator]).fit(examples)
+    return Pipeline(stages=stages).fit(split.training.withColumn("label", label))
 
 
 def with_prediction(rows: DataFrame, model: PipelineModel | None, column: str = "prediction") -> DataFrame:
     """Add a model's predicted sales dollars to summary rows; null without a model."""
     if model is None:
         return rows.withColumn(column, F.lit(None).cast("double"))
-    return model.transform(rows.withColumns(_inputs())).select(*rows.columns, F.col("prediction").alias(column))
+    return model.transform(rows).select(*rows.columns, F.col("prediction").alias(column))
 
 
 def evaluate(split: Split, models: Mapping[str, PipelineModel | None]) -> DataFrame:
@@ -108,7 +117,3 @@ def evaluate(split: Split, models: Mapping[str, PipelineModel | None]) -> DataFr
         )
 
     return scored.agg(F.array(*map(metrics, models)).alias("models")).select(F.inline("models"))
-
-
-def _inputs() -> dict[str, Column]:
-    return {f"input_{name}": or_zero(finite(name)) for name in FEATURES}

@@ -1,22 +1,31 @@
 """Every query that has a SQL definition returns what that says, on ordinary, awkward and empty tables."""
 
-from importlib import import_module
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from stocktally.sql_definitions import LIBRARY_ROOT, load_definitions, statement
+from stocktally.catalog import named_queries
+from stocktally.sql_definitions import load_definitions, statement
 from tests.support import assert_same_table, defined
 
-_MODULES = {
-    path.stem: import_module(f"stocktally.{path.parents[1].name}.queries")
-    for path in sorted(LIBRARY_ROOT.glob("*/sql/*.sql"))
-}
-QUERIES = {name: getattr(module, name) for name, module in _MODULES.items() if hasattr(module, name)}
+QUERIES = {name: query for name, query in named_queries().items() if name in load_definitions()}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, started side by side because one query on such small tables leaves most cores idle."""
+
+    def compare(name):
+        assert_same_table(QUERIES[name](spark, data_dir), defined(data_dir, name))
+
+    tests = (item for item in request.session.items if item.originalname == "test_query_matches_its_definition")
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compare, name) for name in dict.fromkeys(t.callspec.params["name"] for t in tests)}
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_definition(spark, data_dir, name):
-    assert_same_table(QUERIES[name](spark, data_dir), defined(data_dir, name))
+def test_query_matches_its_definition(comparisons, name):
+    comparisons[name].result()
 
 
 def test_every_definition_is_checked_or_used_by_one_that_is():
