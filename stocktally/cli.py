@@ -123,7 +123,8 @@ def _merge(args: Namespace, warehouse: Warehouse) -> None:
 
 def _stream_csv(args: Namespace, warehouse: Warehouse) -> None:
     """Append sales CSV files to the sales table as they land."""
-    stream = csv_files.keep_loading_sales(args.exports, warehouse, _stream_options(args), args.files_per_batch)
+    naming = Naming(snake_case_headers=args.snake_case_headers)
+    stream = csv_files.keep_loading_sales(args.exports, warehouse, _stream_options(args), args.files_per_batch, naming)
     stream.awaitTermination()
 
 
@@ -171,7 +172,7 @@ def _forecast_settings(args: Namespace) -> ForecastSettings:
 
 
 def _stream_options(args: Namespace) -> StreamOptions:
-    return StreamOptions(args.checkpoint, args.interval, args.state_partitions)
+    return StreamOptions(args.interval, args.state_partitions)
 
 
 def _vendor_count(text: str) -> int | None:
@@ -203,7 +204,6 @@ _OPTIONS = {
     "--purchases": {"required": True, "help": "a folder of Parquet files of purchase lines"},
     "--invoices": {"required": True, "help": "a folder of Parquet files of invoices"},
     "--batch-id": {"required": True, "help": "a batch with an id that was merged before is skipped"},
-    "--checkpoint": {"required": True, "help": "the shared folder from which the stream resumes"},
     "--interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "default": FILES_PER_BATCH},
     "--state-partitions": {"type": int},
@@ -211,7 +211,7 @@ _OPTIONS = {
 _ON_SUMMARY = ("--summary-table", "--destination")
 _NAMED_EXPORTS = ("--exports", "--export-name", "--snake-case-headers")
 _FORECASTING = ("--vendors", "--horizon", "--target", "--seasonality")
-_STREAMING = ("--checkpoint", "--interval", "--files-per-batch", "--state-partitions")
+_STREAMING = ("--interval", "--files-per-batch", "--state-partitions")
 
 
 def build_parser() -> ArgumentParser:
@@ -244,7 +244,7 @@ def build_parser() -> ArgumentParser:
     add("forecast", _forecast, *_FORECASTING, "--csv", "--table", "--destination", table=forecast.FORECAST_TABLE)
     add("plan", _plan, "--horizon", "--service-level", "--carrying-rate", "--destination")
     add("merge", _merge, "--sales", "--batch-id", "--table", table="daily_vendor_sales")
-    add("stream-csv", _stream_csv, "--exports", *_STREAMING)
+    add("stream-csv", _stream_csv, "--exports", "--snake-case-headers", *_STREAMING)
     add("stream-daily", _stream_daily, "--sales", "--table", *_STREAMING, table="live_daily_vendor_sales")
     add("stream-summary", _stream_summary, "--sales", "--table", *_STREAMING, table=f"live_{SUMMARY_TABLE}")
     add("stream-invoices", _stream_invoices, "--purchases", "--invoices", "--table", *_STREAMING, table="live_billing")

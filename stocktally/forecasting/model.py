@@ -20,7 +20,6 @@ from stocktally.forecasting.settings import DEFAULT_FORECAST, MULTIPLICATIVE, Fo
 from stocktally.functions.arithmetic import floor_at_zero, or_zero
 from stocktally.functions.literals import array_of
 from stocktally.operators.columns import with_computed
-from stocktally.session import shuffle_partitions
 
 _FIT_SCHEMA = (
     "vendor_no long, vendor_name string, origin date, span_days int, last_ds date, converged boolean, "
@@ -32,12 +31,11 @@ _FIT_SCHEMA = (
 def fit_models(series: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST) -> DataFrame:
     """Fit each vendor of a series with one row per vendor and day. A vendor without values gets a model of 0.
 
-    ``vendor_name`` is the name on the vendor's first day. The partition count is stated because
-    adaptive execution sizes tasks by bytes and would give all this arithmetic to a few of them.
+    ``vendor_name`` is the name on the vendor's first day. The fits run in the partitions that
+    ``spread_by_vendor`` gave the series.
     """
     holiday_names = array_of((holiday.name for holiday in settings.holidays), "string")
-    spread = series.repartition(shuffle_partitions(series.sparkSession), "vendor_no")
-    rows = with_timeline(spread, settings.target_column).select(
+    rows = with_timeline(series, settings.target_column).select(
         "vendor_no",
         "vendor_name",
         "origin",

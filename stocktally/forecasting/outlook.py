@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktally.forecasting.model import fit_models, predict
-from stocktally.forecasting.series import calendar, latest_day
+from stocktally.forecasting.series import calendar, latest_day, spread_by_vendor
 from stocktally.forecasting.settings import DEFAULT_FORECAST, MIN_HISTORY_DAYS, ForecastSettings
 from stocktally.functions.labels import grouped_label
 from stocktally.operators.ranking import TOP_COUNT, top_rows
@@ -19,7 +19,7 @@ FORECAST_COLUMNS = ("ds", "vendor_no", "vendor_name", "target", "yhat", "yhat_lo
 
 def forecast(series: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST) -> DataFrame:
     """Fit every vendor and predict its observed days and its horizon, with components and intervals."""
-    return predict(fit_models(series, settings), calendar(series, settings.horizon_days), settings)
+    return predict(fit_models(spread_by_vendor(series), settings), calendar(series, settings.horizon_days), settings)
 
 
 def beside_actuals(series: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST) -> DataFrame:
@@ -54,7 +54,8 @@ def backtest(series: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST) -
     cutoff = known.agg(F.date_sub(F.max("ds"), settings.horizon_days)).scalar()
     vendor, trains, actual = Window.partitionBy("vendor_no"), F.col("trains"), F.col("actual")
     split = (
-        known.withColumns({"trains": F.col("ds") <= cutoff, "actual": F.col(settings.target_column).cast("double")})
+        spread_by_vendor(known)
+        .withColumns({"trains": F.col("ds") <= cutoff, "actual": F.col(settings.target_column).cast("double")})
         .withColumns(
             {
                 "train_days": F.count_if(trains).over(vendor),

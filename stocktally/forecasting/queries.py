@@ -61,7 +61,7 @@ def holiday_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store every vendor's model of sales dollars, and list the coefficients of those with a changepoint."""
-    models = Warehouse.temporary(spark).replace("forecast_models", model.fit_models(forecast_series(spark, data_dir)))
+    models = Warehouse.temporary(spark).replace("forecast_models", _models(spark, data_dir, None))
     return model.coefficient_table(models.where(F.size("changepoints") > 0))
 
 
@@ -93,18 +93,18 @@ def forecast_csv_per_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest vendors' forecasts broken into trend, weekly, yearly and holiday effects."""
-    forecasts = outlook.forecast(materialize(_largest_series(spark, data_dir)))
+    forecasts = outlook.forecast(_largest_series(spark, data_dir))
     return forecasts.select("vendor_no", "ds", "trend", "weekly", "yearly", "holidays", "yhat")
 
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest vendors' daily sales beside the fitted value and its band."""
-    return outlook.beside_actuals(materialize(_largest_series(spark, data_dir)))
+    return outlook.beside_actuals(_largest_series(spark, data_dir))
 
 
 def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest vendors ranked by forecast sales dollars for the coming 90 days."""
-    forecasts = model.predict_ahead(model.fit_models(_largest_series(spark, data_dir)))
+    forecasts = model.predict_ahead(_models(spark, data_dir, TOP_COUNT))
     totals = outlook.coming_totals(forecasts, _sales(spark, data_dir))
     return totals.withColumnRenamed("forecast_total", "forecast_dollars")
 
@@ -119,4 +119,9 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _largest_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.long_series(series.vendor_days(_sales(spark, data_dir), TOP_COUNT))
+    return materialize(series.long_series(series.vendor_days(_sales(spark, data_dir), TOP_COUNT)))
+
+
+def _models(spark: SparkSession, data_dir: str, vendor_count: int | None) -> DataFrame:
+    days = series.vendor_days(_sales(spark, data_dir), vendor_count)
+    return model.fit_models(series.long_series(series.spread_by_vendor(days)))

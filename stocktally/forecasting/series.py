@@ -6,12 +6,13 @@ then on the calendar limits the size of a vendor, however many of the sales are
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktally.forecasting.settings import HORIZON_DAYS, MIN_HISTORY_DAYS
 from stocktally.functions.arithmetic import MONEY_TOTAL, or_zero, sum_money, sum_or_zero
 from stocktally.operators.ranking import TOP_COUNT, top_rows
+from stocktally.session import shuffle_partitions
 from stocktally.summary.totals import with_sale_day
 
 DAILY_COLUMNS = ("vendor_no", "vendor_name", "ds", "sales_dollars", "sales_quantity")
@@ -46,6 +47,15 @@ def vendor_days(sales: DataFrame, vendor_count: int | None = None) -> DataFrame:
     return daily_totals(sales).withColumn("spelling_no", _spelling_no()).where("spelling_no = 1").drop("spelling_no")
 
 
+def spread_by_vendor(days: DataFrame) -> DataFrame:
+    """Shuffle once for all the windows, fits and joins by vendor that follow.
+
+    The partition count is stated because adaptive execution sizes tasks by bytes, and would give the
+    arithmetic of many fits to a few of them.
+    """
+    return days.repartition(shuffle_partitions(days.sparkSession), "vendor_no")
+
+
 def long_series(days: DataFrame, min_days: int = MIN_HISTORY_DAYS) -> DataFrame:
     """The dated rows of the vendors that have enough days to forecast. Days without sales stay absent."""
     day_count = F.count("*").over(Window.partitionBy("vendor_no"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktally.forecasting.model import fit_models, predict_ahead
+from stocktally.forecasting.series import spread_by_vendor
 from stocktally.forecasting.settings import ADDITIVE, HORIZON_DAYS, MIN_HISTORY_DAYS, ForecastSettings
 from stocktally.functions.arithmetic import floor_at_zero, or_zero, sum_or_zero
 from stocktally.operators.joins import salted_join
@@ -68,7 +69,7 @@ def _vendor_units(days: DataFrame, today: Column, horizon_days: int) -> DataFram
 
     # Long runs of idle days take the trend to 0, where effects that multiply it are poorly determined.
     settings = ForecastSettings("SalesQuantity", ADDITIVE, horizon_days)
-    forecasts = predict_ahead(fit_models(_seasonal_series(days, today), settings), settings)
+    forecasts = predict_ahead(fit_models(_seasonal_series(spread_by_vendor(days), today), settings), settings)
     by_model = forecasts.groupBy("vendor_no").agg(F.sum("yhat").alias("by_model"))
     return by_rate.join(by_model, "vendor_no", "left").select(
         "vendor_no", (F.coalesce("by_model", "by_rate") * F.col("still_sold")).alias("vendor_units")

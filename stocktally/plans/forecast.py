@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
 from stocktally.forecasting.model import fit_models, predict
 from stocktally.forecasting.outlook import FORECAST_COLUMNS
-from stocktally.forecasting.series import calendar, day_counts, long_series, vendor_days
+from stocktally.forecasting.series import calendar, day_counts, long_series, spread_by_vendor, vendor_days
 from stocktally.forecasting.settings import DEFAULT_FORECAST, MIN_HISTORY_DAYS, ForecastSettings
 from stocktally.functions.dates import day_text
 from stocktally.operators.ranking import TOP_COUNT
@@ -68,13 +68,11 @@ def run_forecast(
     skipped = destination.replace(f"{table}_skipped", vendors.where(too_short))
     log.info("forecasting %(kept)d vendors; %(skipped)d more have too few days of sales", tally.get)
 
-    series = long_series(days)
-
     def forecasts_of(models: DataFrame) -> DataFrame:
-        predicted = predict(models, calendar(series, settings.horizon_days), settings)
+        predicted = predict(models, calendar(long_series(days), settings.horizon_days), settings)
         return predicted.select(*FORECAST_COLUMNS).withColumn("ds", day_text("ds"))
 
-    models = fit_models(series, settings)
+    models = fit_models(long_series(spread_by_vendor(days)), settings)
     if not tally.get["kept"]:
         log.warning("no vendor has enough history; %s is unchanged", table)
         return ForecastRun(forecasts_of(models).limit(0), models.limit(0), skipped)

@@ -72,6 +72,8 @@ class Warehouse:
 
     def keyed(self, name: str) -> KeyedTable:
         """A table that is kept current by upserts; :meth:`read` reads it like any other."""
+        if self._schema_file(name).exists():
+            raise ValueError(f"{self.path(name)} holds a table that was not made for upserts")
         return KeyedTable(self.spark, self.path(name))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:

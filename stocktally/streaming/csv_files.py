@@ -8,17 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stocktally.ingest.declared import CSV_SUFFIX, SALES_EXPORT_SCHEMA, source_layout
+from stocktally.ingest.declared import CSV_SUFFIX, SALES_EXPORT_SCHEMA, SAME_NAMES, Naming, source_layout
 from stocktally.ingest.exports import REJECT_SCHEMA, sorted_lines, with_source_file
 from stocktally.operators.joins import union_all
 from stocktally.sources.files import literal_path
 from stocktally.sources.tables import SALES
 from stocktally.sources.warehouse import Warehouse
-from stocktally.streaming.runtime import FILES_PER_BATCH, StreamOptions, start
+from stocktally.streaming.runtime import CATCH_UP, FILES_PER_BATCH, StreamOptions, start
 
 
 def keep_loading_sales(
-    folder: str, destination: Warehouse, options: StreamOptions, files_per_batch: int = FILES_PER_BATCH
+    folder: str,
+    destination: Warehouse,
+    options: StreamOptions = CATCH_UP,
+    files_per_batch: int = FILES_PER_BATCH,
+    naming: Naming = SAME_NAMES,
 ) -> StreamingQuery:
     """Append the accepted lines of each new ``.csv`` file to the sales table, and the others to its quarantine.
 
@@ -31,16 +35,16 @@ def keep_loading_sales(
         with ExitStack() as open_sorts:
             accepted, rejected = [], []
             for header_line, files in _files_by_header(lines).items():
-                own_lines = lines.where(F.col("source_file").isin(files))
-                outcome = open_sorts.enter_context(sorted_lines(own_lines, source_layout(header_line)))
-                accepted.append(outcome.accepted.to(SALES_EXPORT_SCHEMA))
+                layout = source_layout(header_line, naming)
+                outcome = open_sorts.enter_context(sorted_lines(lines.where(F.col("source_file").isin(files)), layout))
+                accepted.append(outcome.accepted.select(*layout.project(SALES_EXPORT_SCHEMA)))
                 rejected.append(outcome.rejected)
             if accepted:
                 destination.append_batch(SALES, union_all(accepted), batch_no)
                 destination.quarantine.append_batch(SALES, union_all(rejected), batch_no)
 
     reader = destination.spark.readStream.options(maxFilesPerTrigger=files_per_batch, pathGlobFilter=f"*{CSV_SUFFIX}")
-    return start(with_source_file(reader.text(literal_path(folder))), append, options, "append")
+    return start(with_source_file(reader.text(literal_path(folder))), append, destination.path(SALES), options)
 
 
 def _files_by_header(lines: DataFrame) -> dict[str, list[str]]:

@@ -29,17 +29,18 @@ _STATE_SETTINGS = {
 class StreamOptions:
     """How a stream runs.
 
-    A stream resumes from its ``checkpoint``, which must be on shared storage and belongs with its
-    table. With an ``interval`` such as ``"5 minutes"`` it runs until stopped; without one it takes
-    what has arrived and ends. ``state_partitions`` is fixed by the first run and defaults to the
-    session's shuffle partitions.
+    With an ``interval`` such as ``"5 minutes"`` it runs until stopped; without one it takes what has
+    arrived and ends. ``state_partitions`` is fixed by the first run and defaults to the session's
+    shuffle partitions.
     """
 
-    checkpoint: str
     interval: str | None = None
     state_partitions: int | None = None
 
 
+CATCH_UP = StreamOptions()
+
+
 def source_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the declared schema of a source table."""
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
@@ -47,15 +48,16 @@ def source_stream(spark: SparkSession, folder: str, table: str, files_per_batch:
 
 
 def start(
-    stream: DataFrame,
-    write_batch: Callable[[DataFrame, int], None],
-    options: StreamOptions,
-    output_mode: str = "update",
+    stream: DataFrame, write_batch: Callable[[DataFrame, int], None], table_path: str, options: StreamOptions
 ) -> StreamingQuery:
-    """Start a stream. After a stop its last batch may come again, so ``write_batch`` must be safe to repeat."""
+    """Start or resume the stream that feeds a table, handing each batch's new or changed rows to ``write_batch``.
+
+    After a stop the last batch may come again, so ``write_batch`` must be safe to repeat. The checkpoint
+    lies inside the table's folder. Neither can then outlive the other, which would skip or repeat input.
+    """
     spark = stream.sparkSession
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
     partitions = options.state_partitions or shuffle_partitions(spark)
     with session_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
-        return writer.option("checkpointLocation", options.checkpoint).start()
+        return writer.option("checkpointLocation", f"{table_path}/_checkpoint").start()

@@ -19,24 +19,25 @@ from stocktally.sources.keyed_table import KeyedTable
 from stocktally.sources.tables import Sources
 from stocktally.sources.warehouse import empty_frame
 from stocktally.streaming.merge import DAY_KEY
-from stocktally.streaming.runtime import StreamOptions, start
+from stocktally.streaming.runtime import CATCH_UP, StreamOptions, start
 from stocktally.summary.build import SALES_TOTALS, SUMMARY_COLUMNS, clean_summary, raw_summary, with_measures
 from stocktally.summary.totals import sales_by_product
 
 
-def keep_daily_totals(sales: DataFrame, table: KeyedTable, options: StreamOptions) -> StreamingQuery:
+def keep_daily_totals(sales: DataFrame, table: KeyedTable, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Keep sales per vendor, name and day current from a stream of sales, however late a sale arrives."""
-    return start(daily_totals(sales), lambda changed, _: table.upsert(changed, DAY_KEY), options)
+    return start(daily_totals(sales), lambda changed, _: table.upsert(changed, DAY_KEY), table.path, options)
 
 
 def keep_billing_states(
-    purchases: DataFrame, invoices: DataFrame, table: KeyedTable, options: StreamOptions
+    purchases: DataFrame, invoices: DataFrame, table: KeyedTable, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Keep each order's billing state current from a stream of purchase lines and one of invoices."""
-    return start(billing_states(purchases, invoices), lambda changed, _: table.upsert(changed, ORDER_KEY), options)
+    states = billing_states(purchases, invoices)
+    return start(states, lambda changed, _: table.upsert(changed, ORDER_KEY), table.path, options)
 
 
-def keep_summary(sources: Sources, table: KeyedTable, options: StreamOptions) -> StreamingQuery:
+def keep_summary(sources: Sources, table: KeyedTable, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Keep the summary current where ``sources.sales`` is a stream and the other sources are fixed.
 
     A new table starts as the summary without sales. Summary rows have no natural key, so each gets a
@@ -63,4 +64,4 @@ def keep_summary(sources: Sources, table: KeyedTable, options: StreamOptions) ->
             totals.unpersist()
 
     identified = sources.sales.where(F.col("vendor_no").isNotNull() & F.col("brand").isNotNull())
-    return start(sales_by_product(identified), update_rows, options)
+    return start(sales_by_product(identified), update_rows, table.path, options)

@@ -116,12 +116,11 @@ def test_merge(tiny_dir, landed, warehouse):
 )
 def test_upserting_stream(built, tiny_dir, landed, command, inputs, definition):
     folders = [word for option, name in inputs.items() for word in (option, landed / name)]
-    options = ["--checkpoint", landed / "checkpoint", "--table", command, "--state-partitions", 2]
-    run(command, built.root, *folders, *options)
+    run(command, built.root, *folders, "--table", command, "--state-partitions", 2)
     assert_same_table(built.read(command), defined(tiny_dir, definition))
 
 
 def test_csv_stream(built, exports, tmp_path, warehouse):
     shutil.copy(f"{exports}/{SALES}.csv", tmp_path)
-    run("stream-csv", warehouse.root, "--exports", tmp_path, "--checkpoint", warehouse.folder("checkpoint"))
+    run("stream-csv", warehouse.root, "--exports", tmp_path)
     assert warehouse.read(SALES).count() == built.read(SALES).count()

@@ -269,6 +269,7 @@ def test_stored_models_forecast_without_the_sales(spark, tiny_dir, warehouse):
     run = run_forecast(read_source(spark, tiny_dir, SALES), warehouse, vendor_count=None, write_csv=False)
     models = warehouse.read(f"{FORECAST_TABLE}_models")
     assert models.where("NOT converged").isEmpty()
+    assert len(models.inputFiles()) == 8, "the fits should have been spread over all shuffle partitions"
     again = predict_ahead(models).withColumn("ds", F.col("ds").cast("string")).select(*FORECAST_COLUMNS)
     assert again.count() == 90 * models.count()
     assert again.exceptAll(run.forecasts).isEmpty()

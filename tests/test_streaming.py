@@ -23,8 +23,8 @@ PIECES = 3
 
 
 @pytest.fixture
-def options(tmp_path):
-    return StreamOptions(str(tmp_path / "checkpoint"), state_partitions=2)
+def options():
+    return StreamOptions(state_partitions=2)
 
 
 @pytest.fixture
@@ -134,10 +134,12 @@ def test_csv_files_are_appended_once_and_each_by_its_own_header(tmp_path, wareho
     assert_same_rows(rejects, [("2,many", "bad_value"), ('"8', "bad_quoting"), ("store,sales_quantity", "bad_value")])
 
 
-def test_csv_stream_refuses_a_table_that_was_loaded_whole(spark, tmp_path, warehouse, options):
+def test_streams_refuse_a_table_that_was_loaded_whole(spark, tmp_path, warehouse, options):
     warehouse.replace(SALES, frame(spark, SALES, []))
     with pytest.raises(ValueError, match="not made for"):
         keep_loading_sales(str(tmp_path), warehouse, options)
+    with pytest.raises(ValueError, match="not made for"):
+        warehouse.keyed(SALES)
 
 
 def test_merged_batches_add_up_to_the_daily_totals(spark, awkward_dir, warehouse):
