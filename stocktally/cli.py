@@ -6,6 +6,7 @@ import argparse
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,7 +112,7 @@ def _forecast(args: Namespace, warehouse: Warehouse) -> DataFrame:
 def _plan(args: Namespace, warehouse: Warehouse) -> DataFrame:
     """Recommend how much of each product to order."""
     policy = OrderPolicy(args.horizon, args.service_level, args.carrying_rate)
-    plan = plan_purchases(read_sources(warehouse.spark, warehouse.root), policy)
+    plan = plan_purchases(read_sources(warehouse.spark, warehouse.root), policy, args.as_of)
     return _destination(args, warehouse).replace("purchase_plan", plan).orderBy(F.desc("goods_cost"))
 
 
@@ -200,6 +201,7 @@ _OPTIONS = {
     "--csv": {"action": argparse.BooleanOptionalAction, "default": True, "help": "write one CSV output per vendor"},
     "--service-level": {"type": float, "default": DEFAULT_POLICY.service_level},
     "--carrying-rate": {"type": float, "default": DEFAULT_POLICY.carrying_rate},
+    "--as-of": {"type": date.fromisoformat, "help": "the day to plan from, if not that of the last sale"},
     "--sales": {"required": True, "help": "a folder of Parquet files of sales"},
     "--purchases": {"required": True, "help": "a folder of Parquet files of purchase lines"},
     "--invoices": {"required": True, "help": "a folder of Parquet files of invoices"},
@@ -242,7 +244,7 @@ def build_parser() -> ArgumentParser:
     add("export", _export, *_ON_SUMMARY)
     add("train", _train, *_ON_SUMMARY)
     add("forecast", _forecast, *_FORECASTING, "--csv", "--table", "--destination", table=forecast.FORECAST_TABLE)
-    add("plan", _plan, "--horizon", "--service-level", "--carrying-rate", "--destination")
+    add("plan", _plan, "--horizon", "--service-level", "--carrying-rate", "--as-of", "--destination")
     add("merge", _merge, "--sales", "--batch-id", "--table", table="daily_vendor_sales")
     add("stream-csv", _stream_csv, "--exports", "--snake-case-headers", *_STREAMING)
     add("stream-daily", _stream_daily, "--sales", "--table", *_STREAMING, table="live_daily_vendor_sales")

@@ -30,13 +30,13 @@ def sum_or_zero(value: Column | str) -> Column:
 
 
 def sum_money(amount: Column | str) -> Column:
-    """The exact sum of amounts in whole cents, for the large source tables; null when there is nothing to add.
+    """The exact sum of ``MONEY`` amounts, for the large source tables; null when there is nothing to add.
 
     Spark keeps a decimal sum of this width as a ``BigDecimal`` that it decodes and encodes for every
     row. Two sums of longs, for the high and the low bits of the cents, take about 40% less time and
     overflow no sooner than ``MONEY_TOTAL``.
     """
-    cents = (as_column(amount) * 100).cast("long")
+    cents = (as_column(amount).cast(MONEY) * 100).cast("long")
     high, low = F.sum(F.shiftright(cents, _LOW_BITS)), F.sum(cents.bitwiseAND(2**_LOW_BITS - 1))
     return ((high.cast(DecimalType(19, 0)) * 2**_LOW_BITS + low) * Decimal("0.01")).cast(MONEY_TOTAL)
 

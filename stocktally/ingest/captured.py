@@ -43,21 +43,24 @@ class CapturedExports:
 
     def typed_sales(self) -> DataFrame:
         """The accepted lines of the sales export under its declared schema, each with its ``line_id``."""
-        layouts = self._source_layouts()
-        accepted = self._parsed(SALES, layouts).where(F.col("reason").isNull())
-        return accepted.select("line_id", *layouts.get(SALES, Layout("")).project(SALES_EXPORT_SCHEMA))
+        layout, lines = self._source_exports()[SALES]
+        accepted = layout.parse(lines).where(F.col("reason").isNull())
+        return accepted.select("line_id", *layout.project(SALES_EXPORT_SCHEMA))
 
     def rejected_lines(self) -> DataFrame:
         """The lines of the four source exports that break the grammar or a declared type."""
-        layouts = self._source_layouts()
-        verdicts = union_all(self._parsed(table, layouts).drop("row") for table in SOURCE_SCHEMAS)
+        verdicts = union_all(
+            layout.parse(lines.where(layout.is_doubtful(F.col("line_text")))).drop("row")
+            for layout, lines in self._source_exports().values()
+        )
         return verdicts.where(F.col("reason").isNotNull())
 
-    def _source_layouts(self) -> dict[str, Layout]:
-        """The layouts of the source exports that are present; file names are unique, so at most four."""
-        headers = self.headers.where(F.col("file_name").isin([table + CSV_SUFFIX for table in SOURCE_SCHEMAS]))
-        return {name.removesuffix(CSV_SUFFIX): source_layout(header_line) for name, header_line in headers.collect()}
-
-    def _parsed(self, table: str, layouts: dict[str, Layout]) -> DataFrame:
-        lines = self.lines.where(F.col("file_name") == table + CSV_SUFFIX)
-        return layouts[table].parse(lines) if table in layouts else Layout("").parse(lines.limit(0))
+    def _source_exports(self) -> dict[str, tuple[Layout, DataFrame]]:
+        """The layout and lines of each source table. File names are unique, so at most four headers are fetched."""
+        file_name, files = F.col("file_name"), {table: table + CSV_SUFFIX for table in SOURCE_SCHEMAS}
+        headers = dict(self.headers.where(file_name.isin(*files.values())).collect())
+        lines = self.lines.where(file_name.isin(list(headers)))
+        return {
+            table: (source_layout(headers.get(name, "")), lines.where(file_name == name))
+            for table, name in files.items()
+        }

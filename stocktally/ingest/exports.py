@@ -64,13 +64,13 @@ def sorted_lines(lines: DataFrame, layout: Layout) -> Iterator[SortedLines]:
     therefore holds back both, together with the rejects, and one header per file is taken out of those
     few. The bulk of the lines is never cached or shuffled.
     """
-    parsed = layout.parse(lines)
-    is_header, is_rejected = F.col("line_text") == layout.header_line, F.col("reason").isNotNull()
-    held = parsed.where(is_header | is_rejected).persist()
+    line = F.col("line_text")
+    is_header, is_rejected = line == layout.header_line, F.col("reason").isNotNull()
+    held = layout.parse(lines.where(is_header | layout.is_doubtful(line))).where(is_header | is_rejected).persist()
     try:
         headers = held.where(is_header)
         headed_files, header_lines = headers.agg(F.count_distinct("source_file"), F.count("*")).first()
-        accepted, rejected = parsed.where(~is_header & ~is_rejected), held.where(~is_header)
+        accepted, rejected = layout.parse(lines).where(~is_header & ~is_rejected), held.where(~is_header)
         if header_lines > headed_files:
             copies = headers.exceptAll(headers.distinct())
             accepted, rejected = accepted.union(copies.where(~is_rejected)), rejected.union(copies.where(is_rejected))

@@ -15,25 +15,23 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StructType
+from pyspark.sql.types import DataType, LongType, StructType
 
 from stocktally.functions.arithmetic import MONEY
-from stocktally.functions.text import parse_double, parse_integer, parse_money
+from stocktally.functions.text import MONEY_NUMERAL, parse_integer, parse_money
 from stocktally.operators.columns import with_computed
 
 # What an export writes for a missing value, quoted or not.
 NULL_TEXTS = ("", "NA", "N/A", "NULL", "NaN")
 BAD_QUOTING, TOO_MANY_FIELDS, BAD_VALUE = "bad_quoting", "too_many_fields", "bad_value"
 
-NUMBER_PARSERS: dict[DataType, Callable[[Column], Column]] = {
-    LongType(): parse_integer,
-    MONEY: parse_money,
-    DoubleType(): parse_double,
-}
+NUMBER_PARSERS: dict[DataType, Callable[[Column], Column]] = {LongType(): parse_integer, MONEY: parse_money}
 
 # A field is wholly quoted, with inner quotes doubled, or holds no quote. Possessive quantifiers keep
 # matching linear and off the stack, however long a line is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+# Numbers as they are usually written. Eighteen digits always fit 64 bits.
+_PLAIN_NUMBERS = {LongType(): r"(?:-?[0-9]{1,18})?", MONEY: f"(?:{MONEY_NUMERAL})?"}
 
 
 def is_well_quoted(line: Column) -> Column:
@@ -111,6 +109,11 @@ class Layout:
         fields = split.withColumns(texts).withColumns(values)
         return with_computed(fields, verdict).select(*lines.columns, *verdict)
 
+    def is_doubtful(self, line: Column) -> Column:
+        """A cheap test that holds for every rejected line and few others, so a search for rejects parses little."""
+        fields = (_PLAIN_NUMBERS.get(self.number_types.get(name), _FIELD) for name in self.columns)
+        return ~line.rlike(rf"\A{','.join(fields)}\z")
+
     def project(self, schema: StructType) -> list[Column]:
         """A schema's columns out of a parsed ``row``; null where the header lacks one."""
         return [

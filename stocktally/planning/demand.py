@@ -6,6 +6,8 @@ vendor and shared out among the vendor's products by their rates of sale.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,20 +22,25 @@ from stocktally.summary.totals import with_sale_day
 # With under two years a yearly pattern cannot be told from the trend, and the recent rate stands as it is.
 SEASONAL_HISTORY_DAYS = 730
 RECENT_DAYS = 365
+# Idle days are filled in, so one sale dated centuries back would otherwise make a series of zeros that long.
+SEASONAL_WINDOW_DAYS = 3650
 # A new product's rate is taken over at least this long, so that its first few sales do not inflate it.
 MIN_RATE_DAYS = 90
 # How long a product or vendor is expected to stay on the shelves.
 MEAN_LIFE_DAYS = 3650
 
 
-def product_demand(sales: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Per vendor and brand, all ``sold_units`` so far, and the mean and deviation of demand after the last sale.
+def product_demand(sales: DataFrame, horizon_days: int = HORIZON_DAYS, as_of: date | None = None) -> DataFrame:
+    """Per vendor and brand, all ``sold_units`` so far, and the mean and deviation of demand after a day.
 
+    That day is ``as_of``, or else the last one with a sale. A later sale is taken to be wrongly dated.
     Sales are taken to arrive independently, so the variance of demand grows with the squares of their sizes.
     """
     dated = with_sale_day(sales.dropna(subset=["vendor_no", "brand"]))
+    if as_of is not None:
+        dated = dated.withColumn("ds", F.when(F.col("ds") <= as_of, F.col("ds")))
     days = materialize(dated.groupBy("vendor_no", "ds").agg(sum_or_zero("sales_quantity").alias("sales_quantity")))
-    today = F.lit(days.agg(F.max("ds")).first()[0]).cast("date")
+    today = F.lit(as_of or days.agg(F.max("ds")).first()[0]).cast("date")
 
     products = materialize(_product_rates(dated, today))
     vendors = products.groupBy("vendor_no").agg(F.sum("rate").alias("vendor_rate"))
@@ -98,7 +105,9 @@ def _seasonal_series(days: DataFrame, today: Column) -> DataFrame:
     """
     in_order = Window.partitionBy("vendor_no").orderBy("ds")
     next_sale = F.coalesce(F.lead("ds").over(in_order), F.date_add(today, 1))
-    spans = days.withColumns({"idle_days": F.date_diff(next_sale, "ds") - 1, "first_ds": F.min("ds").over(in_order)})
+    spans = days.where(F.date_diff(today, "ds") < SEASONAL_WINDOW_DAYS).withColumns(
+        {"idle_days": F.date_diff(next_sale, "ds") - 1, "first_ds": F.min("ds").over(in_order)}
+    )
     return (
         spans.where(F.date_diff(today, "first_ds") + 1 >= SEASONAL_HISTORY_DAYS)
         .withColumn("days_later", F.explode(F.sequence(F.lit(0), "idle_days")))

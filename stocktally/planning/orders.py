@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame
@@ -42,9 +43,9 @@ class OrderPolicy:
 DEFAULT_POLICY = OrderPolicy()
 
 
-def plan_purchases(sources: Sources, policy: OrderPolicy = DEFAULT_POLICY) -> DataFrame:
+def plan_purchases(sources: Sources, policy: OrderPolicy = DEFAULT_POLICY, as_of: date | None = None) -> DataFrame:
     """One recommendation for every vendor and brand that was ever bought or sold; see :func:`recommend`."""
-    demand = product_demand(sources.sales, policy.horizon_days)
+    demand = product_demand(sources.sales, policy.horizon_days, as_of)
     return recommend(product_positions(demand, sources), policy)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +24,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A stream takes these from the session as it starts, so two must not start at the same moment.
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -59,5 +62,5 @@ def start(
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
     partitions = options.state_partitions or shuffle_partitions(spark)
-    with session_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
+    with _STARTING, session_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
         return writer.option("checkpointLocation", f"{table_path}/_checkpoint").start()

@@ -80,6 +80,12 @@ def test_dropped_products_and_vendors_have_no_demand(spark):
     assert_same_rows(found.select("brand", "forecast_units"), [(0, 0.0), (1, 90.0), (2, 0.0)])
 
 
+def test_absurd_dates_do_not_upset_demand(spark):
+    rows = [sale(f"2024-01-{day:02}", 1) for day in range(1, 31)] + [sale("0001-01-01", 1), sale("9999-12-31", 1)]
+    (product,) = product_demand(frame(spark, SALES, rows), as_of=date(2024, 1, 30)).collect()
+    assert (product.sold_units, product.forecast_units) == (32, pytest.approx(30 * 90 / 365))
+
+
 def test_demand_beats_the_last_quarter_on_held_out_days(spark, sample_dir):
     sales = read_source(spark, sample_dir, SALES).withColumn("day", parse_day("sales_date"))
     age = F.date_diff(F.lit(sales.agg(F.max("day")).first()[0]), "day")
