@@ -12,11 +12,10 @@ from stocktally.operators.distributions import HISTOGRAM_BINS, Shapes
 from stocktally.operators.inference import CONFIDENCE, SIGNIFICANCE, mean_intervals, welch_test
 from stocktally.operators.quantiles import exact_quantiles
 from stocktally.operators.variables import Variables
+from stocktally.profiling.sketches import QUANTILE_ACCURACY
 
 TOP, LOW = "top", "low"
 SEGMENT_QUANTILES = {TOP: 0.75, LOW: 0.25}
-# A rank error of at most 0.001.
-ESTIMATE_ACCURACY = 1000
 _SALES = "total_sales_dollars"
 
 
@@ -34,8 +33,8 @@ class Segments:
         return cls(rows, dict(zip(SEGMENT_QUANTILES, quartiles, strict=True)))
 
     @classmethod
-    def by_estimated_quartiles(cls, rows: DataFrame, accuracy: int = ESTIMATE_ACCURACY) -> Segments:
-        """Split, after a single pass, at sales values whose rank is within ``1 / accuracy`` of the quartiles."""
+    def by_estimated_quartiles(cls, rows: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> Segments:
+        """Split, after a single pass, at sales values whose rank is within ``2 / accuracy`` of the quartiles."""
         sketch = F.percentile_approx(F.col(_SALES).cast("double"), list(SEGMENT_QUANTILES.values()), accuracy)
         estimates = rows.agg(sketch).first()[0] or [None, None]
         return cls(rows, dict(zip(SEGMENT_QUANTILES, estimates, strict=True)))

@@ -104,7 +104,13 @@ def _forecast(args: Namespace, warehouse: Warehouse) -> DataFrame:
     """Forecast vendors' daily sales, and rank the vendors by the forecast."""
     sales = read_source(warehouse.spark, warehouse.root, SALES)
     run = forecast.run_forecast(
-        sales, _destination(args, warehouse), _forecast_settings(args), args.vendors, args.table, args.csv
+        sales,
+        _destination(args, warehouse),
+        _forecast_settings(args),
+        args.vendors,
+        args.table,
+        write_csv=args.csv,
+        write_details=args.details,
     )
     return coming_totals(run.forecasts, sales, args.show)
 
@@ -199,6 +205,7 @@ _OPTIONS = {
     "--target": {"choices": list(TARGET_COLUMNS), "default": DEFAULT_FORECAST.target},
     "--seasonality": {"choices": SEASONALITY_MODES, "default": DEFAULT_FORECAST.seasonality_mode},
     "--csv": {"action": argparse.BooleanOptionalAction, "default": True, "help": "write one CSV output per vendor"},
+    "--details": {"action": "store_true", "help": "also store each day's components and actual value, for charts"},
     "--service-level": {"type": float, "default": DEFAULT_POLICY.service_level},
     "--carrying-rate": {"type": float, "default": DEFAULT_POLICY.carrying_rate},
     "--as-of": {"type": date.fromisoformat, "help": "the day to plan from, if not that of the last sale"},
@@ -213,6 +220,7 @@ _OPTIONS = {
 _ON_SUMMARY = ("--summary-table", "--destination")
 _NAMED_EXPORTS = ("--exports", "--export-name", "--snake-case-headers")
 _FORECASTING = ("--vendors", "--horizon", "--target", "--seasonality")
+_FORECAST_OUTPUTS = ("--csv", "--details", "--table", "--destination")
 _STREAMING = ("--interval", "--files-per-batch", "--state-partitions")
 
 
@@ -243,7 +251,7 @@ def build_parser() -> ArgumentParser:
     add("report", _report, *_ON_SUMMARY)
     add("export", _export, *_ON_SUMMARY)
     add("train", _train, *_ON_SUMMARY)
-    add("forecast", _forecast, *_FORECASTING, "--csv", "--table", "--destination", table=forecast.FORECAST_TABLE)
+    add("forecast", _forecast, *_FORECASTING, *_FORECAST_OUTPUTS, table=forecast.FORECAST_TABLE)
     add("plan", _plan, "--horizon", "--service-level", "--carrying-rate", "--as-of", "--destination")
     add("merge", _merge, "--sales", "--batch-id", "--table", table="daily_vendor_sales")
     add("stream-csv", _stream_csv, "--exports", "--snake-case-headers", *_STREAMING)

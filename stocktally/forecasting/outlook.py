@@ -1,4 +1,4 @@
-"""Forecasts of whole series, and ways to read and judge them.
+"""Forecasts of whole series, and ways to read and test them.
 
 A series is used both to fit and to lay out the days to predict, so it should be a stored one.
 """
@@ -22,15 +22,11 @@ def forecast(series: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST) -
     return predict(fit_models(spread_by_vendor(series), settings), calendar(series, settings.horizon_days), settings)
 
 
-def beside_actuals(series: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST) -> DataFrame:
-    """The forecast with each day's ``actual`` value, and whether that lies ``outside_band``."""
+def with_actuals(forecasts: DataFrame, series: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST) -> DataFrame:
+    """Add each day's ``actual`` value, and whether that lies ``outside_band``; both are null on future days."""
     actuals = series.select("vendor_no", "ds", F.col(settings.target_column).alias("actual"))
     outside_band = ~F.col("actual").between(F.col("yhat_lower"), F.col("yhat_upper"))
-    return (
-        forecast(series, settings)
-        .join(actuals, ["vendor_no", "ds"], "left")
-        .select("vendor_no", "ds", "actual", "yhat", "yhat_lower", "yhat_upper", outside_band.alias("outside_band"))
-    )
+    return forecasts.join(actuals, ["vendor_no", "ds"], "left").withColumn("outside_band", outside_band)
 
 
 def coming_totals(forecasts: DataFrame, sales: DataFrame, count: int = TOP_COUNT) -> DataFrame:

@@ -99,7 +99,9 @@ def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest vendors' daily sales beside the fitted value and its band."""
-    return outlook.beside_actuals(_largest_series(spark, data_dir))
+    days = _largest_series(spark, data_dir)
+    compared = outlook.with_actuals(outlook.forecast(days), days)
+    return compared.select("vendor_no", "ds", "actual", "yhat", "yhat_lower", "yhat_upper", "outside_band")
 
 
 def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:

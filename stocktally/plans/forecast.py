@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
 from stocktally.forecasting.model import fit_models, predict
-from stocktally.forecasting.outlook import FORECAST_COLUMNS
+from stocktally.forecasting.outlook import FORECAST_COLUMNS, with_actuals
 from stocktally.forecasting.series import calendar, day_counts, long_series, spread_by_vendor, vendor_days
 from stocktally.forecasting.settings import DEFAULT_FORECAST, MIN_HISTORY_DAYS, ForecastSettings
 from stocktally.functions.dates import day_text
@@ -52,13 +52,16 @@ def run_forecast(
     settings: ForecastSettings = DEFAULT_FORECAST,
     vendor_count: int | None = TOP_COUNT,
     table: str = FORECAST_TABLE,
+    *,
     write_csv: bool = True,
+    write_details: bool = False,
 ) -> ForecastRun:
     """Forecast the ``vendor_count`` largest vendors, or all of them if it is None.
 
     A vendor with too short a history is not replaced by the next one but listed, with its number of
     days, in ``<table>_skipped``. The models go to ``<table>_models``. A run without any forecast leaves
     the earlier forecasts and models in place. CSV outputs of other vendors and targets always stay.
+    ``write_details`` adds ``<table>_details`` for charts, with each day's components and actual value.
     """
     days = materialize(vendor_days(sales, vendor_count))
     tally, too_short = Observation(), F.col("day_count") < MIN_HISTORY_DAYS
@@ -68,22 +71,27 @@ def run_forecast(
     skipped = destination.replace(f"{table}_skipped", vendors.where(too_short))
     log.info("forecasting %(kept)d vendors; %(skipped)d more have too few days of sales", tally.get)
 
-    def forecasts_of(models: DataFrame) -> DataFrame:
-        predicted = predict(models, calendar(long_series(days), settings.horizon_days), settings)
-        return predicted.select(*FORECAST_COLUMNS).withColumn("ds", day_text("ds"))
-
+    series = long_series(days)
+    wanted_days = calendar(series, settings.horizon_days)
     models = fit_models(long_series(spread_by_vendor(days)), settings)
     if not tally.get["kept"]:
         log.warning("no vendor has enough history; %s is unchanged", table)
-        return ForecastRun(forecasts_of(models).limit(0), models.limit(0), skipped)
+        return ForecastRun(_published(predict(models, wanted_days, settings)).limit(0), models.limit(0), skipped)
 
     models = destination.replace(f"{table}_models", models)
-    forecasts = destination.replace(table, forecasts_of(models))
+    predicted = predict(models, wanted_days, settings)
+    forecasts = destination.replace(table, _published(predicted))
     if write_csv:
         write_forecast_files(forecasts, destination.folder(CSV_FOLDER))
+    if write_details:
+        destination.replace(f"{table}_details", with_actuals(predicted, series, settings))
     return ForecastRun(forecasts, models, skipped)
 
 
+def _published(predicted: DataFrame) -> DataFrame:
+    return predicted.select(*FORECAST_COLUMNS).withColumn("ds", day_text("ds"))
+
+
 def write_forecast_files(forecasts: DataFrame, folder: str) -> None:
     """Write each vendor and target, in date order, to ``output_name=<vendor>_<target>_forecast.csv``."""
     named = forecasts.withColumn("output_name", F.concat_ws("_", "vendor_no", "target", F.lit("forecast.csv")))

@@ -50,15 +50,15 @@ def publish_typed_summary(summary: DataFrame, destination: Warehouse) -> DataFra
     Rows that do not fit go to quarantine. Repeats of the key are listed in a table of their own but
     stay in. Returns every summary row with its ``outcome`` and ``key_repeats``.
     """
-    judged = summary.withColumn("outcome", fit_outcome())
+    checked = summary.withColumn("outcome", fit_outcome())
     fits = F.col("outcome") == STORED
     destination.declare(TYPED_TABLE, DECLARED_SUMMARY)
     written = run_concurrently(
         destination.spark,
         {
-            "rows": lambda: destination.replace_rows(TYPED_TABLE, judged.where(fits)),
-            "misfits": lambda: destination.quarantine.replace(TYPED_TABLE, judged.where(~fits)),
+            "rows": lambda: destination.replace_rows(TYPED_TABLE, checked.where(fits)),
+            "misfits": lambda: destination.quarantine.replace(TYPED_TABLE, checked.where(~fits)),
             "repeats": lambda: destination.replace(REPEATED_KEYS_TABLE, repeated_keys(summary, PRODUCT_KEY)),
         },
     )
-    return with_key_repeats(judged, written["repeats"])
+    return with_key_repeats(checked, written["repeats"])

@@ -14,8 +14,8 @@ from stocktally.functions.text import strip
 from stocktally.operators.joins import union_all
 
 PERCENT_POINTS = (15, 25, 50, 75, 85)
-# A rank error of at most 0.001.
-QUANTILE_ACCURACY = 1000
+# Merged sketches can be off by twice the nominal 1 / accuracy, so this keeps ranks within 0.001.
+QUANTILE_ACCURACY = 2000
 # 2^15 registers give a relative standard error of 0.6%.
 DISTINCT_SKETCH_BITS = 15
 FREQUENT_SHARE = 0.001
@@ -29,7 +29,7 @@ def quantiles_by_key(
     percent_points: Sequence[int] = PERCENT_POINTS,
     accuracy: int = QUANTILE_ACCURACY,
 ) -> DataFrame:
-    """Per non-null key and column, values whose rank lies within ``1 / accuracy`` of each percent point."""
+    """Per non-null key and column, values whose rank lies within ``2 / accuracy`` of each percent point."""
     shares = [point / 100 for point in percent_points]
     sketches = [
         F.struct(

@@ -16,7 +16,7 @@ from tests import awkward_data
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         # The same plans run on several data sets, so their compiled code is worth keeping.
         "spark.sql.codegen.cache.maxEntries": "5000",

@@ -76,12 +76,13 @@ def test_job_writes_to_its_destination(built, tmp_path, command, output):
 
 
 def test_forecast_takes_its_settings(built, capsys):
-    options = "--vendors 2 --horizon 7 --target SalesQuantity --seasonality additive --table f"
+    options = "--vendors 2 --horizon 7 --target SalesQuantity --seasonality additive --table f --details"
     run("forecast", built.root, *options.split())
     fitted = 2 - built.read("f_skipped").count()
     models = built.read("f_models").select("target", "seasonality_mode")
     assert rows_of(models) == [("SalesQuantity", "additive")] * fitted
     assert built.sql("SELECT * FROM f JOIN f_models USING (vendor_no) WHERE ds > last_ds").count() == 7 * fitted
+    assert built.read("f_details").where("days_ahead = 0 AND actual IS NOT NULL AND weekly IS NOT NULL").count() >= 14
     assert "forecast_label" in capsys.readouterr().out
 
 
