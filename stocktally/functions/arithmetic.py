@@ -9,16 +9,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from stocktally.functions.names import as_column
+
 MONEY = DecimalType(15, 2)
 MONEY_TOTAL = DecimalType(25, 2)
 _LOW_BITS = 20
 
 
-def as_column(value: Column | str) -> Column:
-    """Accept a column by name, as Spark's own functions do."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def or_zero(value: Column | str) -> Column:
     """The value, or 0 where it is null."""
     return F.coalesce(value, F.lit(0))

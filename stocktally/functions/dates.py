@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stocktally.functions.arithmetic import as_column
+from stocktally.functions.names import as_column
 
 MINUTES_PER_DAY = 24 * 60
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType
 
-from stocktally.functions.arithmetic import MONEY, as_column
+from stocktally.functions.arithmetic import MONEY
+from stocktally.functions.names import as_column
 
 # Every character with Unicode's White_Space property, in code point order.
 WHITE_SPACE = (

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from stocktally.functions.arithmetic import or_zero
+from stocktally.functions.names import column_named
 from stocktally.functions.text import parse_double, parse_integer
 from stocktally.ingest.lines import field_value, is_well_quoted, split_fields
-from stocktally.sources.warehouse import column_named
 
 # From narrow to wide. A column has the widest type that any of its values needs.
 INFERRED_TYPES = (LongType(), DoubleType(), StringType())

@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktally.functions.arithmetic import sum_or_zero
+from stocktally.functions.names import column_named
 from stocktally.operators.joins import union_all
 from stocktally.operators.variables import numeric_columns
-from stocktally.sources.warehouse import column_named
 
 _TASK_SCHEMA = (
     "pair_no long, count long, products double, anchor_a double, anchor_b double, "

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from stocktally.functions.arithmetic import as_column, finite
+from stocktally.functions.arithmetic import finite
 from stocktally.functions.literals import array_of
+from stocktally.functions.names import as_column, column_named
 from stocktally.operators.joins import union_all
-from stocktally.sources.warehouse import column_named
 
 Label = tuple[str, ...]
 

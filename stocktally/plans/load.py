@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from stocktally.functions.arithmetic import sum_or_zero
+from stocktally.functions.names import column_named
 from stocktally.ingest.declared import SAME_NAMES, Naming, source_layout
 from stocktally.ingest.exports import REJECT_SCHEMA, Export, find_exports, sorted_lines
 from stocktally.ingest.inference import with_inferred_types
@@ -22,7 +23,7 @@ from stocktally.operators.joins import union_all
 from stocktally.plans.summary import StoredSummary, store_summary
 from stocktally.session import run_concurrently
 from stocktally.sources.tables import SOURCE_SCHEMAS, read_sources, schema_of
-from stocktally.sources.warehouse import Warehouse, column_named, empty_frame
+from stocktally.sources.warehouse import Warehouse, empty_frame
 
 log = logging.getLogger(__name__)
 

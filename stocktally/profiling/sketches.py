@@ -19,6 +19,8 @@ QUANTILE_ACCURACY = 2000
 # 2^15 registers give a relative standard error of 0.6%.
 DISTINCT_SKETCH_BITS = 15
 FREQUENT_SHARE = 0.001
+# Frequent-item sketches are large, so this many tasks per column merge them before one merges the rest.
+MERGE_TASKS = 256
 ALL_MONTHS = "all"
 
 
@@ -87,10 +89,13 @@ def frequent_values(table: DataFrame, names: Sequence[str], share: float = FREQU
         table.unpivot([], list(names), "column_name", "category")
         .where(F.col("category").isNotNull())
         .withColumn("category", strip("category"))
+        .withColumn("merge_task", F.spark_partition_id() % MERGE_TASKS)
+        .groupBy("column_name", "merge_task")
+        .agg(F.count("*").alias("values"), F.expr(f"approx_top_k_accumulate(category, {counters})").alias("sketch"))
         .groupBy("column_name")
         .agg(
-            F.count("*").alias("value_count"),
-            F.expr(f"approx_top_k(category, {candidates}, {counters})").alias("candidates"),
+            F.sum("values").alias("value_count"),
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {candidates})").alias("candidates"),
         )
         .select("column_name", F.inline("candidates").alias("category", "estimated_count"), "value_count")
         .where(F.col("estimated_count") / F.col("value_count") >= share)

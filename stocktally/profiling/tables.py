@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from stocktally.functions.arithmetic import sum_or_zero
 from stocktally.functions.literals import array_of
+from stocktally.functions.names import column_named
 from stocktally.operators.joins import union_all
 from stocktally.operators.ranking import TOP_COUNT
-from stocktally.sources.warehouse import column_named
 
 PREVIEW_ROWS = 5
 

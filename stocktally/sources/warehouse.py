@@ -6,10 +6,11 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from stocktally.functions.names import quoted
 from stocktally.session import run_concurrently
 from stocktally.sources.files import Location, literal_path
 from stocktally.sources.keyed_table import KeyedTable
@@ -21,16 +22,6 @@ SCHEMA_FILE = "_schema.json"
 BATCH_COLUMN = "batch_no"
 
 
-def quoted(name: str) -> str:
-    """Quote a table or column name that may hold dots, spaces or backticks."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def column_named(name: str) -> Column:
-    """The column with exactly this name, whatever characters it holds."""
-    return F.col(quoted(name))
-
-
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame with these columns and no rows."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
