@@ -13,6 +13,7 @@ from stocktally.operators.quantiles import exact_quantiles
 from stocktally.operators.variables import Variables
 from stocktally.sources.scratch import materialize
 
+# A candidate is in the lowest 15% by sales and the highest 15% by margin; a small seller is under $10,000.
 LOW_SALES_QUANTILE = 0.15
 HIGH_MARGIN_QUANTILE = 0.85
 SMALL_SALES_CAP = 10_000

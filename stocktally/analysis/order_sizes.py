@@ -12,6 +12,7 @@ from stocktally.operators.distributions import box_statistics
 from stocktally.operators.quantiles import exact_quantiles
 from stocktally.operators.variables import Variables
 
+# The labels of the three thirds, in ascending order of quantity.
 SMALL, MEDIUM, LARGE = ORDER_SIZES = ("Small", "Medium", "Large")
 
 

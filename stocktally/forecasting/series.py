@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktally.forecasting.settings import HORIZON_DAYS, MIN_HISTORY_DAYS
-from stocktally.functions.arithmetic import MONEY_TOTAL, or_zero, sum_money, sum_or_zero
+from stocktally.functions.arithmetic import MONEY_TOTAL, or_zero, sum_money
 from stocktally.operators.ranking import TOP_COUNT, top_rows
 from stocktally.session import shuffle_partitions
 from stocktally.summary.totals import with_sale_day
@@ -44,7 +44,8 @@ def vendor_days(sales: DataFrame, vendor_count: int | None = None) -> DataFrame:
     sales = sales.where(F.col("vendor_no").isNotNull())
     if vendor_count is not None:
         sales = sales.join(largest_vendors(sales, vendor_count), "vendor_no", "left_semi")
-    return daily_totals(sales).withColumn("spelling_no", _spelling_no()).where("spelling_no = 1").drop("spelling_no")
+    spelling_no = F.row_number().over(Window.partitionBy("vendor_no", "ds").orderBy("vendor_name"))
+    return daily_totals(sales).withColumn("spelling_no", spelling_no).where("spelling_no = 1").drop("spelling_no")
 
 
 def spread_by_vendor(days: DataFrame) -> DataFrame:
@@ -108,27 +109,37 @@ def history_extents(sales: DataFrame, horizon_days: int = HORIZON_DAYS, min_days
 
 def coverage_of_sales(sales: DataFrame, min_days: int = MIN_HISTORY_DAYS) -> DataFrame:
     """Each vendor's sales by ``outcome``: ``used`` in its series, or else the first rule that leaves them out."""
-    dated, stands_for_day = F.col("ds").isNotNull(), F.col("spelling_no") == 1
-    outcome = (
-        F.when(F.col("vendor_no").isNull(), "no_vendor")
-        .when(~dated, "no_day")
-        .when(~stands_for_day, "other_spelling")
-        .otherwise("used")
-    )
-    too_short = (F.col("outcome") == "used") & (F.col("day_count") < min_days)
-    return (
+    amounts = ("sales_dollars", "sales_quantity")
+    days = (
         daily_totals(sales)
-        .withColumn("spelling_no", _spelling_no())
-        .groupBy("vendor_no", outcome.alias("outcome"))
+        .fillna(0, list(amounts))
+        .groupBy("vendor_no", "ds")
         .agg(
-            F.count("*").alias("day_count"),
-            sum_or_zero("sales_dollars").cast(MONEY_TOTAL).alias("sales_dollars"),
-            sum_or_zero("sales_quantity").alias("sales_quantity"),
+            F.count("*").alias("spellings"),
+            F.min(F.struct("vendor_name", *amounts)).alias("first"),
+            *(F.sum(amount).alias(amount) for amount in amounts),
         )
-        .withColumn("outcome", F.when(too_short, "short_history").otherwise(F.col("outcome")))
-        .drop("day_count")
     )
+    outcomes = (
+        F.when(F.col("vendor_no").isNull(), F.lit(["no_vendor"]))
+        .when(F.col("ds").isNull(), F.lit(["no_day"]))
+        .when(F.col("spellings") > 1, F.lit(["used", "other_spelling"]))
+        .otherwise(F.lit(["used"]))
+    )
+    outcome = F.col("outcome")
 
+    def total(amount: str) -> Column:
+        whole, first = F.col(amount), F.col("first")[amount]
+        return F.sum(F.when(outcome == "used", first).when(outcome == "other_spelling", whole - first).otherwise(whole))
 
-def _spelling_no() -> Column:
-    return F.row_number().over(Window.partitionBy("vendor_no", "ds").orderBy("vendor_name"))
+    return (
+        days.withColumn("outcome", F.explode(outcomes))
+        .groupBy("vendor_no", outcome)
+        .agg(
+            total("sales_dollars").cast(MONEY_TOTAL).alias("sales_dollars"),
+            total("sales_quantity").alias("sales_quantity"),
+            ((outcome == "used") & (F.count("*") < min_days)).alias("too_short"),
+        )
+        .withColumn("outcome", F.when(F.col("too_short"), "short_history").otherwise(outcome))
+        .drop("too_short")
+    )

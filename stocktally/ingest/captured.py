@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from stocktally.ingest.declared import CSV_SUFFIX, SALES_EXPORT_SCHEMA, source_layout
+from stocktally.ingest.declared import CSV_SUFFIX, EXPORT_SCHEMAS, source_layout
 from stocktally.ingest.inference import describe_columns
 from stocktally.ingest.lines import Layout
 from stocktally.operators.joins import union_all
@@ -45,7 +45,7 @@ class CapturedExports:
         """The accepted lines of the sales export under its declared schema, each with its ``line_id``."""
         layout, lines = self._source_exports()[SALES]
         accepted = layout.parse(lines).where(F.col("reason").isNull())
-        return accepted.select("line_id", *layout.project(SALES_EXPORT_SCHEMA))
+        return accepted.select("line_id", *layout.project(EXPORT_SCHEMAS[SALES]))
 
     def rejected_lines(self) -> DataFrame:
         """The lines of the four source exports that break the grammar or a declared type."""

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql.types import StructType
 
 from stocktally.ingest.lines import NUMBER_PARSERS, Layout
-from stocktally.sources.tables import SALES, SOURCE_SCHEMAS
+from stocktally.sources.tables import SOURCE_SCHEMAS
 
 CSV_SUFFIX = ".csv"
 
@@ -20,7 +20,10 @@ SOURCE_NUMBER_TYPES = {
     if column.dataType in NUMBER_PARSERS
 }
 # The time of arrival is not part of an export.
-SALES_EXPORT_SCHEMA = StructType([column for column in SOURCE_SCHEMAS[SALES] if column.name != "loaded_at"])
+EXPORT_SCHEMAS = {
+    table: StructType([column for column in schema if column.name != "loaded_at"])
+    for table, schema in SOURCE_SCHEMAS.items()
+}
 
 
 @dataclass(frozen=True)

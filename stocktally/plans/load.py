@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType
 
 from stocktally.functions.arithmetic import sum_or_zero
 from stocktally.functions.names import column_named
-from stocktally.ingest.declared import SAME_NAMES, Naming, source_layout
+from stocktally.ingest.declared import EXPORT_SCHEMAS, SAME_NAMES, Naming, source_layout
 from stocktally.ingest.exports import REJECT_SCHEMA, Export, find_exports, sorted_lines
 from stocktally.ingest.inference import with_inferred_types
 from stocktally.ingest.lines import Layout
@@ -56,7 +56,10 @@ def load_sources(folder: str, destination: Warehouse, naming: Naming = SAME_NAME
 
     def load(table: str) -> None:
         if export := exports.get(naming.export_of(table)):
-            _load(export, source_layout(export.header_line, naming), destination, table)
+            layout = source_layout(export.header_line, naming)
+            if missing := [name for name in EXPORT_SCHEMAS[table].names if name not in layout.columns]:
+                log.warning("%s lacks %s; those columns will read as null", export.path, ", ".join(missing))
+            _load(export, layout, destination, table)
         else:
             log.warning("%s has no export of %s; the table is now empty", folder, table)
             destination.replace(table, empty_frame(destination.spark, SOURCE_SCHEMAS[table]))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stocktally.ingest.declared import CSV_SUFFIX, SALES_EXPORT_SCHEMA, SAME_NAMES, Naming, source_layout
+from stocktally.ingest.declared import CSV_SUFFIX, EXPORT_SCHEMAS, SAME_NAMES, Naming, source_layout
 from stocktally.ingest.exports import REJECT_SCHEMA, sorted_lines, with_source_file
 from stocktally.operators.joins import union_all
 from stocktally.sources.files import literal_path
@@ -28,7 +28,7 @@ def keep_loading_sales(
 
     Every file is read by its own header, so the columns may change order from one file to the next.
     """
-    destination.prepare_for_batches(SALES, SALES_EXPORT_SCHEMA)
+    destination.prepare_for_batches(SALES, EXPORT_SCHEMAS[SALES])
     destination.quarantine.prepare_for_batches(SALES, REJECT_SCHEMA)
 
     def append(lines: DataFrame, batch_no: int) -> None:
@@ -37,7 +37,7 @@ def keep_loading_sales(
             for header_line, files in _files_by_header(lines).items():
                 layout = source_layout(header_line, naming)
                 outcome = open_sorts.enter_context(sorted_lines(lines.where(F.col("source_file").isin(files)), layout))
-                accepted.append(outcome.accepted.select(*layout.project(SALES_EXPORT_SCHEMA)))
+                accepted.append(outcome.accepted.select(*layout.project(EXPORT_SCHEMAS[SALES])))
                 rejected.append(outcome.rejected)
             if accepted:
                 destination.append_batch(SALES, union_all(accepted), batch_no)

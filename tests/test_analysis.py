@@ -60,6 +60,10 @@ def test_statistics_of_empty_tables(spark, empty_dir):
     assert rows_of(queries.approx_performance_segments(spark, empty_dir)) == []
 
 
+def test_whole_analysis_of_empty_tables(spark, empty_dir):
+    assert rows_of(queries.analysis_report(spark, empty_dir)) == [(0, 0, 0, None, None, None, 0, None, 0, *[None] * 4)]
+
+
 def test_estimated_segments_are_exact_given_their_threshold(spark, filled_dir):
     rows = defined(filled_dir, "profitable_rows").to_pandas()
     sales = rows.total_sales_dollars

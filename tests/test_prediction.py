@@ -104,3 +104,7 @@ def test_one_training_row_and_one_held_out_label(summary, warehouse):
 @pytest.mark.parametrize("name", QUERIES)
 def test_nothing_is_predicted_without_training_rows(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+def test_metrics_of_empty_tables(spark, empty_dir):
+    assert_same_rows(queries.regression_metrics(spark, empty_dir), [(name, 0, 0, None, None, None) for name in QUERIES])
