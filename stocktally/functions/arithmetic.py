@@ -33,7 +33,8 @@ def sum_money(amount: Column | str) -> Column:
     row. Two sums of longs, for the high and the low bits of the cents, take about 40% less time and
     overflow no sooner than ``MONEY_TOTAL``.
     """
-    cents = (as_column(amount).cast(MONEY) * 100).cast("long")
+    # Fifteen digits pass through a double with an error of under a quarter of a cent, so this is exact.
+    cents = F.rint(as_column(amount).cast(MONEY).cast("double") * 100).cast("long")
     high, low = F.sum(F.shiftright(cents, _LOW_BITS)), F.sum(cents.bitwiseAND(2**_LOW_BITS - 1))
     return ((high.cast(DecimalType(19, 0)) * 2**_LOW_BITS + low) * Decimal("0.01")).cast(MONEY_TOTAL)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stocktally.functions.names import as_column
 
 MINUTES_PER_DAY = 24 * 60
+_DAY_LENGTH = len("YYYY-MM-DD")
 
 # The parts of a readable date: a day, an optional time, and an optional zone of at most 14 hours.
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -23,12 +24,13 @@ def parse_day(text: Column | str) -> Column:
     built on the way, so the session's time zone plays no part.
     """
     text = as_column(text)
-    written_day = F.substring(text, 1, 10).try_cast("date")
     sign = F.substring(text, -6, 1)
     offset = _minutes_at(text, -5) * F.when(sign == "-", -1).otherwise(1)
     days_moved = F.floor((_minutes_at(text, 12) - offset) / MINUTES_PER_DAY).cast("int")
-    has_offset = (F.octet_length(text) > 10) & sign.isin("+", "-")
-    return F.when(text.rlike(READABLE_DATE), F.date_add(written_day, F.when(has_offset, days_moved).otherwise(0)))
+    written_day = F.substring(text, 1, _DAY_LENGTH).try_cast("date")
+    day_of_time = F.date_add(written_day, F.when(sign.isin("+", "-"), days_moved).otherwise(0))
+    day = F.when(F.octet_length(text) == _DAY_LENGTH, text.try_cast("date")).otherwise(day_of_time)
+    return F.when(text.rlike(READABLE_DATE), day)
 
 
 def day_text(day: Column | str) -> Column:

@@ -49,6 +49,12 @@ def test_money_sums_are_exact_beyond_64_bits_of_cents(spark, amounts):
     assert column.agg(sum_money("x")).first()[0] == (sum(values) if values else None)
 
 
+def test_every_amount_is_its_own_sum(spark):
+    amount = ((F.xxhash64("id") % 10**15).cast("decimal(15, 0)") * Decimal("0.01")).cast(MONEY)
+    sums = spark.range(500_000).select(amount.alias("x")).groupBy("x").agg(sum_money("x").alias("total"))
+    assert sums.where("total <> x").isEmpty()
+
+
 def test_constant_arrays_keep_every_double(spark):
     values = [0.1, 5e-324, -math.inf, math.inf, None, 1.7976931348623157e308]
     assert spark.range(1).select(array_of(values, "double")).first()[0] == values
