@@ -101,7 +101,7 @@ def _train(args: Namespace, warehouse: Warehouse) -> DataFrame:
 
 
 def _forecast(args: Namespace, warehouse: Warehouse) -> DataFrame:
-    """Forecast vendors' daily sales, and rank the vendors by the forecast."""
+    """Forecast vendors' daily sales, list those that were skipped and rank the others by their forecast."""
     sales = read_source(warehouse.spark, warehouse.root, SALES)
     run = forecast.run_forecast(
         sales,
@@ -112,6 +112,8 @@ def _forecast(args: Namespace, warehouse: Warehouse) -> DataFrame:
         write_csv=args.csv,
         write_details=args.details,
     )
+    if not run.skipped.isEmpty():
+        run.skipped.show(args.show)
     return coming_totals(run.forecasts, sales, args.show)
 
 

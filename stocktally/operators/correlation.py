@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktally.functions.arithmetic import sum_or_zero
+from stocktally.functions.literals import array_of
 from stocktally.functions.names import column_named
 from stocktally.operators.joins import union_all
 from stocktally.operators.variables import numeric_columns
@@ -37,8 +38,25 @@ def correlations(frame: DataFrame, names: Sequence[str] | None = None) -> DataFr
     names = numeric_columns(frame) if names is None else list(names)
     numbers = frame.select(*(column_named(name).cast("double").alias(f"c{i}") for i, name in enumerate(names)))
     every_pair = frame.sparkSession.range(0, len(names) ** 2, 1, 1).toDF("pair_no")
-    per_task = union_all([numbers.mapInArrow(_task_moments, _TASK_SCHEMA), every_pair])
+    a, b = F.floor(F.col("pair_no") / len(names)), F.col("pair_no") % len(names)
+    per_task = union_all([numbers.mapInArrow(_task_moments, _TASK_SCHEMA), every_pair]).where(a <= b)
+
+    name_a, name_b = (array_of(names, "string")[position] for position in (a, b))
+    both_orders = F.array_distinct(F.array(F.array(name_a, name_b), F.array(name_b, name_a)))
+    is_perfect = (a == b) | (F.abs("pearson") > 1)
+    return (
+        _pearson_by_pair(per_task)
+        .withColumn("pair", F.explode(both_orders))
+        .select(
+            F.col("pair")[0].alias("column_a"),
+            F.col("pair")[1].alias("column_b"),
+            "pair_count",
+            F.when(is_perfect, F.signum("pearson")).otherwise(F.col("pearson")).alias("correlation"),
+        )
+    )
 
+
+def _pearson_by_pair(per_task: DataFrame) -> DataFrame:
     # Restate each task's means as distances from a common anchor, and then from the overall mean.
     count, pair = F.col("count"), Window.partitionBy("pair_no")
     for side in "ab":
@@ -49,19 +67,8 @@ def correlations(frame: DataFrame, names: Sequence[str] | None = None) -> DataFr
     mean_a, mean_b = F.col("mean_a"), F.col("mean_b")
     spread_a = F.sqrt(F.sum(F.col("squares_a") + count * mean_a * mean_a))
     spread_b = F.sqrt(F.sum(F.col("squares_b") + count * mean_b * mean_b))
-    pearson = F.try_divide(F.sum(F.col("products") + count * (mean_a * mean_b)), spread_a * spread_b)
-    a, b = F.floor(F.col("pair_no") / len(names)), F.col("pair_no") % len(names)
-    is_perfect = (a == b) | (F.abs("pearson") > 1)
-    return (
-        per_task.groupBy("pair_no")
-        .agg(sum_or_zero(count).alias("pair_count"), pearson.alias("pearson"))
-        .select(
-            F.lit(names)[a].alias("column_a"),
-            F.lit(names)[b].alias("column_b"),
-            "pair_count",
-            F.when(is_perfect, F.signum("pearson")).otherwise(F.col("pearson")).alias("correlation"),
-        )
-    )
+    pearson = F.try_divide(F.sum(F.col("products") + count * mean_a * mean_b), spread_a * spread_b)
+    return per_task.groupBy("pair_no").agg(sum_or_zero(count).alias("pair_count"), pearson.alias("pearson"))
 
 
 class _Moments(NamedTuple):

@@ -69,7 +69,7 @@ def run_forecast(
         tally, F.count_if(too_short).alias("skipped"), F.count_if(~too_short).alias("kept")
     )
     skipped = destination.replace(f"{table}_skipped", vendors.where(too_short))
-    log.info("forecasting %(kept)d vendors; %(skipped)d more have too few days of sales", tally.get)
+    log.info("%d vendors have too few days of sales and are listed in %s_skipped", tally.get["skipped"], table)
 
     series = long_series(days)
     wanted_days = calendar(series, settings.horizon_days)

@@ -94,7 +94,7 @@ def load_report(warehouse: Warehouse, tables: Collection[str]) -> DataFrame:
 
 def _load(export: Export, layout: Layout, destination: Warehouse, table: str, infer_types: bool = False) -> None:
     with sorted_lines(export.lines(destination.spark), layout) as lines:
-        if lines.headed_files != len(export.parts):
+        if export.header_line and lines.headed_files != len(export.parts):
             raise ValueError(f"not every file of {export.path} starts with the header {export.header_line!r}")
         rows = lines.accepted.select("row.*")
         destination.replace(table, with_inferred_types(rows) if infer_types else rows)
