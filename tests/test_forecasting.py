@@ -3,9 +3,11 @@
 from datetime import date, timedelta
 from pathlib import Path
 
+import hypothesis
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import strategies as st
 from pandas.tseries.holiday import USFederalHolidayCalendar
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from stocktally.forecasting.features import holiday_table
 from stocktally.forecasting.holidays import US_HOLIDAYS, FixedDate
 from stocktally.forecasting.model import predict_ahead
 from stocktally.forecasting.outlook import FORECAST_COLUMNS, coming_totals, forecast
+from stocktally.forecasting.posterior import Posterior, hinge_basis
 from stocktally.forecasting.series import long_series, vendor_days
 from stocktally.forecasting.settings import ADDITIVE, MULTIPLICATIVE, SEASONALITY_MODES, ForecastSettings
 from stocktally.plans.forecast import CSV_FOLDER, FORECAST_TABLE, forecast_file_index, run_forecast
@@ -140,10 +143,23 @@ def test_no_single_coefficient_can_raise_the_posterior(spark, filled_dir):
             elapsed = np.array([(day - days.ds.iloc[0]).days for day in days.ds])
             times, waves = elapsed / elapsed[-1], features.loc[days.ds].to_numpy()
             data = (dollars / fitted.y_scale, times, bends.scaled_time.to_numpy(), waves)
-            best = fitted[terms].to_numpy()
-            sizes = [sign * 10.0**power for sign in (1, -1) for power in np.arange(-6, 1, 0.5)]
-            steps = np.vstack([size * np.eye(len(best)) for size in sizes])
-            assert log_posteriors(best + steps, *data).max() <= log_posteriors(best[None], *data)[0] + 1e-4
+            assert_no_step_improves(fitted[terms].to_numpy(), *data)
+
+
+@hypothesis.settings(max_examples=60, deadline=None, derandomize=True)
+@hypothesis.given(st.lists(st.integers(-(10**13), 10**13) | st.integers(0, 3), min_size=5, max_size=150))
+def test_the_search_settles_at_an_optimum_on_any_values(amounts):
+    values, times = np.array(amounts) / max(*map(abs, amounts), 1), np.linspace(0, 1, len(amounts))
+    bends, waves = times[1:-1:7], np.sin(np.outer(np.arange(len(values)), [0.02, 0.04, 0.9, 1.8]))
+    mode, converged = Posterior(values, hinge_basis(times, bends), waves, True, 0.05).find_mode()
+    assert converged
+    assert_no_step_improves(np.r_[mode.noise, mode.trend, mode.effects], values, times, bends, waves)
+
+
+def assert_no_step_improves(best, *data):
+    sizes = [sign * 10.0**power for sign in (1, -1) for power in np.arange(-6, 1, 0.5)]
+    steps = np.vstack([size * np.eye(len(best)) for size in sizes])
+    assert log_posteriors(best + steps, *data).max() <= log_posteriors(best[None], *data)[0] + 1e-4
 
 
 def log_posteriors(candidates, values, times, bends, features):

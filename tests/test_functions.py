@@ -8,7 +8,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -148,6 +148,7 @@ def test_tail_probability_matches_numerical_integration(t, degrees):
     assert tail_probability(t, degrees) == pytest.approx(t_tail_by_quadrature(t, degrees), rel=1e-7, abs=0)
 
 
+@settings(deadline=None, derandomize=True)
 @given(st.floats(-1e150, 1e150))
 def test_tail_probability_with_one_degree_is_cauchys(t):
     assert tail_probability(t, 1) == pytest.approx(2 * np.arctan2(1, abs(t)) / math.pi, rel=1e-12, abs=0)

@@ -73,7 +73,7 @@ def test_quantiles_match_numpy_in_few_passes(variables, rough_columns, max_liste
     assert max(fetched) <= 6 * len(PROBABILITIES) * len(columns)
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(st.lists(st.floats(-1e12, 1e12) | st.sampled_from([0.0, -0.0, 1.0]), min_size=1, max_size=2000))
 def test_quantiles_of_any_values(spark, values):
     found = exact_quantiles(Variables.of(spark.createDataFrame(pa.table({"x": values})), "x"), PROBABILITIES)
