@@ -71,7 +71,8 @@ def listed_purchases(purchases: DataFrame, prices: DataFrame) -> DataFrame:
 
     A purchase counts once for every row that lists its brand, whichever vendor that row names, and
     not at all if there is none. Those pairs are never formed: both sides are totalled first, and
-    the totals are multiplied by the number of equal listings.
+    the totals are multiplied by the number of equal listings. Both sides are shuffled by brand just
+    for this join, so adaptive execution splits a brand that has very many variants.
     """
     return (
         _priced_totals(purchases, *PURCHASE_VARIANT)

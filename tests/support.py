@@ -21,6 +21,13 @@ from stocktally.sources.tables import INVOICES, PRICES, PURCHASES, SALES, SOURCE
 from stocktally.sql_definitions import statement
 
 SCHEMAS = {**SOURCE_SCHEMAS, HEADERS_TABLE: HEADERS_SCHEMA, LINES_TABLE: LINES_SCHEMA}
+# Settings under which Spark treats a few thousand rows as it would a few million.
+EARLY_SKEW_SPLITS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:

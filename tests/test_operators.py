@@ -21,7 +21,7 @@ from stocktally.operators.quantiles import exact_quantiles
 from stocktally.operators.ranking import running_totals, top_rows
 from stocktally.operators.variables import Variables
 from stocktally.session import session_settings
-from tests.support import assert_same_rows, final_plan, rows_of
+from tests.support import EARLY_SKEW_SPLITS, assert_same_rows, final_plan, rows_of
 
 INF = math.inf
 PROBABILITIES = [0, 0.001, 0.15, Fraction(1, 3), 0.5, 0.85, 1]
@@ -203,12 +203,6 @@ def test_salting_refuses_joins_that_keep_the_copied_side(spark):
 def test_a_hot_key_is_split_only_in_the_splittable_join(spark):
     rows = spark.range(0, 60_000, 1, 8).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
     totals = spark.range(120_000).groupBy((F.col("id") % 60_000).alias("key")).count()
-    small_thresholds = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with session_settings(spark, small_thresholds):
+    with session_settings(spark, EARLY_SKEW_SPLITS):
         assert "skew=true" not in final_plan(rows.join(totals, "key", "left"))
         assert "skew=true" in final_plan(splittable_join(rows, totals, ["key"], "left"))

@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from stocktally.catalog import named_queries
+from stocktally.functions.arithmetic import MONEY
 from stocktally.session import session_settings
-from stocktally.summary.build import summary_of
-from tests.support import final_plan
+from stocktally.sources.tables import INVOICES, PRICES, PURCHASES, SALES, SOURCE_SCHEMAS, Sources
+from stocktally.summary.build import summary_of, vendor_summary
+from tests.support import EARLY_SKEW_SPLITS, final_plan
 
 QUERIES = named_queries()
 
@@ -42,6 +45,24 @@ def test_summary_scans_each_table_once_and_filters_at_the_scan(plan_of):
     assert not re.search("sales_date|SinglePartition|Python", plan)
 
 
+def test_every_join_of_the_summary_spreads_a_hot_product(spark):
+    key, amount = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")), F.lit(1).cast(MONEY)
+    values = {"bigint": key, "string": F.md5(F.col("id").cast("string")), MONEY.simpleString(): amount}
+
+    def table(name):
+        columns = (values.get(field.dataType.simpleString(), F.lit(None)) for field in SOURCE_SCHEMAS[name])
+        return spark.range(0, 12_000, 1, 8).select(*columns).toDF(*SOURCE_SCHEMAS[name].names)
+
+    prices = table(PRICES).withColumn("volume", F.lit("750"))
+    summary = vendor_summary(Sources(table(SALES), table(PURCHASES), prices, table(INVOICES)))
+    with session_settings(spark, EARLY_SKEW_SPLITS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joins = re.findall(r"SortMergeJoin(\(skew=true\))? \[(.*?)\]", final_plan(summary))
+
+    split = {re.sub(r"#\w+", "", keys): bool(skew) for skew, keys in joins}
+    assert set(split) == {"brand", "vendor_number, _salt", "vendor_number, brand, _salt"}
+    assert split["brand"] and split["vendor_number, brand, _salt"]
+
+
 def test_a_question_reads_only_the_amounts_it_needs(plan_of):
     plan = plan_of(QUERIES["top_vendors_by_sales"])
     assert "TakeOrderedAndProject" in plan
