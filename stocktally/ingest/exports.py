@@ -35,7 +35,7 @@ class Export:
 
 @dataclass(frozen=True)
 class SortedLines:
-    """The typed ``row`` of each accepted line, the rejected lines, and how many files held the header."""
+    """The accepted lines with their typed ``row``, the rejected lines, and how many files held the header."""
 
     accepted: DataFrame
     rejected: DataFrame
@@ -74,7 +74,7 @@ def sorted_lines(lines: DataFrame, layout: Layout) -> Iterator[SortedLines]:
         if header_lines > headed_files:
             copies = headers.exceptAll(headers.distinct())
             accepted, rejected = accepted.union(copies.where(~is_rejected)), rejected.union(copies.where(is_rejected))
-        yield SortedLines(accepted.select("row"), rejected.select(*REJECT_SCHEMA.names), headed_files)
+        yield SortedLines(accepted.select("line_text", "row"), rejected.select(*REJECT_SCHEMA.names), headed_files)
     finally:
         held.unpersist()
 

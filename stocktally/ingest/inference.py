@@ -2,28 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType
+from pyspark.sql.types import DataType, DoubleType, LongType, NullType, NumericType, StringType
 
 from stocktally.functions.arithmetic import or_zero
-from stocktally.functions.names import column_named
 from stocktally.functions.text import parse_double, parse_integer
-from stocktally.ingest.lines import field_value, is_well_quoted, split_fields
+from stocktally.ingest.lines import field_value, is_well_quoted, plainly_fits, split_fields
 
 # From narrow to wide. A column has the widest type that any of its values needs.
 INFERRED_TYPES = (LongType(), DoubleType(), StringType())
+SUGGESTING_LINES = 100
 
 
-def with_inferred_types(texts: DataFrame) -> DataFrame:
-    """Give each column of text the narrowest type that all its values fit, after one pass over them."""
-    needed = texts.agg(*(F.max(_type_no(column_named(name))) for name in texts.columns)).first()
-    numbers = {
-        name: F.trim(column_named(name)).cast(INFERRED_TYPES[type_no])
-        for name, type_no in zip(texts.columns, needed, strict=True)
-        if type_no is not None and INFERRED_TYPES[type_no] != StringType()
-    }
-    return texts.withColumns(numbers)
+def with_inferred_types(accepted: DataFrame) -> DataFrame:
+    """The columns of a ``row`` of texts, each in the narrowest type that all its values fit.
+
+    The first lines suggest the types, and every ``line_text`` is then tested against them. A line that
+    fits cannot widen a type, so only the others have to be split into fields.
+    """
+    texts = {name: F.col("row")[name] for name in accepted.schema["row"].dataType.names}
+    type_nos = [_type_no(text) for text in texts.values()]
+    first_lines = accepted.select(*type_nos).take(SUGGESTING_LINES)
+    misfits = accepted.where(~plainly_fits(F.col("line_text"), _widest_types(first_lines, len(texts))))
+    types = _widest_types([*first_lines, misfits.agg(*map(F.max, type_nos)).first()], len(texts))
+    return accepted.select(
+        *(
+            (F.trim(text).cast(data_type) if isinstance(data_type, NumericType) else text).alias(name)
+            for (name, text), data_type in zip(texts.items(), types, strict=True)
+        )
+    )
 
 
 def describe_columns(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -82,3 +92,9 @@ def _field_evidence(lines: DataFrame, *keys: str) -> DataFrame:
 def _type_no(text: Column) -> Column:
     """The position in ``INFERRED_TYPES`` of the narrowest type that a value fits; null for null."""
     return F.when(parse_integer(text).isNotNull(), 0).when(parse_double(text).isNotNull(), 1).when(text.isNotNull(), 2)
+
+
+def _widest_types(type_nos: Sequence[Row], width: int) -> list[DataType]:
+    """Per column, the widest type in some rows of :func:`_type_no`; the null type where they have none."""
+    found = ({row[column] for row in type_nos} - {None} for column in range(width))
+    return [INFERRED_TYPES[max(numbers)] if numbers else NullType() for numbers in found]

@@ -9,16 +9,16 @@ from __future__ import annotations
 
 import csv
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StructType
+from pyspark.sql.types import DataType, DoubleType, LongType, NullType, StringType, StructType
 
 from stocktally.functions.arithmetic import MONEY
-from stocktally.functions.text import MONEY_NUMERAL, parse_integer, parse_money
+from stocktally.functions.text import DECIMAL_NUMERAL, MONEY_NUMERAL, parse_integer, parse_money
 from stocktally.operators.columns import with_computed
 
 # What an export writes for a missing value, quoted or not.
@@ -30,8 +30,14 @@ NUMBER_PARSERS: dict[DataType, Callable[[Column], Column]] = {LongType(): parse_
 # A field is wholly quoted, with inner quotes doubled, or holds no quote. Possessive quantifiers keep
 # matching linear and off the stack, however long a line is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-# Numbers as they are usually written. Eighteen digits always fit 64 bits.
-_PLAIN_NUMBERS = {LongType(): r"(?:-?[0-9]{1,18})?", MONEY: f"(?:{MONEY_NUMERAL})?"}
+# A field of each type as it is usually written. Eighteen digits always fit 64 bits.
+_PLAIN_FIELDS = {
+    NullType(): "",
+    LongType(): r"(?:-?[0-9]{1,18})?",
+    MONEY: f"(?:{MONEY_NUMERAL})?",
+    DoubleType(): f"(?:{DECIMAL_NUMERAL})?",
+    StringType(): _FIELD,
+}
 
 
 def is_well_quoted(line: Column) -> Column:
@@ -39,6 +45,11 @@ def is_well_quoted(line: Column) -> Column:
     return ~line.contains('"') | line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
+def plainly_fits(line: Column, types: Iterable[DataType]) -> Column:
+    """A cheap test, without splitting, that holds for most lines with fields of these types and for no others."""
+    return line.rlike(rf"\A{','.join(_PLAIN_FIELDS[data_type] for data_type in types)}\z")
+
+
 def split_fields(line: Column) -> Column:
     """The texts of the fields of a well-quoted line. A backslash is ordinary text."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
@@ -111,8 +122,7 @@ class Layout:
 
     def is_doubtful(self, line: Column) -> Column:
         """A cheap test that holds for every rejected line and few others, so a search for rejects parses little."""
-        fields = (_PLAIN_NUMBERS.get(self.number_types.get(name), _FIELD) for name in self.columns)
-        return ~line.rlike(rf"\A{','.join(fields)}\z")
+        return ~plainly_fits(line, (self.number_types.get(name, StringType()) for name in self.columns))
 
     def project(self, schema: StructType) -> list[Column]:
         """A schema's columns out of a parsed ``row``; null where the header lacks one."""

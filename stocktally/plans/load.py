@@ -96,7 +96,7 @@ def _load(export: Export, layout: Layout, destination: Warehouse, table: str, in
     with sorted_lines(export.lines(destination.spark), layout) as lines:
         if export.header_line and lines.headed_files != len(export.parts):
             raise ValueError(f"not every file of {export.path} starts with the header {export.header_line!r}")
-        rows = lines.accepted.select("row.*")
-        destination.replace(table, with_inferred_types(rows) if infer_types else rows)
+        rows = with_inferred_types(lines.accepted) if infer_types else lines.accepted.select("row.*")
+        destination.replace(table, rows)
         destination.quarantine.replace(table, lines.rejected)
     log.info("loaded %s into %s", export.path, destination.path(table))
