@@ -41,7 +41,7 @@ def series_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days to predict for every vendor."""
-    return series.calendar(forecast_series(spark, data_dir))
+    return series.calendar(series.long_series(series.selling_days(_sales(spark, data_dir))))
 
 
 def trend_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from stocktally.forecasting.settings import HORIZON_DAYS, MIN_HISTORY_DAYS
 from stocktally.functions.arithmetic import MONEY_TOTAL, or_zero, sum_money
 from stocktally.operators.ranking import TOP_COUNT, top_rows
 from stocktally.session import shuffle_partitions
+from stocktally.sources.scratch import materialize
 from stocktally.summary.totals import with_sale_day
 
 DAILY_COLUMNS = ("vendor_no", "vendor_name", "ds", "sales_dollars", "sales_quantity")
@@ -44,8 +45,12 @@ def vendor_days(sales: DataFrame, vendor_count: int | None = None) -> DataFrame:
     sales = sales.where(F.col("vendor_no").isNotNull())
     if vendor_count is not None:
         sales = sales.join(largest_vendors(sales, vendor_count), "vendor_no", "left_semi")
-    spelling_no = F.row_number().over(Window.partitionBy("vendor_no", "ds").orderBy("vendor_name"))
-    return daily_totals(sales).withColumn("spelling_no", spelling_no).where("spelling_no = 1").drop("spelling_no")
+    return _first_spellings(daily_totals(sales))
+
+
+def selling_days(sales: DataFrame) -> DataFrame:
+    """Just the vendors and days of :func:`vendor_days`. Without names to choose among, this saves a shuffle."""
+    return with_sale_day(sales.where(F.col("vendor_no").isNotNull())).select("vendor_no", "ds").distinct()
 
 
 def spread_by_vendor(days: DataFrame) -> DataFrame:
@@ -86,8 +91,9 @@ def calendar(series: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
 
 def history_extents(sales: DataFrame, horizon_days: int = HORIZON_DAYS, min_days: int = MIN_HISTORY_DAYS) -> DataFrame:
     """Each vendor's span of history, whether and until when it can be forecast, and how long ago it last sold."""
-    extents = (
-        vendor_days(sales)
+    # Sales without a vendor stay in until the latest day is known, so that the sales are scanned once.
+    extents = materialize(
+        _first_spellings(daily_totals(sales))
         .where(F.col("ds").isNotNull())
         .groupBy("vendor_no")
         .agg(
@@ -98,11 +104,11 @@ def history_extents(sales: DataFrame, horizon_days: int = HORIZON_DAYS, min_days
         )
     )
     can_forecast = F.col("day_count") >= min_days
-    return extents.withColumns(
+    return extents.where(F.col("vendor_no").isNotNull()).withColumns(
         {
             "can_forecast": can_forecast,
             "forecast_end": F.when(can_forecast, F.date_add("last_ds", horizon_days)),
-            "days_behind": F.date_diff(latest_day(sales).scalar(), "last_ds"),
+            "days_behind": F.date_diff(extents.agg(F.max("last_ds")).scalar(), "last_ds"),
         }
     )
 
@@ -143,3 +149,8 @@ def coverage_of_sales(sales: DataFrame, min_days: int = MIN_HISTORY_DAYS) -> Dat
         .withColumn("outcome", F.when(F.col("too_short"), "short_history").otherwise(outcome))
         .drop("too_short")
     )
+
+
+def _first_spellings(totals: DataFrame) -> DataFrame:
+    spelling_no = F.row_number().over(Window.partitionBy("vendor_no", "ds").orderBy("vendor_name"))
+    return totals.withColumn("spelling_no", spelling_no).where("spelling_no = 1").drop("spelling_no")

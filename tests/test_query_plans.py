@@ -87,6 +87,12 @@ def test_dates_are_parsed_once_although_they_are_filtered_on(plan_of, name):
     assert plan_of(QUERIES[name]).count("RLIKE") == 1
 
 
+def test_the_calendar_reads_no_names_and_takes_two_shuffles(plan_of):
+    plan = plan_of(QUERIES["forecast_calendar"])
+    assert plan.count("Exchange") == 2
+    assert "vendor_name" not in plan
+
+
 def test_csv_lines_are_split_once_and_never_shuffled(plan_of):
     plan = plan_of(QUERIES["csv_sales_scan"])
     assert plan.count("split(") == 1
