@@ -18,6 +18,9 @@ from stocktally.ingest.declared import Naming
 from stocktally.operators.ranking import TOP_COUNT
 from stocktally.planning.orders import DEFAULT_POLICY, OrderPolicy, plan_purchases
 from stocktally.plans import forecast, load, profile, refresh, report, summary, training
+from stocktally.prediction.regression import ESTIMATORS
+from stocktally.profiling.tables import row_counts
+from stocktally.profiling.vendors import vendor_trail
 from stocktally.session import build_session
 from stocktally.sources.files import literal_path
 from stocktally.sources.tables import (
@@ -74,6 +77,17 @@ def _publish(args: Namespace, warehouse: Warehouse) -> DataFrame:
     return outcomes.groupBy("outcome", "key_repeats").count()
 
 
+def _tables(_: Namespace, warehouse: Warehouse) -> DataFrame:
+    """List the tables with their numbers of rows and columns."""
+    return row_counts(profile.find_tables(warehouse))
+
+
+def _vendor(args: Namespace, warehouse: Warehouse) -> DataFrame:
+    """Store one vendor's rows from all four source tables, and count them by table."""
+    trail = vendor_trail(read_sources(warehouse.spark, warehouse.root), args.number)
+    return _destination(args, warehouse).replace(f"vendor_{args.number}", trail).groupBy("source_table").count()
+
+
 def _overview(args: Namespace, warehouse: Warehouse) -> DataFrame:
     """Store the size and a preview of every table."""
     return profile.store_overview(profile.find_tables(warehouse), _destination(args, warehouse))[profile.SIZES_TABLE]
@@ -100,6 +114,12 @@ def _train(args: Namespace, warehouse: Warehouse) -> DataFrame:
     return training.train_and_compare(warehouse.read(args.summary_table), _destination(args, warehouse))
 
 
+def _predict(args: Namespace, warehouse: Warehouse) -> DataFrame:
+    """Predict every product's and vendor's sales with a saved model, and show the largest shortfalls."""
+    rows = warehouse.read(args.summary_table)
+    return training.store_predictions(rows, warehouse, _destination(args, warehouse), args.model).orderBy("gap_dollars")
+
+
 def _forecast(args: Namespace, warehouse: Warehouse) -> DataFrame:
     """Forecast vendors' daily sales, list those that were skipped and rank the others by their forecast."""
     sales = read_source(warehouse.spark, warehouse.root, SALES)
@@ -117,6 +137,12 @@ def _forecast(args: Namespace, warehouse: Warehouse) -> DataFrame:
     return coming_totals(run.forecasts, sales, args.show)
 
 
+def _extend(args: Namespace, warehouse: Warehouse) -> DataFrame:
+    """Predict any number of days ahead from the stored forecast models, without fitting them again."""
+    settings = ForecastSettings(horizon_days=args.horizon)
+    return forecast.extend_forecast(warehouse, _destination(args, warehouse), settings, args.table)
+
+
 def _plan(args: Namespace, warehouse: Warehouse) -> DataFrame:
     """Recommend how much of each product to order."""
     policy = OrderPolicy(args.horizon, args.service_level, args.carrying_rate)
@@ -192,7 +218,7 @@ def _vendor_count(text: str) -> int | None:
 _OPTIONS = {
     "--destination": {"help": "the warehouse for the results, if not the same"},
     "--summary-table": {"default": SUMMARY_TABLE},
-    "--table": {"help": "the table to write (default: %(default)s)"},
+    "--table": {"help": "the name of the job's table (default: %(default)s)"},
     "--exports": {"required": True, "help": "the folder of CSV files"},
     "--export-name": {
         "nargs": 2,
@@ -202,6 +228,7 @@ _OPTIONS = {
         "help": "read a source table from NAME.csv",
     },
     "--snake-case-headers": {"action": "store_true", "help": "read a header like VendorNumber as vendor_number"},
+    "--model": {"choices": list(ESTIMATORS), "help": "the saved model to use, if not the most accurate"},
     "--vendors": {"type": _vendor_count, "default": TOP_COUNT, "help": "how many of the largest vendors, or 'all'"},
     "--horizon": {"type": int, "default": DEFAULT_FORECAST.horizon_days, "help": "days to look ahead"},
     "--target": {"choices": list(TARGET_COLUMNS), "default": DEFAULT_FORECAST.target},
@@ -248,12 +275,16 @@ def build_parser() -> ArgumentParser:
     add("refresh", _refresh, *_NAMED_EXPORTS, *_FORECASTING)
     add("summary", _summary, "--destination")
     add("publish", _publish, *_ON_SUMMARY)
+    add("tables", _tables)
+    add("vendor", _vendor, "--destination").add_argument("number", type=int)
     add("overview", _overview, "--destination")
     add("profile", _profile, *_ON_SUMMARY)
     add("report", _report, *_ON_SUMMARY)
     add("export", _export, *_ON_SUMMARY)
     add("train", _train, *_ON_SUMMARY)
+    add("predict", _predict, "--model", *_ON_SUMMARY)
     add("forecast", _forecast, *_FORECASTING, *_FORECAST_OUTPUTS, table=forecast.FORECAST_TABLE)
+    add("extend", _extend, "--horizon", "--table", "--destination", table=forecast.FORECAST_TABLE)
     add("plan", _plan, "--horizon", "--service-level", "--carrying-rate", "--as-of", "--destination")
     add("merge", _merge, "--sales", "--batch-id", "--table", table="daily_vendor_sales")
     add("stream-csv", _stream_csv, "--exports", "--snake-case-headers", *_STREAMING)

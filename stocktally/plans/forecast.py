@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
-from stocktally.forecasting.model import fit_models, predict
+from stocktally.forecasting.model import fit_models, predict, predict_ahead
 from stocktally.forecasting.outlook import FORECAST_COLUMNS, with_actuals
 from stocktally.forecasting.series import calendar, day_counts, long_series, spread_by_vendor, vendor_days
 from stocktally.forecasting.settings import DEFAULT_FORECAST, MIN_HISTORY_DAYS, ForecastSettings
@@ -88,6 +88,14 @@ def run_forecast(
     return ForecastRun(forecasts, models, skipped)
 
 
+def extend_forecast(
+    fitted: Warehouse, destination: Warehouse, settings: ForecastSettings, table: str = FORECAST_TABLE
+) -> DataFrame:
+    """Store ``<table>_ahead``: the days after each vendor's history, from the stored models and without any sales."""
+    ahead = predict_ahead(fitted.read(f"{table}_models"), settings)
+    return destination.replace(f"{table}_ahead", _published(ahead))
+
+
 def _published(predicted: DataFrame) -> DataFrame:
     return predicted.select(*FORECAST_COLUMNS).withColumn("ds", day_text("ds"))
 

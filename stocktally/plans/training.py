@@ -1,17 +1,23 @@
-"""The training job: fit the sales models, save them and store how well the saved ones do."""
+"""The jobs that train, save and compare the sales models, and that apply a saved one to a summary."""
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stocktally.prediction.expectations import product_expectations, vendor_expectations
 from stocktally.prediction.regression import ESTIMATORS, Split, evaluate, train
 from stocktally.session import run_concurrently
 from stocktally.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 METRICS_TABLE = "regression_metrics"
+PRODUCT_PREDICTIONS_TABLE, VENDOR_PREDICTIONS_TABLE = "predicted_product_sales", "predicted_vendor_sales"
 
 
 def model_path(warehouse: Warehouse, model_name: str) -> str:
@@ -34,3 +40,29 @@ def train_and_compare(summary: DataFrame, destination: Warehouse) -> DataFrame:
 
     models = run_concurrently(destination.spark, {name: partial(train_save_and_load, name) for name in ESTIMATORS})
     return destination.replace(METRICS_TABLE, evaluate(split, models))
+
+
+def store_predictions(
+    summary: DataFrame, trained: Warehouse, destination: Warehouse, model_name: str | None = None
+) -> DataFrame:
+    """Apply a model saved in ``trained`` to a summary; store the results per product, and return those per vendor.
+
+    Without a name, this takes the model with the lowest held-out MAE. If the last training had no rows,
+    the predictions are null: models that an earlier one left behind are not used.
+    """
+    candidates = trained.read(METRICS_TABLE).where(F.col("train_rows") > 0)
+    if model_name is not None:
+        if model_name not in ESTIMATORS:
+            raise ValueError(f"model_name must be one of {list(ESTIMATORS)}, not {model_name!r}")
+        candidates = candidates.where(F.col("model_name") == model_name)
+    if best := candidates.orderBy("mae", "model_name").first():
+        model_name, model = best.model_name, PipelineModel.load(model_path(trained, best.model_name))
+    else:
+        log.warning("the last training in %s had no rows, so all predictions are null", trained.root)
+        model_name, model = None, None
+
+    def store(table: str, rows: DataFrame) -> DataFrame:
+        return destination.replace(table, rows.withColumn("model_name", F.lit(model_name).cast("string")))
+
+    products = store(PRODUCT_PREDICTIONS_TABLE, product_expectations(summary, model))
+    return store(VENDOR_PREDICTIONS_TABLE, vendor_expectations(products))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktally.plans.training import train_and_compare
+from stocktally.plans.training import store_predictions, train_and_compare
 from stocktally.prediction import regression
 from stocktally.sources.scratch import materialize
 from stocktally.sources.warehouse import Warehouse
@@ -31,6 +31,13 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_compare(_examples(spark, data_dir), Warehouse.temporary(spark))
 
 
+def predicted_vendor_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's sales beside what the most accurate saved model predicts from its purchasing figures."""
+    examples, warehouse = _examples(spark, data_dir), Warehouse.temporary(spark)
+    train_and_compare(examples, warehouse)
+    return store_predictions(examples, warehouse, warehouse)
+
+
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(summary_of(spark, data_dir).select(*regression.EXAMPLE_COLUMNS))
 

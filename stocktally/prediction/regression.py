@@ -50,6 +50,11 @@ def is_held_out() -> Column:
     return F.col("brand") % HELD_OUT_EVERY == 0
 
 
+def with_finite_features(summary: DataFrame) -> DataFrame:
+    """Summary rows as the models take them. A volume such as "1e999" is the only way for a feature to be infinite."""
+    return summary.withColumn("volume", or_zero(finite("volume")))
+
+
 @dataclass(frozen=True)
 class Split:
     """Stored summary rows divided into training and held-out ones."""
@@ -65,8 +70,7 @@ class Split:
         MLlib draws its samples by partition and position. The training rows are therefore laid out by
         their values alone, which makes a model independent of file sizes, input order and the cluster.
         """
-        # A volume such as "1e999" is the only way for a feature to be infinite.
-        summary = summary.withColumn("volume", or_zero(finite("volume")))
+        summary = with_finite_features(summary)
         training = summary.where(~is_held_out()).select(*FEATURES, LABEL)
         count = training.count()
         laid_out = training.repartition(max(math.ceil(count / ROWS_PER_TASK), MIN_TASKS), *training.columns)

@@ -18,6 +18,11 @@ from stocktally.summary.queries import profitable_rows
 DRILLDOWN_VENDOR = 4466
 
 
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and columns of each source table, without reading its values: a quick check after a load."""
+    return tables.row_counts(_source_tables(spark, data_dir))
+
+
 def raw_table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which source tables exist, how large they are and how many of their rows differ; previews are stored too."""
     return store_overview(_source_tables(spark, data_dir), Warehouse.temporary(spark))[SIZES_TABLE]

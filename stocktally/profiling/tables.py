@@ -17,8 +17,20 @@ from stocktally.operators.ranking import TOP_COUNT
 PREVIEW_ROWS = 5
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows and columns of each table. Parquet files state their number of rows, so no column is read."""
+    return union_all(
+        table.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.lit(len(table.columns)).alias("column_count"),
+        )
+        for name, table in tables.items()
+    )
+
+
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, columns and different rows of each table."""
+    """:func:`row_counts` with the exact number of different rows, which takes a shuffle of each whole table."""
 
     def size(name: str, table: DataFrame) -> DataFrame:
         copies = table.groupBy(*map(column_named, table.columns)).agg(F.count("*").alias("_copies"))

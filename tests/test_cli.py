@@ -1,15 +1,17 @@
 """Every command, run as a user would run it."""
 
+import re
 import shutil
 
 import pytest
 
 from stocktally import cli
 from stocktally.catalog import named_queries
+from stocktally.profiling.queries import DRILLDOWN_VENDOR
 from stocktally.sources.tables import INVOICES, PURCHASES, SALES, SOURCE_SCHEMAS
 from stocktally.sources.warehouse import Warehouse
 from stocktally.summary.build import SUMMARY_TABLE
-from tests.support import assert_same_table, defined, export_sources, rows_of
+from tests.support import assert_same_rows, assert_same_table, defined, export_sources, rows_of
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -36,6 +38,14 @@ def built(spark, exports, tmp_path_factory):
     return Warehouse(spark, str(root))
 
 
+@pytest.fixture(scope="module")
+def refreshed(spark, exports, tmp_path_factory):
+    """A warehouse after a whole refresh, for three vendors and without invoices."""
+    root = tmp_path_factory.mktemp("refreshed")
+    run("refresh", root, "--exports", exports, "--vendors", 3, "--export-name", INVOICES, "absent")
+    return Warehouse(spark, str(root))
+
+
 @pytest.fixture
 def landed(tiny_dir, tmp_path):
     """A folder for each of the tables that can arrive as a stream."""
@@ -51,10 +61,37 @@ def test_load(exports, warehouse, capsys):
     assert "rejected_count" in capsys.readouterr().out
 
 
-def test_refresh(exports, warehouse):
-    run("refresh", warehouse.root, "--exports", exports, "--vendors", 3, "--export-name", INVOICES, "absent")
-    assert sum(warehouse.read(f"vendor_sales_forecast_{part}").count() for part in ("models", "skipped")) == 3
-    assert warehouse.read(INVOICES).isEmpty()
+def test_refresh(refreshed):
+    assert sum(refreshed.read(f"vendor_sales_forecast_{part}").count() for part in ("models", "skipped")) == 3
+    assert refreshed.read(INVOICES).isEmpty()
+
+
+def test_predict_uses_the_named_model(refreshed, warehouse):
+    run("predict", refreshed.root, "--model", "random_forest", "--destination", warehouse.root)
+    for table in ("predicted_product_sales", "predicted_vendor_sales"):
+        assert rows_of(warehouse.read(table).select("model_name").distinct()) == [("random_forest",)]
+
+
+def test_extend_continues_the_stored_forecast(refreshed):
+    run("extend", refreshed.root, "--horizon", 120)
+    forecasts, models, ahead = (refreshed.read(f"vendor_sales_forecast{part}") for part in ("", "_models", "_ahead"))
+
+    def first_90_days(rows):
+        dated = rows.join(models.select("vendor_no", "last_ds"), "vendor_no")
+        return dated.where("date_diff(ds, last_ds) BETWEEN 1 AND 90")
+
+    assert ahead.count() == 120 * models.count() > 0
+    assert_same_rows(first_90_days(ahead), first_90_days(forecasts))
+
+
+def test_tables(built, capsys):
+    run("tables", built.root)
+    assert re.search(rf"{SALES}\| *{built.read(SALES).count()}\|", capsys.readouterr().out)
+
+
+def test_vendor(tiny_dir, warehouse):
+    run("vendor", tiny_dir, DRILLDOWN_VENDOR, "--destination", warehouse.root)
+    assert_same_table(warehouse.read(f"vendor_{DRILLDOWN_VENDOR}"), defined(tiny_dir, "vendor_drilldown"))
 
 
 @pytest.mark.parametrize(

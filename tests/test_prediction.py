@@ -1,11 +1,19 @@
 """The sales models, against least squares in NumPy and by their accuracy on held-out rows."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from stocktally.plans.training import METRICS_TABLE, model_path, train_and_compare
+from stocktally.plans.training import (
+    METRICS_TABLE,
+    PRODUCT_PREDICTIONS_TABLE,
+    model_path,
+    store_predictions,
+    train_and_compare,
+)
 from stocktally.prediction import queries
 from stocktally.prediction.regression import (
     BOOSTED_TREES,
@@ -18,7 +26,8 @@ from stocktally.prediction.regression import (
     with_prediction,
 )
 from stocktally.sources.scratch import materialize
-from stocktally.summary.build import SUMMARY_TABLE, summary_of
+from stocktally.sources.warehouse import Warehouse
+from stocktally.summary.build import PRODUCT_KEY, SUMMARY_TABLE, summary_of
 from tests.support import assert_same_rows, defined
 
 QUERIES = {
@@ -39,13 +48,26 @@ def predictions(spark, sample_dir):
     return {name: query(spark, sample_dir).toPandas() for name, query in QUERIES.items()}
 
 
-def least_squares_rows(rows):
-    """The held-out rows of a pandas summary with their least-squares prediction."""
+@pytest.fixture(scope="module")
+def trained(spark, summary, tmp_path_factory):
+    """A warehouse with the saved models and their metrics."""
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("trained")))
+    train_and_compare(summary, warehouse)
+    return warehouse
+
+
+def least_squares(rows):
+    """Every row of a pandas summary with the prediction of a least-squares fit to its training rows."""
     design = np.column_stack([np.ones(len(rows)), rows[list(FEATURES)].to_numpy(dtype=float)])
     design /= np.maximum(np.abs(design).max(axis=0), 1)
     trains = (rows.brand % 5 != 0).to_numpy()
     weights = np.linalg.lstsq(design[trains], rows[LABEL].to_numpy(dtype=float)[trains])[0]
-    return rows[KEPT_COLUMNS].assign(prediction=design @ weights)[~trains].values
+    return rows[KEPT_COLUMNS].assign(prediction=design @ weights)
+
+
+def least_squares_rows(rows):
+    """The held-out rows of :func:`least_squares`."""
+    return least_squares(rows)[rows.brand % 5 == 0].values
 
 
 def test_linear_model_is_ordinary_least_squares(spark, filled_dir):
@@ -77,16 +99,46 @@ def test_predictions_depend_neither_on_layout_nor_on_held_out_labels(summary, pr
     assert_same_rows(found, predictions[name][["brand", "prediction"]].astype(object).values, rel=1e-12)
 
 
-def test_metrics_describe_the_saved_models(summary, predictions, warehouse):
-    train_and_compare(summary, warehouse)
+def test_metrics_describe_the_saved_models(summary, predictions, trained):
     expected = []
     for name, found in predictions.items():
         actual = found[LABEL].astype(float)
         squares = ((found.prediction - actual) ** 2).mean()
         scores = ((found.prediction - actual).abs().mean(), np.sqrt(squares), 1 - squares / actual.var(ddof=0))
         expected.append((name, summary.count() - len(found), len(found), *scores))
-    assert_same_rows(warehouse.read(METRICS_TABLE), expected)
-    assert with_prediction(summary, PipelineModel.load(model_path(warehouse, LINEAR))).count() == summary.count()
+    assert_same_rows(trained.read(METRICS_TABLE), expected)
+    assert with_prediction(summary, PipelineModel.load(model_path(trained, LINEAR))).count() == summary.count()
+
+
+def test_vendor_predictions_count_each_product_once(summary, trained, warehouse):
+    rows = least_squares(summary.toPandas())
+    products = rows.groupby(list(PRODUCT_KEY)).agg(sales=(LABEL, "max"), predicted=("prediction", "mean"))
+    assert len(products) < len(rows)
+    expected = []
+    for vendor, own in products.groupby("vendor_number"):
+        sales, predicted = own.sales.sum(), own.predicted.clip(lower=0).sum()
+        gap = float(sales) - predicted
+        expected.append((vendor, len(own), sales, predicted, gap, 100 * gap / predicted if predicted else None, LINEAR))
+    assert_same_rows(store_predictions(summary, trained, warehouse, LINEAR), expected, rel=1e-7, absolute=1e-6)
+
+
+def test_the_most_accurate_saved_model_predicts_for_a_later_summary(summary, trained, warehouse):
+    later = summary.withColumns({"brand": -F.col("brand"), "volume": F.lit(math.inf)})
+    store_predictions(later, trained, warehouse)
+    products = warehouse.read(PRODUCT_PREDICTIONS_TABLE).toPandas()
+    best = min(trained.read(METRICS_TABLE).collect(), key=lambda row: row.mae)
+    assert set(products.model_name) == {best.model_name}
+    assert len(products) == later.select(*PRODUCT_KEY).distinct().count()
+    assert np.isfinite(products.predicted_dollars).all()
+    with pytest.raises(ValueError, match="must be one of"):
+        store_predictions(later, trained, warehouse, "unknown")
+
+
+def test_models_left_by_an_earlier_training_are_not_used(summary, trained, warehouse):
+    PipelineModel.load(model_path(trained, LINEAR)).save(model_path(warehouse, LINEAR))
+    train_and_compare(summary.limit(0), warehouse)
+    vendors = store_predictions(summary, warehouse, warehouse, LINEAR)
+    assert_same_rows(vendors.select("predicted_dollars", "gap_pct", "model_name").distinct(), [(None, None, None)])
 
 
 @pytest.mark.parametrize("kept", ["brand % 5 = 0", "brand % 5 <> 0"])
