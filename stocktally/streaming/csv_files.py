@@ -49,7 +49,8 @@ def keep_loading_sales(
 
 def _files_by_header(lines: DataFrame) -> dict[str, list[str]]:
     """The files of one batch, of which there are at most ``files_per_batch``, by their first line."""
-    numbered = lines.withColumn("place", F.struct(F.input_file_block_start(), F.monotonically_increasing_id()))
+    # Picking a text per group sorts the rows, so only the first split of each file takes part.
+    numbered = lines.where(F.input_file_block_start() == 0).withColumn("place", F.monotonically_increasing_id())
     files: dict[str, list[str]] = {}
     for source_file, header_line in numbered.groupBy("source_file").agg(F.min_by("line_text", "place")).collect():
         files.setdefault(header_line, []).append(source_file)

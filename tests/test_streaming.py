@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stocktally.session import session_settings
 from stocktally.sources.keyed_table import KeyedTable
 from stocktally.sources.tables import INVOICES, PURCHASES, SALES, read_source, read_sources
 from stocktally.sources.warehouse import Warehouse
@@ -134,6 +135,16 @@ def test_csv_files_are_appended_once_and_each_by_its_own_header(tmp_path, wareho
     assert_same_rows(rejects, [("2,many", "bad_value"), ('"8', "bad_quoting"), ("store,sales_quantity", "bad_value")])
 
 
+def test_streamed_files_that_are_split_between_tasks_keep_every_line(spark, tmp_path_factory, warehouse, options):
+    folder, stores = tmp_path_factory.mktemp("landing"), range(1000)
+    (folder / "a.csv").write_text("store,sales_quantity\n" + "".join(f"{store},1\n" for store in stores))
+    (folder / "b.csv").write_text("sales_quantity,store\n" + "".join(f"2,{store}\n" for store in stores))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "1"}):
+        keep_loading_sales(str(folder), warehouse, options).awaitTermination()
+    expected = [(store, units) for store in stores for units in (1, 2)]
+    assert_same_rows(warehouse.read(SALES).select("store", "sales_quantity"), expected)
+
+
 def test_streams_refuse_a_table_that_was_loaded_whole(spark, tmp_path, warehouse, options):
     warehouse.replace(SALES, frame(spark, SALES, []))
     with pytest.raises(ValueError, match="not made for"):
