@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SALTS = 16
+MAX_BROADCAST_ROWS = 500_000
 _SALT = "_salt"
 
 
@@ -43,6 +44,11 @@ def splittable_join(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how
     return salted_join(rows, totals, keys, how, spread_by=keys, salts=1)
 
 
+def broadcast_if_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a stored frame of narrow rows and mark it for broadcast if they are few; otherwise the join shuffles."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
     """A join condition under which null keys match each other."""
     return [left[key].eqNullSafe(right[key]) for key in keys]

@@ -98,17 +98,27 @@ class Location:
         """Create this folder and its parents where they are missing."""
         self._file_system.mkdirs(self._path)
 
-    def new_temporary_folder(self, prefix: str) -> Location:
-        """Create a uniquely named folder in this one; only that new folder goes when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        folder.make_folder()
-        self._file_system.deleteOnExit(folder._path)
-        return folder
-
     def _java(self, class_name: str) -> Any:
         return getattr(self.spark.sparkContext._jvm, class_name)
 
 
+class TemporaryFolder(Location):
+    """A new, uniquely named folder inside ``parent``. It goes when the application ends, if not before.
+
+    This is the only kind of path that the library removes.
+    """
+
+    def __init__(self, parent: Location, prefix: str) -> None:
+        super().__init__(parent.spark, f"{parent.path.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._file_system.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
+
+
 def _entry(status: Any) -> Entry:
     path = status.getPath()
     return Entry(path.getName(), path.toString(), status.isDirectory(), status.getLen(), status.getModificationTime())

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktally.sources.files import Location, literal_path
+from stocktally.session import session_settings
+from stocktally.sources.files import Location, TemporaryFolder, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that all executors can reach and that lasts as long as the application."""
-    return Location(spark, _shared_folder(spark)).new_temporary_folder("stocktally").path
+    return _new_folder(spark).path
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -22,10 +25,39 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a cache this holds no executor memory, and losing an executor repeats none of the joins
     behind it. Later passes read only the columns that they use.
     """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    return _write_and_read(frame, f"{scratch_folder(frame.sparkSession)}/rows")
+
+
+class Workspace:
+    """Room for large intermediate tables that is given back at the end of a ``with`` block.
+
+    What has to outlast the block goes into an enclosing workspace or through :func:`materialize`.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self._folder = _new_folder(spark)
+        self._numbers = itertools.count()
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.discard()
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Like :func:`materialize`; the shuffle files behind the table are released once it is written."""
+        with session_settings(self.spark, RELEASE_SHUFFLES):
+            return _write_and_read(frame, f"{self._folder.path}/table-{next(self._numbers)}")
+
+
+def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(literal_path(path))
+    return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(path))
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(Location(spark, _shared_folder(spark)), "stocktally")
 
 
 def _shared_folder(spark: SparkSession) -> str:
