@@ -76,6 +76,12 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
+def distinct_counts(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The number of different 32-bit values in each of consecutive runs."""
+    pairs = sorted_distinct(owners(lengths) << 32 | values.astype(np.uint32))
+    return np.bincount(pairs >> 32, minlength=len(lengths))
+
+
 def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Consecutive runs of values as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)

@@ -6,25 +6,49 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktally.llm.arrays import flat_values
 from stocktally.llm.decontamination import find_contamination
+from stocktally.llm.extraction import extract_main_text
 from stocktally.llm.jaccard import JaccardSettings, jaccard_groups
+from stocktally.llm.license_training import fit_licenses
+from stocktally.llm.licenses import scan_licenses
 from stocktally.llm.packing import pack_documents
+from stocktally.llm.quality import QUALITY_THRESHOLD, fit_quality
 from stocktally.llm.range_join import embedding_groups
+from stocktally.llm.sampling import is_held_out
 from stocktally.llm.sharding import assign_shards, shard_of
-from stocktally.llm.tables import read_table
+from stocktally.llm.tables import read_table, training_labels, trusted_ids
+from stocktally.llm.toxicity import TOXICITY_THRESHOLD, fit_toxicity
 
 SHARDS = 24
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, learnt from the trusted documents and the unlabelled corpus."""
+    docs = read_table(spark, folder, "documents")
+    return _decisions(docs, fit_quality(docs, trusted_ids(spark, folder)).score("text"), QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, which is that of its worst window."""
+    docs = read_table(spark, folder, "documents")
+    return _decisions(docs, fit_toxicity(docs, training_labels(spark, folder)).score("text"), TOXICITY_THRESHOLD)
+
+
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's links and group at a cosine of 0.98 within its label."""
     return embedding_groups(read_table(spark, folder, "embeddings"))
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence families that each document's paragraphs state."""
+    docs = read_table(spark, folder, "documents")
+    return scan_licenses(docs, fit_licenses(docs))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 1,024 tokens, with a checksum of its ids."""
     pieces = pack_documents(read_table(spark, folder, "documents"))
@@ -32,6 +56,11 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's size, checksum and place in 24 shards, and its shard once a 25th is added."""
     data = F.coalesce("text", F.lit("")).cast("binary")
@@ -64,6 +93,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_groups(read_table(spark, folder, "documents"), JaccardSettings(shingle_words=4, percent=85))
 
 
+def _decisions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
 def _id_checksums(pieces: pa.Array) -> pa.Array:
     """The CRC-32 of each list of ids, written as little-endian 32-bit numbers."""
     ids, lengths = flat_values(pieces)

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def sample_texts(docs: DataFrame, candidates: DataFrame, limit: int, seed: int = 0) -> DataFrame:
-    """Draw at most ``limit`` different rows of ``candidates`` and add the ``text`` of their ``doc_id``.
+def is_held_out() -> Column:
+    """Whether a row's ``doc_id`` is in the third of all ids whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
 
-    Only ids are ranked, and at most ``limit`` of them are broadcast, so no text outside the sample is
-    shuffled. A document that occurs several times gives one text; one that is absent or null gives none.
+
+def draw_ids(rows: DataFrame, limit: int, seed: int) -> DataFrame:
+    """At most ``limit`` different values of ``doc_id``, chosen by hash. Each task hands on only its best ids."""
+    return rows.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(limit)
+
+
+def look_up(docs: DataFrame, drawn: DataFrame, value: Column) -> DataFrame:
+    """Add a ``value`` of each document to ids from :func:`draw_ids`.
+
+    Their number is bounded, so they are broadcast and no text outside the sample is shuffled. A document
+    that occurs several times gives one row; one that is absent gives none.
     """
-    drawn = candidates.distinct().orderBy(F.xxhash64("doc_id", F.lit(seed)), *candidates.columns).limit(limit)
-    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(drawn), "doc_id")
-    return texts.groupBy(*candidates.columns).agg(F.max("text").alias("text"))
+    found = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").withColumn("value", value)
+    return found.groupBy(*drawn.columns).agg(F.max("value").alias("value"))

@@ -8,10 +8,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stocktally.llm.sampling import is_held_out
 from stocktally.sources.warehouse import Warehouse
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the corpus in ``folder``."""
     return Warehouse(spark, folder).read(name)
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that models may learn from: all but the held-out third."""
+    return read_table(spark, folder, "labels").where(~is_held_out())
+
+
+def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids of the documents that the training labels call good."""
+    return training_labels(spark, folder).where(F.col("quality") == 1).select("doc_id")

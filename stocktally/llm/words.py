@@ -33,6 +33,11 @@ class Words:
         encoded = words.dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), counts)
 
+    def take(self, texts: np.ndarray) -> Words:
+        """The words of the texts at these positions."""
+        counts = self.counts[texts]
+        return Words(self.vocabulary, self.codes[ranges(offsets_of(self.counts)[texts], counts)], counts)
+
     def vocabulary_hashes(self) -> np.ndarray:
         """A 64-bit hash of each different word, the same in every task."""
         return np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary.to_numpy(zero_copy_only=False)), np.uint64)
