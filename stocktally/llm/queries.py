@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -98,7 +99,10 @@ def _decisions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _id_checksums(pieces: pa.Array) -> pa.Array:
-    """The CRC-32 of each list of ids, written as little-endian 32-bit numbers."""
-    ids, lengths = flat_values(pieces)
-    return pa.array(map(zlib.crc32, np.split(ids.astype("<u4"), np.cumsum(lengths))[:-1]), pa.int64())
+def _id_checksums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The CRC-32 of each list of ids, written as little-endian 32-bit numbers.
+
+    It takes an iterator like the function that makes the lists, so Spark runs both in one Python worker.
+    """
+    for ids, lengths in map(flat_values, batches):
+        yield pa.array(map(zlib.crc32, np.split(ids.astype("<u4"), np.cumsum(lengths))[:-1]), pa.int64())

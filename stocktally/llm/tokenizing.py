@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
 from array import array
+from codecs import charmap_decode
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from stocktally.llm.arrays import offsets_of
 from stocktally.llm.words import Words, byte_flags, text_bytes
@@ -29,6 +33,17 @@ _PUNCTUATION = _byte_table(string.punctuation.encode())
 _WHITE_SPACE = _byte_table(string.whitespace.encode())
 # First bytes of UTF-8 sequences, less those with which some white-space character starts.
 _STARTS_VISIBLE_CHARACTER = _byte_table(bytes(set(range(0xC2, 0xF5)) - {0xC2, 0xE1, 0xE2, 0xE3}))
+# A word in Latin letters, which the byte-level pattern leaves whole.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+
+def _byte_characters() -> str:
+    """The character that a byte-level vocabulary has for each byte: itself if printable, else the next from U+0100."""
+    printable, stand_ins = set(ByteLevel.alphabet()), map(chr, range(0x100, 0x200))
+    return "".join(chr(byte) if chr(byte) in printable else next(stand_ins) for byte in range(256))
+
+
+_BYTE_CHARACTERS = _byte_characters()
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -59,7 +74,7 @@ class Encoder:
         self.definition = definition
         self.id_type = np.dtype(id_type)
         self._cuts_texts = _is_plain_byte_level(json.loads(definition))
-        self._cache: dict[bytes, bytes] = {}
+        self._known_pieces = self._known_ids = pa.array([], pa.large_binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -76,15 +91,23 @@ class Encoder:
         counts = np.diff(borders[offsets_of(pieces.counts)]) // self.id_type.itemsize
         return np.frombuffer(encoded, self.id_type), counts
 
-    def _encode_pieces(self, vocabulary: pa.Array) -> pa.Array:
-        if len(self._cache) > MAX_CACHED_PIECES:
-            self._cache.clear()
-        pieces = vocabulary.to_numpy(zero_copy_only=False)
-        new = [piece for piece in pieces if piece not in self._cache]
-        texts = [piece.decode(errors="replace") for piece in new]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        self._cache.update(zip(new, (array(self.id_type.char, each.ids).tobytes() for each in encodings), strict=True))
-        return pa.array(list(map(self._cache.__getitem__, pieces)), pa.large_binary())
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The ids of different pieces, as bytes. They are cached in Arrow arrays, a fifth the size of a dictionary."""
+        if len(self._known_pieces) > MAX_CACHED_PIECES or not self._cuts_texts:
+            self._known_pieces = self._known_ids = pa.array([], pa.large_binary())
+        known = len(self._known_pieces)
+        numbered = pa.concat_arrays([self._known_pieces, pieces]).dictionary_encode()
+        new_ids = pa.array(map(self._encode_piece, numbered.dictionary[known:].to_numpy(False)), pa.large_binary())
+        self._known_pieces, self._known_ids = numbered.dictionary, pa.concat_arrays([self._known_ids, new_ids])
+        return self._known_ids.take(numbered.indices[known:])
+
+    def _encode_piece(self, piece: bytes) -> bytes:
+        text = piece.decode(errors="replace")
+        if self._cuts_texts and _PLAIN_WORD.fullmatch(text):
+            ids = [token.id for token in self._tokenizer.model.tokenize(charmap_decode(piece, None, _BYTE_CHARACTERS)[0])]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return array(self.id_type.char, ids).tobytes()
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
