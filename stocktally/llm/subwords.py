@@ -6,6 +6,7 @@ The n-grams let a model recognise inflections and misspellings of words that it
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,8 @@ from stocktally.llm.words import HASH_MULTIPLIER, Words
 
 GRAM_SIZES = (4, 5, 6)
 INPUT_KINDS = ("word", "character")
-# The words whose features are counted at once.
-COUNTING_WORDS = 100_000
+# The words whose features are built or counted at once.
+WORDS_AT_ONCE = 20_000
 
 
 @dataclass(frozen=True)
@@ -28,9 +29,18 @@ class Features:
     values: np.ndarray
     counts: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: list[Features]) -> Features:
+        """The features of the words of all parts."""
+        return cls(np.concatenate([part.values for part in parts]), np.concatenate([part.counts for part in parts]))
+
+    @cached_property
+    def _offsets(self) -> np.ndarray:
+        return offsets_of(self.counts)
+
     def take(self, words: np.ndarray) -> Features:
         """The features of the words at these positions."""
-        return Features(self.values[ranges(offsets_of(self.counts)[words], self.counts[words])], self.counts[words])
+        return Features(self.values[ranges(self._offsets[words], self.counts[words])], self.counts[words])
 
     def positions_in(self, known: np.ndarray) -> Features:
         """Each feature's position in ``known``; those that are not in it are left out."""
@@ -40,6 +50,11 @@ class Features:
 
 def word_features(vocabulary: pa.Array) -> dict[str, Features]:
     """Hashes of both kinds of input for each word, whatever its case. N-grams include the word's borders."""
+    parts = [_hash_words(vocabulary[start : start + WORDS_AT_ONCE]) for start in range(0, len(vocabulary) + 1, WORDS_AT_ONCE)]
+    return {kind: Features.joined([part[kind] for part in parts]) for kind in INPUT_KINDS}
+
+
+def _hash_words(vocabulary: pa.Array) -> dict[str, Features]:
     words = b" ".join(vocabulary.to_numpy(zero_copy_only=False)).decode(errors="replace").casefold()
     words = words.split(" ")[: len(vocabulary)]
     whole = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
@@ -59,15 +74,18 @@ def word_features(vocabulary: pa.Array) -> dict[str, Features]:
     }
 
 
-def select_features(features: Features, texts: Words, marked: np.ndarray, common: int, telling: int) -> np.ndarray:
+def select_features(
+    features: Features, texts: Words, marked: np.ndarray, common: int, telling: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The features that are worth an embedding: the ``common`` most widespread and up to ``telling`` others.
 
     A feature is telling if more of the texts that have it are ``marked`` than chance explains, given that
     long texts have more features and that so many features are tested. Leaving out the rest keeps a
-    network from memorising the rare words of its training texts.
+    network from memorising the rare words of its training texts. Each feature comes with its leaning, which
+    is 0 at chance and nears 1 if only marked texts have it.
     """
-    different = sorted_distinct(features.values)
-    numbered = Features(np.searchsorted(different, features.values), features.counts)
+    encoded = pa.array(features.values).dictionary_encode()
+    different, numbered = encoded.dictionary.to_numpy(), Features(encoded.indices.to_numpy(), features.counts)
     in_marked, in_others = (_text_counts(numbered, texts, np.flatnonzero(side), len(different)) for side in (marked, ~marked))
     total = in_marked + in_others
     chance = (in_marked.sum() + 1) / (total.sum() + 2)
@@ -75,16 +93,17 @@ def select_features(features: Features, texts: Words, marked: np.ndarray, common
     evidence = in_marked * np.log(share / chance) + in_others * np.log((1 - share) / (1 - chance))
     strongest = np.argsort(-evidence, kind="stable")[:telling]
     beyond_chance = strongest[evidence[strongest] > np.log1p(np.count_nonzero(total > 3))]
-    return different[np.union1d(beyond_chance, np.argsort(-total, kind="stable")[:common])]
+    chosen = np.union1d(beyond_chance, np.argsort(-total, kind="stable")[:common])
+    return different[chosen], (share[chosen] - chance) / (1 - chance)
 
 
 def _text_counts(features: Features, texts: Words, chosen: np.ndarray, size: int) -> np.ndarray:
     """In how many of the chosen texts each numbered feature occurs."""
     counts = np.zeros(size, np.int64)
-    for run in runs_within(texts.counts[chosen], COUNTING_WORDS):
+    for run in runs_within(texts.counts[chosen], WORDS_AT_ONCE):
         some = texts.take(chosen[run])
         words = sorted_distinct(owners(some.counts) << 32 | some.codes)
         found = features.take(words & 0xFFFFFFFF)
         pairs = sorted_distinct(np.repeat(words >> 32, found.counts) << 32 | found.values)
-        counts += np.bincount(pairs & 0xFFFFFFFF, minlength=size)
+        np.add.at(counts, pairs & 0xFFFFFFFF, 1)
     return counts

@@ -26,6 +26,9 @@ TOXICITY_THRESHOLD = 0.7
 WINDOWS_AT_ONCE = 512
 BATCH_DOCUMENTS = 48
 PADDING = -1
+# The length at which the embedding of a word that only toxic texts have starts.
+STARTING_SIZE = 6.0
+LEARNING_RATE = 0.008
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,7 @@ class ToxicitySettings:
     toxic_documents: int = 2_500
     clean_documents: int = 5_000
     sample_bytes: int = 24 << 20
-    steps: int = 600
+    steps: int = 300
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -130,19 +133,20 @@ def train(texts: pa.Array, toxic: np.ndarray, settings: ToxicitySettings) -> Tox
     words = split_words(texts, ALPHANUMERIC)
     chosen = _without_near_copies(words, toxic)
     words, toxic = words.take(chosen), toxic[chosen]
-    known = {
-        kind: select_features(found, words, toxic, settings.common_words * (kind == "word"), settings.telling_features)
-        for kind, found in word_features(words.vocabulary).items()
-    }
     random = np.random.default_rng(settings.seed)
-    weights = initial_weights(len(INPUT_KINDS) * settings.embedding_size, settings.hidden_units, random)
-    weights |= {kind: np.zeros((len(known[kind]), settings.embedding_size), np.float32) for kind in INPUT_KINDS}
+    weights, known = initial_weights(len(INPUT_KINDS) * settings.embedding_size, settings.hidden_units, random), {}
+    for kind, found in word_features(words.vocabulary).items():
+        common = settings.common_words * (kind == "word")
+        known[kind], leanings = select_features(found, words, toxic, common, settings.telling_features)
+        # Only a text's worst window is trained on, so from a blank start one insult would hide the others.
+        weights[kind] = np.zeros((len(leanings), settings.embedding_size), np.float32)
+        weights[kind][:, 0] = STARTING_SIZE * leanings * len(found.counts) / max(len(found.values), 1)
     model = ToxicityModel(settings, known, weights)
     if not toxic.any():
         weights["output_bias"][:] = -np.inf
         return model
 
-    inputs, optimiser = model.inputs_of(words), Adam(weights, rate=0.03, steps=settings.steps, decay=1e-4)
+    inputs, optimiser = model.inputs_of(words), Adam(weights, rate=LEARNING_RATE, steps=settings.steps, decay=1e-4)
     for _ in range(settings.steps):
         batch = random.integers(len(toxic), size=BATCH_DOCUMENTS)
         optimiser.step(_batch_gradients(model, inputs, words.take(batch), toxic[batch]))
