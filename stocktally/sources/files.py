@@ -94,6 +94,12 @@ class Location:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def copy_to(self, target: Location) -> None:
+        """Stream this file to a new name on any file system."""
+        copy = self._java("org.apache.hadoop.fs.FileUtil").copy
+        source, settings = self._file_system, self._file_system.getConf()
+        copy(source, self._path, target._file_system, target._path, False, False, settings)
+
     def make_folder(self) -> None:
         """Create this folder and its parents where they are missing."""
         self._file_system.mkdirs(self._path)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,7 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from stocktally.functions.names import quoted
 from stocktally.session import run_concurrently
-from stocktally.sources.files import Location, literal_path
+from stocktally.sources.files import Location, TemporaryFolder, literal_path
 from stocktally.sources.keyed_table import KeyedTable
 from stocktally.sources.scratch import scratch_folder
 
@@ -20,6 +22,7 @@ TABLE_SUFFIX = ".parquet"
 # Kept beside a table's files, so that reading it back needs no job to find the schema.
 SCHEMA_FILE = "_schema.json"
 BATCH_COLUMN = "batch_no"
+SUPERSEDED_FOLDER = "_superseded"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -80,9 +83,44 @@ class Warehouse:
         return self._scan(name, schema)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create or replace a table, schema included, and return its stored rows."""
+        """Create or replace a table, schema included, and return its stored rows.
+
+        The rows are written beside the table, so a job that fails leaves the earlier ones readable.
+        """
         return self._overwrite(name, rows, rows.schema)
 
+    @contextmanager
+    def draft(self) -> Iterator[Location]:
+        """An unused path on the tables' file system. What is written there and not adopted goes after the block."""
+        parent = TemporaryFolder(Location(self.spark, self.root), "_draft")
+        try:
+            yield parent / "rows"
+        finally:
+            parent.discard()
+
+    def adopt(self, name: str, files: Location, schema: StructType) -> DataFrame:
+        """Make a complete folder of Parquet files in a :meth:`draft` the table of this name, by renaming it.
+
+        An earlier table is not deleted but kept among the :meth:`superseded_folders`.
+        """
+        (files / SCHEMA_FILE).create_json(schema.jsonValue())
+        table, superseded = Location(self.spark, self.path(name)), Location(self.spark, self.folder(SUPERSEDED_FOLDER))
+        earlier = superseded / f"{name}-{uuid.uuid4().hex}{TABLE_SUFFIX}"
+        if table.exists():
+            superseded.make_folder()
+            table.move_to(earlier)
+        try:
+            files.move_to(table)
+        finally:
+            if not table.exists() and earlier.exists():
+                earlier.move_to(table)
+        return self._scan(name, schema)
+
+    def superseded_folders(self) -> list[str]:
+        """The earlier versions of replaced tables, to restore from or for a retention job to remove."""
+        superseded = Location(self.spark, self.folder(SUPERSEDED_FOLDER))
+        return [entry.path for entry in superseded.entries()] if superseded.exists() else []
+
     def replace_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Build and replace several independent tables side by side."""
 
@@ -122,9 +160,9 @@ class Warehouse:
         return self.spark.sql(query)
 
     def _overwrite(self, name: str, rows: DataFrame, schema: StructType) -> DataFrame:
-        rows.write.mode("overwrite").parquet(self.path(name))
-        self._schema_file(name).create_json(schema.jsonValue())
-        return self._scan(name, schema)
+        with self.draft() as files:
+            rows.write.parquet(files.path)
+            return self.adopt(name, files, schema)
 
     def _scan(self, name: str, schema: StructType | None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
