@@ -20,17 +20,24 @@ def salted_join(
     how: str,
     spread_by: Sequence[str],
     salts: int = DEFAULT_SALTS,
+    *,
+    unique: bool = False,
 ) -> DataFrame:
     """Join to a much smaller frame, spreading each key's rows over ``salts`` tasks.
 
     The salt is a hash of the ``spread_by`` columns, so a retried task sends its rows to the same
     places. ``lookup`` is copied once per salt. It gets no broadcast hint because it grows with the
     data; Spark broadcasts it only while its size allows.
+
+    ``unique`` promises one ``lookup`` row per key. The copies are then grouped, which takes no shuffle after an
+    aggregate and lets the optimizer drop a left join, and its scan, wherever its columns are not used.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of the copied side")
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    if unique:
+        copies = copies.dropDuplicates([*keys, _SALT])
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 

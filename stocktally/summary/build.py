@@ -47,12 +47,12 @@ def raw_summary(sources: Sources) -> DataFrame:
     """The summary before cleaning: text is as stored, and totals without a match are null.
 
     Every table is aggregated before it is joined. Products that never sold keep their row, and
-    sales of products that were never bought have none.
+    sales of products that were never bought have none. A reader that leaves out the freight reads no invoices.
     """
     bought = listed_purchases(sources.purchases, sources.prices)
     sold = sales_by_product(sources.sales).withColumnRenamed("vendor_no", "vendor_number")
     freight = freight_by_vendor(sources.invoices)
-    delivered = salted_join(bought, freight, ["vendor_number"], "left", spread_by=["brand", "purchase_price"])
+    delivered = salted_join(bought, freight, ["vendor_number"], "left", ["brand", "purchase_price"], unique=True)
     return splittable_join(delivered, sold, PRODUCT_KEY, "left").select(*RAW_COLUMNS)
 
 
