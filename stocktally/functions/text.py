@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType
+from pyspark.sql.types import DataType, DecimalType, DoubleType, LongType
 
 from stocktally.functions.arithmetic import MONEY
 from stocktally.functions.names import as_column
@@ -20,6 +20,8 @@ WHITE_SPACE = (
 INTEGER_NUMERAL = r"[+-]?[0-9]++"
 MONEY_NUMERAL = r"[+-]?[0-9]{1,13}(?:\.[0-9]{1,2})?"
 DECIMAL_NUMERAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_NUMERAL_PARTS = r"[ +-]*([0-9]*)\.?([0-9]*)[eE]?([0-9+-]*)"
+_MAX_DIGITS = 38
 
 
 def strip(text: Column | str) -> Column:
@@ -42,6 +44,18 @@ def parse_double(text: Column | str) -> Column:
     return _parse(text, DECIMAL_NUMERAL, DoubleType())
 
 
+def parse_exact(text: Column | str, data_type: LongType | DecimalType) -> Column:
+    """Read any decimal numeral, such as ``12.0`` or ``1e3``, that fits a type without rounding; else null."""
+    text, scale = as_column(text), getattr(data_type, "scale", 0)
+    whole, fraction, exponent = (F.regexp_extract(text, _NUMERAL_PARTS, group) for group in (1, 2, 3))
+    significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    decimals = significant - F.length(whole) - F.when(exponent == "", 0).otherwise(exponent.try_cast("double"))
+    value = F.when(decimals.between(-_MAX_DIGITS, scale), F.trim(text).try_cast(DecimalType(_MAX_DIGITS, scale)))
+    unusual = F.when(parse_double(text).isNotNull(), F.when(significant == 0, 0).otherwise(value))
+    usual = rf"{INTEGER_NUMERAL}(?:\.[0-9]{{1,{scale}}})?" if scale else INTEGER_NUMERAL
+    return F.coalesce(_parse(text, usual, data_type), unusual.try_cast(data_type))
+
+
 def _parse(text: Column | str, numeral: str, data_type: DataType) -> Column:
     text = as_column(text)
     return F.when(text.rlike(rf"\A *+{numeral} *+\z"), F.trim(text).try_cast(data_type))

@@ -45,6 +45,10 @@ class Naming:
         """The name of the export that holds a source table."""
         return self.export_names.get(table, table)
 
+    def table_of(self, export: str) -> str:
+        """The name of the table that an export is loaded into."""
+        return next((table for table, name in self.export_names.items() if name == export), export)
+
 
 SAME_NAMES = Naming()
 

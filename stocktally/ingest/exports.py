@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
+from stocktally.functions.names import column_named
 from stocktally.ingest.declared import CSV_SUFFIX
 from stocktally.ingest.lines import Layout
 from stocktally.sources.files import Entry, Location, literal_path
+from stocktally.sources.scratch import scratch_folder
 from stocktally.sources.tables import schema_of
 
 REJECT_SCHEMA = schema_of(
@@ -29,25 +29,33 @@ class Export:
     parts: tuple[Entry, ...]
 
     def lines(self, spark: SparkSession) -> DataFrame:
-        """Every line, headers included, with its ``source_file``."""
-        return with_source_file(spark.read.text(literal_path(self.path)))
+        """Every line, headers included, with its ``source_file``.
+
+        Spark's readers pass over a file whose name starts with ``_`` or ``.``, so it is read through a copy.
+        """
+        if not any(part.is_hidden for part in self.parts):
+            return with_source_file(spark.read.text(literal_path(self.path)))
+        visible = Location(spark, scratch_folder(spark)) / f"export{CSV_SUFFIX}"
+        Location(spark, self.path).copy_to(visible)
+        return with_source_file(spark.read.text(literal_path(visible.path))).withColumn("source_file", F.lit(self.path))
 
 
 @dataclass(frozen=True)
 class SortedLines:
-    """The accepted lines with their typed ``row``, the rejected lines, and how many files held the header."""
+    """The accepted rows and their Parquet ``folder``, the rejected lines, and how many files held the header."""
 
     accepted: DataFrame
+    folder: Location
     rejected: DataFrame
     headed_files: int
 
 
 def find_exports(spark: SparkSession, folder: str) -> dict[str, Export]:
-    """Everything in a folder whose name ends in ``.csv`` and is not hidden, by its name without that ending."""
+    """Everything in a folder whose name ends in ``.csv``, by its name without that ending."""
     return {
         entry.name.removesuffix(CSV_SUFFIX): _export(spark, entry)
         for entry in Location(spark, folder).entries()
-        if entry.name.endswith(CSV_SUFFIX) and not entry.is_hidden
+        if entry.name.endswith(CSV_SUFFIX)
     }
 
 
@@ -56,31 +64,47 @@ def with_source_file(text: DataFrame) -> DataFrame:
     return text.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line_text"))
 
 
-@contextmanager
-def sorted_lines(lines: DataFrame, layout: Layout) -> Iterator[SortedLines]:
-    """Sort the lines of files that share a header, for use inside a ``with`` block.
+def sort_lines(lines: DataFrame, layout: Layout, target: Location) -> SortedLines:
+    """Parse the lines of files that share a header, in one scan and without a shuffle, into a new folder.
 
-    Text rows carry no line number, so a file's header cannot be told from a later copy of it. One scan
-    therefore holds back both, together with the rejects, and one header per file is taken out of those
-    few. The bulk of the lines is never cached or shuffled.
+    Text rows carry no line number, so a file's header cannot be told from a later copy of it. The scan holds
+    back both, together with the rejects, and one header per file is then taken out of those. One writer
+    serves both kinds, so the files of accepted rows have an extra column that is always null.
     """
-    line = F.col("line_text")
-    is_header, is_rejected = line == layout.header_line, F.col("reason").isNotNull()
-    held = layout.parse(lines.where(is_header | layout.is_doubtful(line))).where(is_header | is_rejected).persist()
-    try:
-        headers = held.where(is_header)
-        headed_files, header_lines = headers.agg(F.count_distinct("source_file"), F.count("*")).first()
-        accepted, rejected = layout.parse(lines).where(~is_header & ~is_rejected), held.where(~is_header)
-        if header_lines > headed_files:
-            copies = headers.exceptAll(headers.distinct())
-            accepted, rejected = accepted.union(copies.where(~is_rejected)), rejected.union(copies.where(is_rejected))
-        yield SortedLines(accepted.select("line_text", "row"), rejected.select(*REJECT_SCHEMA.names), headed_files)
-    finally:
-        held.unpersist()
+    is_header, is_rejected = F.col("line_text") == layout.header_line, F.col("reason").isNotNull()
+    is_held, held_name, kind_name = is_header | is_rejected, _unused("held_line", layout), _unused("kind", layout)
+    parsed = layout.parse(lines).select(
+        "row.*",
+        F.when(is_held, F.struct(*REJECT_SCHEMA.names)).alias(held_name),
+        F.when(is_held, "held").otherwise("accepted").alias(kind_name),
+    )
+    parsed.write.partitionBy(kind_name).parquet(target.path)
+
+    folder, row = target / f"{kind_name}=accepted", F.struct(*map(column_named, layout.columns))
+    held = _read(target / f"{kind_name}=held", parsed.drop(kind_name).schema).select(row.alias("row"), f"{held_name}.*")
+    headers, rejected = held.where(is_header), held.where(~is_header)
+    headed_files, header_lines = headers.agg(F.count_distinct("source_file"), F.count("*")).first()
+    if header_lines > headed_files or not folder.exists():
+        copies = headers.exceptAll(headers.distinct())
+        copies.where(~is_rejected).select("row.*").write.mode("append").parquet(folder.path)
+        rejected = rejected.union(copies.where(is_rejected))
+    accepted = _read(folder, parsed.drop(kind_name, held_name).schema)
+    return SortedLines(accepted, folder, rejected.select(*REJECT_SCHEMA.names), headed_files)
+
+
+def _unused(name: str, layout: Layout) -> str:
+    return _unused(f"{name}_", layout) if name in map(str.lower, layout.columns) else name
+
+
+def _read(folder: Location, schema: StructType) -> DataFrame:
+    folder.make_folder()
+    return folder.spark.read.schema(schema).parquet(literal_path(folder.path))
 
 
 def _export(spark: SparkSession, entry: Entry) -> Export:
-    parts = Location(spark, entry.path).entries() if entry.is_folder else [entry]
-    parts = [part for part in parts if part.size and not (part.is_folder or part.is_hidden)]
+    parts = [entry]
+    if entry.is_folder:
+        parts = [part for part in Location(spark, entry.path).entries() if not part.is_hidden]
+    parts = [part for part in parts if part.size and not part.is_folder]
     header_line = Location(spark, parts[0].path).first_line() if parts else ""
     return Export(entry.path, header_line, tuple(parts))

@@ -9,29 +9,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, NullType, NumericType, StringType
 
 from stocktally.functions.arithmetic import or_zero
+from stocktally.functions.names import column_named
 from stocktally.functions.text import parse_double, parse_integer
-from stocktally.ingest.lines import field_value, is_well_quoted, plainly_fits, split_fields
+from stocktally.ingest.lines import field_value, is_well_quoted, split_fields
 
 # From narrow to wide. A column has the widest type that any of its values needs.
 INFERRED_TYPES = (LongType(), DoubleType(), StringType())
 SUGGESTING_LINES = 100
 
 
-def with_inferred_types(accepted: DataFrame) -> DataFrame:
-    """The columns of a ``row`` of texts, each in the narrowest type that all its values fit.
+def with_inferred_types(rows: DataFrame) -> DataFrame:
+    """Stored columns of text, each in the narrowest type that all its values fit.
 
-    The first lines suggest the types, and every ``line_text`` is then tested against them. A line that
-    fits cannot widen a type, so only the others have to be split into fields.
+    A column with a word among its first rows stays text whatever follows, so only the others are read whole.
     """
-    texts = {name: F.col("row")[name] for name in accepted.schema["row"].dataType.names}
-    type_nos = [_type_no(text) for text in texts.values()]
-    first_lines = accepted.select(*type_nos).take(SUGGESTING_LINES)
-    misfits = accepted.where(~plainly_fits(F.col("line_text"), _widest_types(first_lines, len(texts))))
-    types = _widest_types([*first_lines, misfits.agg(*map(F.max, type_nos)).first()], len(texts))
-    return accepted.select(
+    texts = [column_named(name) for name in rows.columns]
+    first_rows = rows.select(*map(_type_no, texts)).take(SUGGESTING_LINES)
+    suggested = zip(texts, _widest_types(first_rows, len(texts)), strict=True)
+    widest = (F.lit(None) if data_type == StringType() else F.max(_type_no(text)) for text, data_type in suggested)
+    types = _widest_types([*first_rows, rows.agg(*widest).first()], len(texts))
+    return rows.select(
         *(
             (F.trim(text).cast(data_type) if isinstance(data_type, NumericType) else text).alias(name)
-            for (name, text), data_type in zip(texts.items(), types, strict=True)
+            for name, text, data_type in zip(rows.columns, texts, types, strict=True)
         )
     )
 

@@ -15,10 +15,10 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, NullType, StringType, StructType
+from pyspark.sql.types import DataType, LongType, StringType, StructType
 
 from stocktally.functions.arithmetic import MONEY
-from stocktally.functions.text import DECIMAL_NUMERAL, MONEY_NUMERAL, parse_integer, parse_money
+from stocktally.functions.text import MONEY_NUMERAL, parse_integer, parse_money
 from stocktally.operators.columns import with_computed
 
 # What an export writes for a missing value, quoted or not.
@@ -32,10 +32,8 @@ NUMBER_PARSERS: dict[DataType, Callable[[Column], Column]] = {LongType(): parse_
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 # A field of each type as it is usually written. Eighteen digits always fit 64 bits.
 _PLAIN_FIELDS = {
-    NullType(): "",
     LongType(): r"(?:-?[0-9]{1,18})?",
     MONEY: f"(?:{MONEY_NUMERAL})?",
-    DoubleType(): f"(?:{DECIMAL_NUMERAL})?",
     StringType(): _FIELD,
 }
 

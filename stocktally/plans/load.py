@@ -1,6 +1,7 @@
 """Loading a folder of CSV exports into a warehouse.
 
 Each table is replaced whole, and the lines that it rejects replace the quarantine table of its name.
+The text is read once. Inferring types takes further passes, but over Parquet.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType
 from stocktally.functions.arithmetic import sum_or_zero
 from stocktally.functions.names import column_named
 from stocktally.ingest.declared import EXPORT_SCHEMAS, SAME_NAMES, Naming, source_layout
-from stocktally.ingest.exports import REJECT_SCHEMA, Export, find_exports, sorted_lines
+from stocktally.ingest.exports import REJECT_SCHEMA, Export, find_exports, sort_lines
 from stocktally.ingest.inference import with_inferred_types
 from stocktally.ingest.lines import Layout
 from stocktally.operators.joins import union_all
@@ -36,14 +37,18 @@ _REPORT_SCHEMA = schema_of(
 )
 
 
-def load_folder(folder: str, destination: Warehouse) -> DataFrame:
+def load_folder(folder: str, destination: Warehouse, naming: Naming = SAME_NAMES) -> DataFrame:
     """Load every export into a table named after it, with inferred types, and return the :func:`load_report`."""
-    exports = find_exports(destination.spark, folder)
-    loads = {
-        table: partial(_load, export, Layout(export.header_line), destination, table, infer_types=True)
-        for table, export in exports.items()
-    }
-    run_concurrently(destination.spark, loads)
+    found = find_exports(destination.spark, folder)
+    exports = {naming.table_of(name): export for name, export in found.items()}
+    if len(exports) < len(found):
+        raise ValueError(f"two exports in {folder} would be loaded into the same table")
+
+    def load(table: str) -> None:
+        layout = Layout(exports[table].header_line, snake_case_names=naming.snake_case_headers)
+        _load(exports[table], layout, destination, table, infer_types=True)
+
+    run_concurrently(destination.spark, {table: partial(load, table) for table in exports})
     return load_report(destination, exports)
 
 
@@ -93,10 +98,13 @@ def load_report(warehouse: Warehouse, tables: Collection[str]) -> DataFrame:
 
 
 def _load(export: Export, layout: Layout, destination: Warehouse, table: str, infer_types: bool = False) -> None:
-    with sorted_lines(export.lines(destination.spark), layout) as lines:
+    with destination.draft() as draft:
+        lines = sort_lines(export.lines(destination.spark), layout, draft)
         if export.header_line and lines.headed_files != len(export.parts):
             raise ValueError(f"not every file of {export.path} starts with the header {export.header_line!r}")
-        rows = with_inferred_types(lines.accepted) if infer_types else lines.accepted.select("row.*")
-        destination.replace(table, rows)
+        if infer_types:
+            destination.replace(table, with_inferred_types(lines.accepted))
+        else:
+            destination.adopt(table, lines.folder, lines.accepted.schema)
         destination.quarantine.replace(table, lines.rejected)
     log.info("loaded %s into %s", export.path, destination.path(table))

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from stocktally.operators.joins import union_all
 from stocktally.session import run_concurrently
-from stocktally.sources.tables import Sources
-from stocktally.sources.warehouse import Warehouse
+from stocktally.sources.conformance import conformance, conformed
+from stocktally.sources.tables import SOURCE_SCHEMAS, Sources
+from stocktally.sources.warehouse import Warehouse, empty_frame
 from stocktally.summary.audit import repeated_keys
 from stocktally.summary.build import PRODUCT_KEY, SUMMARY_TABLE, clean_summary, has_unreadable_volume, raw_summary
 from stocktally.summary.declared import DECLARED_SUMMARY, STORED, fit_outcome, with_key_repeats
 
 log = logging.getLogger(__name__)
 
+CONFORMANCE_TABLE = "source_conformance"
 TYPED_TABLE = "typed_vendor_sales_summary"
 REPEATED_KEYS_TABLE = "typed_vendor_sales_summary_repeated_keys"
 
@@ -44,6 +48,32 @@ def store_summary(sources: Sources, destination: Warehouse) -> StoredSummary:
     return StoredSummary(rows, unreadable)
 
 
+def summarise_tables(
+    loaded: Warehouse, destination: Warehouse, table_names: Mapping[str, str] | None = None
+) -> StoredSummary:
+    """Build the summary from tables that were loaded under any column spellings and types.
+
+    ``table_names`` says where a source table is stored under another name, such as ``{"store_sales": "sales"}``.
+    An absent table is empty. Absent columns, and per column the values that became null because they do not
+    fit their type, are logged and stored as ``source_conformance``.
+    """
+    stored, tables = loaded.names(), {}
+    for table, declared in SOURCE_SCHEMAS.items():
+        name = (table_names or {}).get(table, table)
+        tables[table] = loaded.read(name) if name in stored else empty_frame(loaded.spark, declared).select()
+    found = union_all(
+        conformance(rows, SOURCE_SCHEMAS[table]).select(F.lit(table).alias("table_name"), "*")
+        for table, rows in tables.items()
+    )
+    for table, column, stored_name, nulled in destination.replace(CONFORMANCE_TABLE, found).collect():
+        if stored_name is None:
+            log.warning("%s.%s is absent and reads as null", table, column)
+        elif nulled:
+            log.warning("%s.%s: %d values do not fit the column's type and read as null", table, column, nulled)
+    sources = Sources(*(conformed(rows, SOURCE_SCHEMAS[table]) for table, rows in tables.items()))
+    return store_summary(sources, destination)
+
+
 def publish_typed_summary(summary: DataFrame, destination: Warehouse) -> DataFrame:
     """Copy a stored summary into a table with declared types, cutting and rounding nothing.
 

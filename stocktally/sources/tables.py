@@ -1,4 +1,4 @@
-"""The four source tables and their declared schemas.
+"""The four source tables, three optional ones about supply, and their declared schemas.
 
 They come from exports that enforce nothing: any value may be null, any row or key may repeat and
 any id may lack a match.
@@ -6,20 +6,25 @@ any id may lack a match.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from stocktally.functions.arithmetic import MONEY
-from stocktally.functions.dates import parse_day
-from stocktally.sources.warehouse import Warehouse
+from stocktally.sources.conformance import absent_columns, conformed
+from stocktally.sources.warehouse import Warehouse, empty_frame
+
+log = logging.getLogger(__name__)
 
 SALES = "store_sales"
 PURCHASES = "purchases"
 PRICES = "purchase_prices"
 INVOICES = "vendor_invoice"
+OPENING_STOCK = "opening_stock"
+DELIVERIES = "deliveries"
+PRICE_BREAKS = "price_breaks"
 
 
 def schema_of(**columns: DataType) -> StructType:
@@ -67,6 +72,26 @@ SOURCE_SCHEMAS = {
         freight=MONEY,
     ),
 }
+SUPPLY_SCHEMAS = {
+    OPENING_STOCK: schema_of(
+        vendor_number=LongType(),
+        brand=LongType(),
+        store=LongType(),
+        counted_on=DateType(),
+        quantity=LongType(),
+        unit_cost=MONEY,
+    ),
+    DELIVERIES: schema_of(
+        vendor_number=LongType(),
+        po_number=LongType(),
+        brand=LongType(),
+        received_date=DateType(),
+        quantity=LongType(),
+        cancelled=LongType(),
+        unit_cost=MONEY,
+    ),
+    PRICE_BREAKS: schema_of(vendor_number=LongType(), brand=LongType(), min_quantity=LongType(), unit_cost=MONEY),
+}
 
 
 @dataclass(frozen=True)
@@ -79,27 +104,38 @@ class Sources:
     invoices: DataFrame
 
 
+@dataclass(frozen=True)
+class Supply:
+    """The stock that the records start from, the receipts of ordered goods, and vendors' quantity discounts."""
+
+    opening_stock: DataFrame
+    deliveries: DataFrame
+    price_breaks: DataFrame
+
+    @classmethod
+    def implied_by(cls, purchases: DataFrame) -> Supply:
+        """For a retailer without these tables: no stock at the start, no discounts, and delivery on the day."""
+        spark = purchases.sparkSession
+        none = {name: empty_frame(spark, SUPPLY_SCHEMAS[name]) for name in (OPENING_STOCK, PRICE_BREAKS)}
+        received = purchases.withColumnRenamed("purchase_date", "received_date")
+        return cls(deliveries=conformed(received, SUPPLY_SCHEMAS[DELIVERIES]), **none)
+
+
 def read_sources(spark: SparkSession, folder: str) -> Sources:
     """Read all four source tables from a warehouse folder."""
     return Sources(*(read_source(spark, folder, name) for name in (SALES, PURCHASES, PRICES, INVOICES)))
 
 
-def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one source table with exactly its declared columns.
+def read_supply(spark: SparkSession, folder: str) -> Supply:
+    """Read the tables about supply; any that the folder lacks is as :meth:`Supply.implied_by` its purchases."""
+    stored = {name: read_source(spark, folder, name) for name in SUPPLY_SCHEMAS if Warehouse(spark, folder).has(name)}
+    return replace(Supply.implied_by(read_source(spark, folder, PURCHASES)), **stored)
 
-    A table that was loaded from CSV may lack a column, have extra ones or hold its dates as text.
-    """
-    declared = SOURCE_SCHEMAS[name]
+
+def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one table with exactly its declared columns, under whatever names and types it was loaded."""
+    declared = (SOURCE_SCHEMAS | SUPPLY_SCHEMAS)[name]
     table = Warehouse(spark, folder).read(name, declared)
-    if table.schema == declared:
-        return table
-    stored_types = {field.name: field.dataType for field in table.schema}
-    return table.select(*(_conformed(field, stored_types.get(field.name)).alias(field.name) for field in declared))
-
-
-def _conformed(declared: StructField, stored_type: DataType | None) -> Column:
-    if stored_type is None:
-        return F.lit(None).cast(declared.dataType)
-    if stored_type == StringType() and declared.dataType == DateType():
-        return parse_day(declared.name)
-    return F.col(declared.name).cast(declared.dataType)
+    if absent := absent_columns(table, declared):
+        log.warning("%s lacks %s; those columns are null", name, ", ".join(absent))
+    return conformed(table, declared)

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stocktally.ingest.declared import CSV_SUFFIX, EXPORT_SCHEMAS, SAME_NAMES, Naming, source_layout
-from stocktally.ingest.exports import REJECT_SCHEMA, sorted_lines, with_source_file
+from stocktally.ingest.exports import REJECT_SCHEMA, sort_lines, with_source_file
 from stocktally.operators.joins import union_all
+from stocktally.sources.conformance import conformed
 from stocktally.sources.files import literal_path
 from stocktally.sources.tables import SALES
 from stocktally.sources.warehouse import Warehouse
@@ -32,12 +31,12 @@ def keep_loading_sales(
     destination.quarantine.prepare_for_batches(SALES, REJECT_SCHEMA)
 
     def append(lines: DataFrame, batch_no: int) -> None:
-        with ExitStack() as open_sorts:
+        with destination.draft() as draft:
             accepted, rejected = [], []
-            for header_line, files in _files_by_header(lines).items():
+            for number, (header_line, files) in enumerate(_files_by_header(lines).items()):
                 layout = source_layout(header_line, naming)
-                outcome = open_sorts.enter_context(sorted_lines(lines.where(F.col("source_file").isin(files)), layout))
-                accepted.append(outcome.accepted.select(*layout.project(EXPORT_SCHEMAS[SALES])))
+                outcome = sort_lines(lines.where(F.col("source_file").isin(files)), layout, draft / str(number))
+                accepted.append(conformed(outcome.accepted, EXPORT_SCHEMAS[SALES]))
                 rejected.append(outcome.rejected)
             if accepted:
                 destination.append_batch(SALES, union_all(accepted), batch_no)

@@ -13,7 +13,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from stocktally.ingest.captured import HEADERS_TABLE, LINES_TABLE
-from stocktally.sources.tables import INVOICES, PRICES, PURCHASES, SALES
+from stocktally.sources.tables import DELIVERIES, INVOICES, OPENING_STOCK, PRICE_BREAKS, PRICES, PURCHASES, SALES
 from tests.support import SCHEMAS, arrow_table
 
 FIRST_DAY = date(2020, 6, 1)
@@ -88,13 +88,27 @@ def write(folder: Path, tables: Mapping[str, list[dict]]) -> str:
 
 
 def tables(seed: int = 7) -> dict[str, list[dict]]:
-    """The four source tables, and captured exports of similar rows."""
+    """The source and supply tables, and captured exports of similar rows."""
     rng = random.Random(seed)
     rows = {name: _spoiled(rng, table) for name, table in _ordinary_rows(rng).items()}
     captured = _captured(rng, rows)
     for name, table in _extreme_rows().items():
         rows[name] += table
-    return rows | captured
+    supply = {name: _spoiled(rng, table) for name, table in _supply_rows(rng, rows[PURCHASES]).items()}
+    return rows | supply | captured
+
+
+def _supply_rows(rng: random.Random, purchases: list[dict]) -> dict[str, list[dict]]:
+    counts, deliveries, breaks = [], [], []
+    for line in purchases:
+        ids = {key: line.get(key) for key in ("vendor_number", "brand", "po_number")}
+        counts.append(ids | {"counted_on": rng.choice([FIRST_DAY, date(2030, 1, 1)]), "quantity": rng.randrange(-1, 5)})
+        breaks.append(ids | {"min_quantity": rng.choice([0, 6, 24]), "unit_cost": rng.randrange(20) / 2})
+        for _ in range(rng.randrange(4)):
+            received = (line.get("purchase_date") or FIRST_DAY) + timedelta(rng.choice([-400, 0, 5, 9, 30, 7000]))
+            amounts = {"quantity": rng.choice([-2, 0, 3, 6, 12]), "cancelled": rng.choice([0, 0, 2, -1])}
+            deliveries.append(ids | amounts | {"received_date": received})
+    return {OPENING_STOCK: counts, DELIVERIES: deliveries, PRICE_BREAKS: breaks}
 
 
 def _ordinary_rows(rng: random.Random) -> dict[str, list[dict]]:

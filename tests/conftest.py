@@ -6,8 +6,9 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from stocktally.session import build_session
+from stocktally.session import build_session, session_settings
 from stocktally.sources.warehouse import Warehouse
 from tests import awkward_data
 
@@ -68,3 +69,25 @@ def filled_dir(request) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def scans(spark, monkeypatch):
+    """The file scans in the plans of everything that the test writes or fetches."""
+    found = []
+
+    def record(owner, method, frame_of):
+        action = getattr(owner, method)
+
+        def recorded(self, *arguments, **options):
+            plan = frame_of(self)._jdf.queryExecution().sparkPlan().toString()
+            found.extend(line for line in plan.splitlines() if "FileScan" in line or "Relation [" in line)
+            return action(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, method, recorded)
+
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    for name in ("collect", "count", "toArrow"):
+        record(type(spark.range(0)), name, lambda frame: frame)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "999"}):
+        yield found

@@ -17,10 +17,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType
 
 from stocktally.ingest.captured import HEADERS_SCHEMA, HEADERS_TABLE, LINES_SCHEMA, LINES_TABLE
-from stocktally.sources.tables import INVOICES, PRICES, PURCHASES, SALES, SOURCE_SCHEMAS, Sources
+from stocktally.sources.tables import (
+    INVOICES,
+    PRICES,
+    PURCHASES,
+    SALES,
+    SOURCE_SCHEMAS,
+    SUPPLY_SCHEMAS,
+    Sources,
+    Supply,
+)
 from stocktally.sql_definitions import statement
 
-SCHEMAS = {**SOURCE_SCHEMAS, HEADERS_TABLE: HEADERS_SCHEMA, LINES_TABLE: LINES_SCHEMA}
+SCHEMAS = {**SOURCE_SCHEMAS, **SUPPLY_SCHEMAS, HEADERS_TABLE: HEADERS_SCHEMA, LINES_TABLE: LINES_SCHEMA}
 # Settings under which Spark treats a few thousand rows as it would a few million.
 EARLY_SKEW_SPLITS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -51,6 +60,17 @@ def sources(spark: SparkSession, sales=(), purchases=(), prices=(), invoices=())
     return Sources(*(frame(spark, name, table) for name, table in rows.items()))
 
 
+def supply(spark: SparkSession, opening_stock=(), deliveries=(), price_breaks=()) -> Supply:
+    """The three tables about supply from lists of rows."""
+    rows = zip(SUPPLY_SCHEMAS, (opening_stock, deliveries, price_breaks), strict=True)
+    return Supply(*(frame(spark, name, table) for name, table in rows))
+
+
+def named(columns: str, rows: Iterable[Sequence]) -> list[dict]:
+    """Rows as dictionaries, given their column names in one string."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def export_sources(data_dir: str, folder: Path, header_name: Callable[[str], str] = str) -> str:
     """Write the four source tables of a data set into a folder as CSV files."""
     for name in SOURCE_SCHEMAS:
@@ -62,8 +82,9 @@ def export_sources(data_dir: str, folder: Path, header_name: Callable[[str], str
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL on the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 

@@ -35,7 +35,7 @@ def test_a_result_can_be_read_again(spark, tiny_dir, lose_executors, name):
         assert_same_table(result, defined(tiny_dir, name))
 
 
-def test_a_load_recomputes_its_cache_and_leaves_none_behind(spark, tiny_dir, tmp_path, warehouse, lose_executors):
+def test_a_load_survives_and_leaves_no_cache_behind(spark, tiny_dir, tmp_path, warehouse, lose_executors):
     cached_before = set(spark._jsc.getPersistentRDDs())
     summary = load_and_summarise(export_sources(tiny_dir, tmp_path), warehouse)
     assert_same_table(summary.rows, defined(tiny_dir, SUMMARY_TABLE))

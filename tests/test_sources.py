@@ -9,8 +9,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, LongType
 
+from stocktally.functions.arithmetic import MONEY
+from stocktally.functions.text import parse_exact
 from stocktally.sources import scratch
 from stocktally.sources.csv_export import read_csv, write_csv
 from stocktally.sources.files import Location
@@ -53,12 +55,47 @@ def test_a_loaded_source_is_brought_to_its_declared_schema(spark, warehouse):
 
 
 def test_a_half_written_table_is_not_taken_for_an_empty_one(spark, warehouse):
-    with pytest.raises(PySparkException, match="stopped"):
-        warehouse.replace(INVOICES, spark.range(1).select(F.raise_error("stopped").cast("long").alias("po_number")))
+    Path(warehouse.path(INVOICES), "_temporary").mkdir(parents=True)
     with pytest.raises(FileNotFoundError, match="did not finish"):
         read_source(spark, warehouse.root, INVOICES)
 
 
+def test_a_replacement_that_fails_halfway_leaves_the_earlier_table(spark, warehouse):
+    warehouse.replace("t", spark.range(3))
+    failing = spark.range(0, 9, 1, 3).select(F.when(F.col("id") < 8, 1).otherwise(F.raise_error("stopped")).alias("n"))
+    for name in ("t", "new"):
+        with pytest.raises(PySparkException, match="stopped"):
+            warehouse.replace(name, failing)
+    assert warehouse.names() == ["t"]
+    assert_same_rows(warehouse.read("t"), [(0,), (1,), (2,)])
+
+
+def test_a_table_can_be_replaced_from_itself_and_its_earlier_version_is_kept(spark, warehouse):
+    warehouse.replace("t", warehouse.replace("t", spark.range(3)).where("id > 1"))
+    (earlier,) = warehouse.superseded_folders()
+    assert (warehouse.read("t").count(), spark.read.parquet(earlier).count()) == (1, 3)
+
+
+def test_a_numeral_is_read_only_if_it_fits_without_rounding(spark):
+    cases = {
+        " +7 ": (7, 7),
+        "12.0": (12, 12),
+        "1.500": (None, 1.5),
+        ".25e1": (None, 2.5),
+        "1200E-2": (12, 12),
+        "5.": (5, 5),
+        "-0.0e999": (0, 0),
+        "0" * 50 + "3." + "0" * 50: (3, 3),
+        "1e13": (10**13, None),
+        f"{2**63 - 1}.0": (2**63 - 1, None),
+    }
+    misfits = ["1.234", "1." + "0" * 50 + "1", "1e-999", "1e99999999999", str(2**63)]
+    misfits += ["3 cs", "$9.99", "NaN", ".", "", None]
+    texts = spark.createDataFrame(zip([*cases, *misfits]), "text string")
+    found = texts.select("text", parse_exact("text", LongType()), parse_exact("text", MONEY))
+    assert {row[0]: row[1:] for row in rows_of(found)} == cases | dict.fromkeys(misfits, (None, None))
+
+
 def test_csv_round_trip_is_exact(spark, tmp_path):
     numbers = [math.inf, -math.inf, None, 1 / 3, 5e-324]
     rows = [(text, numbers[i % len(numbers)], i) for i, text in enumerate([*TEXTS, None, '""', '\\"', "null", "\r"])]

@@ -11,11 +11,7 @@ from stocktally.analysis.order_sizes import with_order_size
 from stocktally.plans.summary import REPEATED_KEYS_TABLE, TYPED_TABLE, publish_typed_summary, store_summary
 from stocktally.summary.build import SUMMARY_COLUMNS, SUMMARY_TABLE, profitable, summary_of, vendor_summary
 from stocktally.summary.declared import DECLARED_SUMMARY
-from tests.support import assert_same_rows, rows_of, sources
-
-
-def named(columns, rows):
-    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+from tests.support import assert_same_rows, named, rows_of, sources
 
 
 def purchase_lines(*rows):
