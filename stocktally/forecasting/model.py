@@ -28,11 +28,12 @@ _FIT_SCHEMA = (
 )
 
 
-def fit_models(series: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST) -> DataFrame:
+def fit_models(series: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST, *, strict: bool = True) -> DataFrame:
     """Fit each vendor of a series with one row per vendor and day. A vendor without values gets a model of 0.
 
     ``vendor_name`` is the name on the vendor's first day. The fits run in the partitions that
-    ``spread_by_vendor`` gave the series.
+    ``spread_by_vendor`` gave the series. A fit that does not converge fails the job, unless the caller
+    turns off ``strict`` in order to report the models that are not ``converged``.
     """
     holiday_names = array_of((holiday.name for holiday in settings.holidays), "string")
     rows = with_timeline(series, settings.target_column).select(
@@ -49,7 +50,7 @@ def fit_models(series: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST)
     )
     return (
         rows.groupBy("vendor_no")
-        .applyInArrow(_vendor_fitter(settings), _FIT_SCHEMA)
+        .applyInArrow(_vendor_fitter(settings, strict), _FIT_SCHEMA)
         .withColumns(
             {
                 "holiday_effects": F.map_from_arrays(holiday_names, "holiday_effects"),
@@ -60,9 +61,10 @@ def fit_models(series: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST)
     )
 
 
-def _vendor_fitter(settings: ForecastSettings) -> Callable[[pa.Table], pa.Table]:
+def _vendor_fitter(settings: ForecastSettings, strict: bool) -> Callable[[pa.Table], pa.Table]:
     multiplicative = settings.seasonality_mode == MULTIPLICATIVE
-    prior_scale, wave_count = settings.changepoint_prior_scale, len(WAVE_TERMS)
+    priors = settings.changepoint_prior_scale, settings.seasonality_prior_scale
+    max_steps, wave_count = settings.max_steps, len(WAVE_TERMS)
     holiday_numbers = np.arange(1, len(settings.holidays) + 1)
 
     def fit_vendor(days):
@@ -74,8 +76,10 @@ def _vendor_fitter(settings: ForecastSettings) -> Callable[[pa.Table], pa.Table]
         features = np.hstack([waves, known["holiday_no"].to_numpy()[:, None] == holiday_numbers])
         y_scale = np.abs(values).max(initial=0) or 1.0
 
-        posterior = Posterior(values / y_scale, hinge_basis(times, changepoints), features, multiplicative, prior_scale)
-        mode, converged = posterior.find_mode()
+        posterior = Posterior(values / y_scale, hinge_basis(times, changepoints), features, multiplicative, *priors)
+        mode, converged = posterior.find_mode(max_steps)
+        if strict and not converged:
+            raise RuntimeError(f"the fit of vendor {days['vendor_no'][0]} has not converged after {max_steps} steps")
 
         intercept, slope = mode.trend[:2]
         scalars = {"converged": converged, "y_scale": y_scale, "m": intercept, "k": slope, "sigma": mode.noise}

@@ -5,14 +5,14 @@ A series is used both to fit and to lay out the days to predict, so it should be
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktally.forecasting.model import fit_models, predict
-from stocktally.forecasting.series import calendar, latest_day, spread_by_vendor
+from stocktally.forecasting.series import calendar, spread_by_vendor
 from stocktally.forecasting.settings import DEFAULT_FORECAST, MIN_HISTORY_DAYS, ForecastSettings
 from stocktally.functions.labels import grouped_label
-from stocktally.operators.ranking import TOP_COUNT, top_rows
+from stocktally.operators.ranking import running_totals
 
 FORECAST_COLUMNS = ("ds", "vendor_no", "vendor_name", "target", "yhat", "yhat_lower", "yhat_upper")
 
@@ -29,19 +29,20 @@ def with_actuals(forecasts: DataFrame, series: DataFrame, settings: ForecastSett
     return forecasts.join(actuals, ["vendor_no", "ds"], "left").withColumn("outside_band", outside_band)
 
 
-def coming_totals(forecasts: DataFrame, sales: DataFrame, count: int = TOP_COUNT) -> DataFrame:
-    """The ``count`` named vendors with the highest forecast for the days after anyone's last sale.
+def coming_totals(forecasts: DataFrame, latest_day: Column) -> DataFrame:
+    """Every named vendor, ranked by its forecast for the days after the ``latest_day`` of anyone's sales.
 
     A forecast starts from its vendor's own last day, so a vendor that stopped selling early has
     fewer days counted, or no row at all.
     """
     totals = (
-        forecasts.where((F.col("ds").cast("date") > latest_day(sales).scalar()) & F.col("vendor_name").isNotNull())
+        forecasts.where((F.col("ds").cast("date") > latest_day) & F.col("vendor_name").isNotNull())
         .groupBy("vendor_no", "vendor_name")
         .agg(F.count("*").cast("int").alias("days_counted"), F.sum("yhat").alias("forecast_total"))
     )
-    ranked = top_rows(totals, [F.desc("forecast_total"), "vendor_no"], count)
-    return ranked.select(*totals.columns, "rank_no", grouped_label("forecast_total").alias("forecast_label"))
+    ranked = running_totals(totals, [F.desc("forecast_total"), "vendor_no"], "forecast_total")
+    label = grouped_label("forecast_total").alias("forecast_label")
+    return ranked.select(*totals.columns, F.col("rank_no").cast("int"), label)
 
 
 def backtest(series: DataFrame, settings: ForecastSettings = DEFAULT_FORECAST) -> DataFrame:

@@ -23,7 +23,9 @@ MIN_NOISE = 0.001
 
 # The search ends when a step raises the log posterior by less than this.
 TOLERANCE = 1e-7
-MAX_STEPS = 500
+MAX_STEPS = 5000
+# A proposal that is cut short is still checked against the posterior, so this cannot spoil a fit.
+_PROPOSAL_STEPS = 500
 _STEP_SHARES = 0.5 ** np.arange(20)
 # A pull toward the current point that keeps every step's equations solvable and vanishes at the optimum.
 _DAMPING = 1e-6
@@ -47,13 +49,14 @@ class Posterior:
     features: np.ndarray
     multiplicative: bool
     changepoint_prior_scale: float
+    feature_prior_scale: float = FEATURE_PRIOR_SCALE
 
-    def find_mode(self) -> tuple[Mode, bool]:
+    def find_mode(self, max_steps: int = MAX_STEPS) -> tuple[Mode, bool]:
         """Climb from a flat trend; return the best point and whether the search settled there."""
         flat = np.zeros(self.trend_basis.shape[1])
         flat[0] = np.abs(self.values).sum() / max(len(self.values), 1)
         best = self._completed(flat, NOISE_PRIOR_SCALE)
-        for _ in range(MAX_STEPS):
+        for _ in range(max_steps):
             step = self._proposed_trend(best) - best.trend
             trials = (self._completed(best.trend + share * step, best.noise) for share in _STEP_SHARES)
             better = next((trial for trial in trials if trial.log_posterior >= best.log_posterior), best)
@@ -66,7 +69,7 @@ class Posterior:
         """Given a trend, the best effects at the last noise level and then the best noise."""
         level = self.trend_basis @ trend
         basis = self._effect_basis(level)
-        ridge = (noise / FEATURE_PRIOR_SCALE) ** 2 * np.eye(basis.shape[1])
+        ridge = (noise / self.feature_prior_scale) ** 2 * np.eye(basis.shape[1])
         effects = np.linalg.solve(basis.T @ basis + ridge, basis.T @ (self.values - level))
         residuals = self.values - level - basis @ effects
         count, squares = len(residuals), residuals @ residuals
@@ -77,7 +80,7 @@ class Posterior:
             squares / noise**2
             + (noise / NOISE_PRIOR_SCALE) ** 2
             + trend[:2] @ trend[:2] / LINE_PRIOR_SCALE**2
-            + effects @ effects / FEATURE_PRIOR_SCALE**2
+            + effects @ effects / self.feature_prior_scale**2
         )
         laplace_term = np.abs(trend[2:]).sum() / self.changepoint_prior_scale
         return Mode(trend, effects, float(noise), -count * np.log(noise) - normal_terms / 2 - laplace_term)
@@ -93,7 +96,7 @@ class Posterior:
         response = (self.values - level + trend_basis @ point.trend) / point.noise
 
         size = len(point.trend)
-        precision = np.full(design.shape[1], FEATURE_PRIOR_SCALE**-2)
+        precision = np.full(design.shape[1], self.feature_prior_scale**-2.0)
         precision[:2], precision[2:size] = LINE_PRIOR_SCALE**-2, 0
         gram, moment = design.T @ design + np.diag(precision), design.T @ response
         coupling = np.linalg.solve(gram[size:, size:], gram[size:, :size]).T
@@ -117,7 +120,7 @@ def _lasso(gram: np.ndarray, moment: np.ndarray, penalty: np.ndarray, start: np.
     """Minimise x·gram·x / 2 − moment·x + penalty·|x| by the active-set method of Osborne et al. (2000)."""
     point = start.copy()
     signs = np.sign(point) * (penalty > 0)
-    for _ in range(MAX_STEPS):
+    for _ in range(_PROPOSAL_STEPS):
         free = np.flatnonzero((penalty == 0) | (signs != 0))
         goal = np.zeros_like(point)
         goal[free] = np.linalg.solve(gram[free[:, None], free], (moment - penalty * signs)[free])

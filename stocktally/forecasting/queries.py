@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktally.forecasting import features, model, outlook, series
-from stocktally.forecasting.settings import ADDITIVE, DEFAULT_FORECAST, ForecastSettings
+from stocktally.forecasting.settings import ADDITIVE, DEFAULT_FORECAST, TARGET_COLUMNS, ForecastSettings
+from stocktally.operators.joins import union_all
 from stocktally.operators.ranking import TOP_COUNT
 from stocktally.plans.forecast import CSV_FOLDER, forecast_file_index, run_forecast
 from stocktally.sources.scratch import materialize
@@ -61,7 +62,7 @@ def holiday_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store every vendor's model of sales dollars, and list the coefficients of those with a changepoint."""
-    models = Warehouse.temporary(spark).replace("forecast_models", _models(spark, data_dir, None))
+    models = Warehouse.temporary(spark).replace("forecast_models", _models(series.vendor_days(_sales(spark, data_dir))))
     return model.coefficient_table(models.where(F.size("changepoints") > 0))
 
 
@@ -106,11 +107,19 @@ def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest vendors ranked by forecast sales dollars for the coming 90 days."""
-    forecasts = model.predict_ahead(_models(spark, data_dir, TOP_COUNT))
-    totals = outlook.coming_totals(forecasts, _sales(spark, data_dir))
+    history = series.History.of(_sales(spark, data_dir), TOP_COUNT)
+    totals = outlook.coming_totals(model.predict_ahead(_models(history.days)), history.latest_day)
     return totals.withColumnRenamed("forecast_total", "forecast_dollars")
 
 
+def forecast_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast every vendor's dollars and then its units, and return the two stored rankings by the coming 90 days."""
+    sales, warehouse = _sales(spark, data_dir), Warehouse.temporary(spark)
+    targets = map(ForecastSettings, TARGET_COLUMNS)
+    runs = [run_forecast(sales, warehouse, settings, vendor_count=None, write_csv=False) for settings in targets]
+    return union_all(run.ranking for run in runs).drop("forecast_label")
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vendor's forecast error on the last 90 days, beside that of a plain average."""
     return outlook.backtest(materialize(forecast_series(spark, data_dir)))
@@ -121,9 +130,8 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _largest_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(series.long_series(series.vendor_days(_sales(spark, data_dir), TOP_COUNT)))
+    return series.long_series(series.History.of(_sales(spark, data_dir), TOP_COUNT).days)
 
 
-def _models(spark: SparkSession, data_dir: str, vendor_count: int | None) -> DataFrame:
-    days = series.vendor_days(_sales(spark, data_dir), vendor_count)
+def _models(days: DataFrame) -> DataFrame:
     return model.fit_models(series.long_series(series.spread_by_vendor(days)))

@@ -6,6 +6,8 @@ then on the calendar limits the size of a vendor, however many of the sales are
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,24 +30,35 @@ def daily_totals(sales: DataFrame) -> DataFrame:
 
 def largest_vendors(sales: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """The vendors with the highest sales dollars, whatever the dates or the target of the forecast."""
-    totals = (
-        sales.where(F.col("vendor_no").isNotNull())
-        .groupBy("vendor_no")
-        .agg(or_zero(sum_money("sales_dollars")).alias("total_sales_dollars"))
-    )
-    return top_rows(totals, [F.desc("total_sales_dollars"), "vendor_no"], count)
+    return _largest(sales.where(F.col("vendor_no").isNotNull()), sum_money("sales_dollars"), count)
 
 
-def vendor_days(sales: DataFrame, vendor_count: int | None = None) -> DataFrame:
-    """One row per vendor and day, for all vendors or the ``vendor_count`` largest; a null day is kept.
+def vendor_days(sales: DataFrame) -> DataFrame:
+    """One row per vendor and day; a null day is kept.
 
     Where a day has totals under several spellings of the name, the spelling that sorts first stands
     for the day and the others are dropped, not added in.
     """
-    sales = sales.where(F.col("vendor_no").isNotNull())
-    if vendor_count is not None:
-        sales = sales.join(largest_vendors(sales, vendor_count), "vendor_no", "left_semi")
-    return _first_spellings(daily_totals(sales))
+    return _first_spellings(daily_totals(sales.where(F.col("vendor_no").isNotNull())))
+
+
+@dataclass(frozen=True)
+class History:
+    """All that a forecast needs from one scan of the sales: stored :func:`vendor_days`, and anyone's ``latest_day``."""
+
+    days: DataFrame
+    latest_day: Column
+
+    @classmethod
+    def of(cls, sales: DataFrame, vendor_count: int | None = None) -> History:
+        """The history of all vendors, or of the ``vendor_count`` largest, whose ids are fetched to filter by."""
+        all_spellings = F.sum("sales_dollars").over(Window.partitionBy("vendor_no", "ds"))
+        stored = materialize(_first_spellings(daily_totals(sales).withColumn("day_dollars", all_spellings)))
+        days = stored.where(F.col("vendor_no").isNotNull())
+        if vendor_count is not None:
+            largest = _largest(days, F.sum("day_dollars"), vendor_count).select("vendor_no").collect()
+            days = days.where(F.col("vendor_no").isin([vendor for (vendor,) in largest]))
+        return cls(days.drop("day_dollars"), stored.agg(F.max("ds")).scalar())
 
 
 def selling_days(sales: DataFrame) -> DataFrame:
@@ -74,11 +87,6 @@ def day_counts(days: DataFrame) -> DataFrame:
     return days.groupBy("vendor_no").agg(F.count("ds").alias("day_count"))
 
 
-def latest_day(sales: DataFrame) -> DataFrame:
-    """One row with the last day on which anything was sold."""
-    return with_sale_day(sales).agg(F.max("ds").alias("latest_day"))
-
-
 def calendar(series: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Each vendor's observed days, with ``days_ahead`` 0, and the days after its own last one."""
     is_last = F.col("ds") == F.max("ds").over(Window.partitionBy("vendor_no"))
@@ -151,6 +159,11 @@ def coverage_of_sales(sales: DataFrame, min_days: int = MIN_HISTORY_DAYS) -> Dat
     )
 
 
+def _largest(rows: DataFrame, dollars: Column, count: int) -> DataFrame:
+    totals = rows.groupBy("vendor_no").agg(or_zero(dollars).alias("total_sales_dollars"))
+    return top_rows(totals, [F.desc("total_sales_dollars"), "vendor_no"], count)
+
+
 def _first_spellings(totals: DataFrame) -> DataFrame:
     spelling_no = F.row_number().over(Window.partitionBy("vendor_no", "ds").orderBy("vendor_name"))
     return totals.withColumn("spelling_no", spelling_no).where("spelling_no = 1").drop("spelling_no")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from stocktally.forecasting.holidays import US_HOLIDAYS, Holidays
+from stocktally.forecasting.posterior import FEATURE_PRIOR_SCALE, MAX_STEPS
 
 # The name under which each target is reported, and the daily column that holds it.
 TARGET_COLUMNS = {"SalesDollars": "sales_dollars", "SalesQuantity": "sales_quantity"}
@@ -21,6 +22,8 @@ class ForecastSettings:
 
     Multiplicative seasonality swings in proportion to the trend and suits growing sales; additive
     seasonality keeps its size. A larger ``changepoint_prior_scale`` lets the trend bend more freely.
+    A smaller ``seasonality_prior_scale``, such as 0.01, keeps seasons and holidays from fitting the noise of
+    a short history. A fit that has not settled after ``max_steps`` steps is reported.
     """
 
     target: str = "SalesDollars"
@@ -29,6 +32,8 @@ class ForecastSettings:
     interval_width: float = 0.95
     changepoint_prior_scale: float = 0.05
     holidays: Holidays = US_HOLIDAYS
+    seasonality_prior_scale: float = FEATURE_PRIOR_SCALE
+    max_steps: int = MAX_STEPS
 
     def __post_init__(self) -> None:
         if self.target not in TARGET_COLUMNS:
@@ -39,8 +44,9 @@ class ForecastSettings:
             raise ValueError("horizon_days must be at least 1")
         if not 0 < self.interval_width < 1:
             raise ValueError("interval_width must lie between 0 and 1")
-        if self.changepoint_prior_scale <= 0:
-            raise ValueError("changepoint_prior_scale must be positive")
+        for name in ("changepoint_prior_scale", "seasonality_prior_scale", "max_steps"):
+            if getattr(self, name) <= 0:
+                raise ValueError(f"{name} must be positive")
 
     @property
     def target_column(self) -> str:

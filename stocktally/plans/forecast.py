@@ -1,4 +1,4 @@
-"""The forecast job: from sales to stored models, a forecast table and one CSV output per vendor."""
+"""The forecast job: from sales to stored models, a forecast table, a ranking and one CSV output per vendor."""
 
 from __future__ import annotations
 
@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
 from stocktally.forecasting.model import fit_models, predict, predict_ahead
-from stocktally.forecasting.outlook import FORECAST_COLUMNS, with_actuals
-from stocktally.forecasting.series import calendar, day_counts, long_series, spread_by_vendor, vendor_days
+from stocktally.forecasting.outlook import FORECAST_COLUMNS, coming_totals, with_actuals
+from stocktally.forecasting.series import History, calendar, day_counts, long_series, spread_by_vendor
 from stocktally.forecasting.settings import DEFAULT_FORECAST, MIN_HISTORY_DAYS, ForecastSettings
 from stocktally.functions.dates import day_text
 from stocktally.operators.ranking import TOP_COUNT
 from stocktally.sources.csv_export import read_csv, write_csv_partitions
 from stocktally.sources.files import Location
-from stocktally.sources.scratch import materialize
 from stocktally.sources.tables import schema_of
 from stocktally.sources.warehouse import Warehouse, empty_frame
 
@@ -39,12 +38,18 @@ _CSV_SCHEMA = schema_of(
 
 @dataclass(frozen=True)
 class ForecastRun:
-    """What one run stored: its forecasts with ``ds`` as text, its models, and the vendors it had to skip."""
+    """What one run stored: its forecasts with ``ds`` as text, ranking and models, and the vendors it skipped."""
 
     forecasts: DataFrame
+    ranking: DataFrame
     models: DataFrame
     skipped: DataFrame
 
+    @property
+    def unconverged(self) -> DataFrame:
+        """The vendors whose fit had not settled when its steps ran out."""
+        return self.models.where(~F.col("converged")).select("vendor_no", "vendor_name", "converged")
+
 
 def run_forecast(
     sales: DataFrame,
@@ -59,12 +64,13 @@ def run_forecast(
     """Forecast the ``vendor_count`` largest vendors, or all of them if it is None.
 
     A vendor with too short a history is not replaced by the next one but listed, with its number of
-    days, in ``<table>_skipped``. The models go to ``<table>_models``. A run without any forecast leaves
-    the earlier forecasts and models in place. CSV outputs of other vendors and targets always stay.
+    days, in ``<table>_skipped``. The models go to ``<table>_models``, with a warning if any has not
+    converged, and the ranking of all the vendors to ``<table>_ranking_<target>``. A run without any forecast
+    leaves the earlier results in place. Other targets' rankings and other CSV outputs always stay.
     ``write_details`` adds ``<table>_details`` for charts, with each day's components and actual value.
     """
-    days = materialize(vendor_days(sales, vendor_count))
-    tally, too_short = Observation(), F.col("day_count") < MIN_HISTORY_DAYS
+    history = History.of(sales, vendor_count)
+    days, tally, too_short = history.days, Observation(), F.col("day_count") < MIN_HISTORY_DAYS
     vendors = day_counts(days).observe(
         tally, F.count_if(too_short).alias("skipped"), F.count_if(~too_short).alias("kept")
     )
@@ -73,19 +79,21 @@ def run_forecast(
 
     series = long_series(days)
     wanted_days = calendar(series, settings.horizon_days)
-    models = fit_models(long_series(spread_by_vendor(days)), settings)
+    models = fit_models(long_series(spread_by_vendor(days)), settings, strict=False)
     if not tally.get["kept"]:
         log.warning("no vendor has enough history; %s is unchanged", table)
-        return ForecastRun(_published(predict(models, wanted_days, settings)).limit(0), models.limit(0), skipped)
+        nothing = _published(predict(models, wanted_days, settings)).limit(0)
+        return ForecastRun(nothing, _ranking(nothing, history, settings), models.limit(0), skipped)
 
-    models = destination.replace(f"{table}_models", models)
+    models = _store_models(models, destination, f"{table}_models")
     predicted = predict(models, wanted_days, settings)
     forecasts = destination.replace(table, _published(predicted))
+    ranking = destination.replace(f"{table}_ranking_{settings.target}", _ranking(forecasts, history, settings))
     if write_csv:
         write_forecast_files(forecasts, destination.folder(CSV_FOLDER))
     if write_details:
         destination.replace(f"{table}_details", with_actuals(predicted, series, settings))
-    return ForecastRun(forecasts, models, skipped)
+    return ForecastRun(forecasts, ranking, models, skipped)
 
 
 def extend_forecast(
@@ -96,6 +104,19 @@ def extend_forecast(
     return destination.replace(f"{table}_ahead", _published(ahead))
 
 
+def _store_models(models: DataFrame, destination: Warehouse, table: str) -> DataFrame:
+    fits = Observation()
+    stored = destination.replace(table, models.observe(fits, F.count_if(~F.col("converged")).alias("unconverged")))
+    if unconverged := fits.get["unconverged"]:
+        log.warning("%d fits have not converged; see the column converged of %s", unconverged, table)
+    return stored
+
+
+def _ranking(forecasts: DataFrame, history: History, settings: ForecastSettings) -> DataFrame:
+    totals = coming_totals(forecasts, history.latest_day)
+    return totals.select(F.lit(settings.target).alias("target"), "rank_no", *totals.drop("rank_no").columns)
+
+
 def _published(predicted: DataFrame) -> DataFrame:
     return predicted.select(*FORECAST_COLUMNS).withColumn("ds", day_text("ds"))
 

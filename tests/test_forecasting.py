@@ -9,15 +9,16 @@ import pandas as pd
 import pytest
 from hypothesis import strategies as st
 from pandas.tseries.holiday import USFederalHolidayCalendar
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stocktally.forecasting import queries
 from stocktally.forecasting.features import holiday_table
 from stocktally.forecasting.holidays import US_HOLIDAYS, FixedDate
-from stocktally.forecasting.model import predict_ahead
-from stocktally.forecasting.outlook import FORECAST_COLUMNS, coming_totals, forecast
+from stocktally.forecasting.model import fit_models, predict_ahead
+from stocktally.forecasting.outlook import FORECAST_COLUMNS, backtest, coming_totals, forecast
 from stocktally.forecasting.posterior import Posterior, hinge_basis
-from stocktally.forecasting.series import long_series, vendor_days
+from stocktally.forecasting.series import History, long_series, vendor_days
 from stocktally.forecasting.settings import ADDITIVE, MULTIPLICATIVE, SEASONALITY_MODES, ForecastSettings
 from stocktally.plans.forecast import CSV_FOLDER, FORECAST_TABLE, forecast_file_index, run_forecast
 from stocktally.sources.tables import SALES, read_source
@@ -225,7 +226,7 @@ def test_summary_adds_the_forecast_after_the_last_sale_of_anyone(spark, filled_d
 def test_a_vendor_that_stopped_early_has_fewer_coming_days(spark):
     rows = [sale for early in (0, 10, 90) for sale in daily_sales(early, [5] * 20, START - timedelta(early))]
     sales = frame(spark, SALES, rows)
-    totals = coming_totals(forecast(long_series(vendor_days(sales))), sales)
+    totals = coming_totals(forecast(long_series(vendor_days(sales))), History.of(sales).latest_day)
     assert_same_rows(totals.select("vendor_no", "days_counted"), [(0, 90), (10, 80)])
 
 
@@ -259,6 +260,7 @@ def test_long_histories_are_forecast_well_on_held_out_days(spark, sample_dir):
         queries.forecast_components,
         queries.forecast_vs_actual,
         queries.forecast_summary,
+        queries.forecast_ranking,
         queries.forecast_backtest,
     ],
 )
@@ -307,6 +309,50 @@ def test_a_run_replaces_only_its_own_outputs(spark, warehouse):
         "2_SalesDollars_forecast.csv": 16,
     }
     assert warehouse.read(FORECAST_TABLE).count() == 18
+    for target in ("SalesDollars", "SalesQuantity"):
+        ranking = warehouse.read(f"{FORECAST_TABLE}_ranking_{target}")
+        assert rows_of(ranking.select("target", "rank_no", "vendor_no")) == [(target, 1, 1)]
+
+
+def test_every_forecast_vendor_is_ranked_and_ties_go_to_the_smaller_id(spark, warehouse):
+    rows = [sale for vendor in range(16) for sale in daily_sales(vendor, [100 - vendor // 2] * 14)]
+    ranking = run_forecast(frame(spark, SALES, rows), warehouse, vendor_count=15, write_csv=False).ranking
+    assert_same_rows(ranking.select("rank_no", "vendor_no"), enumerate(range(15), start=1))
+    assert dict(ranking.dtypes)["rank_no"] == "int"
+
+
+def test_the_rankings_cover_all_vendors_and_agree_with_the_summary(spark, awkward_dir):
+    extents = defined(awkward_dir, "series_extent").to_pandas().dropna().query("days_behind < 90")
+    ranked = queries.forecast_ranking(spark, awkward_dir).toPandas()
+    assert set(ranked.target) == {"SalesDollars", "SalesQuantity"}
+    for _, ranking in ranked.sort_values(["forecast_total", "vendor_no"], ascending=[False, True]).groupby("target"):
+        assert list(ranking.rank_no) == list(range(1, len(extents) + 1))
+        expected = zip(extents.vendor_no, extents.vendor_name, 90 - extents.days_behind, strict=True)
+        assert_same_rows(ranking[["vendor_no", "vendor_name", "days_counted"]].values, expected)
+    largest = queries.forecast_summary(spark, awkward_dir).toPandas()
+    both = largest.merge(ranked[ranked.target == "SalesDollars"], "left", "vendor_no")
+    np.testing.assert_allclose(both.forecast_total, both.forecast_dollars)
+
+
+def test_a_fit_that_is_cut_short_is_reported_or_fails(spark, warehouse, caplog):
+    sales = frame(spark, SALES, daily_sales(7, np.random.default_rng(5).gamma(3, 50, 200).tolist()))
+    hurried = ForecastSettings(max_steps=1)
+    assert rows_of(run_forecast(sales, warehouse, hurried, write_csv=False).unconverged) == [(7, "V7", False)]
+    assert "1 fits have not converged" in caplog.text
+    with pytest.raises(PySparkException, match="vendor 7 has not converged"):
+        fit_models(vendor_days(sales), hurried).collect()
+
+
+def test_a_tighter_seasonal_prior_helps_short_histories(spark):
+    rng = np.random.default_rng(6)
+    rows = [sale for vendor in range(12) for sale in daily_sales(vendor, rng.gamma(3, 50, 60 + 90).tolist())]
+    series = vendor_days(frame(spark, SALES, rows))
+    usual, tight = (
+        backtest(series, settings).toPandas().mean()
+        for settings in (ForecastSettings(), ForecastSettings(seasonality_prior_scale=0.01))
+    )
+    assert tight.model_mae < min(0.5 * usual.model_mae, 1.3 * tight.baseline_mae)
+    assert tight.coverage > max(usual.coverage, 0.85)
 
 
 def test_outputs_of_both_targets_are_listed(spark, awkward_dir):
@@ -328,6 +374,7 @@ def test_outputs_of_both_targets_are_listed(spark, awkward_dir):
         {"horizon_days": 0},
         {"interval_width": 95},
         {"changepoint_prior_scale": 0},
+        {"seasonality_prior_scale": 0},
     ],
 )
 def test_impossible_settings_are_refused(choice):
