@@ -47,15 +47,16 @@ def store_predictions(
 ) -> DataFrame:
     """Apply a model saved in ``trained`` to a summary; store the results per product, and return those per vendor.
 
-    Without a name, this takes the model with the lowest held-out MAE. If the last training had no rows,
-    the predictions are null: models that an earlier one left behind are not used.
+    Without a name, this takes the model with the lowest held-out RMSE, since a vendor's total depends most on
+    its large products. If the last training had no rows, the predictions are null: models that an earlier one
+    left behind are not used.
     """
     candidates = trained.read(METRICS_TABLE).where(F.col("train_rows") > 0)
     if model_name is not None:
         if model_name not in ESTIMATORS:
             raise ValueError(f"model_name must be one of {list(ESTIMATORS)}, not {model_name!r}")
         candidates = candidates.where(F.col("model_name") == model_name)
-    if best := candidates.orderBy("mae", "model_name").first():
+    if best := candidates.orderBy("rmse", "model_name").first():
         model_name, model = best.model_name, PipelineModel.load(model_path(trained, best.model_name))
     else:
         log.warning("the last training in %s had no rows, so all predictions are null", trained.root)

@@ -11,17 +11,32 @@ from stocktally.prediction.regression import LABEL, is_held_out, with_finite_fea
 from stocktally.summary.build import PRODUCT_KEY
 
 
+def product_totals(summary: DataFrame) -> DataFrame:
+    """A summary with one row per vendor and brand, whose whole purchases stand beside its whole sales.
+
+    Each summary row has a part of the product's purchases, and the rows recur for every different listing of
+    the brand. The parts are added up under one listing, the cheapest.
+    """
+    listings = summary.groupBy(*PRODUCT_KEY, "actual_price", "volume").agg(
+        F.min("purchase_price").alias("purchase_price"),
+        *(F.sum(part).alias(part) for part in ("total_purchase_quantity", "total_purchase_dollars")),
+        *(F.max(whole).alias(whole) for whole in ("freight_cost", LABEL)),
+    )
+    cheapest = F.min(F.struct(*listings.drop(*PRODUCT_KEY).columns)).alias("cheapest")
+    return listings.groupBy(*PRODUCT_KEY).agg(cheapest).select(*PRODUCT_KEY, "cheapest.*")
+
+
 def product_expectations(summary: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Each vendor and brand's ``sales_dollars`` and ``predicted_dollars``; the latter is null without a model.
 
-    Every summary row of a product carries its whole sales, so their predictions are averaged, not added.
-    Only products that are ``held_out`` were unknown to the model.
+    The model sees the :func:`product_totals`, and is best trained on them too. Only products that are
+    ``held_out`` were unknown to it.
     """
-    return (
-        with_prediction(with_finite_features(summary), model)
-        .groupBy(*PRODUCT_KEY)
-        .agg(F.max(LABEL).alias("sales_dollars"), floor_at_zero(F.avg("prediction")).alias("predicted_dollars"))
-        .withColumn("held_out", is_held_out())
+    return with_prediction(with_finite_features(product_totals(summary)), model).select(
+        *PRODUCT_KEY,
+        F.col(LABEL).alias("sales_dollars"),
+        floor_at_zero("prediction").alias("predicted_dollars"),
+        is_held_out().alias("held_out"),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktally.plans.training import store_predictions, train_and_compare
 from stocktally.prediction import regression
+from stocktally.prediction.expectations import product_totals
 from stocktally.sources.scratch import materialize
 from stocktally.sources.warehouse import Warehouse
 from stocktally.summary.build import summary_of
@@ -33,7 +34,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_vendor_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's sales beside what the most accurate saved model predicts from its purchasing figures."""
-    examples, warehouse = _examples(spark, data_dir), Warehouse.temporary(spark)
+    examples, warehouse = materialize(product_totals(summary_of(spark, data_dir))), Warehouse.temporary(spark)
     train_and_compare(examples, warehouse)
     return store_predictions(examples, warehouse, warehouse)
 

@@ -28,8 +28,6 @@ EXAMPLE_COLUMNS = ("vendor_number", "brand", *FEATURES, LABEL)
 HELD_OUT_EVERY = 5
 ROWS_PER_TASK = 250_000
 MIN_TASKS = 4
-# A bootstrap sample of fewer rows can come out empty, and its tree would then predict 0.
-MIN_BOOTSTRAP_ROWS = 30
 SEED = 20_240_101
 
 LINEAR, RANDOM_FOREST, BOOSTED_TREES = "linear", "random_forest", "boosted_trees"
@@ -62,6 +60,7 @@ class Split:
     training: DataFrame
     held_out: DataFrame
     training_rows: int
+    label_range: tuple[float | None, float | None]
 
     @classmethod
     def of(cls, summary: DataFrame) -> Split:
@@ -72,9 +71,11 @@ class Split:
         """
         summary = with_finite_features(summary)
         training = summary.where(~is_held_out()).select(*FEATURES, LABEL)
-        count = training.count()
+        label = F.col(LABEL).cast("double")
+        count, lowest, highest = training.agg(F.count("*"), F.min(label), F.max(label)).first()
         laid_out = training.repartition(max(math.ceil(count / ROWS_PER_TASK), MIN_TASKS), *training.columns)
-        return cls(laid_out.sortWithinPartitions(*training.columns), summary.where(is_held_out()), count)
+        laid_out = laid_out.sortWithinPartitions(*training.columns)
+        return cls(laid_out, summary.where(is_held_out()), count, (lowest, highest))
 
 
 def train(split: Split, model_name: str) -> PipelineModel:
@@ -82,15 +83,15 @@ def train(split: Split, model_name: str) -> PipelineModel:
 
     The result adds a ``prediction`` in dollars to summary rows. Inside it, trees learn the signed square
     root of sales, because on plain dollars a few freak products would decide most of their splits.
+    Their predictions are kept within the range of the training labels.
     """
     label, estimator = F.col(LABEL).cast("double"), ESTIMATORS[model_name]()
     stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="features"), estimator]
     if model_name != LINEAR:
         label = F.signum(label) * F.sqrt(F.abs(label))
         estimator.setPredictionCol("root")
-        stages.append(SQLTransformer(statement="SELECT *, round(root * abs(root), 2) AS prediction FROM __THIS__"))
-    if model_name == RANDOM_FOREST:
-        estimator.setBootstrap(split.training_rows >= MIN_BOOTSTRAP_ROWS)
+        dollars = "least(greatest(round(root * abs(root), 2), {!r}D), {!r}D)".format(*split.label_range)
+        stages.append(SQLTransformer(statement=f"SELECT *, {dollars} AS prediction FROM __THIS__"))
     return Pipeline(stages=stages).fit(split.training.withColumn("label", label))
 
 

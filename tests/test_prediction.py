@@ -15,6 +15,7 @@ from stocktally.plans.training import (
     train_and_compare,
 )
 from stocktally.prediction import queries
+from stocktally.prediction.expectations import product_totals
 from stocktally.prediction.regression import (
     BOOSTED_TREES,
     FEATURES,
@@ -27,8 +28,8 @@ from stocktally.prediction.regression import (
 )
 from stocktally.sources.scratch import materialize
 from stocktally.sources.warehouse import Warehouse
-from stocktally.summary.build import PRODUCT_KEY, SUMMARY_TABLE, summary_of
-from tests.support import assert_same_rows, defined
+from stocktally.summary.build import PRODUCT_KEY, SUMMARY_TABLE, summary_of, vendor_summary
+from tests.support import assert_same_rows, defined, sources
 
 QUERIES = {
     LINEAR: queries.predict_linear,
@@ -110,23 +111,37 @@ def test_metrics_describe_the_saved_models(summary, predictions, trained):
     assert with_prediction(summary, PipelineModel.load(model_path(trained, LINEAR))).count() == summary.count()
 
 
-def test_vendor_predictions_count_each_product_once(summary, trained, warehouse):
-    rows = least_squares(summary.toPandas())
-    products = rows.groupby(list(PRODUCT_KEY)).agg(sales=(LABEL, "max"), predicted=("prediction", "mean"))
-    assert len(products) < len(rows)
-    expected = []
-    for vendor, own in products.groupby("vendor_number"):
-        sales, predicted = own.sales.sum(), own.predicted.clip(lower=0).sum()
-        gap = float(sales) - predicted
-        expected.append((vendor, len(own), sales, predicted, gap, 100 * gap / predicted if predicted else None, LINEAR))
-    assert_same_rows(store_predictions(summary, trained, warehouse, LINEAR), expected, rel=1e-7, absolute=1e-6)
+def test_vendors_that_sell_alike_show_no_gap_however_their_purchases_are_spelt(spark, warehouse):
+    purchases, sales, prices = [], [], []
+    for brand in range(60):
+        key = {"vendor_number": brand % 3, "vendor_no": brand % 3, "brand": brand}
+        # Vendor 1 buys under two spellings, vendor 2 is listed twice, and one held-out product dwarfs the rest.
+        dollars, spellings = 500_000 if brand == 0 else 100 + 8 * brand, 2 if brand % 3 == 1 else 1
+        line = {"purchase_price": 2, "quantity": dollars // (2 * spellings), "dollars": dollars // spellings}
+        purchases += [key | line | {"vendor_name": "V" + " " * padding} for padding in range(spellings)]
+        prices += [key | {"price": 3 + listing} for listing in range(2 if brand % 3 == 2 else 1)]
+        sales.append(key | {"sales_dollars": dollars * 1.5})
+    rows = materialize(vendor_summary(sources(spark, sales, purchases, prices)))
+    train_and_compare(materialize(product_totals(rows)), warehouse)
+
+    found = store_predictions(rows, warehouse, warehouse)
+    found = found.select("vendor_number", "product_count", "gap_pct", "model_name")
+    assert_same_rows(found, [(vendor, 20, 0.0, LINEAR) for vendor in range(3)], absolute=1e-3)
+
+
+def test_vendor_predictions_count_each_products_sales_once(summary, trained, warehouse):
+    products = summary.toPandas().groupby(list(PRODUCT_KEY))[LABEL].max().groupby("vendor_number")
+    found = store_predictions(summary, trained, warehouse, LINEAR).toPandas()
+    expected = [(vendor, len(sales), sales.sum()) for vendor, sales in products]
+    assert_same_rows(found[["vendor_number", "product_count", "sales_dollars"]].values, expected)
+    np.testing.assert_allclose(found.gap_dollars, found.sales_dollars.astype(float) - found.predicted_dollars)
 
 
 def test_the_most_accurate_saved_model_predicts_for_a_later_summary(summary, trained, warehouse):
     later = summary.withColumns({"brand": -F.col("brand"), "volume": F.lit(math.inf)})
     store_predictions(later, trained, warehouse)
     products = warehouse.read(PRODUCT_PREDICTIONS_TABLE).toPandas()
-    best = min(trained.read(METRICS_TABLE).collect(), key=lambda row: row.mae)
+    best = min(trained.read(METRICS_TABLE).collect(), key=lambda row: row.rmse)
     assert set(products.model_name) == {best.model_name}
     assert len(products) == later.select(*PRODUCT_KEY).distinct().count()
     assert np.isfinite(products.predicted_dollars).all()
@@ -147,6 +162,13 @@ def test_metrics_are_null_without_one_side_of_the_split(summary, warehouse, kept
     assert_same_rows(metrics.select("model_name", "mae", "rmse", "r2"), [(name, None, None, None) for name in QUERIES])
 
 
+def test_a_forest_of_few_rows_is_bootstrapped_too_and_stays_within_their_labels(summary):
+    split = Split.of(materialize(summary.where("brand % 5 = 1").limit(3).withColumn(LABEL, 900 + F.col("brand") % 7)))
+    model = train(split, RANDOM_FOREST)
+    assert model.stages[1].getBootstrap()
+    assert with_prediction(summary, model).where(~F.col("prediction").between(*split.label_range)).isEmpty()
+
+
 def test_one_training_row_and_one_held_out_label(summary, warehouse):
     rows = summary.where("brand % 5 = 0").limit(1).union(summary.where("brand % 5 = 1").limit(1))
     rows = materialize(rows.withColumn(LABEL, (F.col("brand") % 5) * 7))
