@@ -44,8 +44,10 @@ def totals_after(table: KeyedTable, last_batch_id: str) -> DataFrame:
 
 
 def _added_to(stored: DataFrame, new: DataFrame) -> DataFrame:
-    first_day, last_day = new.agg(F.min("ds"), F.max("ds")).first()
-    old = stored.where(F.col("ds").between(F.lit(first_day), F.lit(last_day)) | F.col("ds").isNull())
+    # Days travel as numbers, because an offset can move one beyond the years that Python's dates have.
+    span = new.agg(F.unix_date(F.min("ds")), F.unix_date(F.max("ds"))).first()
+    first_day, last_day = (F.date_from_unix_date(F.lit(day)) for day in span)
+    old = stored.where(F.col("ds").between(first_day, last_day) | F.col("ds").isNull())
 
     def total(name: str) -> Column:
         return F.coalesce(old[name] + new[name], old[name], new[name])

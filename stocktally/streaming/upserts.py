@@ -7,7 +7,7 @@ Writing totals rather than increments is what makes a repeated batch harmless.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,6 +23,9 @@ from stocktally.streaming.runtime import CATCH_UP, StreamOptions, start
 from stocktally.summary.build import SALES_TOTALS, SUMMARY_COLUMNS, clean_summary, raw_summary, with_measures
 from stocktally.summary.totals import sales_by_product
 
+PRODUCT_BUCKETS = 4096
+_SUMMARY_KEY = ("_bucket", "_row_id")
+
 
 def keep_daily_totals(sales: DataFrame, table: KeyedTable, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Keep sales per vendor, name and day current from a stream of sales, however late a sale arrives."""
@@ -42,13 +45,15 @@ def keep_summary(sources: Sources, table: KeyedTable, options: StreamOptions = C
 
     A new table starts as the summary without sales. Summary rows have no natural key, so each gets a
     ``_row_id``. ``_sold_as`` keeps the vendor id from before a missing one became 0, which stops such
-    a row from taking the sales of a real vendor 0.
+    a row from taking the sales of a real vendor 0. Files are laid out by ``_bucket``, a hash of the product.
     """
     if not table.exists():
         no_sales = empty_frame(table.spark, sources.sales.schema)
         raw = raw_summary(Sources(no_sales, sources.purchases, sources.prices, sources.invoices))
-        tagged = raw.withColumns({"_row_id": F.monotonically_increasing_id(), "_sold_as": F.col("vendor_number")})
-        table.upsert(clean_summary(tagged).select(*SUMMARY_COLUMNS, "_row_id", "_sold_as"), ["_row_id"])
+        tagged = raw.withColumn("_sold_as", F.col("vendor_number")).withColumn("_bucket", _bucket())
+        laid_out = tagged.repartitionByRange("_bucket", F.xxhash64(*raw.columns))
+        numbered = laid_out.withColumn("_row_id", F.monotonically_increasing_id())
+        table.upsert(clean_summary(numbered).select(*SUMMARY_COLUMNS, *_SUMMARY_KEY, "_sold_as"), _SUMMARY_KEY)
 
     def update_rows(changed: DataFrame, _: int) -> None:
         totals = changed.select(
@@ -57,11 +62,21 @@ def keep_summary(sources: Sources, table: KeyedTable, options: StreamOptions = C
         try:
             # The state only advances if the whole batch is read, which a join to an empty summary would skip.
             if totals.count():
-                products = table.read_snapshot().drop(*SALES_TOTALS)
+                products = rows_near(table, totals).drop(*SALES_TOTALS)
                 affected = splittable_join(products, totals, ["_sold_as", "brand"], "inner")
-                table.upsert(with_measures(affected), ["_row_id"])
+                table.upsert(with_measures(affected), _SUMMARY_KEY)
         finally:
             totals.unpersist()
 
     identified = sources.sales.where(F.col("vendor_no").isNotNull() & F.col("brand").isNotNull())
     return start(sales_by_product(identified), update_rows, table.path, options)
+
+
+def rows_near(summary: KeyedTable, products: DataFrame) -> DataFrame:
+    """The stored summary rows in the buckets of some products. The scan skips the files and pages of all others."""
+    buckets = [bucket for (bucket,) in products.select(_bucket()).distinct().collect()]
+    return summary.read_snapshot().where(f"_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash("_sold_as", "brand"), F.lit(PRODUCT_BUCKETS))

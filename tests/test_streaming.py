@@ -8,7 +8,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from stocktally.forecasting.series import daily_totals
 from stocktally.session import session_settings
 from stocktally.sources.keyed_table import KeyedTable
 from stocktally.sources.tables import INVOICES, PURCHASES, SALES, read_source, read_sources
@@ -16,7 +18,7 @@ from stocktally.sources.warehouse import Warehouse
 from stocktally.streaming.csv_files import keep_loading_sales
 from stocktally.streaming.merge import merge_daily_sales, totals_after
 from stocktally.streaming.runtime import StreamOptions, source_stream
-from stocktally.streaming.upserts import keep_billing_states, keep_daily_totals, keep_summary
+from stocktally.streaming.upserts import keep_billing_states, keep_daily_totals, keep_summary, rows_near
 from stocktally.summary.build import SUMMARY_TABLE
 from tests.support import assert_same_rows, assert_same_table, defined, frame
 
@@ -97,6 +99,18 @@ def test_summary_equals_that_of_the_sales_so_far(spark, awkward_dir, tmp_path, d
     assert_same_table(table.read(), defined(awkward_dir, SUMMARY_TABLE))
 
 
+def test_a_batch_of_one_product_reads_only_part_of_the_summary(spark, sample_dir, warehouse, deliver, options):
+    table = warehouse.keyed("summary")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        keep_summary(replace(read_sources(spark, sample_dir), sales=deliver(SALES)), table, options).awaitTermination()
+    product = table.read_snapshot().select("_sold_as", "brand").dropna().orderBy("brand", "_sold_as").limit(1)
+    near = rows_near(table, product)
+
+    assert product.first().brand in {row.brand for row in near.collect()}
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < table.read().count() / 4
+
+
 def test_a_stream_with_an_interval_keeps_running_and_leaves_the_session_as_it_was(spark, warehouse, deliver, options):
     settings = spark.conf.getAll
     stream = keep_daily_totals(deliver(SALES), warehouse.keyed("daily"), replace(options, interval="1 second"))
@@ -160,6 +174,16 @@ def test_merged_batches_add_up_to_the_daily_totals(spark, awkward_dir, warehouse
     assert_same_table(totals_after(table, "2").drop("merge_action"), defined(awkward_dir, "daily_vendor_sales"))
 
 
+def test_merge_takes_days_that_an_offset_moves_past_the_ends_of_the_calendar(spark, warehouse):
+    days = ["0001-01-01T00:00:00+01:00", "2024-01-01", "9999-12-31T23:30-01:00"]
+    sales = frame(spark, SALES, [{"vendor_no": 1, "sales_date": day, "sales_quantity": 1} for day in days])
+    table, as_number = warehouse.keyed("daily"), {"ds": F.unix_date("ds")}
+    for batch_id in ("first", "second"):
+        merge_daily_sales(table, sales, batch_id)
+    merged = totals_after(table, "second").drop("merge_action")
+    assert_same_rows(merged.withColumns(as_number), daily_totals(sales.union(sales)).withColumns(as_number))
+
+
 def test_merge_tells_what_the_last_batch_did(spark, warehouse):
     def batch(*rows):
         sales = [{"vendor_no": vendor, "sales_date": day, "sales_quantity": units} for vendor, day, units in rows]
