@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -12,15 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktally.catalog import named_queries
-from stocktally.forecasting.outlook import coming_totals
 from stocktally.forecasting.settings import DEFAULT_FORECAST, SEASONALITY_MODES, TARGET_COLUMNS, ForecastSettings
 from stocktally.ingest.declared import Naming
 from stocktally.operators.ranking import TOP_COUNT
 from stocktally.planning.orders import DEFAULT_POLICY, OrderPolicy, plan_purchases
 from stocktally.plans import forecast, load, profile, refresh, report, summary, training
+from stocktally.prediction.expectations import product_totals
 from stocktally.prediction.regression import ESTIMATORS
 from stocktally.profiling.tables import row_counts
-from stocktally.profiling.vendors import vendor_trail
 from stocktally.session import build_session
 from stocktally.sources.files import literal_path
 from stocktally.sources.tables import (
@@ -32,6 +32,7 @@ from stocktally.sources.tables import (
     Sources,
     read_source,
     read_sources,
+    read_supply,
 )
 from stocktally.sources.warehouse import Warehouse
 from stocktally.streaming import csv_files, merge, upserts
@@ -53,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _load(args: Namespace, warehouse: Warehouse) -> DataFrame:
     """Load every CSV file of a folder into a table named after it, inferring the types."""
-    return load.load_folder(args.exports, warehouse)
+    return load.load_folder(args.exports, warehouse, _naming(args))
 
 
 def _build(args: Namespace, warehouse: Warehouse) -> DataFrame:
@@ -67,8 +68,9 @@ def _refresh(args: Namespace, warehouse: Warehouse) -> DataFrame:
 
 
 def _summary(args: Namespace, warehouse: Warehouse) -> DataFrame:
-    """Build the vendor and product summary from the four source tables."""
-    return summary.store_summary(read_sources(warehouse.spark, warehouse.root), _destination(args, warehouse)).rows
+    """Build the vendor and product summary from the four source tables, however they were loaded."""
+    table_names = Naming(dict(args.table_name)).export_names
+    return summary.summarise_tables(warehouse, _destination(args, warehouse), table_names).rows
 
 
 def _publish(args: Namespace, warehouse: Warehouse) -> DataFrame:
@@ -83,9 +85,9 @@ def _tables(_: Namespace, warehouse: Warehouse) -> DataFrame:
 
 
 def _vendor(args: Namespace, warehouse: Warehouse) -> DataFrame:
-    """Store one vendor's rows from all four source tables, and count them by table."""
-    trail = vendor_trail(read_sources(warehouse.spark, warehouse.root), args.number)
-    return _destination(args, warehouse).replace(f"vendor_{args.number}", trail).groupBy("source_table").count()
+    """Store one vendor's rows from all four source tables, and their roll-ups."""
+    sources = read_sources(warehouse.spark, warehouse.root)
+    return profile.store_vendor(sources, args.number, _destination(args, warehouse))
 
 
 def _overview(args: Namespace, warehouse: Warehouse) -> DataFrame:
@@ -111,7 +113,8 @@ def _export(args: Namespace, warehouse: Warehouse) -> DataFrame:
 
 def _train(args: Namespace, warehouse: Warehouse) -> DataFrame:
     """Train, save and compare the models of product sales."""
-    return training.train_and_compare(warehouse.read(args.summary_table), _destination(args, warehouse))
+    rows = warehouse.read(args.summary_table)
+    return training.train_and_compare(product_totals(rows) if args.per_product else rows, _destination(args, warehouse))
 
 
 def _predict(args: Namespace, warehouse: Warehouse) -> DataFrame:
@@ -121,10 +124,9 @@ def _predict(args: Namespace, warehouse: Warehouse) -> DataFrame:
 
 
 def _forecast(args: Namespace, warehouse: Warehouse) -> DataFrame:
-    """Forecast vendors' daily sales, list those that were skipped and rank the others by their forecast."""
-    sales = read_source(warehouse.spark, warehouse.root, SALES)
+    """Forecast vendors' daily sales, list those that were skipped or did not converge, and rank the forecasts."""
     run = forecast.run_forecast(
-        sales,
+        read_source(warehouse.spark, warehouse.root, SALES),
         _destination(args, warehouse),
         _forecast_settings(args),
         args.vendors,
@@ -132,9 +134,10 @@ def _forecast(args: Namespace, warehouse: Warehouse) -> DataFrame:
         write_csv=args.csv,
         write_details=args.details,
     )
-    if not run.skipped.isEmpty():
-        run.skipped.show(args.show)
-    return coming_totals(run.forecasts, sales, args.show)
+    for exceptions in (run.skipped, run.unconverged):
+        if not exceptions.isEmpty():
+            exceptions.show(args.show)
+    return run.ranking.orderBy("rank_no")
 
 
 def _extend(args: Namespace, warehouse: Warehouse) -> DataFrame:
@@ -145,8 +148,9 @@ def _extend(args: Namespace, warehouse: Warehouse) -> DataFrame:
 
 def _plan(args: Namespace, warehouse: Warehouse) -> DataFrame:
     """Recommend how much of each product to order."""
-    policy = OrderPolicy(args.horizon, args.service_level, args.carrying_rate)
-    plan = plan_purchases(read_sources(warehouse.spark, warehouse.root), policy, args.as_of)
+    policy = OrderPolicy(args.horizon, args.half_life, args.service_level, args.carrying_rate)
+    sources, supply = read_sources(warehouse.spark, warehouse.root), read_supply(warehouse.spark, warehouse.root)
+    plan = plan_purchases(sources, policy, args.as_of, supply)
     return _destination(args, warehouse).replace("purchase_plan", plan).orderBy(F.desc("goods_cost"))
 
 
@@ -185,7 +189,10 @@ def _stream_invoices(args: Namespace, warehouse: Warehouse) -> None:
 
 def _query(args: Namespace, warehouse: Warehouse) -> DataFrame:
     """Run a ready-made query on the source tables; with a destination, store its result under its name."""
-    result = named_queries()[args.name](warehouse.spark, warehouse.root)
+    query, day = named_queries()[args.name], {"as_of": args.as_of} if args.as_of else {}
+    if not set(day) <= set(inspect.signature(query).parameters):
+        raise SystemExit(f"{args.name} does not take --as-of")
+    result = query(warehouse.spark, warehouse.root, **day)
     return _destination(args, warehouse).replace(args.name, result) if args.destination else result
 
 
@@ -203,7 +210,7 @@ def _naming(args: Namespace) -> Naming:
 
 
 def _forecast_settings(args: Namespace) -> ForecastSettings:
-    return ForecastSettings(args.target, args.seasonality, args.horizon)
+    return ForecastSettings(args.target, args.seasonality, args.horizon, seasonality_prior_scale=args.seasonal_prior)
 
 
 def _stream_options(args: Namespace) -> StreamOptions:
@@ -227,17 +234,31 @@ _OPTIONS = {
         "metavar": ("TABLE", "NAME"),
         "help": "read a source table from NAME.csv",
     },
+    "--table-name": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("TABLE", "NAME"),
+        "help": "read a source table from the stored table NAME",
+    },
+    "--per-product": {"action": "store_true", "help": "train on one row per product, which is what predict scores"},
     "--snake-case-headers": {"action": "store_true", "help": "read a header like VendorNumber as vendor_number"},
     "--model": {"choices": list(ESTIMATORS), "help": "the saved model to use, if not the most accurate"},
     "--vendors": {"type": _vendor_count, "default": TOP_COUNT, "help": "how many of the largest vendors, or 'all'"},
     "--horizon": {"type": int, "default": DEFAULT_FORECAST.horizon_days, "help": "days to look ahead"},
     "--target": {"choices": list(TARGET_COLUMNS), "default": DEFAULT_FORECAST.target},
     "--seasonality": {"choices": SEASONALITY_MODES, "default": DEFAULT_FORECAST.seasonality_mode},
+    "--seasonal-prior": {
+        "type": float,
+        "default": DEFAULT_FORECAST.seasonality_prior_scale,
+        "help": "how large seasonal effects may be; try 0.01 for vendors with short histories",
+    },
     "--csv": {"action": argparse.BooleanOptionalAction, "default": True, "help": "write one CSV output per vendor"},
     "--details": {"action": "store_true", "help": "also store each day's components and actual value, for charts"},
     "--service-level": {"type": float, "default": DEFAULT_POLICY.service_level},
     "--carrying-rate": {"type": float, "default": DEFAULT_POLICY.carrying_rate},
-    "--as-of": {"type": date.fromisoformat, "help": "the day to plan from, if not that of the last sale"},
+    "--half-life": {"type": float, "default": DEFAULT_POLICY.half_life_days, "help": "days until a sale counts half"},
+    "--as-of": {"type": date.fromisoformat, "help": "the day on which the books stand; later rows are ignored"},
     "--sales": {"required": True, "help": "a folder of Parquet files of sales"},
     "--purchases": {"required": True, "help": "a folder of Parquet files of purchase lines"},
     "--invoices": {"required": True, "help": "a folder of Parquet files of invoices"},
@@ -248,7 +269,7 @@ _OPTIONS = {
 }
 _ON_SUMMARY = ("--summary-table", "--destination")
 _NAMED_EXPORTS = ("--exports", "--export-name", "--snake-case-headers")
-_FORECASTING = ("--vendors", "--horizon", "--target", "--seasonality")
+_FORECASTING = ("--vendors", "--horizon", "--target", "--seasonality", "--seasonal-prior")
 _FORECAST_OUTPUTS = ("--csv", "--details", "--table", "--destination")
 _STREAMING = ("--interval", "--files-per-batch", "--state-partitions")
 
@@ -270,10 +291,10 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(run=run, **defaults)
         return command
 
-    add("load", _load, "--exports")
+    add("load", _load, *_NAMED_EXPORTS)
     add("build", _build, *_NAMED_EXPORTS)
     add("refresh", _refresh, *_NAMED_EXPORTS, *_FORECASTING)
-    add("summary", _summary, "--destination")
+    add("summary", _summary, "--table-name", "--destination")
     add("publish", _publish, *_ON_SUMMARY)
     add("tables", _tables)
     add("vendor", _vendor, "--destination").add_argument("number", type=int)
@@ -281,11 +302,11 @@ def build_parser() -> ArgumentParser:
     add("profile", _profile, *_ON_SUMMARY)
     add("report", _report, *_ON_SUMMARY)
     add("export", _export, *_ON_SUMMARY)
-    add("train", _train, *_ON_SUMMARY)
+    add("train", _train, "--per-product", *_ON_SUMMARY)
     add("predict", _predict, "--model", *_ON_SUMMARY)
     add("forecast", _forecast, *_FORECASTING, *_FORECAST_OUTPUTS, table=forecast.FORECAST_TABLE)
     add("extend", _extend, "--horizon", "--table", "--destination", table=forecast.FORECAST_TABLE)
-    add("plan", _plan, "--horizon", "--service-level", "--carrying-rate", "--as-of", "--destination")
+    add("plan", _plan, "--horizon", "--half-life", "--service-level", "--carrying-rate", "--as-of", "--destination")
     add("merge", _merge, "--sales", "--batch-id", "--table", table="daily_vendor_sales")
     add("stream-csv", _stream_csv, "--exports", "--snake-case-headers", *_STREAMING)
     add("stream-daily", _stream_daily, "--sales", "--table", *_STREAMING, table="live_daily_vendor_sales")
@@ -294,7 +315,7 @@ def build_parser() -> ArgumentParser:
     add("sql", _sql).add_argument("statement")
 
     queries = named_queries()
-    query = add("query", _query, "--destination")
+    query = add("query", _query, "--as-of", "--destination")
     query.add_argument("name", choices=list(queries), metavar="name", help="one of the queries below")
     query.epilog = "queries:\n" + "\n".join(f"  {name:28} {function.__doc__}" for name, function in queries.items())
     return parser

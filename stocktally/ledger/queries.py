@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stocktally.ledger import accounts, orders, supply
+from stocktally.ledger.days import closing_day, product_days
+from stocktally.sources.scratch import materialize
+from stocktally.sources.tables import DELIVERIES, INVOICES, PRICES, PURCHASES, SALES, read_source, read_supply
 
-from stocktally.ledger import accounts, orders
-from stocktally.sources.tables import INVOICES, PRICES, PURCHASES, SALES, read_source
+# The day on which the year-end reports stand, unless they are given another.
+YEAR_END = date(2024, 12, 31)
 
 
 def invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +41,20 @@ def monthly_stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.stock_months(read_source(spark, data_dir, PURCHASES), read_source(spark, data_dir, SALES))
 
 
-def stock_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_aging(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """How long each product's unsold units have been in stock, and what they cost."""
-    return accounts.stock_ages(read_source(spark, data_dir, PURCHASES), read_source(spark, data_dir, SALES))
+    purchases = read_source(spark, data_dir, PURCHASES)
+    sold = materialize(product_days(read_source(spark, data_dir, SALES)))
+    return accounts.stock_ages(purchases, sold, closing_day(sold, purchases, as_of))
+
+
+def stock_position(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
+    """Every product's units on hand and still on order."""
+    sold, purchases = product_days(read_source(spark, data_dir, SALES)), read_source(spark, data_dir, PURCHASES)
+    return supply.stock_positions(sold, purchases, read_supply(spark, data_dir), F.lit(as_of))
+
+
+def vendor_delivery_performance(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
+    """How fully and how fast every vendor delivers what was ordered."""
+    purchases, deliveries = (read_source(spark, data_dir, name) for name in (PURCHASES, DELIVERIES))
+    return supply.delivery_performance(purchases, deliveries, F.lit(as_of))

@@ -2,119 +2,146 @@
 
 One product sells too rarely to show a trend or seasons of its own. Units are therefore forecast per
 vendor and shared out among the vendor's products by their rates of sale.
+
+Every vendor is forecast alike, from its whole history. Its rate is an average over all days, idle ones
+included, in which older days weigh less. That rate is multiplied by a lift: how much more was sold after
+this day in earlier years than the rate of the time promised. The lift holds both season and growth, and it
+shrinks smoothly to 1 as the earlier years have less to tell.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktally.forecasting.model import fit_models, predict_ahead
-from stocktally.forecasting.series import spread_by_vendor
-from stocktally.forecasting.settings import ADDITIVE, HORIZON_DAYS, MIN_HISTORY_DAYS, ForecastSettings
+from stocktally.forecasting.settings import HORIZON_DAYS, MIN_HISTORY_DAYS
 from stocktally.functions.arithmetic import floor_at_zero, or_zero, sum_or_zero
-from stocktally.operators.joins import salted_join
-from stocktally.sources.scratch import materialize
-from stocktally.summary.totals import with_sale_day
-
-# With under two years a yearly pattern cannot be told from the trend, and the recent rate stands as it is.
-SEASONAL_HISTORY_DAYS = 730
-RECENT_DAYS = 365
-# Idle days are filled in, so one sale dated centuries back would otherwise make a series of zeros that long.
-SEASONAL_WINDOW_DAYS = 3650
+from stocktally.operators.joins import salted_join, union_all
+from stocktally.summary.build import PRODUCT_KEY
+
+YEAR_DAYS = 365
+# The lift starts from 1 with the weight of this many units plus this share of the forecast.
+PRIOR_UNITS, PRIOR_SHARE = 30, 0.1
 # A new product's rate is taken over at least this long, so that its first few sales do not inflate it.
 MIN_RATE_DAYS = 90
 # How long a product or vendor is expected to stay on the shelves.
-MEAN_LIFE_DAYS = 3650
+MEAN_LIFE_DAYS = 3 * YEAR_DAYS
+
+
+@dataclass(frozen=True)
+class DemandSettings:
+    """Demand is for ``horizon_days``, and a day's weight in a vendor's rate halves every ``half_life_days``."""
+
+    horizon_days: int = HORIZON_DAYS
+    half_life_days: float = 90
+
+    def __post_init__(self) -> None:
+        if self.horizon_days < 1 or self.half_life_days <= 0:
+            raise ValueError("horizon_days and half_life_days must be positive")
 
 
-def product_demand(sales: DataFrame, horizon_days: int = HORIZON_DAYS, as_of: date | None = None) -> DataFrame:
-    """Per vendor and brand, all ``sold_units`` so far, and the mean and deviation of demand after a day.
+DEFAULT_DEMAND = DemandSettings()
 
-    That day is ``as_of``, or else the last one with a sale. A later sale is taken to be wrongly dated.
-    Sales are taken to arrive independently, so the variance of demand grows with the squares of their sizes.
+
+def product_demand(sold: DataFrame, day: Column, settings: DemandSettings = DEFAULT_DEMAND) -> DataFrame:
+    """Per vendor and brand in stored ``product_days``, the mean and deviation of demand after a day.
+
+    Later and undated sales play no part, and neither do other vendors' sales. Sales are taken to arrive
+    independently, so the variance of demand grows with the squares of their sizes.
     """
-    dated = with_sale_day(sales.dropna(subset=["vendor_no", "brand"]))
-    if as_of is not None:
-        dated = dated.withColumn("ds", F.when(F.col("ds") <= as_of, F.col("ds")))
-    days = materialize(dated.groupBy("vendor_no", "ds").agg(sum_or_zero("sales_quantity").alias("sales_quantity")))
-    today = F.lit(as_of or days.agg(F.max("ds")).first()[0]).cast("date")
-
-    products = materialize(_product_rates(dated, today))
-    vendors = products.groupBy("vendor_no").agg(F.sum("rate").alias("vendor_rate"))
-    vendors = vendors.join(_vendor_units(days.where(F.col("ds").isNotNull()), today, horizon_days), "vendor_no")
+    past = _with_age(sold, day)
+    products = _product_rates(past)
+    vendors = products.groupBy("vendor_number").agg(F.sum("rate").alias("vendor_rate"))
+    vendors = vendors.join(_vendor_units(past, settings), "vendor_number")
     units = or_zero(F.col("vendor_units") * F.try_divide("rate", "vendor_rate"))
-    return salted_join(products, vendors, ["vendor_no"], "left", spread_by=["brand"]).select(
-        F.col("vendor_no").alias("vendor_number"),
-        "brand",
-        "sold_units",
+    return salted_join(products, vendors, ["vendor_number"], "left", spread_by=["brand"]).select(
+        *PRODUCT_KEY,
         units.alias("forecast_units"),
         F.sqrt(units * F.col("variance_per_unit")).alias("forecast_deviation"),
     )
 
 
-def _product_rates(dated: DataFrame, today: Column) -> DataFrame:
+def backtested_demand(sold: DataFrame, day: Column, settings: DemandSettings = DEFAULT_DEMAND) -> DataFrame:
+    """Each product's demand after a day, and a test of the method on the horizon that ends with that day.
+
+    ``backtest_units`` is what was forecast for that horizon, ``actual_units`` what was sold in it, and
+    ``baseline_units`` what was sold in the horizon before: the forecast to beat.
+    """
+    horizon, age, units = settings.horizon_days, F.col("age"), F.col("units")
+    days = {"demand_units": day, "backtest_units": F.date_sub(day, horizon)}
+    outcomes = {
+        "actual_units": F.when(age < horizon, units),
+        "baseline_units": F.when(age.between(horizon, 2 * horizon - 1), units),
+    }
+    forecasts = (product_demand(sold, days[name], settings).withColumnRenamed("forecast_units", name) for name in days)
+    stacked = union_all([*forecasts, _with_age(sold, day).withColumns(outcomes)])
+    return stacked.groupBy(*PRODUCT_KEY).agg(*(sum_or_zero(name).alias(name) for name in (*days, *outcomes)))
+
+
+def _with_age(sold: DataFrame, day: Column) -> DataFrame:
+    return sold.where(F.col("ds") <= day).withColumn("age", F.date_diff(day, "ds"))
+
+
+def _product_rates(past: DataFrame) -> DataFrame:
     """Each product's units per day since its first sale, discounted by the chance that it has been dropped."""
-    sold_units = sum_or_zero("sales_quantity")
-    return dated.groupBy("vendor_no", "brand").agg(
-        sold_units.alias("sold_units"),
-        or_zero(floor_at_zero(sold_units) / _rate_days(today) * _still_sold(today)).alias("rate"),
-        or_zero(F.try_divide(F.sum(F.pow("sales_quantity", 2)), floor_at_zero(sold_units))).alias("variance_per_unit"),
+    units, first_age = floor_at_zero(F.sum("units")), F.max("age")
+    return past.groupBy(*PRODUCT_KEY).agg(
+        (units / _rate_days(first_age) * _still_sold(F.count("*"), first_age, F.min("age"))).alias("rate"),
+        or_zero(F.try_divide(F.sum("squares"), units)).alias("variance_per_unit"),
     )
 
 
-def _vendor_units(days: DataFrame, today: Column, horizon_days: int) -> DataFrame:
+def _vendor_units(past: DataFrame, settings: DemandSettings) -> DataFrame:
     """The units that each vendor is expected to sell over the horizon."""
-    is_recent = F.col("ds") > F.date_sub(today, RECENT_DAYS)
-    recent_units = floor_at_zero(sum_or_zero(F.when(is_recent, F.col("sales_quantity"))))
-    recent_days = F.greatest(F.least(F.date_diff(today, F.min("ds")) + 1, F.lit(RECENT_DAYS)), F.lit(MIN_HISTORY_DAYS))
-    by_rate = days.groupBy("vendor_no").agg(
-        (recent_units * horizon_days / recent_days).alias("by_rate"), _still_sold(today).alias("still_sold")
-    )
-
-    # Long runs of idle days take the trend to 0, where effects that multiply it are poorly determined.
-    settings = ForecastSettings("SalesQuantity", ADDITIVE, horizon_days)
-    forecasts = predict_ahead(fit_models(_seasonal_series(spread_by_vendor(days), today), settings), settings)
-    by_model = forecasts.groupBy("vendor_no").agg(F.sum("yhat").alias("by_model"))
-    return by_rate.join(by_model, "vendor_no", "left").select(
-        "vendor_no", (F.coalesce("by_model", "by_rate") * F.col("still_sold")).alias("vendor_units")
+    decay, season_days = 0.5 ** (1 / settings.half_life_days), min(settings.horizon_days, YEAR_DAYS)
+    years, year, maturity = _vendor_years(past, decay, season_days), F.col("year"), F.col("maturity")
+    fade = F.pow(decay, year * YEAR_DAYS)
+    weights = F.greatest(F.sum(fade * maturity), F.lit(1 - decay**MIN_HISTORY_DAYS))
+    rate = floor_at_zero(F.sum(fade * F.col("level"))) / weights
+
+    # A year counts by the square of its maturity, so one that was only a few days long says next to nothing.
+    promised = floor_at_zero(sum_or_zero(F.when(year > 0, maturity * F.col("level") * season_days)))
+    came = floor_at_zero(sum_or_zero(maturity * maturity * F.col("units_after")))
+    prior = PRIOR_UNITS + PRIOR_SHARE * rate * season_days
+    still_sold = _still_sold(F.sum("selling_days"), F.max("first_age"), F.min("last_age"))
+    units = rate * settings.horizon_days * (came + prior) / (promised + prior) * still_sold
+    return years.groupBy("vendor_number").agg(units.alias("vendor_units"))
+
+
+def _vendor_years(past: DataFrame, decay: float, season_days: int) -> DataFrame:
+    """One row per vendor and ``year`` with sales, counted back from the day of the forecast.
+
+    The rate at the end of a year is its ``level`` over its ``maturity``, the share of the weights that falls
+    on days when the vendor was in business. ``units_after`` were sold in the season that followed it.
+    """
+    age, units, year = F.col("age"), F.col("units"), F.col("year")
+    days = past.groupBy("vendor_number", age).agg(F.sum(units).alias("units"))
+    years = days.groupBy("vendor_number", F.floor(age / YEAR_DAYS).alias("year")).agg(
+        (F.sum(units * F.pow(decay, age % YEAR_DAYS)) * (1 - decay)).alias("level"),
+        F.sum(F.when(age % YEAR_DAYS >= YEAR_DAYS - season_days, units)).alias("opening_units"),
+        F.count("*").alias("selling_days"),
+        F.max(age).alias("first_age"),
+        F.min(age).alias("last_age"),
     )
+    going_back = Window.partitionBy("vendor_number").orderBy(year)
+    since_first_sale = F.col("first_age") % YEAR_DAYS + 1
+    open_days = F.when(F.lead(year).over(going_back) == year + 1, YEAR_DAYS).otherwise(since_first_sale)
+    units_after = F.when(F.lag(year).over(going_back) == year - 1, F.lag("opening_units").over(going_back))
+    return years.withColumns({"maturity": 1 - F.pow(decay, open_days), "units_after": units_after})
 
 
-def _rate_days(today: Column) -> Column:
-    return F.greatest(F.date_diff(today, F.min("ds")) + 1, F.lit(MIN_RATE_DAYS))
+def _rate_days(first_age: Column) -> Column:
+    return F.greatest(first_age + 1, F.lit(MIN_RATE_DAYS))
 
 
-def _still_sold(today: Column) -> Column:
-    """An aggregate over sales: the chance that their product or vendor has not been dropped.
+def _still_sold(selling_days: Column, first_age: Column, last_age: Column) -> Column:
+    """The chance that a product or vendor has not been dropped.
 
     It nears 0 after many times the usual gap between sales without one (Schmittlein, Morrison and
     Colombo, "Counting Your Customers", 1987).
     """
     drop_rate = 1 / MEAN_LIFE_DAYS
-    event_rate = F.count("ds") / _rate_days(today) + drop_rate
-    return 1 / (1 + drop_rate / event_rate * F.expm1(event_rate * F.date_diff(today, F.max("ds"))))
-
-
-def _seasonal_series(days: DataFrame, today: Column) -> DataFrame:
-    """The series of the long-standing vendors up to today, with 0 on the days without a sale.
-
-    Left out, those days would make the model forecast what sells on a selling day, which is more than demand.
-    """
-    in_order = Window.partitionBy("vendor_no").orderBy("ds")
-    next_sale = F.coalesce(F.lead("ds").over(in_order), F.date_add(today, 1))
-    spans = days.where(F.date_diff(today, "ds") < SEASONAL_WINDOW_DAYS).withColumns(
-        {"idle_days": F.date_diff(next_sale, "ds") - 1, "first_ds": F.min("ds").over(in_order)}
-    )
-    return (
-        spans.where(F.date_diff(today, "first_ds") + 1 >= SEASONAL_HISTORY_DAYS)
-        .withColumn("days_later", F.explode(F.sequence(F.lit(0), "idle_days")))
-        .select(
-            "vendor_no",
-            F.lit(None).cast("string").alias("vendor_name"),
-            F.date_add("ds", "days_later").alias("ds"),
-            F.when(F.col("days_later") == 0, F.col("sales_quantity")).otherwise(0).alias("sales_quantity"),
-        )
-    )
+    event_rate = selling_days / _rate_days(first_age) + drop_rate
+    return 1 / (1 + drop_rate / event_rate * F.expm1(event_rate * last_age))

@@ -1,4 +1,4 @@
-"""What to order, given demand, the stock on hand, the prices on offer and freight."""
+"""What to order, given demand, the stock on hand and on its way, the prices on offer and freight."""
 
 from __future__ import annotations
 
@@ -6,14 +6,16 @@ from dataclasses import dataclass
 from datetime import date
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktally.forecasting.settings import HORIZON_DAYS
-from stocktally.functions.arithmetic import MONEY_TOTAL, floor_at_zero, or_zero, sum_or_zero
-from stocktally.operators.joins import salted_join
-from stocktally.planning.demand import product_demand
-from stocktally.sources.tables import Sources
+from stocktally.functions.arithmetic import MONEY_TOTAL, floor_at_zero, or_zero
+from stocktally.ledger.days import closing_day, product_days
+from stocktally.ledger.supply import stock_positions
+from stocktally.operators.joins import salted_join, splittable_join, union_all
+from stocktally.planning.demand import DemandSettings, product_demand
+from stocktally.sources.scratch import materialize
+from stocktally.sources.tables import Sources, Supply
 from stocktally.summary.build import PRODUCT_KEY
 from stocktally.summary.totals import is_priced
 
@@ -23,17 +25,17 @@ MIN_DEMAND_UNITS = 0.5
 
 
 @dataclass(frozen=True)
-class OrderPolicy:
-    """How far ahead to buy, how sure to be of not running out, and what surplus stock costs.
+class OrderPolicy(DemandSettings):
+    """Beside the settings of demand: how sure to be of not running out, and what surplus stock costs.
 
     ``carrying_rate`` is the cost of holding stock for one horizon, as a share of its landed cost.
     """
 
-    horizon_days: int = HORIZON_DAYS
     service_level: float = 0.95
     carrying_rate: float = 0.06
 
     def __post_init__(self) -> None:
+        super().__post_init__()
         if not 0.5 <= self.service_level < 1:
             raise ValueError("service_level must be at least 0.5 and below 1")
         if self.carrying_rate < 0:
@@ -43,38 +45,51 @@ class OrderPolicy:
 DEFAULT_POLICY = OrderPolicy()
 
 
-def plan_purchases(sources: Sources, policy: OrderPolicy = DEFAULT_POLICY, as_of: date | None = None) -> DataFrame:
-    """One recommendation for every vendor and brand that was ever bought or sold; see :func:`recommend`."""
-    demand = product_demand(sources.sales, policy.horizon_days, as_of)
-    return recommend(product_positions(demand, sources), policy)
+def plan_purchases(
+    sources: Sources, policy: OrderPolicy = DEFAULT_POLICY, as_of: date | None = None, supply: Supply | None = None
+) -> DataFrame:
+    """One recommendation for every product that was stocked, ordered or sold by a day; see :func:`recommend`.
+
+    That day is reported in ``as_of``. Unless given, it is the last day of real business, which no mistyped
+    date can move. Rows of any table that are dated later, or not at all, are ignored.
+    """
+    supply = supply or Supply.implied_by(sources.purchases)
+    sold = materialize(product_days(sources.sales))
+    day = closing_day(sold, sources.purchases, as_of)
+    paid = _prices_paid(sources.purchases.where(F.col("purchase_date") <= day))
+    positions = materialize(_positions(sold, paid, sources, supply, day, policy))
+    return recommend(positions, _offers(supply.price_breaks, paid), policy).withColumn("as_of", day)
 
 
-def product_positions(demand: DataFrame, sources: Sources) -> DataFrame:
-    """Each product's demand beside its unsold units, its prices and its vendor's freight per dollar billed.
+def _positions(
+    sold: DataFrame, paid: DataFrame, sources: Sources, supply: Supply, day: Column, policy: OrderPolicy
+) -> DataFrame:
+    """Each product's demand beside its stock, its prices and its vendor's freight per dollar billed.
 
-    The price of the smallest order line is the ``regular_price``, or else the listed cost. The lowest
-    price ever paid is the ``bulk_price``, from the smallest quantity that obtained it.
+    The ``regular_price`` is the listed cost, or else the price paid for the smallest order line.
     """
     listed = sources.prices.groupBy(*PRODUCT_KEY).agg(
         F.min(F.when(is_priced(), F.col("purchase_price"))).alias("listed_cost"), F.max("price").alias("list_price")
     )
-    products = demand.join(_purchase_terms(sources.purchases), list(PRODUCT_KEY), "full")
-    products = products.join(listed, list(PRODUCT_KEY), "left")
-    return salted_join(products, _freight_rates(sources.invoices), ["vendor_number"], "left", ["brand"]).select(
+    smallest = paid.groupBy(*PRODUCT_KEY).agg(F.min(F.struct("min_quantity", "unit_cost")).alias("smallest_order"))
+    products = stock_positions(sold, sources.purchases, supply, day)
+    for facts in (product_demand(sold, day, policy), listed, smallest):
+        products = products.join(facts, list(PRODUCT_KEY), "left")
+    freight = _freight_rates(sources.invoices.where(F.col("invoice_date") <= day))
+    return salted_join(products, freight, ["vendor_number"], "left", ["brand"]).select(
         *PRODUCT_KEY,
         or_zero("forecast_units").alias("forecast_units"),
         or_zero("forecast_deviation").alias("forecast_deviation"),
-        floor_at_zero(or_zero("bought_units") - or_zero("sold_units")).alias("unsold_units"),
-        F.coalesce("regular_price", "listed_cost").alias("regular_price"),
-        "bulk_price",
-        "bulk_quantity",
+        floor_at_zero("on_hand").alias("unsold_units"),
+        "on_order",
+        F.coalesce("listed_cost", "smallest_order.unit_cost").alias("regular_price"),
         "list_price",
         or_zero("freight_rate").alias("freight_rate"),
     )
 
 
-def recommend(positions: DataFrame, policy: OrderPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Order up to forecast demand plus safety stock, and say in ``advice`` why or why not.
+def recommend(positions: DataFrame, offers: DataFrame, policy: OrderPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Order up to forecast demand plus safety stock at the best of the ``offers``, and say in ``advice`` why or not.
 
     - ``no_demand``, ``enough_stock``: nothing is needed.
     - ``no_price``: the product was never paid for and has no listed cost.
@@ -82,27 +97,22 @@ def recommend(positions: DataFrame, policy: OrderPolicy = DEFAULT_POLICY) -> Dat
     - ``order_in_bulk``: more than is needed, because the bulk price saves more than the surplus costs to hold.
     - ``order``: just what is needed.
     """
-    forecast, need, surplus = F.col("forecast_units"), F.col("need"), F.col("bulk_quantity") - F.col("need")
+    forecast, need = F.col("forecast_units"), F.col("need")
     safety_stock = NormalDist().inv_cdf(policy.service_level) * F.col("forecast_deviation")
-    # Surplus waits out this horizon, and on average half the time that it then takes to sell.
-    horizons_held = 1 + F.try_divide(surplus, 2 * forecast)
-    holding_cost = surplus * F.col("bulk_price") * policy.carrying_rate * horizons_held
-    saving = F.col("bulk_quantity") * (F.col("regular_price") - F.col("bulk_price"))
-    unit_price = F.when(F.col("tops_up") | (surplus <= 0), F.col("bulk_price")).otherwise(F.col("regular_price"))
+    shortfall = F.ceil(forecast + safety_stock - F.col("unsold_units") - F.col("on_order"))
+    needs = positions.withColumns({"safety_stock": safety_stock, "need": shortfall})
     advice = (
         F.when(forecast < MIN_DEMAND_UNITS, "no_demand")
         .when(need <= 0, "enough_stock")
         .when(F.col("unit_price").isNull(), "no_price")
         .when(F.col("unit_price") * (1 + F.col("freight_rate")) >= F.col("list_price"), "unprofitable")
-        .when(F.col("tops_up"), ORDER_IN_BULK)
+        .when(F.col("offer.min_quantity") > need, ORDER_IN_BULK)
         .otherwise(ORDER)
     )
-    quantity = F.when(F.col("advice") == ORDER, need).when(F.col("advice") == ORDER_IN_BULK, F.col("bulk_quantity"))
+    quantity = F.when(F.col("advice").isin(ORDER, ORDER_IN_BULK), F.greatest(need, "offer.min_quantity"))
     return (
-        positions.withColumn("safety_stock", safety_stock)
-        .withColumn("need", F.ceil(forecast + F.col("safety_stock") - F.col("unsold_units")))
-        .withColumn("tops_up", (surplus > 0) & (saving > holding_cost))
-        .withColumn("unit_price", unit_price)
+        needs.join(_best_offers(needs, offers, policy), list(PRODUCT_KEY), "left")
+        .withColumn("unit_price", F.coalesce("offer.unit_cost", "regular_price"))
         .withColumn("advice", advice)
         .withColumn("order_quantity", or_zero(quantity))
         .withColumn("goods_cost", or_zero(F.col("order_quantity") * F.col("unit_price")).cast(MONEY_TOTAL))
@@ -111,6 +121,7 @@ def recommend(positions: DataFrame, policy: OrderPolicy = DEFAULT_POLICY) -> Dat
             "forecast_units",
             "safety_stock",
             "unsold_units",
+            "on_order",
             "order_quantity",
             "unit_price",
             "goods_cost",
@@ -120,24 +131,29 @@ def recommend(positions: DataFrame, policy: OrderPolicy = DEFAULT_POLICY) -> Dat
     )
 
 
-def _purchase_terms(purchases: DataFrame) -> DataFrame:
-    quantity, price = F.col("least_quantity"), F.col("purchase_price")
-    tiers = (
-        purchases.dropna(subset=PRODUCT_KEY)
-        .groupBy(*PRODUCT_KEY, "purchase_price")
-        .agg(
-            sum_or_zero("quantity").alias("units"),
-            F.min(F.when(is_priced() & (F.col("quantity") > 0), F.col("quantity"))).alias("least_quantity"),
-        )
-    )
-    smallest_order = F.min(F.when(quantity.isNotNull(), F.struct(quantity, price)))
-    lowest_price = F.min(F.when(quantity.isNotNull(), F.struct(price, quantity)))
-    return tiers.groupBy(*PRODUCT_KEY).agg(
-        F.sum("units").alias("bought_units"),
-        smallest_order["purchase_price"].alias("regular_price"),
-        lowest_price["purchase_price"].alias("bulk_price"),
-        lowest_price["least_quantity"].alias("bulk_quantity"),
-    )
+def _best_offers(needs: DataFrame, offers: DataFrame, policy: OrderPolicy) -> DataFrame:
+    """Each product's ``offer`` that gains the most over the regular price, if any gains at all."""
+    quantity, cost = F.greatest("need", "min_quantity"), F.col("unit_cost")
+    surplus = quantity - F.col("need")
+    # Surplus waits out this horizon, and on average half the time that it then takes to sell.
+    horizons_held = 1 + F.try_divide(surplus, 2 * F.col("forecast_units"))
+    gain = quantity * (F.col("regular_price") - cost) - surplus * cost * policy.carrying_rate * horizons_held
+    weighed = splittable_join(offers, needs.where(F.col("need") > 0), PRODUCT_KEY, "inner")
+    # A quoted price overrules those that were merely paid once.
+    best = F.max(F.struct("is_quoted", gain.alias("gain"), "unit_cost", "min_quantity"))
+    return weighed.groupBy(*PRODUCT_KEY).agg(best.alias("offer")).where(F.col("offer.gain") > 0)
+
+
+def _offers(price_breaks: DataFrame, paid: DataFrame) -> DataFrame:
+    quoted = price_breaks.where((F.col("min_quantity") > 0) & (F.col("unit_cost") > 0))
+    return union_all([quoted.withColumn("is_quoted", F.lit(True)), paid.withColumn("is_quoted", F.lit(False))])
+
+
+def _prices_paid(purchases: DataFrame) -> DataFrame:
+    """Each ``unit_cost`` paid for a product, with the least quantity that obtained it."""
+    lines = purchases.where(is_priced() & (F.col("quantity") > 0))
+    prices = lines.groupBy(*PRODUCT_KEY, F.col("purchase_price").alias("unit_cost"))
+    return prices.agg(F.min("quantity").alias("min_quantity"))
 
 
 def _freight_rates(invoices: DataFrame) -> DataFrame:

@@ -1,13 +1,25 @@
-"""Order recommendations, as a query on a folder of source tables."""
+"""Product demand and order recommendations, as queries on a folder of source tables."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stocktally.ledger.days import product_days
+from stocktally.ledger.queries import YEAR_END
+from stocktally.planning.demand import backtested_demand
 from stocktally.planning.orders import plan_purchases
-from stocktally.sources.tables import read_sources
+from stocktally.sources.scratch import materialize
+from stocktally.sources.tables import SALES, read_source, read_sources, read_supply
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
+    """Every product's unit demand for the next 90 days, beside a test of the method on the last 90."""
+    return backtested_demand(materialize(product_days(read_source(spark, data_dir, SALES))), F.lit(as_of))
 
 
-def purchase_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_plan(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """How much of each product to order for the next 90 days, at what price and freight, and why."""
-    return plan_purchases(read_sources(spark, data_dir))
+    return plan_purchases(read_sources(spark, data_dir), as_of=as_of, supply=read_supply(spark, data_dir))

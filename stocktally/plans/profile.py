@@ -1,4 +1,4 @@
-"""The profiling jobs: a first look at a warehouse's tables, and the distributions in a stored summary."""
+"""The profiling jobs: a first look at a warehouse's tables or one vendor, and the distributions in a summary."""
 
 from __future__ import annotations
 
@@ -11,7 +11,9 @@ from stocktally.operators.correlation import correlations
 from stocktally.operators.distributions import Shapes, box_statistics, describe, outliers
 from stocktally.operators.variables import Variables
 from stocktally.profiling.tables import most_frequent, previews, table_sizes
+from stocktally.profiling.vendors import rollups, vendor_trail
 from stocktally.session import run_concurrently
+from stocktally.sources.tables import Sources
 from stocktally.sources.warehouse import Warehouse
 from stocktally.summary.build import PRODUCT_KEY, TEXT_COLUMNS, populations, profitable
 
@@ -32,6 +34,12 @@ def store_overview(tables: Mapping[str, DataFrame], destination: Warehouse) -> d
     return destination.replace_all({SIZES_TABLE: lambda: table_sizes(tables), PREVIEWS_TABLE: lambda: previews(tables)})
 
 
+def store_vendor(sources: Sources, vendor: int, destination: Warehouse) -> DataFrame:
+    """Store one vendor's raw rows as ``vendor_<number>``; store their roll-ups beside them and return those."""
+    trail = destination.replace(f"vendor_{vendor}", vendor_trail(sources, vendor))
+    return destination.replace(f"vendor_{vendor}_rollups", rollups(trail))
+
+
 def store_summary_profile(summary: DataFrame, destination: Warehouse) -> dict[str, DataFrame]:
     """Store the statistics of a stored summary and the data for its charts, and return them by table name."""
     numbers = Variables.of_columns(summary)

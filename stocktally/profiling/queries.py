@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stocktally.operators import distributions
 from stocktally.operators.correlation import correlations
 from stocktally.operators.variables import Variables, numeric_columns
-from stocktally.plans.profile import SIZES_TABLE, find_tables, store_overview
+from stocktally.plans.profile import SIZES_TABLE, find_tables, store_overview, store_vendor
 from stocktally.profiling import sketches, tables, vendors
 from stocktally.sources.scratch import materialize
 from stocktally.sources.tables import INVOICES, PURCHASES, SALES, SOURCE_SCHEMAS, read_source, read_sources
@@ -38,6 +38,11 @@ def vendor_drilldown(spark: SparkSession, data_dir: str, vendor: int = DRILLDOWN
     return vendors.vendor_trail(read_sources(spark, data_dir), vendor)
 
 
+def vendor_rollups(spark: SparkSession, data_dir: str, vendor: int = DRILLDOWN_VENDOR) -> DataFrame:
+    """Store one vendor's rows, and return its purchases by brand and price, sales by brand and number of orders."""
+    return store_vendor(read_sources(spark, data_dir), vendor, Warehouse.temporary(spark))
+
+
 def vendor_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's invoices and different purchase orders."""
     return vendors.order_counts(read_source(spark, data_dir, INVOICES))

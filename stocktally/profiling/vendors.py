@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktally.functions.arithmetic import or_zero, sum_money, sum_or_zero
 from stocktally.functions.dates import day_text
 from stocktally.operators.joins import union_all
 from stocktally.sources.tables import INVOICES, PRICES, PURCHASES, SALES, Sources
@@ -34,6 +35,20 @@ def vendor_trail(sources: Sources, vendor: int) -> DataFrame:
     )
 
 
+def rollups(trail: DataFrame) -> DataFrame:
+    """A :func:`vendor_trail` rolled up three ways: purchases by brand and price, sales by brand, and orders billed."""
+    lines, sales, bills = (trail.where(F.col("source_table") == name) for name in (PURCHASES, SALES, INVOICES))
+    lines, keys = lines.withColumnRenamed("unit_price", "purchase_price"), ["brand", "purchase_price"]
+    amounts = [sum_or_zero("quantity").alias("quantity"), or_zero(sum_money("dollars")).alias("dollars")]
+    prices = or_zero(sum_money("unit_price")).alias("total_sales_price")
+    totals = {
+        "purchases": lines.dropna(subset=keys).groupBy(*keys).agg(*amounts),
+        "sales": sales.dropna(subset="brand").groupBy("brand").agg(*amounts, prices),
+        "orders": bills.agg(F.count_distinct("po_number").alias("order_count")),
+    }
+    return union_all(rows.select(F.lit(name).alias("rollup_name"), "*") for name, rows in totals.items())
+
+
 def order_counts(invoices: DataFrame) -> DataFrame:
     """Each vendor's invoices and, exactly, the different orders that they bill."""
     return invoices.groupBy("vendor_number").agg(

@@ -61,6 +61,25 @@ def test_load(exports, warehouse, capsys):
     assert "rejected_count" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("load_options", "summary_options"),
+    [(["--snake-case-headers", "--export-name", SALES, "sales"], []), ([], ["--table-name", SALES, "sales"])],
+)
+def test_load_and_then_summary(tiny_dir, tmp_path, warehouse, load_options, summary_options):
+    export_sources(tiny_dir, tmp_path, lambda name: name.title().replace("_", ""))
+    (tmp_path / f"{SALES}.csv").rename(tmp_path / "sales.csv")
+    run("load", warehouse.root, "--exports", tmp_path, *load_options)
+    run("summary", warehouse.root, *summary_options)
+    assert_same_table(warehouse.read(SUMMARY_TABLE), defined(tiny_dir, SUMMARY_TABLE))
+
+
+def test_a_query_takes_its_day(tiny_dir, warehouse):
+    run("query", tiny_dir, "stock_position", "--as-of", "2021-12-31", "--destination", warehouse.root)
+    assert rows_of(warehouse.read("stock_position").select("sold_units", "on_order").distinct()) == [(0, 0)]
+    with pytest.raises(SystemExit, match="does not take"):
+        run("query", tiny_dir, "freight_summary", "--as-of", "2021-12-31")
+
+
 def test_refresh(refreshed):
     assert sum(refreshed.read(f"vendor_sales_forecast_{part}").count() for part in ("models", "skipped")) == 3
     assert refreshed.read(INVOICES).isEmpty()
@@ -92,6 +111,7 @@ def test_tables(built, capsys):
 def test_vendor(tiny_dir, warehouse):
     run("vendor", tiny_dir, DRILLDOWN_VENDOR, "--destination", warehouse.root)
     assert_same_table(warehouse.read(f"vendor_{DRILLDOWN_VENDOR}"), defined(tiny_dir, "vendor_drilldown"))
+    assert_same_table(warehouse.read(f"vendor_{DRILLDOWN_VENDOR}_rollups"), defined(tiny_dir, "vendor_rollups"))
 
 
 @pytest.mark.parametrize(

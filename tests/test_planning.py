@@ -1,18 +1,23 @@
 """Order recommendations by hand, and the demand forecast against days that it has not seen."""
 
 import math
-from datetime import date, timedelta
+import shutil
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from stocktally.functions.dates import parse_day
-from stocktally.planning.demand import product_demand
-from stocktally.planning.orders import OrderPolicy, product_positions, recommend
-from stocktally.planning.queries import purchase_plan
-from stocktally.sources.tables import SALES, read_source
-from tests.support import assert_same_rows, frame, rows_of, run_sql, sources
+from stocktally.ledger.days import product_days
+from stocktally.planning.demand import DemandSettings, backtested_demand, product_demand
+from stocktally.planning.orders import OrderPolicy, plan_purchases, recommend
+from stocktally.planning.queries import product_demand_forecast, purchase_plan
+from stocktally.sources.tables import SALES, read_source, read_sources, read_supply
+from tests.support import SCHEMAS, arrow_table, assert_same_rows, defined, frame, rows_of, sources, supply
 
 POSITION = {
     "vendor_number long": 1,
@@ -20,103 +25,172 @@ POSITION = {
     "forecast_units double": 40.0,
     "forecast_deviation double": 6.0,
     "unsold_units long": 10,
+    "on_order long": 0,
     "regular_price decimal(15,2)": Decimal(10),
-    "bulk_price decimal(15,2)": Decimal(9),
-    "bulk_quantity long": 1000,
     "list_price decimal(15,2)": Decimal(15),
     "freight_rate double": 0.05,
 }
+OFFERS = "vendor_number long, brand long, min_quantity long, unit_cost decimal(15,2), is_quoted boolean"
+# Changes to the position, offers as least quantity and price, and the quantity, costs and advice that follow.
+RECOMMENDATIONS = [
+    ({}, [(1000, "9")], (40, 400, 20, "order")),
+    ({}, [(40, "9")], (40, 360, 18, "order")),
+    ({}, [(60, "9")], (60, 540, 27, "order_in_bulk")),
+    ({}, [(60, "9.99")], (40, 400, 20, "order")),
+    ({}, [(20, "9.5"), (30, "11"), (60, "9"), (5000, "8")], (60, 540, 27, "order_in_bulk")),
+    ({"list_price": None}, [], (40, 400, 20, "order")),
+    ({"on_order": 30}, [], (10, 100, 5, "order")),
+    ({"unsold_units": 50}, [(1000, "9")], (0, 0, 0, "enough_stock")),
+    ({"forecast_units": 0.0}, [(1000, "9")], (0, 0, 0, "no_demand")),
+    ({"freight_rate": 0.5}, [(1000, "9")], (0, 0, 0, "unprofitable")),
+    ({"regular_price": None}, [], (0, 0, 0, "no_price")),
+]
+TODAY = date(2024, 9, 30)
 
 
 def sale(day, units, vendor=1, brand=1):
     return {"vendor_no": vendor, "brand": brand, "sales_date": str(day), "sales_quantity": units}
 
 
-@pytest.mark.parametrize(
-    ("changes", "expected"),
-    [
-        ({}, (40, 400, 20, "order")),
-        ({"bulk_quantity": 40}, (40, 360, 18, "order")),
-        ({"bulk_quantity": 60}, (60, 540, 27, "order_in_bulk")),
-        ({"bulk_quantity": 60, "bulk_price": Decimal("9.99")}, (40, 400, 20, "order")),
-        ({"bulk_quantity": None, "bulk_price": None, "list_price": None}, (40, 400, 20, "order")),
-        ({"unsold_units": 50}, (0, 0, 0, "enough_stock")),
-        ({"forecast_units": 0.0}, (0, 0, 0, "no_demand")),
-        ({"freight_rate": 0.5}, (0, 0, 0, "unprofitable")),
-        ({"regular_price": None, "bulk_price": None, "bulk_quantity": None}, (0, 0, 0, "no_price")),
-    ],
-)
-def test_recommendations_by_hand(spark, changes, expected):
-    values = tuple(changes.get(column.split()[0], value) for column, value in POSITION.items())
-    plan = recommend(spark.createDataFrame([values], ", ".join(POSITION)))
-    assert rows_of(plan.select("order_quantity", "goods_cost", "freight_cost", "advice")) == [expected]
-
-
-def test_positions_take_stock_prices_and_freight_from_the_history(spark):
-    product = {"vendor_number": 1, "brand": 1}
+def demand_of(spark, rows, day=TODAY, **settings):
+    found = product_demand(product_days(frame(spark, SALES, rows)), F.lit(day), DemandSettings(**settings))
+    return {(row.vendor_number, row.brand): row.forecast_units for row in found.collect()}
+
+
+@pytest.fixture(scope="module")
+def tiny_plan(spark, tiny_dir):
+    return purchase_plan(spark, tiny_dir).toArrow()
+
+
+def test_recommendations_by_hand(spark):
+    positions, offers = [], []
+    for brand, (changes, breaks, _) in enumerate(RECOMMENDATIONS):
+        changes = changes | {"brand": brand}
+        positions.append([changes.get(column.split()[0], value) for column, value in POSITION.items()])
+        offers += [(1, brand, quantity, Decimal(cost), True) for quantity, cost in breaks]
+    plan = recommend(spark.createDataFrame(positions, ", ".join(POSITION)), spark.createDataFrame(offers, OFFERS))
+    found = plan.orderBy("brand").select("order_quantity", "goods_cost", "freight_cost", "advice")
+    assert rows_of(found) == [expected for _, _, expected in RECOMMENDATIONS]
+
+
+def test_stock_and_bulk_prices_come_from_their_own_tables_or_else_from_the_purchases(spark):
+    product, day = {"vendor_number": 1, "brand": 1, "po_number": 5}, date(2024, 1, 1)
     lines = [(10, 6), (10, 12), (9, 48), (9, 96), (0, 1), (-5, 1), (8, -4)]
     shop = sources(
         spark,
-        sales=[sale(f"2024-01-{day:02}", 2) for day in range(1, 31)],
-        purchases=[product | {"purchase_price": price, "quantity": units} for price, units in lines],
+        sales=[sale(day + timedelta(offset), 2) for offset in range(30)],
+        purchases=[product | {"purchase_date": day} | line for line in named("purchase_price quantity", lines)],
         prices=[product | {"price": 15}] * 2,
-        invoices=[{"vendor_number": 1, "dollars": 200, "freight": 4}, {"vendor_number": 1, "dollars": 900}],
+        invoices=[product | {"invoice_date": day} | bill for bill in named("dollars freight", [(200, 4), (900, None)])],
     )
-    expected = (1, 1, 180.0, 360**0.5, 100, Decimal(10), Decimal(9), 48, Decimal(15), 0.02)
-    assert_same_rows(product_positions(product_demand(shop.sales), shop), [expected])
+    records = supply(
+        spark,
+        opening_stock=[product | {"counted_on": day, "quantity": 7}],
+        deliveries=[product | {"received_date": day, "quantity": 100, "cancelled": 20}],
+        price_breaks=[product | {"min_quantity": 100, "unit_cost": cost} for cost in (9.5, 0)],
+    )
+    demand, last_day = (1, 1, 180.0, 1.6448536269514722 * 360**0.5), date(2024, 1, 30)
+    from_purchases = (100, 0, 112, Decimal(9), Decimal(1008), Decimal("20.16"))
+    from_records = (47, 40, 125, Decimal("9.5"), Decimal("1187.5"), Decimal("23.75"))
+    assert_same_rows(plan_purchases(shop), [(*demand, *from_purchases, "order", last_day)])
+    assert_same_rows(plan_purchases(shop, supply=records), [(*demand, *from_records, "order", last_day)])
 
 
 def test_demand_follows_the_season_and_counts_idle_days(spark):
     days = [date(2022, 1, 1) + timedelta(offset) for offset in range(0, 1004, 2)]
     rows = [sale(day, 30 if day.month > 9 else 10) for day in days]
-    assert product_demand(frame(spark, SALES, rows)).first().forecast_units == pytest.approx(45 * 30, rel=0.1)
+    assert demand_of(spark, rows, days[-1]) == {(1, 1): pytest.approx(45 * 30, rel=0.1)}
+
+
+def test_one_more_day_of_history_never_makes_demand_jump(spark):
+    lengths = [14, 15, 89, 90, 364, 365, 366, 729, 730, 731, 3649, 3650, 3651]
+    days = [TODAY - timedelta(age) for age in range(max(lengths))]
+    rows = [sale(day, 30 if day.month > 9 else 10, vendor=length) for length in lengths for day in days[:length]]
+    found = demand_of(spark, rows)
+    for length in lengths:
+        assert found.get((length + 1, 1), found[length, 1]) == pytest.approx(found[length, 1], rel=0.02), length
+
+
+def test_the_half_life_decides_how_fast_a_change_is_followed(spark):
+    rows = [sale(TODAY - timedelta(age), 20 if age < 30 else 10) for age in range(300)]
+    assert demand_of(spark, rows, half_life_days=3) == {(1, 1): pytest.approx(90 * 20, rel=0.01)}
+    assert demand_of(spark, rows, half_life_days=1e6) == {(1, 1): pytest.approx(90 * 11, rel=0.01)}
 
 
 def test_dropped_products_and_vendors_have_no_demand(spark):
-    days = [str(date(2024, 1, 1) + timedelta(offset)) for offset in range(300)]
+    days = [date(2024, 1, 1) + timedelta(offset) for offset in range(300)]
     rows = [sale(day, 1, brand=i // 200) for i, day in enumerate(days)]
     rows += [sale(day, 1, vendor=2, brand=2) for day in days[:200]]
-    found = product_demand(frame(spark, SALES, rows))
-    assert_same_rows(found.select("brand", "forecast_units"), [(0, 0.0), (1, 90.0), (2, 0.0)])
+    assert demand_of(spark, rows, days[-1]) == pytest.approx({(1, 0): 0, (1, 1): 90, (2, 2): 0})
 
 
 def test_absurd_dates_do_not_upset_demand(spark):
     rows = [sale(f"2024-01-{day:02}", 1) for day in range(1, 31)] + [sale("0001-01-01", 1), sale("9999-12-31", 1)]
-    (product,) = product_demand(frame(spark, SALES, rows), as_of=date(2024, 1, 30)).collect()
-    assert (product.sold_units, product.forecast_units) == (32, pytest.approx(30 * 90 / 365))
+    assert demand_of(spark, rows, date(2024, 1, 30)) == {(1, 1): pytest.approx(90, rel=0.02)}
+
+
+def test_the_backtest_sees_only_what_was_known_at_its_start(spark):
+    rows = [sale(TODAY - timedelta(age), 3 if age < 90 else 1) for age in range(-5, 200)]
+    rows += [sale(TODAY, None, vendor=2), sale("soon", 1, vendor=3), sale(TODAY + timedelta(1), 1, vendor=4)]
+    found = backtested_demand(product_days(frame(spark, SALES, rows)), F.lit(TODAY))
+    assert_same_rows(found.drop("demand_units"), [(1, 1, 90.0, 270, 90), (2, 1, 0.0, 0, 0)])
 
 
 def test_demand_beats_the_last_quarter_on_held_out_days(spark, sample_dir):
-    sales = read_source(spark, sample_dir, SALES).withColumn("day", parse_day("sales_date"))
-    age = F.date_diff(F.lit(sales.agg(F.max("day")).first()[0]), "day")
-    outcomes = sales.groupBy(F.col("vendor_no").alias("vendor_number"), "brand").agg(
-        F.sum(F.when(age < 90, F.col("sales_quantity")).otherwise(0)).alias("actual"),
-        F.sum(F.when(age.between(90, 179), F.col("sales_quantity")).otherwise(0)).alias("quarter_before"),
-    )
-    found = product_demand(sales.where(age >= 90)).join(outcomes, ["vendor_number", "brand"]).toPandas()
+    found = product_demand_forecast(spark, sample_dir).toPandas()
+    error, baseline = ((found[name] - found.actual_units).abs().sum() for name in ("backtest_units", "baseline_units"))
+    assert error < 0.9 * baseline
+    assert found.backtest_units.sum() == pytest.approx(found.actual_units.sum(), rel=0.1)
 
-    assert (found.forecast_units - found.actual).abs().mean() < 0.9 * (found.quarter_before - found.actual).abs().mean()
-    selling = found[found.forecast_units > 0]
+    sold = product_days(read_source(spark, sample_dir, SALES))
+    selling = product_demand(sold, F.lit(date(2024, 10, 2))).where("forecast_units > 0").toPandas().merge(found)
     stocked = (selling.forecast_units + 1.645 * selling.forecast_deviation).map(math.ceil)
-    assert (selling.actual <= stocked).mean() > 0.9
-
-
-def test_plan_covers_every_product_once_and_orders_enough(spark, data_dir):
-    products = """
-        SELECT * FROM (SELECT vendor_number, brand FROM purchases UNION SELECT vendor_no, brand FROM store_sales)
-        WHERE vendor_number IS NOT NULL AND brand IS NOT NULL
-    """
-    plan = purchase_plan(spark, data_dir).toArrow()
-    assert_same_rows(plan.select(["vendor_number", "brand"]), run_sql(data_dir, products))
-    for row in plan.to_pylist():
-        if row["advice"].startswith("order"):
-            assert row["order_quantity"] + row["unsold_units"] >= row["forecast_units"] + row["safety_stock"]
-            assert row["goods_cost"] == row["order_quantity"] * row["unit_price"] > 0
+    assert (selling.actual_units <= stocked).mean() > 0.9
+
+
+def test_mistyped_dates_change_no_advice(spark, tiny_dir, tiny_plan, tmp_path):
+    for name in set(SCHEMAS) - {SALES}:
+        shutil.copy(f"{tiny_dir}/{name}.parquet", tmp_path)
+    strays = [sale(day, 1, vendor=-1) for day in ("2042-03-01", "9999-12-31", "0001-01-01")]
+    strays += [sale("2025-01-02", 1, vendor=-1) | {"loaded_at": datetime(2024, 1, 3)}] * 50
+    strays = arrow_table(SALES, strays)
+    sales = pq.read_table(f"{tiny_dir}/{SALES}.parquet").cast(strays.schema)
+    pq.write_table(pa.concat_tables([sales, strays]), tmp_path / f"{SALES}.parquet")
+
+    assert {"order", "enough_stock"} <= set(tiny_plan["advice"].to_pylist())
+    assert_same_rows(purchase_plan(spark, str(tmp_path)).where("vendor_number <> -1"), tiny_plan)
+
+
+def test_a_plan_as_of_a_day_equals_that_of_the_tables_cut_at_that_day(spark, tiny_dir):
+    day, shop, records = date(2023, 6, 30), read_sources(spark, tiny_dir), read_supply(spark, tiny_dir)
+    cut = replace(
+        shop,
+        sales=shop.sales.where(parse_day("sales_date") <= day),
+        purchases=shop.purchases.where(F.col("purchase_date") <= day),
+        invoices=shop.invoices.where(F.col("invoice_date") <= day),
+    )
+    cut_records = replace(records, deliveries=records.deliveries.where(F.col("received_date") <= day))
+    assert_same_rows(purchase_plan(spark, tiny_dir, day), plan_purchases(cut, supply=cut_records))
+
+
+def test_the_plan_starts_from_the_stock_position(tiny_dir, tiny_plan):
+    position = rows_of(defined(tiny_dir, "stock_position").select(["vendor_number", "brand", "on_hand", "on_order"]))
+    expected = [(vendor, brand, max(on_hand, 0), on_order) for vendor, brand, on_hand, on_order in position]
+    assert_same_rows(tiny_plan.select(["vendor_number", "brand", "unsold_units", "on_order"]), expected)
+
+
+def test_plan_has_every_product_once_and_orders_enough(spark, data_dir):
+    plan = purchase_plan(spark, data_dir).collect()
+    assert len({row[:2] for row in plan}) == len(plan)
+    for row in plan:
+        if row.advice.startswith("order"):
+            assert row.order_quantity + row.unsold_units + row.on_order >= row.forecast_units + row.safety_stock
+            assert row.goods_cost == row.order_quantity * row.unit_price > 0
         else:
-            assert row["order_quantity"] == row["goods_cost"] == row["freight_cost"] == 0
+            assert row.order_quantity == row.goods_cost == row.freight_cost == 0
 
 
-@pytest.mark.parametrize("choice", [{"service_level": 1.0}, {"carrying_rate": -0.1}])
+@pytest.mark.parametrize("choice", [{"service_level": 1.0}, {"carrying_rate": -0.1}, {"half_life_days": 0}])
 def test_impossible_policies_are_refused(choice):
     with pytest.raises(ValueError, match=next(iter(choice))):
         OrderPolicy(**choice)

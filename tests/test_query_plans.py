@@ -69,6 +69,19 @@ def test_a_question_reads_only_the_amounts_it_needs(plan_of):
     assert not re.search("excise_tax|sales_price", plan)
 
 
+@pytest.mark.parametrize("name", ["top_vendors_by_sales", "brand_performance", "unsold_capital_total"])
+def test_a_question_that_needs_no_freight_reads_no_invoices(plan_of, name):
+    assert INVOICES not in plan_of(QUERIES[name])
+
+
+@pytest.mark.parametrize(
+    "name", ["purchase_plan", "product_demand_forecast", "forecast_summary", "vendor_sales_forecast"]
+)
+def test_a_job_scans_the_sales_once(spark, tiny_dir, scans, name):
+    QUERIES[name](spark, tiny_dir).collect()
+    assert sum(SALES in scan or "sales_date" in scan for scan in scans) == 1
+
+
 def test_drilldown_pushes_the_vendor_into_all_four_scans(plan_of):
     assert len(re.findall(r"EqualTo\(vendor_n\w+,4466\)", plan_of(QUERIES["vendor_drilldown"]))) == 4
 
