@@ -12,7 +12,8 @@ def common_positions(items: Sequence[Hashable], others: Sequence[Hashable]) -> l
     present = set(others)
     positions = [position for position, item in enumerate(items) if item in present]
     symbols = {items[position]: position for position in positions}
-    own, other = [symbols[items[position]] for position in positions], [symbols[item] for item in others if item in symbols]
+    own = [symbols[items[position]] for position in positions]
+    other = [symbols[item] for item in others if item in symbols]
     return [positions[aligned] for aligned in _align(own, other, 0)]
 
 

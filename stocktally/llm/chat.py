@@ -121,7 +121,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate | None = None)
     rows = turns.select("conv_id", part.alias("part"), F.struct("turn", role, text).alias("turn"))
     # Gathering before the shuffle would not make the texts any smaller.
     parts = rows.repartition("conv_id", "part").groupBy("conv_id", "part")
-    parts = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.sum(F.octet_length("turn.text")).alias("size"))
+    size = F.sum(F.octet_length("turn.text")).alias("size")
+    parts = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"), size)
 
     def encode(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for roles, texts, sizes in batches:

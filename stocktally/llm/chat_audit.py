@@ -27,7 +27,8 @@ def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     under the mask with nothing between them. A conversation's parts pass through its digests one at a time.
     """
     schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(DIGESTS)])
-    decoded_type, digest_schema = pa.struct(to_arrow_schema(StructType.fromDDL(READ_BACK_TYPE))), to_arrow_schema(schema)
+    decoded_type = pa.struct(to_arrow_schema(StructType.fromDDL(READ_BACK_TYPE)))
+    digest_schema = to_arrow_schema(schema)
 
     def decode(ids: pa.Array, masks: pa.Array) -> pa.Array:
         return pa.array([_decoded(template, *part) for part in zip(ids, masks, strict=True)], decoded_type)

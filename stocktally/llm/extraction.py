@@ -105,10 +105,12 @@ def _parse(batches: Iterator[pa.RecordBatch], ranges: KeyRanges) -> Iterator[pa.
     """Each page's lines for every range that needs them, compressed because they are most of the shuffle."""
     compressor = zstandard.ZstdCompressor()
     for pages in (batch[chunk] for batch in batches for chunk in text_chunks(batch["html"])):
-        written = (json.dumps(read_page(html), ensure_ascii=False, separators=(",", ":")) for html in pages["html"].to_pylist())
+        read = map(read_page, pages["html"].to_pylist())
+        written = (json.dumps(page, ensure_ascii=False, separators=(",", ":")) for page in read)
         packed = pa.array([compressor.compress(text.encode()) for text in written], pa.binary())
         addresses = enumerate(pages["address"].to_pylist())
-        rows, blocks, at_home = zip(*((row, *place) for row, key in addresses for place in ranges.places(key)), strict=True)
+        places = [(row, *place) for row, key in addresses for place in ranges.places(key)]
+        rows, blocks, at_home = zip(*places, strict=True)
         sent = pages.select(["address", "page_id", "url"]).append_column("page", packed).take(list(rows))
         yield sent.add_column(0, "at_home", pa.array(at_home)).add_column(0, "block", pa.array(blocks, pa.int32()))
 
@@ -123,7 +125,8 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[_Entry]:
 
 def _nearest_first(entry: _Entry, *adjacent: _Entry | None) -> list[Page]:
     on_host = [other for other in adjacent if other and entry.host and other.host == entry.host]
-    return [other.page for other in sorted(on_host, key=lambda other: -common_prefix_length(entry.address, other.address))]
+    on_host.sort(key=lambda other: -common_prefix_length(entry.address, other.address))
+    return [other.page for other in on_host]
 
 
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,11 +18,20 @@ BLOCKS = TEXT_BLOCKS | frozenset(
 )
 UNSEEN = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
 # The elements that a start tag ends, although they had no end tag.
-IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+IMPLIED_ENDS = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # The elements, ARIA roles and words in class names or ids by which pages mark what is not their article.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
+)
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share "

@@ -12,7 +12,7 @@ from dataclasses import replace
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktally.functions.literals import array_of
@@ -44,8 +44,9 @@ def fit_licenses(
     """
     classes = [UNKNOWN, *templates]
     listed = [{"label": classes.index(family), "text": text} for family in templates for text in templates[family]]
-    notices = docs.sparkSession.range(1, numPartitions=1).select(F.inline(array_of(listed, "struct<label: int, text: string>")))
-    described = notices.select("label", words_of("text").alias("words"), word_pairs(words_of("text")).alias("pairs")).collect()
+    one_row = docs.sparkSession.range(1, numPartitions=1)
+    notices = one_row.select(F.inline(array_of(listed, "struct<label: int, text: string>")))
+    described = notices.withColumns({"words": words_of("text"), "pairs": word_pairs(words_of("text"))}).collect()
     pairs = [[row.pairs for row in described if row.label == label] for label in range(len(classes))]
     candidates = sorted({gram for row in described for gram in row.words + row.pairs})
 
@@ -64,28 +65,32 @@ def _with_grams(rows: DataFrame) -> DataFrame:
 
 def _ordinary_paragraphs(docs: DataFrame, template_pairs: list[list[str]], limit: int) -> DataFrame:
     """The n-grams of one paragraph each of at most ``limit`` documents, with a ``number`` from 0."""
-    paragraph = F.array_min(F.transform(paragraphs_of("text"), lambda text: F.struct(F.xxhash64("doc_id", text), text.alias("text"))))
-    sample = _with_grams(look_up(docs, draw_ids(docs, limit, seed=0), paragraph["text"]).toDF("doc_id", "text").dropna())
+    keyed = F.transform(paragraphs_of("text"), lambda text: F.struct(F.xxhash64("doc_id", text), text.alias("text")))
+    drawn = look_up(docs, draw_ids(docs, limit, seed=0), F.array_min(keyed)["text"])
+    sample = _with_grams(drawn.toDF("doc_id", "text"))
     resemblance = template_similarity(F.col("grams"), array_of(template_pairs, "array<string>"))
     unsuspected = sample.where(resemblance <= SUSPECT_SIMILARITY)
     return unsuspected.select((F.row_number().over(Window.orderBy("doc_id")) - 1).alias("number"), "grams")
 
 
 def _common_grams(ordinary: DataFrame, candidates: list[str]) -> set[str]:
-    counts = ordinary.select(F.explode(F.array_intersect(array_of(candidates, "string"), "grams")).alias("gram")).groupBy("gram").count()
+    found = ordinary.select(F.explode(F.array_intersect(array_of(candidates, "string"), "grams")).alias("gram"))
+    counts = found.groupBy("gram").count()
     # The constant keeps a tiny corpus from making every word that it has common.
     return {row.gram for row in counts.where(F.col("count") > 5 + COMMON_SHARE * ordinary.count()).collect()}
 
 
 def _examples(notices: DataFrame, ordinary: DataFrame, vocabulary: list[str]) -> DataFrame:
     """The ``label`` and known ``grams`` of every example, and whether it is ``held_out``."""
-    lookalikes = notices.limit(1).select(F.lit(0).alias("label"), F.explode(array_of(["", *LOOKALIKES], "string")).alias("text"))
+    sentences = F.explode(array_of(["", *LOOKALIKES], "string"))
+    lookalikes = notices.limit(1).select(F.lit(0).alias("label"), sentences.alias("text"))
     worded = notices.unionByName(lookalikes).withColumn("carrier", F.explode(array_of(CARRIERS, "string")))
     worded = worded.select("label", F.replace("carrier", F.lit("{}"), "text").alias("text"))
     alone = _with_grams(worded.withColumn("key", F.xxhash64("text")))
 
     keys = F.transform(F.sequence(F.lit(1), F.lit(SURROUNDINGS)), lambda number: F.xxhash64("key", number))
-    placed = alone.withColumn("key", F.explode(keys)).withColumn("number", F.pmod("key", F.lit(max(ordinary.count(), 1))))
+    number = F.pmod("key", F.lit(max(ordinary.count(), 1)))
+    placed = alone.withColumn("key", F.explode(keys)).withColumn("number", number)
     surrounded = placed.join(ordinary.withColumnRenamed("grams", "around"), "number", "left")
     surrounded = surrounded.select("label", "key", F.array_union("grams", F.coalesce("around", "grams")).alias("grams"))
     unknown = ordinary.select(F.lit(0).alias("label"), F.xxhash64("number").alias("key"), "grams")
@@ -101,10 +106,13 @@ def _examples(notices: DataFrame, ordinary: DataFrame, vocabulary: list[str]) ->
 
 def _fit_weights(examples: DataFrame, classes: list[str], vocabulary: list[str], pairs: list) -> LicenseModel:
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
-    learner = LogisticRegression(family="multinomial", regParam=1e-4, elasticNetParam=0.5, standardization=False, maxIter=40)
+    learner = LogisticRegression(
+        family="multinomial", regParam=1e-4, elasticNetParam=0.5, standardization=False, maxIter=40
+    )
     fitted = learner.fit(vectorizer.transform(examples))
     columns = zip(vocabulary, fitted.coefficientMatrix.toArray().T, strict=True)
-    return LicenseModel(classes, {gram: weights for gram, weights in columns if weights.any()}, fitted.interceptVector.toArray(), pairs)
+    sparse = {gram: weights for gram, weights in columns if weights.any()}
+    return LicenseModel(classes, sparse, fitted.interceptVector.toArray(), pairs)
 
 
 def _calibrated(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
@@ -112,7 +120,11 @@ def _calibrated(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
     grid = [{"temperature": temperature, "shift": shift} for temperature in TEMPERATURES for shift in UNKNOWN_SHIFTS]
     trials = with_computed(held_out, {"logits": model.logits(F.col("grams"))})
     trials = trials.select("label", "logits", F.inline(array_of(grid, "struct<temperature: double, shift: double>")))
-    odds = F.transform("logits", lambda logit, label: F.exp(logit / F.col("temperature") + F.when(label == 0, F.col("shift")).otherwise(0)))
+
+    def adjusted_odds(logit: Column, label: Column) -> Column:
+        return F.exp(logit / F.col("temperature") + F.when(label == 0, F.col("shift")).otherwise(0))
+
+    odds = F.transform("logits", adjusted_odds)
     loss = F.log(F.aggregate(odds, F.lit(0.0), lambda total, each: total + each) / odds[F.col("label")])
     losses = trials.groupBy("temperature", "shift").agg(F.avg(loss).alias("loss"))
     temperature, shift, _ = losses.orderBy("loss", "temperature", "shift").first()

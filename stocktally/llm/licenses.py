@@ -58,7 +58,7 @@ class LicenseModel:
     template_pairs: list[list[list[str]]]
 
     def known_grams(self, words: Column) -> Column:
-        """The different words and pairs that may have a weight. A pair is built only where its first word can begin one."""
+        """The different words and pairs that may have a weight, built only where a word can begin one."""
         beginnings = sorted({gram.split()[0] for gram in self.weights})
 
         def starting_at(word: Column, position: Column) -> Column:
@@ -75,7 +75,9 @@ class LicenseModel:
         return F.aggregate(weighted, start, lambda sums, gram: F.zip_with(sums, table[gram], lambda a, b: a + b))
 
 
-def classify_paragraphs(docs: DataFrame, model: LicenseModel, min_similarity: float = CONFIRMING_SIMILARITY) -> DataFrame:
+def classify_paragraphs(
+    docs: DataFrame, model: LicenseModel, min_similarity: float = CONFIRMING_SIMILARITY
+) -> DataFrame:
     """One row per ``doc_id`` and ``paragraph`` (from 0) with its likeliest ``family`` and that one's ``probability``.
 
     ``similarity`` compares the paragraph with that family's templates, and ``confirmed`` tells whether it

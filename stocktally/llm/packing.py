@@ -57,7 +57,8 @@ def pack_documents(
     largest_id = max(settings.separator_id, *load_tokenizer(definition).get_vocab().values())
     encoder = Encoder(definition, np.uint16 if largest_id < 2**16 else np.uint32)
 
-    encode = text_function(lambda texts: _encode(texts, encoder, settings), "curve_key long, doc_tokens long, ids binary")
+    result_type = "curve_key long, doc_tokens long, ids binary"
+    encode = text_function(lambda texts: _encode(texts, encoder, settings), result_type)
     encoded = docs.select("doc_id", encode("text").alias("encoded")).select("doc_id", "encoded.*")
     encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
 

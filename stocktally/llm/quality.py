@@ -34,7 +34,11 @@ class QualityModel:
         """The probability that a text is good. Null counts as empty; without a network all texts get the prior."""
         if self.network is None:
             return F.lit(self.prior)
-        return text_function(lambda texts: pa.array(sigmoid(self.network.logits(text_statistics(texts)))), "double")(text)
+
+        def probabilities(texts: pa.Array) -> pa.Array:
+            return pa.array(sigmoid(self.network.logits(text_statistics(texts))))
+
+        return text_function(probabilities, "double")(text)
 
 
 def fit_quality(

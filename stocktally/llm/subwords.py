@@ -50,7 +50,8 @@ class Features:
 
 def word_features(vocabulary: pa.Array) -> dict[str, Features]:
     """Hashes of both kinds of input for each word, whatever its case. N-grams include the word's borders."""
-    parts = [_hash_words(vocabulary[start : start + WORDS_AT_ONCE]) for start in range(0, len(vocabulary) + 1, WORDS_AT_ONCE)]
+    starts = range(0, len(vocabulary) + 1, WORDS_AT_ONCE)
+    parts = [_hash_words(vocabulary[start : start + WORDS_AT_ONCE]) for start in starts]
     return {kind: Features.joined([part[kind] for part in parts]) for kind in INPUT_KINDS}
 
 
@@ -86,7 +87,8 @@ def select_features(
     """
     encoded = pa.array(features.values).dictionary_encode()
     different, numbered = encoded.dictionary.to_numpy(), Features(encoded.indices.to_numpy(), features.counts)
-    in_marked, in_others = (_text_counts(numbered, texts, np.flatnonzero(side), len(different)) for side in (marked, ~marked))
+    in_marked = _text_counts(numbered, texts, np.flatnonzero(marked), len(different))
+    in_others = _text_counts(numbered, texts, np.flatnonzero(~marked), len(different))
     total = in_marked + in_others
     chance = (in_marked.sum() + 1) / (total.sum() + 2)
     share = np.clip(in_marked / np.maximum(total, 1), chance, 1 - 1e-12)

@@ -57,7 +57,7 @@ def _word_statistics(texts: pa.Array) -> list[np.ndarray]:
     return [
         np.log1p(words.counts),
         np.log1p(_ratio(run_sums(lengths, words.counts), words.counts)),
-        *(_ratio(np.bincount(text, flags, len(texts)), words.counts) for flags in (lengths < 4, lengths > 24, stutters)),
+        *(_ratio(np.bincount(text, kind, len(texts)), words.counts) for kind in (lengths < 4, lengths > 24, stutters)),
         _ratio(words.counts - distinct_counts(words.codes, words.counts), words.counts),
         _ratio(shingle_counts - distinct_counts(shingles >> 32, shingle_counts), shingle_counts),
     ]

@@ -13,7 +13,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -104,7 +103,8 @@ class Encoder:
     def _encode_piece(self, piece: bytes) -> bytes:
         text = piece.decode(errors="replace")
         if self._cuts_texts and _PLAIN_WORD.fullmatch(text):
-            ids = [token.id for token in self._tokenizer.model.tokenize(charmap_decode(piece, None, _BYTE_CHARACTERS)[0])]
+            spelling, _ = charmap_decode(piece, None, _BYTE_CHARACTERS)
+            ids = [token.id for token in self._tokenizer.model.tokenize(spelling)]
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return array(self.id_type.char, ids).tobytes()

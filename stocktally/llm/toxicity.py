@@ -106,10 +106,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
         for label, limit in ((1, settings.toxic_documents), (0, settings.clean_documents))
     )
     # This window sees only the lengths of the documents drawn.
-    sizes = look_up(docs, toxic.unionByName(clean), F.octet_length("text")).where(F.col("value") <= settings.sample_bytes)
+    sizes = look_up(docs, toxic.unionByName(clean), F.octet_length("text"))
+    sizes = sizes.where(F.col("value") <= settings.sample_bytes)
     so_far = F.sum("value").over(Window.orderBy(F.xxhash64(F.lit("budget"), "doc_id"), "doc_id", "toxic"))
     affordable = sizes.withColumn("value", so_far).where(F.col("value") <= settings.sample_bytes).drop("value")
-    sample = look_up(docs, affordable, F.col("text")).toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
+    sample = look_up(docs, affordable, F.col("text")).toArrow()
+    sample = sample.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
     return train(sample["value"].combine_chunks(), sample["toxic"].to_numpy().astype(bool), settings)
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable, Sequence
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,11 +59,3 @@ def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[i
                 smallest[node] = root
                 waiting += neighbours[node]
     return {node: (len(neighbours[node]), smallest[node]) for node in neighbours}
-
-
-def run_sql(folder: str, sql: str) -> pa.Table:
-    """Run DuckDB SQL on the tables of a corpus."""
-    with duckdb.connect() as connection:
-        for name in ("documents", "embeddings", "benchmark", "labels", "pages", "conversations"):
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        return pa.table(connection.sql(sql))

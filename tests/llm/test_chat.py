@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 from stocktally.llm.chat import END, MARKERS, ChatSettings, ChatTemplate, escape, format_conversations, unescape
 from stocktally.llm.chat_audit import read_back
 from stocktally.llm.tables import read_table
-from tests.llm.support import run_sql, table, with_clashes
-from tests.support import assert_same_rows, rows_of
+from tests.llm.support import table, with_clashes
+from tests.support import assert_same_rows, rows_of, run_sql
 
 TURNS = "conv_id long, turn long, role string, text string"
 TRICKY_PIECES = [*MARKERS, "<|endoftext|>", "<", "\\", "|", ">", " ", "\n", "é", "\N{WINE GLASS}", "assistant", "'s"]
@@ -26,7 +26,8 @@ def template():
 def digests(turns):
     said = "".join(f"{role}\n{text}\n" for role, text in turns)
     trained = "".join(text for role, text in turns if role == "assistant")
-    return len(turns), hashlib.sha256(said.encode()).hexdigest(), len(trained), hashlib.sha256(trained.encode()).hexdigest()
+    said_digest, trained_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (said, trained))
+    return len(turns), said_digest, len(trained), trained_digest
 
 
 @hypothesis.given(tricky_texts)
@@ -81,7 +82,8 @@ def test_odd_rows_have_a_defined_order_and_are_all_kept(spark):
 def test_parts_of_a_long_conversation_join_up_to_its_whole_encoding(spark):
     turns = [(("user", "assistant")[number % 2], f" turn {number}\n") for number in range(50)]
     template = ChatTemplate(ChatSettings(part_turns=8))
-    formatted = format_conversations(table(spark, TURNS, [(7, number, *turn) for number, turn in enumerate(turns)]), template)
+    rows = [(7, number, *turn) for number, turn in enumerate(turns)]
+    formatted = format_conversations(table(spark, TURNS, rows), template)
     parts, (audit,) = formatted.orderBy("part").collect(), read_back(formatted, template).collect()
 
     text, ids, mask = template.encode(turns)

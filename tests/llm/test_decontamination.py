@@ -10,8 +10,8 @@ from stocktally.llm.decontamination import drop_contaminated, find_contamination
 from stocktally.llm.definitions import BENCHMARK_CONTAMINATION
 from stocktally.llm.queries import benchmark_contamination
 from stocktally.llm.wu_manber import PatternSet
-from tests.llm.support import ODD_TEXTS, documents, prose, run_sql, table
-from tests.support import assert_same_rows, assert_same_table
+from tests.llm.support import ODD_TEXTS, documents, prose, table
+from tests.support import assert_same_rows, assert_same_table, run_sql
 
 BENCHMARK = "item_id long, text string"
 
@@ -37,7 +37,8 @@ def test_the_search_finds_every_occurrence_and_no_other(length, alphabet):
     rng = np.random.default_rng(length)
     symbols = rng.integers(alphabet, size=3000).astype(np.uint32)
     windows = np.lib.stride_tricks.sliding_window_view(symbols, length)
-    patterns = np.unique(np.vstack([windows[[0, -1]], rng.choice(windows, 20), rng.choice(symbols, (20, length))]), axis=0)
+    candidates = [windows[[0, -1]], rng.choice(windows, 20), rng.choice(symbols, (20, length))]
+    patterns = np.unique(np.vstack(candidates), axis=0)
     expected = np.argwhere((windows[:, None] == patterns).all(axis=2))
     assert sorted(np.column_stack(PatternSet(patterns).search(symbols)).tolist()) == expected.tolist()
 
@@ -60,7 +61,8 @@ def test_hits_equal_those_of_comparing_every_window(spark, block_bytes):
 def test_ten_words_of_an_item_remove_a_document_and_nine_do_not(spark):
     rng = random.Random(2)
     item = prose(rng)
-    docs = documents(spark, [f"{prose(rng, 2000)} {' '.join(item.split()[3 : 3 + count])}" for count in (10, 9)] + ODD_TEXTS)
+    leaks = [f"{prose(rng, 2000)} {' '.join(item.split()[3 : 3 + count])}" for count in (10, 9)]
+    docs = documents(spark, leaks + ODD_TEXTS)
     docs = docs.union(docs)
     assert_same_rows(drop_contaminated(docs, table(spark, BENCHMARK, [(1, item)])), docs.where("doc_id > 0"))
     assert_same_rows(drop_contaminated(docs, table(spark, BENCHMARK, [])), docs)

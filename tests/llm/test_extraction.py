@@ -14,10 +14,11 @@ from stocktally.llm.extraction import extract_main_text, main_text
 from stocktally.llm.html_lines import read_page
 from stocktally.llm.queries import page_texts
 from stocktally.session import session_settings
-from tests.llm.support import prose, run_sql, table, with_clashes
-from tests.support import assert_same_rows, rows_of
+from tests.llm.support import prose, table, with_clashes
+from tests.support import assert_same_rows, rows_of, run_sql
 
 PAGES = "page_id long, url string, html string"
+SOUP = "<p> </p> <div> </div> <li> <a> <b> </b> <h1> <nav> <main> <article> <svg> <tr> <td> <! < & x".split()
 
 
 def unmarked(*lines):
@@ -56,7 +57,7 @@ def test_alignment_finds_a_longest_common_subsequence(own, other):
         ("<p>outside<article><header><h1>Title</h1></header><p>text<div class=share>x</div></article>", "Title\ntext"),
         ("<main><article><h1>Title</h1><p>text</article><article><p>teaser</article></main>", "Title\ntext"),
         ("<form><div class=has-sidebar><h1>Title</h1><p>text<div class=sidebar>x</div></div></form>", "Title\ntext"),
-        ("<div><a>Home</a> | <a>About</a></div><div><h1>Title</h1><p>the long text</div><div>sale</div>", "Title\nthe long text"),
+        ("<div><a>Home</a> | <a>About</a></div><div><h1>Title</h1><p>long text</div><div>sale", "Title\nlong text"),
         ("<![odd]><?x y?><p>text", "text"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
@@ -65,7 +66,7 @@ def test_a_page_without_a_neighbour_is_judged_by_its_markup(page, expected):
     assert text_of(page) == expected
 
 
-@hypothesis.given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <a> <b> </b> <h1> <nav> <article> <svg> <tr> <td> <! < & x".split())))
+@hypothesis.given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_lines(tags):
     assert all(line and line == line.strip() for line in text_of(" ".join(tags), " ".join(tags[::2])).splitlines())
 
@@ -76,7 +77,8 @@ def test_only_lines_in_the_common_order_are_deleted():
 
 
 def test_an_article_keeps_prose_that_its_neighbour_repeats_but_not_the_template_inside_it():
-    pages = [f"<article><p>{story}</p><p>A quoted line.</p><div>Print this</div></article>" for story in ("One story.", "Two.")]
+    stories = ("One story.", "Two.")
+    pages = [f"<article><p>{story}</p><p>A quoted line.</p><div>Print this</div></article>" for story in stories]
     assert text_of(*pages) == "One story.\nA quoted line."
 
 
@@ -89,10 +91,12 @@ def test_a_copy_is_passed_over_for_the_other_neighbour():
 @pytest.mark.parametrize("partitions", ["1", "17"])
 def test_pages_meet_their_nearest_url_whatever_the_partitions(spark, partitions):
     rng, rows, expected = random.Random(1), [], []
-    for host, section, count in [("a.test", "news", 40), ("a.test", "shop", 2), ("a.test", "blog", 9), ("b.test", "news", 2)]:
+    sections = [("a.test", "news", 40), ("a.test", "shop", 2), ("a.test", "blog", 9), ("b.test", "news", 2)]
+    for host, section, count in sections:
         for number in range(count):
-            url, story = f"{rng.choice(['http', 'https'])}://{rng.choice([host, host.upper()])}/{section}/{number}", prose(rng)
-            rows.append((len(rows), url, unmarked(f"Welcome to {host}", f"You are in {section}", story, "Thanks for reading")))
+            url = f"{rng.choice(['http', 'https'])}://{rng.choice([host, host.upper()])}/{section}/{number}"
+            story = prose(rng)
+            rows.append((len(rows), url, unmarked(f"Welcome to {host}", f"You are in {section}", story, "Thanks")))
             expected.append((len(expected), url, story, len(story)))
     rng.shuffle(rows)
     with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
@@ -120,7 +124,8 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
     expected = []
     for page_id, url, page in rows_of(run_sql(sample_dir, "SELECT page_id, url, html FROM pages")):
         blocks = re.split("<[^>]*>", page.partition("<article>")[2].partition("</article>")[0])
-        expected.append((page_id, url, "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())))
+        lines = (" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        expected.append((page_id, url, "\n".join(lines)))
     assert_same_rows(page_texts(spark, sample_dir).drop("n_chars"), expected)
 
 

@@ -12,8 +12,17 @@ from stocktally.llm.jaccard import JaccardSettings, drop_near_duplicates, jaccar
 from stocktally.llm.queries import near_duplicate_groups
 from stocktally.llm.sparse_product import overlap_counts
 from stocktally.sources.scratch import Workspace
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, components, documents, prose, run_sql, some_words, table, with_clashes
-from tests.support import assert_same_rows, assert_same_table
+from tests.llm.support import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    components,
+    documents,
+    prose,
+    some_words,
+    table,
+    with_clashes,
+)
+from tests.support import assert_same_rows, assert_same_table, run_sql
 
 
 def by_all_pairs(texts, settings):
@@ -23,7 +32,8 @@ def by_all_pairs(texts, settings):
         sets.append({tuple(words[start : start + settings.shingle_words]) for start in starts})
     pairs = combinations(enumerate(sets), 2)
     links = [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= settings.percent * len(a | b)]
-    return [(key, len(sets[key]), smallest, count) for key, (count, smallest) in components(range(len(sets)), links).items()]
+    found = components(range(len(sets)), links)
+    return [(key, len(sets[key]), smallest, count) for key, (count, smallest) in found.items()]
 
 
 def entangled_texts():
@@ -42,7 +52,8 @@ def entangled_texts():
     texts += [edited(popular, rng.randrange(4)) for _ in range(90)]
     texts += [passage + some_words(rng, rng.randint(1, 20)) for _ in range(40)]
     texts += [stream[-count:] for count in (23, 20, 19)]
-    joined = [" ".join(words) for words in texts] + [*ODD_TEXTS * 2, "One", "a b", "A\tB", "a b a b a b a b a", "É", "é"]
+    joined = [" ".join(words) for words in texts]
+    joined += [*ODD_TEXTS * 2, "One", "a b", "A\tB", "a b a b a b a b a", "É", "é"]
     rng.shuffle(joined)
     return joined
 
@@ -63,7 +74,11 @@ def test_a_long_shuffled_chain_becomes_one_component(spark):
 
 @pytest.mark.parametrize(
     ("settings", "count_links"),
-    [(JaccardSettings(4, 85, block_rows=16), False), (JaccardSettings(5, 80, block_rows=16), True), (JaccardSettings(2, 30), True)],
+    [
+        (JaccardSettings(4, 85, block_rows=16), False),
+        (JaccardSettings(5, 80, block_rows=16), True),
+        (JaccardSettings(2, 30), True),
+    ],
 )
 def test_groups_and_links_equal_those_of_all_pairs(spark, settings, count_links):
     texts = entangled_texts()

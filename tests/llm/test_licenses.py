@@ -8,12 +8,12 @@ import pytest
 from stocktally.llm.license_training import fit_licenses
 from stocktally.llm.licenses import UNKNOWN, classify_paragraphs, scan_licenses
 from stocktally.llm.tables import read_table
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, run_sql, table
-from tests.support import assert_same_rows, final_plan, rows_of
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, table
+from tests.support import assert_same_rows, final_plan, rows_of, run_sql
 
 NOTICES = {
     "This repository is available under the MIT licence.": "MIT",
-    "Permission is hereby granted, free of charge, to any person\nobtaining a copy of this software and its files": "MIT",
+    "Permission is hereby granted, free of charge, to any person\nobtaining a copy of this software and more": "MIT",
     'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file otherwise.': "Apache",
     "You should have received a copy of the GNU General Public License with this program.": "GPL",
     "This library is covered by the GNU Lesser General Public License.": "LGPL",

@@ -14,10 +14,11 @@ from stocktally.llm.hilbert import hilbert_keys
 from stocktally.llm.packing import PackingSettings, assemble_sequences, pack_documents
 from stocktally.llm.queries import packed_pieces
 from stocktally.llm.tokenizing import Encoder, load_tokenizer, read_tokenizer
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, run_sql, table, with_clashes
-from tests.support import rows_of
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, table, with_clashes
+from tests.support import rows_of, run_sql
 
-PIECES = ["<|endoftext|>", " ", "  ", "\n", "\t", "'s", "'", "ll", "a", "Z", "7", ".", "|", "<", "é", "酒", "\xa0", " ", "\x85"]
+PIECES = ["<|endoftext|>", "  ", "'s", "ll", *" \n\t'aZ7.|<é酒\xa0 \x85"]
+piecewise_texts = st.lists(st.sampled_from(PIECES) | st.text(max_size=2), max_size=12).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +41,7 @@ def test_the_curve_visits_every_cell_once_by_steps_to_adjacent_cells(dimensions,
 
 
 @hypothesis.settings(deadline=None, max_examples=500, derandomize=True)
-@hypothesis.given(st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=2), max_size=12).map("".join), min_size=1))
+@hypothesis.given(st.lists(piecewise_texts, min_size=1))
 def test_encoding_word_by_word_gives_the_tokenizers_own_ids(encoder, token_ids, texts):
     ids, counts = encoder.encode(pa.array(texts, pa.string()))
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts))[:-1]] == list(map(token_ids, texts))
@@ -64,14 +65,16 @@ def test_sequences_hold_every_document_whole_in_the_order_of_the_curve(spark, to
 
 def test_neighbours_on_the_curve_share_their_topic(spark):
     rng = random.Random(2)
-    topics = [topic.split() for topic in ("red green blue white", "one two three four", "cat dog horse bird", "run walk swim fly")]
+    topics = ["red green blue white", "one two three four", "cat dog horse bird", "run walk swim fly"]
+    topics = [topic.split() for topic in topics]
     texts = [" ".join(rng.choices(topics[number % 4], k=60)) for number in range(200)]
     in_order = rows_of(pack_documents(documents(spark, texts)).where("start = 0").orderBy("sequence_id", "offset"))
     assert len(list(groupby(doc_id % 4 for doc_id, *_ in in_order))) <= 20
 
 
 def test_the_sample_corpus_is_cut_into_gapless_pieces_with_the_right_checksums(spark, tiny_dir, token_ids):
-    expected = {doc_id: [*token_ids(text), 0] for doc_id, text in rows_of(run_sql(tiny_dir, "SELECT doc_id, text FROM documents"))}
+    texts = rows_of(run_sql(tiny_dir, "SELECT doc_id, text FROM documents"))
+    expected = {doc_id: [*token_ids(text), 0] for doc_id, text in texts}
     position, packed = 0, dict.fromkeys(expected, 0)
     for piece in packed_pieces(spark, tiny_dir).orderBy("sequence_id", "offset").collect():
         ids = expected[piece.doc_id]

@@ -10,8 +10,8 @@ from stocktally.llm.positive_unlabelled import estimate_prior, fit_non_negative,
 from stocktally.llm.quality import fit_quality, keep_good
 from stocktally.llm.queries import quality_scores
 from stocktally.llm.text_statistics import STATISTICS, text_statistics
-from tests.llm.support import ODD_TEXTS, documents, prose, run_sql
-from tests.support import assert_same_rows
+from tests.llm.support import ODD_TEXTS, documents, prose
+from tests.support import assert_same_rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -36,8 +36,9 @@ def risk(positive, unlabelled, prior):
 @pytest.mark.parametrize("positive_lead", [0, 9])
 def test_slopes_are_those_of_the_risk_or_lead_its_negative_part_back_to_zero(positive_lead):
     logits = np.random.default_rng(0).normal(size=10) + np.repeat([positive_lead, 0], 5)
-    changes = [risk(*np.split(logits + step, 2), 0.6) - risk(*np.split(logits - step, 2), 0.6) for step in 1e-6 * np.eye(10)]
-    np.testing.assert_allclose(np.concatenate(non_negative_slopes(*np.split(logits, 2), 0.6)), np.divide(changes, 2e-6), atol=1e-7)
+    above, below = ([risk(*np.split(logits + step, 2), 0.6) for step in size * np.eye(10)] for size in (1e-6, -1e-6))
+    slopes = np.concatenate(non_negative_slopes(*np.split(logits, 2), 0.6))
+    np.testing.assert_allclose(slopes, np.subtract(above, below) / 2e-6, atol=1e-7)
 
 
 @pytest.mark.parametrize("prior", [0.3, 0.8])
@@ -53,7 +54,8 @@ def test_prior_and_classes_of_a_mixture_are_recovered_without_negative_labels(pr
 def test_statistics_of_a_text_do_not_depend_on_its_neighbours(corpus):
     texts = [*ODD_TEXTS, "a a", "a b\na b\n", *corpus[-5:]]
     together = text_statistics(pa.array(texts, pa.string()))
-    np.testing.assert_array_equal(together, np.vstack([text_statistics(pa.array([text], pa.string())) for text in texts]))
+    alone = [text_statistics(pa.array([text], pa.string())) for text in texts]
+    np.testing.assert_array_equal(together, np.vstack(alone))
     assert together.shape == (len(texts), STATISTICS)
     assert np.isfinite(together).all()
     assert not together[:2].any()

@@ -9,8 +9,8 @@ import pytest
 from stocktally.llm.definitions import EMBEDDING_DUPLICATES
 from stocktally.llm.queries import embedding_duplicates
 from stocktally.llm.range_join import RangeJoinSettings, embedding_groups
-from tests.llm.support import components, run_sql, table, with_clashes
-from tests.support import assert_same_rows, assert_same_table
+from tests.llm.support import components, table, with_clashes
+from tests.support import assert_same_rows, assert_same_table, run_sql
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from stocktally.llm.queries import SHARDS, document_shards
 from stocktally.llm.sharding import assign_shards, jump_hash, rows_to_move, write_shards
 from stocktally.session import session_settings
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, run_sql, table, with_clashes
-from tests.support import assert_same_rows, final_plan, rows_of
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, table, with_clashes
+from tests.support import assert_same_rows, final_plan, rows_of, run_sql
 
 
 def jump_by_loop(key, shards):
@@ -31,7 +31,8 @@ def assert_gapless(placed):
 
 def test_the_expression_equals_the_loop(spark):
     rng = random.Random(1)
-    keys, counts = [0, 1, -1, 2**63 - 1, -(2**63), *(rng.getrandbits(64) - 2**63 for _ in range(2000))], [1, 2, 3, 24, 25, 100_000]
+    keys = [0, 1, -1, 2**63 - 1, -(2**63), *(rng.getrandbits(64) - 2**63 for _ in range(2000))]
+    counts = [1, 2, 3, 24, 25, 100_000]
     found = table(spark, "key long", zip(keys)).select("key", *(jump_hash(F.col("key"), count) for count in counts))
     assert_same_rows(found, [(key, *(jump_by_loop(key, count) for count in counts)) for key in keys])
 
@@ -40,7 +41,8 @@ def test_shards_are_even_and_a_new_one_takes_only_its_share(spark):
     ids = spark.range(50_000).toDF("doc_id")
     sizes = [count for _, count in assign_shards(ids, 24).groupBy("shard").count().collect()]
     assert sizes == pytest.approx([50_000 / 24] * 24, rel=0.1)
-    assert rows_of(rows_to_move(ids, 24, 25).groupBy("new_shard").count()) == [(24, pytest.approx(50_000 / 25, rel=0.1))]
+    moved = rows_to_move(ids, 24, 25).groupBy("new_shard").count()
+    assert rows_of(moved) == [(24, pytest.approx(50_000 / 25, rel=0.1))]
 
 
 def test_odd_rows_are_all_written_unchanged_with_gapless_slots(spark, tmp_path):
@@ -66,7 +68,8 @@ def test_one_hot_key_is_numbered_by_many_tasks_with_the_same_result(spark):
 def test_the_sample_corpus_is_sharded_without_python(spark, tiny_dir):
     shards = document_shards(spark, tiny_dir)
     texts = rows_of(run_sql(tiny_dir, "SELECT doc_id, encode(text) FROM documents"))
-    assert_same_rows(shards.select("doc_id", "size", "text_crc32"), [(key, len(data) + 8, zlib.crc32(data)) for key, data in texts])
+    expected = [(doc_id, len(data) + 8, zlib.crc32(data)) for doc_id, data in texts]
+    assert_same_rows(shards.select("doc_id", "size", "text_crc32"), expected)
     assert all(row.grown_shard in (row.shard, SHARDS) for row in shards.collect())
     assert_gapless(shards)
     assert not re.search("Python|Pandas|Arrow|RDD", final_plan(shards))

@@ -13,8 +13,8 @@ from stocktally.llm.queries import toxicity_scores
 from stocktally.llm.recurrent import Reading, initial_weights
 from stocktally.llm.toxicity import PADDING, ToxicitySettings, cut_windows, drop_toxic, fit_toxicity, train
 from stocktally.llm.words import ALPHANUMERIC, split_words
-from tests.llm.support import ODD_TEXTS, documents, prose, run_sql, some_words, table
-from tests.support import assert_same_rows
+from tests.llm.support import ODD_TEXTS, documents, prose, some_words, table
+from tests.support import assert_same_rows, run_sql
 
 QUICK = ToxicitySettings(steps=150)
 LABELS = "doc_id long, toxic int"
@@ -34,7 +34,8 @@ def scores_of(model, texts):
 def model(spark):
     rng = random.Random(1)
     texts = [with_phrase(rng, rng.choice(["grumblesnort", "zorblick"]) * (number % 4 == 0)) for number in range(400)]
-    labels = [(number, int(number % 4 == 0)) for number in range(400)] + [(0, 1), (1, None), (None, 1), (400, 1), (999, 1)]
+    labels = [(number, int(number % 4 == 0)) for number in range(400)]
+    labels += [(0, 1), (1, None), (None, 1), (400, 1), (999, 1)]
     return fit_toxicity(documents(spark, texts + ODD_TEXTS), table(spark, LABELS, labels), QUICK)
 
 
@@ -69,7 +70,8 @@ def test_windows_overlap_cover_every_word_and_stay_within_their_text():
 
 def test_one_insult_is_found_anywhere_in_a_very_long_text(model):
     half = prose(random.Random(2), 2000)
-    clean, *toxic = scores_of(model, [half + half, f"Zorblick {half}{half}", f"{half} ZORBLICK {half}", f"{half}{half} zorblick"])
+    texts = [half + half, f"Zorblick {half}{half}", f"{half} ZORBLICK {half}", f"{half}{half} zorblick"]
+    clean, *toxic = scores_of(model, texts)
     assert clean < 0.3
     assert min(toxic) > 0.7
 
