@@ -5,7 +5,8 @@ the adjacent page whose path is nearest, and the lines of their longest common s
 by ranges, so a huge host is spread over many tasks. A page is parsed once, and its lines are shuffled once.
 
 Differencing alone cannot see adverts and menus that change from page to page, and it would delete a
-sentence that two articles happen to share. So the markup has the last word where it is explicit.
+sentence that two articles happen to share. So what is left is checked against the markup: declared
+furniture and all that lies outside the article's element go, and the article's own paragraphs stay.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from stocktally.llm.alignment import common_positions, common_prefix_length
 from stocktally.llm.arrays import CHUNK_BYTES, ROW_BYTES, text_chunks
-from stocktally.llm.html_lines import Line, Page, read_page
+from stocktally.llm.html_lines import TEXT_BLOCKS, Line, Page, read_page
 from stocktally.llm.neighbours import KeyRanges, with_neighbours
 
 # The host without user or port, and all that follows it.
@@ -61,15 +62,19 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(page: Page, neighbours: Iterable[Page] = ()) -> str:
     """What is left of a page after differencing it with the first of the neighbours that is not a copy of it."""
     shared = _template_lines(page, neighbours)
-    left = {
-        position: line
-        for position, line in enumerate(page.lines)
-        if not line.furniture and (line.prose or position not in shared)
-    }
-    if any(line.in_article for line in left.values()):
-        return "\n".join(line.text for line in left.values() if line.in_article)
-    left = {position: line for position, line in left.items() if line.headline or not line.linked}
-    return "\n".join(left[position].text for position in _article_extent(page, left) if position in left)
+    lines = {position: line for position, line in enumerate(page.lines) if not line.furniture}
+    own = {at: line for at, line in lines.items() if at not in shared and (line.heading == 1 or not line.linked)}
+    extent = _article_extent(page, lines, own)
+    is_enclosed = len(extent) < len(page.lines)
+    body = {(line.container, line.style) for line in own.values() if line.style and (is_enclosed or line.article)}
+
+    def stays(position: int, line: Line) -> bool:
+        is_paragraph = (line.container, line.style) in body or (line.article > 0 and line.style in TEXT_BLOCKS)
+        if position in shared:
+            return is_paragraph and not line.linked
+        return is_paragraph or position in own
+
+    return "\n".join(line.text for position, line in lines.items() if position in extent and stays(position, line))
 
 
 def _template_lines(page: Page, neighbours: Iterable[Page]) -> set[int]:
@@ -82,16 +87,25 @@ def _template_lines(page: Page, neighbours: Iterable[Page]) -> set[int]:
     return set()
 
 
-def _article_extent(page: Page, left: dict[int, Line]) -> range:
-    """For a page that declares no article: the smallest element around the fullest container and its headline."""
+def _article_extent(page: Page, lines: dict[int, Line], own: dict[int, Line]) -> range:
+    """The lines of the articles that have a headline, or else of the element around most of the page's own text.
+
+    That is an article if there is one, and otherwise the smallest element that also holds the text's heading.
+    Without a heading, nothing says where the text ends, and the whole page is searched.
+    """
+    if titled := [page.extents[line.article] for line in lines.values() if line.article and line.heading == 1]:
+        return range(titled[0][0], titled[-1][1])
     sizes = Counter()
-    for line in left.values():
-        sizes[line.container] += len(line.text)
-    start, stop = page.extents[max(sizes, key=sizes.get, default=0)]
-    headlines = [position for position, line in left.items() if line.headline and position < stop]
-    if not headlines or stop - start == 1 and start in headlines:
+    for line in own.values():
+        sizes[line.container, line.article] += 0 if line.heading else len(line.text)
+    container, article = max(sizes, key=sizes.get, default=(0, 0))
+    if article:
+        return range(*page.extents[article])
+    start, stop = page.extents[container]
+    headings = [position for position, line in own.items() if line.heading and position < stop]
+    if not headings:
         return range(len(page.lines))
-    start = min(start, headlines[-1])
+    start = min(start, min(reversed(headings), key=lambda position: own[position].heading))
     return min((range(*extent) for extent in page.extents if extent[0] <= start and stop <= extent[1]), key=len)
 
 

@@ -42,17 +42,19 @@ FURNITURE_WORDS = frozenset(
 class Line(NamedTuple):
     """One block of text.
 
-    The markup may declare it ``furniture``, put it ``in_article``, or make it plain ``prose`` of that
-    article. ``linked`` tells that it is mostly link text. ``container`` is the element around its block.
+    The markup may declare it ``furniture``, which includes lying outside the page's main part. ``linked``
+    tells that it is mostly link text, and ``heading`` is its level or 0. ``style`` is the tag and classes of
+    a paragraph or the like, and empty for bare text. ``container`` numbers the element around its block, and
+    ``article`` the article that it is in, or is 0.
     """
 
     text: str
     furniture: bool
-    in_article: bool
-    prose: bool
     linked: bool
-    headline: bool
+    heading: int
+    style: str
     container: int
+    article: int
 
 
 class Page(NamedTuple):
@@ -82,7 +84,8 @@ class _Element:
     block: _Element | None = None
     has_lead: bool = False
     furniture: bool = False
-    in_article: bool = False
+    in_main: bool = False
+    article: int = 0
 
     @property
     def is_article(self) -> bool:
@@ -148,11 +151,8 @@ class _Reader(HTMLParser):
         self._end_line()
         self.elements[0].stop = len(self.found)
         self._mark_elements()
-        lines = []
-        for text, block, linked in self.found:
-            prose = block.in_article and block.tag in TEXT_BLOCKS | {"article"} and not linked
-            container = block.parent if block.tag in TEXT_BLOCKS else block
-            lines.append(Line(text, block.furniture, block.in_article, prose, linked, block.tag == "h1", container.number))
+        has_main = any(block.in_main and not block.furniture for _, block, _ in self.found)
+        lines = [_line(text, block, linked, has_main) for text, block, linked in self.found]
         return Page(lines, [(element.start, element.stop) for element in self.elements])
 
     def _end_element(self) -> None:
@@ -172,16 +172,28 @@ class _Reader(HTMLParser):
     def _mark_elements(self) -> None:
         """Hand marks down from parents. A form or a named element around the headline only wraps the page."""
         for element in self.elements[1:]:
+            parent = element.parent
             names = element.names() if element.tag not in HEADINGS | {"html", "body"} else set()
             declared = element.tag in FURNITURE_TAGS or element.attributes.get("role") in FURNITURE_ROLES
             hinted = (element.tag == "form" or not FURNITURE_WORDS.isdisjoint(names)) and not element.has_lead
-            heads_page = (element.tag == "header" or names in ({"header"}, {"site", "header"})) and not element.parent.in_article
-            element.furniture = element.parent.furniture or declared or hinted or heads_page
-            element.in_article = element.parent.in_article or element.is_article or element.is_main
-        # Where the main part of a page has an article of its own, the rest of that part is not the article.
-        if any(each.is_article and not each.furniture and each.has_lead for each in self.elements):
-            for element in self.elements[1:]:
-                element.in_article = element.parent.in_article or (element.is_article and element.has_lead)
+            is_header = element.tag == "header" or names in ({"header"}, {"site", "header"})
+            heads_page = is_header and not (parent.article or parent.in_main)
+            element.furniture = parent.furniture or declared or hinted or heads_page
+            element.in_main = parent.in_main or element.is_main
+            element.article = parent.article or element.number * element.is_article
+
+
+def _line(text: str, block: _Element, linked: bool, has_main: bool) -> Line:
+    is_text_block = block.tag in TEXT_BLOCKS
+    return Line(
+        text,
+        furniture=block.furniture or (has_main and not block.in_main),
+        linked=linked,
+        heading=int(block.tag[1]) if block.tag in HEADINGS else 0,
+        style=" ".join([block.tag, *(block.attributes.get("class") or "").split()]) if is_text_block else "",
+        container=(block.parent if is_text_block else block).number,
+        article=block.article,
+    )
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

@@ -82,6 +82,27 @@ def test_an_article_keeps_prose_that_its_neighbour_repeats_but_not_the_template_
     assert text_of(*pages) == "One story.\nA quoted line."
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<div class=k1><h1>{title}</h1>{body}</div>",
+        "<div class=k1><div class=k2><h2>{title}</h2></div><div class=k3>{body}</div><div>Print this</div></div>",
+        "<table><tr><td><h1>{title}</h1>{body}<td>Our partners</table>",
+        "<main><p>We use biscuits.</p><section><h1>{title}</h1>{body}</section></main>",
+        "<article><h2>{title}</h2>{body}</article><article><p>A teaser for {title}</p></article>",
+    ],
+)
+def test_an_article_is_found_among_changing_adverts_and_comments_that_no_name_gives_away(frame):
+    rng, pages, articles = random.Random(2), [], []
+    for number in range(2):
+        title, paragraphs = f"Story {number}", [prose(rng, 3), "A line that both articles quote.", prose(rng, 3)]
+        article = frame.format(title=title, body="".join(f"<p class=k4>{text}</p>" for text in paragraphs))
+        top = f"<div><h1>The Daily Test</h1></div><div><a>{prose(rng, 1)}</a></div><div>{prose(rng, 1)}</div>"
+        pages.append(f"{top}{article}<div><h3>Readers say</h3><div><p>{prose(rng, 2)}</p></div></div><p>Imprint</p>")
+        articles.append("\n".join([title, *paragraphs]))
+    assert [text_of(*pages), text_of(*pages[::-1])] == articles
+
+
 def test_a_copy_is_passed_over_for_the_other_neighbour():
     page = unmarked("Top", "The story.", "Bottom")
     assert text_of(page, page, unmarked("Top", "Another.", "Bottom")) == "The story."
