@@ -116,7 +116,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate | None = None)
     ``conv_id`` form one conversation, and other columns are ignored.
     """
     template = template or ChatTemplate()
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    role, text = (F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text"))
     part = F.call_function("div", F.col("turn").cast("long"), F.lit(template.settings.part_turns))
     rows = turns.select("conv_id", part.alias("part"), F.struct("turn", role, text).alias("turn"))
     # Gathering before the shuffle would not make the texts any smaller.
