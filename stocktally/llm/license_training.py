@@ -66,8 +66,8 @@ def _with_grams(rows: DataFrame) -> DataFrame:
 def _ordinary_paragraphs(docs: DataFrame, template_pairs: list[list[str]], limit: int) -> DataFrame:
     """The n-grams of one paragraph each of at most ``limit`` documents, with a ``number`` from 0."""
     keyed = F.transform(paragraphs_of("text"), lambda text: F.struct(F.xxhash64("doc_id", text), text.alias("text")))
-    drawn = look_up(docs, draw_ids(docs, limit, seed=0), F.array_min(keyed)["text"])
-    sample = _with_grams(drawn.toDF("doc_id", "text"))
+    drawn = look_up(docs, draw_ids(docs, limit, seed=0))
+    sample = _with_grams(drawn.withColumn("text", F.array_min(keyed)["text"]))
     resemblance = template_similarity(F.col("grams"), array_of(template_pairs, "array<string>"))
     unsuspected = sample.where(resemblance <= SUSPECT_SIMILARITY)
     return unsuspected.select((F.row_number().over(Window.orderBy("doc_id")) - 1).alias("number"), "grams")

@@ -1,7 +1,7 @@
 """A quality classifier that needs only trusted examples of good text and the unlabelled corpus itself.
 
-Executors reduce each whole text to a few statistics. A bounded sample of those trains the model by
-positive-unlabelled learning, and scoring is one pass over the corpus without a shuffle.
+Executors reduce each whole text to a few statistics of its form and vocabulary. A bounded sample of those
+trains the model by positive-unlabelled learning, and scoring is one pass over the corpus without a shuffle.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from stocktally.llm.arrays import flat_values, list_array, text_function
 from stocktally.llm.learning import sigmoid
+from stocktally.llm.lexicon import Lexicon, learn_lexicon
 from stocktally.llm.positive_unlabelled import Network, estimate_prior, fit_non_negative
 from stocktally.llm.sampling import draw_ids, look_up
 from stocktally.llm.text_statistics import STATISTICS, text_statistics
+from stocktally.sources.scratch import Workspace
 
 QUALITY_THRESHOLD = 0.5
 SAMPLE_DOCUMENTS = 10_000
@@ -29,6 +31,7 @@ class QualityModel:
 
     network: Network | None
     prior: float
+    lexicon: Lexicon
 
     def score(self, text: Column | str) -> Column:
         """The probability that a text is good. Null counts as empty; without a network all texts get the prior."""
@@ -36,7 +39,7 @@ class QualityModel:
             return F.lit(self.prior)
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            return pa.array(sigmoid(self.network.logits(text_statistics(texts))))
+            return pa.array(sigmoid(self.network.logits(text_statistics(texts, self.lexicon))))
 
         return text_function(probabilities, "double")(text)
 
@@ -46,18 +49,22 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from the documents whose ``doc_id`` is in ``trusted`` and from all documents as unlabelled text.
 
-    At most ``sample_documents`` of each kind are used, and copies among them count once. The ``prior`` is
+    At most ``sample_documents`` of each kind are used, and the network sees copies once. The ``prior`` is
     estimated unless given. With no trusted document nothing is known, and every text scores 0.5.
     """
     drawn = draw_ids(trusted, sample_documents, seed=1).withColumn("trusted", F.lit(True))
     drawn = drawn.unionByName(draw_ids(docs, sample_documents, seed=2).withColumn("trusted", F.lit(False)))
-    sample = look_up(docs, drawn, text_function(_statistics, "array<double>")("text")).toArrow()
+    with Workspace(docs.sparkSession) as work:
+        texts = work.store(look_up(docs, drawn))
+        lexicon = learn_lexicon(texts)
+        statistics = text_function(lambda some: _statistics(some, lexicon), "array<double>")("text")
+        sample = texts.select("trusted", statistics.alias("value")).toArrow()
     rows, is_trusted = flat_values(sample["value"])[0].reshape(-1, STATISTICS), sample["trusted"].to_numpy()
     positives, unlabelled = (np.unique(rows[is_trusted == kind], axis=0) for kind in (True, False))
     if not len(positives) or not len(unlabelled):
-        return QualityModel(None, 0.5)
+        return QualityModel(None, 0.5, lexicon)
     prior = estimate_prior(positives, unlabelled) if prior is None else prior
-    return QualityModel(fit_non_negative(positives, unlabelled, prior), prior)
+    return QualityModel(fit_non_negative(positives, unlabelled, prior), prior, lexicon)
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = QUALITY_THRESHOLD) -> DataFrame:
@@ -65,5 +72,5 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = QUALITY_T
     return docs.where(model.score("text") >= threshold)
 
 
-def _statistics(texts: pa.Array) -> pa.Array:
-    return list_array(text_statistics(texts).ravel(), np.full(len(texts), STATISTICS))
+def _statistics(texts: pa.Array, lexicon: Lexicon) -> pa.Array:
+    return list_array(text_statistics(texts, lexicon).ravel(), np.full(len(texts), STATISTICS))

@@ -16,11 +16,11 @@ def draw_ids(rows: DataFrame, limit: int, seed: int) -> DataFrame:
     return rows.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(limit)
 
 
-def look_up(docs: DataFrame, drawn: DataFrame, value: Column) -> DataFrame:
-    """Add a ``value`` of each document to ids from :func:`draw_ids`.
+def look_up(docs: DataFrame, drawn: DataFrame) -> DataFrame:
+    """Add the ``text`` of each document to ids from :func:`draw_ids`.
 
     Their number is bounded, so they are broadcast and no text outside the sample is shuffled. A document
     that occurs several times gives one row; one that is absent gives none.
     """
-    found = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").withColumn("value", value)
-    return found.groupBy(*drawn.columns).agg(F.max("value").alias("value"))
+    found = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return found.groupBy(*drawn.columns).agg(F.max("text").alias("text"))

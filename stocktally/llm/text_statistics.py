@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 
 from stocktally.llm.arrays import byte_lengths, distinct_counts, owners, run_sums
-from stocktally.llm.words import NOT_WHITE_SPACE, split_words, text_bytes
+from stocktally.llm.lexicon import LEXICON_STATISTICS, Lexicon
+from stocktally.llm.words import NOT_WHITE_SPACE, Words, split_words, text_bytes
 
 # The classes of bytes whose shares are measured; the first holds the leading bytes of non-ASCII characters.
 BYTE_CLASSES = (
@@ -26,7 +27,7 @@ BYTE_CLASSES = (
     b"|",
     bytes(set(range(0x20)) - set(b"\t\r\n")),
 )
-STATISTICS = len(BYTE_CLASSES) + 10
+STATISTICS = len(BYTE_CLASSES) + 10 + LEXICON_STATISTICS
 
 _CLASS_OF_BYTE = bytes(
     next((number for number, members in enumerate(BYTE_CLASSES) if byte in members), len(BYTE_CLASSES))
@@ -35,9 +36,11 @@ _CLASS_OF_BYTE = bytes(
 _NOT_LINE_BREAK = bytes(byte != ord("\n") for byte in range(256))
 
 
-def text_statistics(texts: pa.Array) -> np.ndarray:
+def text_statistics(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     """One row of ``STATISTICS`` finite numbers per text; all are 0 for a null or empty one."""
-    return np.column_stack([_character_shares(texts), *_word_statistics(texts), *_line_statistics(texts)])
+    words = split_words(texts, NOT_WHITE_SPACE)
+    of_words = [*_word_statistics(words), *lexicon.statistics(words)]
+    return np.column_stack([_character_shares(texts), *of_words, *_line_statistics(texts)])
 
 
 def _character_shares(texts: pa.Array) -> np.ndarray:
@@ -48,16 +51,16 @@ def _character_shares(texts: pa.Array) -> np.ndarray:
     return _ratio(counts, counts.sum(axis=1, keepdims=True))
 
 
-def _word_statistics(texts: pa.Array) -> list[np.ndarray]:
-    words = split_words(texts, NOT_WHITE_SPACE)
+def _word_statistics(words: Words) -> list[np.ndarray]:
     lengths = byte_lengths(words.vocabulary)[words.codes]
     text = owners(words.counts)
     stutters = (np.diff(words.codes, prepend=-1) == 0) & (np.diff(text, prepend=-1) == 0)
+    kinds = (lengths < 4, lengths > 24, stutters)
     shingles, shingle_counts = words.shingles(3)
     return [
         np.log1p(words.counts),
         np.log1p(_ratio(run_sums(lengths, words.counts), words.counts)),
-        *(_ratio(np.bincount(text, kind, len(texts)), words.counts) for kind in (lengths < 4, lengths > 24, stutters)),
+        *(_ratio(np.bincount(text, kind, len(words.counts)), words.counts) for kind in kinds),
         _ratio(words.counts - distinct_counts(words.codes, words.counts), words.counts),
         _ratio(shingle_counts - distinct_counts(shingles >> 32, shingle_counts), shingle_counts),
     ]

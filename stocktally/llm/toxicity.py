@@ -105,14 +105,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
         draw_ids(labels.where(F.col("toxic") == label), limit, settings.seed).withColumn("toxic", F.lit(bool(label)))
         for label, limit in ((1, settings.toxic_documents), (0, settings.clean_documents))
     )
-    # This window sees only the lengths of the documents drawn.
-    sizes = look_up(docs, toxic.unionByName(clean), F.octet_length("text"))
-    sizes = sizes.where(F.col("value") <= settings.sample_bytes)
-    so_far = F.sum("value").over(Window.orderBy(F.xxhash64(F.lit("budget"), "doc_id"), "doc_id", "toxic"))
-    affordable = sizes.withColumn("value", so_far).where(F.col("value") <= settings.sample_bytes).drop("value")
-    sample = look_up(docs, affordable, F.col("text")).toArrow()
+    sample = _within_bytes(look_up(docs, toxic.unionByName(clean)), settings.sample_bytes).toArrow()
     sample = sample.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
-    return train(sample["value"].combine_chunks(), sample["toxic"].to_numpy().astype(bool), settings)
+    return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(bool), settings)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXICITY_THRESHOLD) -> DataFrame:
@@ -155,6 +150,14 @@ def train(texts: pa.Array, toxic: np.ndarray, settings: ToxicitySettings) -> Tox
     return model
 
 
+def _within_bytes(sample: DataFrame, budget: int) -> DataFrame:
+    """As many whole texts of a sample as fit a budget. The window sees only their lengths."""
+    sizes = sample.select("doc_id", "toxic", F.octet_length("text").alias("size")).where(F.col("size") <= budget)
+    so_far = F.sum("size").over(Window.orderBy(F.xxhash64(F.lit("budget"), "doc_id"), "doc_id", "toxic"))
+    affordable = sizes.withColumn("size", so_far).where(F.col("size") <= budget)
+    return sample.join(F.broadcast(affordable), ["doc_id", "toxic"], "left_semi")
+
+
 def _without_near_copies(words: Words, toxic: np.ndarray) -> np.ndarray:
     """One text with words per label and least shingle hash, so that a much-copied text counts about once."""
     hashes, counts = words.shingles(5)

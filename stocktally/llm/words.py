@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ class Words:
         counts = self.counts[texts]
         return Words(self.vocabulary, self.codes[ranges(offsets_of(self.counts)[texts], counts)], counts)
 
+    @cached_property
     def vocabulary_hashes(self) -> np.ndarray:
         """A 64-bit hash of each different word, the same in every task."""
         return np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary.to_numpy(zero_copy_only=False)), np.uint64)
@@ -49,7 +51,7 @@ class Words:
         """
         starts = offsets_of(self.counts + width)
         padded = np.zeros(starts[-1] + width, np.uint64)
-        padded[ranges(starts[:-1], self.counts)] = self.vocabulary_hashes()[self.codes]
+        padded[ranges(starts[:-1], self.counts)] = self.vocabulary_hashes[self.codes]
         hashes = np.zeros(starts[-1], np.uint64)
         for word in range(width):
             hashes += padded[word : word + starts[-1]]

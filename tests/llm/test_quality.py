@@ -51,10 +51,10 @@ def test_prior_and_classes_of_a_mixture_are_recovered_without_negative_labels(pr
     assert ((fit_non_negative(positives, unlabelled, estimate).logits(unlabelled) >= 0) == is_positive).mean() > 0.97
 
 
-def test_statistics_of_a_text_do_not_depend_on_its_neighbours(corpus):
+def test_statistics_of_a_text_do_not_depend_on_its_neighbours(corpus, model):
     texts = [*ODD_TEXTS, "a a", "a b\na b\n", *corpus[-5:]]
-    together = text_statistics(pa.array(texts, pa.string()))
-    alone = [text_statistics(pa.array([text], pa.string())) for text in texts]
+    together = text_statistics(pa.array(texts, pa.string()), model.lexicon)
+    alone = [text_statistics(pa.array([text], pa.string()), model.lexicon) for text in texts]
     np.testing.assert_array_equal(together, np.vstack(alone))
     assert together.shape == (len(texts), STATISTICS)
     assert np.isfinite(together).all()
@@ -68,6 +68,13 @@ def test_good_rows_stay_unchanged_with_their_repeats_and_junk_goes(spark, corpus
     assert_same_rows(keep_good(docs, model), docs.where("doc_id < 300"))
 
 
+@pytest.mark.parametrize(("trusted", "good"), [("doc_id < 250", "doc_id < 450"), ("doc_id >= 520", "doc_id >= 450")])
+def test_texts_of_the_same_form_are_told_apart_by_their_words_whichever_kind_is_trusted(spark, trusted, good):
+    rng = random.Random(2)
+    docs = documents(spark, [f"{prose(rng)} {'jackpot ' * (number >= 450)}{prose(rng)}" for number in range(600)])
+    assert_same_rows(keep_good(docs, fit_quality(docs, docs.where(trusted))), docs.where(good))
+
+
 def test_the_whole_text_counts_and_odd_texts_get_a_probability(spark, corpus, model):
     texts = [*ODD_TEXTS, corpus[0] + " ###" * 20_000]
     scores = [row[0] for row in documents(spark, texts).select(model.score("text")).collect()]
