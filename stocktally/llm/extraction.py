@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from stocktally.llm.alignment import common_positions, common_prefix_length
 from stocktally.llm.arrays import CHUNK_BYTES, ROW_BYTES, text_chunks
 from stocktally.llm.html_lines import TEXT_BLOCKS, Line, Page, read_page
-from stocktally.llm.neighbours import KeyRanges, with_neighbours
+from stocktally.llm.neighbours import KeyRanges, key_ranges, with_neighbours
 
 # The host without user or port, and all that follows it.
 URL_PARTS = r"(?s)^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#]*?)(?::\d*)?([/?#].*)?$"
@@ -51,7 +51,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     the earlier of two equally near pages is used. Repeated rows all stay; other columns are ignored.
     """
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    ranges = KeyRanges.of(pages, _address())
+    ranges = key_ranges(pages, _address())
     pages = pages.withColumns({"address": _address(), "html": F.coalesce(F.make_valid_utf8("html"), F.lit(""))})
     parsed = pages.mapInArrow(lambda batches: _parse(batches, ranges), _PARSED)
     in_order = parsed.repartitionById(max(len(ranges.lasts), 1), "block").sortWithinPartitions("address", "page")

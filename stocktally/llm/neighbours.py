@@ -23,13 +23,6 @@ class KeyRanges:
     firsts: list[bytes]
     lasts: list[bytes]
 
-    @classmethod
-    def of(cls, rows: DataFrame, key: Column) -> KeyRanges:
-        """One range per shuffle partition of a binary key. Only keys are shuffled, and two per range collected."""
-        keys = rows.select(key.alias("key")).repartitionByRange(shuffle_partitions(rows.sparkSession), "key")
-        edges = sorted(keys.groupBy(F.spark_partition_id()).agg(F.min("key"), F.max("key")).collect())
-        return cls([bytes(first) for _, first, _ in edges], [bytes(last) for _, _, last in edges])
-
     def places(self, key: bytes) -> Iterator[tuple[int, bool]]:
         """The ranges that need a row, and whether it is at home there. Rows at an edge also visit the next range."""
         home = bisect_left(self.lasts, key)
@@ -40,6 +33,13 @@ class KeyRanges:
             yield home + 1, False
 
 
+def key_ranges(rows: DataFrame, key: Column) -> KeyRanges:
+    """One range per shuffle partition of a binary key. Only keys are shuffled, and two per range collected."""
+    keys = rows.select(key.alias("key")).repartitionByRange(shuffle_partitions(rows.sparkSession), "key")
+    edges = sorted(keys.groupBy(F.spark_partition_id()).agg(F.min("key"), F.max("key")).collect())
+    return KeyRanges([bytes(first) for _, first, _ in edges], [bytes(last) for _, _, last in edges])
+
+
 def with_neighbours(items: Iterable[T]) -> Iterator[tuple[T | None, T, T | None]]:
     """Every item between the one before it and the one after it."""
     before = current = None
