@@ -15,6 +15,7 @@ from stocktally.forecasting.series import History, calendar, day_counts, long_se
 from stocktally.forecasting.settings import DEFAULT_FORECAST, MIN_HISTORY_DAYS, ForecastSettings
 from stocktally.functions.dates import day_text
 from stocktally.operators.ranking import TOP_COUNT
+from stocktally.session import run_concurrently
 from stocktally.sources.csv_export import read_csv, write_csv_partitions
 from stocktally.sources.files import Location
 from stocktally.sources.tables import schema_of
@@ -87,13 +88,21 @@ def run_forecast(
 
     models = _store_models(models, destination, f"{table}_models")
     predicted = predict(models, wanted_days, settings)
-    forecasts = destination.replace(table, _published(predicted))
-    ranking = destination.replace(f"{table}_ranking_{settings.target}", _ranking(forecasts, history, settings))
-    if write_csv:
-        write_forecast_files(forecasts, destination.folder(CSV_FOLDER))
-    if write_details:
-        destination.replace(f"{table}_details", with_actuals(predicted, series, settings))
-    return ForecastRun(forecasts, ranking, models, skipped)
+
+    def publish() -> DataFrame:
+        forecasts = destination.replace(table, _published(predicted))
+        if write_csv:
+            write_forecast_files(forecasts, destination.folder(CSV_FOLDER))
+        if write_details:
+            destination.replace(f"{table}_details", with_actuals(predicted, series, settings))
+        return forecasts
+
+    def rank() -> DataFrame:
+        ranking = _ranking(predict_ahead(models, settings), history, settings)
+        return destination.replace(f"{table}_ranking_{settings.target}", ranking)
+
+    written = run_concurrently(destination.spark, {"forecasts": publish, "ranking": rank})
+    return ForecastRun(written["forecasts"], written["ranking"], models, skipped)
 
 
 def extend_forecast(
