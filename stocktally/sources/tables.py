@@ -136,6 +136,7 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table with exactly its declared columns, under whatever names and types it was loaded."""
     declared = (SOURCE_SCHEMAS | SUPPLY_SCHEMAS)[name]
     table = Warehouse(spark, folder).read(name, declared)
-    if absent := absent_columns(table, declared):
+    # Exports never have the time of arrival.
+    if absent := [column for column in absent_columns(table, declared) if column != "loaded_at"]:
         log.warning("%s lacks %s; those columns are null", name, ", ".join(absent))
     return conformed(table, declared)

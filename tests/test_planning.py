@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from stocktally.functions.dates import parse_day
 from stocktally.ledger.days import product_days
+from stocktally.ledger.queries import YEAR_END
 from stocktally.planning.demand import DemandSettings, backtested_demand, product_demand
 from stocktally.planning.orders import OrderPolicy, plan_purchases, recommend
 from stocktally.planning.queries import product_demand_forecast, purchase_plan
 from stocktally.sources.tables import SALES, read_source, read_sources, read_supply
-from tests.support import SCHEMAS, arrow_table, assert_same_rows, defined, frame, rows_of, sources, supply
+from stocktally.sql_definitions import statement
+from tests.support import SCHEMAS, arrow_table, assert_same_rows, defined, frame, rows_of, run_sql, sources, supply
 
 POSITION = {
     "vendor_number long": 1,
@@ -57,11 +59,6 @@ def demand_of(spark, rows, day=TODAY, **settings):
     return {(row.vendor_number, row.brand): row.forecast_units for row in found.collect()}
 
 
-@pytest.fixture(scope="module")
-def tiny_plan(spark, tiny_dir):
-    return purchase_plan(spark, tiny_dir).toArrow()
-
-
 def test_recommendations_by_hand(spark):
     positions, offers = [], []
     for brand, (changes, breaks, _) in enumerate(RECOMMENDATIONS):
@@ -148,7 +145,7 @@ def test_demand_beats_the_last_quarter_on_held_out_days(spark, sample_dir):
     assert (selling.actual_units <= stocked).mean() > 0.9
 
 
-def test_mistyped_dates_change_no_advice(spark, tiny_dir, tiny_plan, tmp_path):
+def test_mistyped_dates_change_no_advice(spark, tiny_dir, tmp_path):
     for name in set(SCHEMAS) - {SALES}:
         shutil.copy(f"{tiny_dir}/{name}.parquet", tmp_path)
     strays = [sale(day, 1, vendor=-1) for day in ("2042-03-01", "9999-12-31", "0001-01-01")]
@@ -157,8 +154,9 @@ def test_mistyped_dates_change_no_advice(spark, tiny_dir, tiny_plan, tmp_path):
     sales = pq.read_table(f"{tiny_dir}/{SALES}.parquet").cast(strays.schema)
     pq.write_table(pa.concat_tables([sales, strays]), tmp_path / f"{SALES}.parquet")
 
-    assert {"order", "enough_stock"} <= set(tiny_plan["advice"].to_pylist())
-    assert_same_rows(purchase_plan(spark, str(tmp_path)).where("vendor_number <> -1"), tiny_plan)
+    plan = purchase_plan(spark, tiny_dir).toArrow()
+    assert {"order", "enough_stock"} <= set(plan["advice"].to_pylist())
+    assert_same_rows(purchase_plan(spark, str(tmp_path)).where("vendor_number <> -1"), plan)
 
 
 def test_a_plan_as_of_a_day_equals_that_of_the_tables_cut_at_that_day(spark, tiny_dir):
@@ -173,15 +171,12 @@ def test_a_plan_as_of_a_day_equals_that_of_the_tables_cut_at_that_day(spark, tin
     assert_same_rows(purchase_plan(spark, tiny_dir, day), plan_purchases(cut, supply=cut_records))
 
 
-def test_the_plan_starts_from_the_stock_position(tiny_dir, tiny_plan):
-    position = rows_of(defined(tiny_dir, "stock_position").select(["vendor_number", "brand", "on_hand", "on_order"]))
-    expected = [(vendor, brand, max(on_hand, 0), on_order) for vendor, brand, on_hand, on_order in position]
-    assert_same_rows(tiny_plan.select(["vendor_number", "brand", "unsold_units", "on_order"]), expected)
-
-
-def test_plan_has_every_product_once_and_orders_enough(spark, data_dir):
+def test_plan_covers_every_product_of_the_stock_position_once_and_orders_enough(spark, data_dir):
     plan = purchase_plan(spark, data_dir).collect()
-    assert len({row[:2] for row in plan}) == len(plan)
+    ((day,),) = rows_of(defined(data_dir, "closing_day"))
+    position = run_sql(data_dir, statement("stock_position").replace(str(YEAR_END), str(day or YEAR_END)))
+    expected = [(*row[:2], max(row[-2], 0), row[-1], day) for row in rows_of(position)]
+    assert_same_rows([(*row[:2], row.unsold_units, row.on_order, row.as_of) for row in plan], expected)
     for row in plan:
         if row.advice.startswith("order"):
             assert row.order_quantity + row.unsold_units + row.on_order >= row.forecast_units + row.safety_stock
