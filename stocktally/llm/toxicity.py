@@ -20,6 +20,7 @@ from stocktally.llm.recurrent import Reading, initial_weights
 from stocktally.llm.sampling import draw_ids, look_up
 from stocktally.llm.subwords import INPUT_KINDS, Features, select_features, word_features
 from stocktally.llm.words import ALPHANUMERIC, Words, split_words
+from stocktally.sources.scratch import Workspace
 
 TOXICITY_THRESHOLD = 0.7
 # The windows that are read at once: enough to hide NumPy's overhead, few enough for the processor's cache.
@@ -105,7 +106,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
         draw_ids(labels.where(F.col("toxic") == label), limit, settings.seed).withColumn("toxic", F.lit(bool(label)))
         for label, limit in ((1, settings.toxic_documents), (0, settings.clean_documents))
     )
-    sample = _within_bytes(look_up(docs, toxic.unionByName(clean)), settings.sample_bytes).toArrow()
+    with Workspace(docs.sparkSession) as work:
+        sample = _within_bytes(work.store(look_up(docs, toxic.unionByName(clean))), settings.sample_bytes).toArrow()
     sample = sample.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
     return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(bool), settings)
 
@@ -151,7 +153,7 @@ def train(texts: pa.Array, toxic: np.ndarray, settings: ToxicitySettings) -> Tox
 
 
 def _within_bytes(sample: DataFrame, budget: int) -> DataFrame:
-    """As many whole texts of a sample as fit a budget. The window sees only their lengths."""
+    """As many whole texts of a stored sample as fit a budget. The window sees only their lengths."""
     sizes = sample.select("doc_id", "toxic", F.octet_length("text").alias("size")).where(F.col("size") <= budget)
     so_far = F.sum("size").over(Window.orderBy(F.xxhash64(F.lit("budget"), "doc_id"), "doc_id", "toxic"))
     affordable = sizes.withColumn("size", so_far).where(F.col("size") <= budget)
