@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 # What a row counts for at least, so that a chunk of tiny texts does not hold too many rows.
 ROW_BYTES = 1024
 
@@ -37,6 +37,8 @@ def text_function(function: Callable[[pa.Array], pa.Array], result_type: str) ->
         for texts in columns:
             for chunk in text_chunks(texts):
                 yield function(texts[chunk])
+        # The worker lives on, and Arrow would keep this task's memory for it.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)
 

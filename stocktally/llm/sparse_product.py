@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from stocktally.llm.arrays import offsets_of, owners, ranges, runs_within
 
 # A column that adds to more than this share of the product's cells is cheaper in a dense product.
 DENSE_SHARE = 1 / 128
 # The most matrix cells or single additions that are held at once.
-PANEL_CELLS = 1 << 21
+PANEL_CELLS = 1 << 20
 
 
 class _ByColumn:
@@ -35,7 +36,8 @@ def overlap_counts(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray,
 
     A block is given as the column ids of all its rows, one row after another, and the rows' lengths.
     """
-    ids, numbers = np.unique(np.concatenate([left[0], right[0]]), return_inverse=True)
+    numbered = pa.array(np.concatenate([left[0], right[0]])).dictionary_encode()
+    ids, numbers = numbered.dictionary, numbered.indices.to_numpy()
     a = _ByColumn(numbers[: len(left[0])], left[1], len(ids))
     b = _ByColumn(numbers[len(left[0]) :], right[1], len(ids))
     overlaps = np.zeros((a.height, b.height), np.int64)

@@ -5,6 +5,7 @@ The n-grams let a model recognise inflections and misspellings of words that it
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -50,11 +51,21 @@ class Features:
 
 def word_features(vocabulary: pa.Array) -> dict[str, Features]:
     """Hashes of both kinds of input for each word, whatever its case. N-grams include the word's borders."""
-    starts = range(0, len(vocabulary) + 1, WORDS_AT_ONCE)
-    parts = [_hash_words(vocabulary[start : start + WORDS_AT_ONCE]) for start in starts]
+    parts = list(_hashed_slices(vocabulary))
     return {kind: Features.joined([part[kind] for part in parts]) for kind in INPUT_KINDS}
 
 
+def known_features(vocabulary: pa.Array, known: dict[str, np.ndarray]) -> dict[str, Features]:
+    """The positions in ``known`` of each word's :func:`word_features`. The unknown ones are never all held."""
+    parts = [{kind: part[kind].positions_in(known[kind]) for kind in part} for part in _hashed_slices(vocabulary)]
+    return {kind: Features.joined([part[kind] for part in parts]) for kind in INPUT_KINDS}
+
+
+def _hashed_slices(vocabulary: pa.Array) -> Iterator[dict[str, Features]]:
+    for start in range(0, len(vocabulary) + 1, WORDS_AT_ONCE):
+        yield _hash_words(vocabulary[start : start + WORDS_AT_ONCE])
+
+
 def _hash_words(vocabulary: pa.Array) -> dict[str, Features]:
     words = b" ".join(vocabulary.to_numpy(zero_copy_only=False)).decode(errors="replace").casefold()
     words = words.split(" ")[: len(vocabulary)]

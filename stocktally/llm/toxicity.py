@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktally.llm.arrays import offsets_of, owners, ranges, run_sums, text_function
+from stocktally.llm.arrays import offsets_of, owners, ranges, run_sums, text_chunks, text_function
 from stocktally.llm.learning import Adam, Weights, sigmoid
 from stocktally.llm.recurrent import Reading, initial_weights
 from stocktally.llm.sampling import draw_ids, look_up
-from stocktally.llm.subwords import INPUT_KINDS, Features, select_features, word_features
+from stocktally.llm.subwords import INPUT_KINDS, Features, known_features, select_features, word_features
 from stocktally.llm.words import ALPHANUMERIC, Words, split_words
 from stocktally.sources.scratch import Workspace
 
@@ -79,7 +79,7 @@ class ToxicityModel:
 
     def inputs_of(self, words: Words) -> dict[str, Features]:
         """The known features of each different word, as rows of the embeddings."""
-        return {kind: found.positions_in(self.known[kind]) for kind, found in word_features(words.vocabulary).items()}
+        return known_features(words.vocabulary, self.known)
 
     def embed(self, inputs: dict[str, Features]) -> np.ndarray:
         """A row per word: its own embedding beside the sum of those of its n-grams. The last row is for padding."""
@@ -102,14 +102,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     Null labels and texts are passed over. Without a toxic example the model finds nothing toxic.
     """
     settings = settings or ToxicitySettings()
-    toxic, clean = (
-        draw_ids(labels.where(F.col("toxic") == label), limit, settings.seed).withColumn("toxic", F.lit(bool(label)))
-        for label, limit in ((1, settings.toxic_documents), (0, settings.clean_documents))
-    )
-    with Workspace(docs.sparkSession) as work:
-        sample = _within_bytes(work.store(look_up(docs, toxic.unionByName(clean))), settings.sample_bytes).toArrow()
-    sample = sample.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
-    return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(bool), settings)
+    model = train(*_labelled_sample(docs, labels, settings), settings)
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXICITY_THRESHOLD) -> DataFrame:
@@ -129,9 +124,7 @@ def cut_windows(words: Words, settings: ToxicitySettings) -> tuple[np.ndarray, n
 
 def train(texts: pa.Array, toxic: np.ndarray, settings: ToxicitySettings) -> ToxicityModel:
     """Fit a model to labelled texts within one process."""
-    words = split_words(texts, ALPHANUMERIC)
-    chosen = _without_near_copies(words, toxic)
-    words, toxic = words.take(chosen), toxic[chosen]
+    words, toxic = _distinct_examples(texts, toxic)
     random = np.random.default_rng(settings.seed)
     weights, known = initial_weights(len(INPUT_KINDS) * settings.embedding_size, settings.hidden_units, random), {}
     for kind, found in word_features(words.vocabulary).items():
@@ -152,6 +145,17 @@ def train(texts: pa.Array, toxic: np.ndarray, settings: ToxicitySettings) -> Tox
     return model
 
 
+def _labelled_sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> tuple[pa.Array, np.ndarray]:
+    toxic, clean = (
+        draw_ids(labels.where(F.col("toxic") == label), limit, settings.seed).withColumn("toxic", F.lit(bool(label)))
+        for label, limit in ((1, settings.toxic_documents), (0, settings.clean_documents))
+    )
+    with Workspace(docs.sparkSession) as work:
+        sample = _within_bytes(work.store(look_up(docs, toxic.unionByName(clean))), settings.sample_bytes).toArrow()
+    sample = sample.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
+    return sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(bool)
+
+
 def _within_bytes(sample: DataFrame, budget: int) -> DataFrame:
     """As many whole texts of a stored sample as fit a budget. The window sees only their lengths."""
     sizes = sample.select("doc_id", "toxic", F.octet_length("text").alias("size")).where(F.col("size") <= budget)
@@ -160,12 +164,15 @@ def _within_bytes(sample: DataFrame, budget: int) -> DataFrame:
     return sample.join(F.broadcast(affordable), ["doc_id", "toxic"], "left_semi")
 
 
-def _without_near_copies(words: Words, toxic: np.ndarray) -> np.ndarray:
+def _distinct_examples(texts: pa.Array, toxic: np.ndarray) -> tuple[Words, np.ndarray]:
     """One text with words per label and least shingle hash, so that a much-copied text counts about once."""
-    hashes, counts = words.shingles(5)
-    filled = np.flatnonzero(counts)
-    least = np.minimum.reduceat(hashes, offsets_of(counts)[filled])
-    return filled[np.unique(least ^ toxic[filled], return_index=True)[1]]
+    parts = [split_words(texts[chunk], ALPHANUMERIC) for chunk in (slice(0), *text_chunks(texts))]
+    shingles = (part.shingles(5) for part in parts)
+    least = [np.minimum.reduceat(hashes, offsets_of(counts)[np.flatnonzero(counts)]) for hashes, counts in shingles]
+    words = Words.joined(parts)
+    filled = np.flatnonzero(words.counts)
+    chosen = filled[np.unique(np.concatenate(least) ^ toxic[filled], return_index=True)[1]]
+    return words.take(chosen), toxic[chosen]
 
 
 def _batch_gradients(model: ToxicityModel, inputs: dict[str, Features], words: Words, toxic: np.ndarray) -> Weights:

@@ -34,6 +34,14 @@ class Words:
         encoded = words.dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), counts)
 
+    @classmethod
+    def joined(cls, parts: list[Words]) -> Words:
+        """The texts of all parts under one vocabulary."""
+        numbered = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
+        numbers = np.split(numbered.indices.to_numpy(), np.cumsum([len(part.vocabulary) for part in parts[:-1]]))
+        codes = [own[part.codes] for own, part in zip(numbers, parts, strict=True)]
+        return cls(numbered.dictionary, np.concatenate(codes), np.concatenate([part.counts for part in parts]))
+
     def take(self, texts: np.ndarray) -> Words:
         """The words of the texts at these positions."""
         counts = self.counts[texts]
