@@ -8,11 +8,13 @@ import re
 import string
 from array import array
 from codecs import charmap_decode
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -94,20 +96,27 @@ class Encoder:
         """The ids of different pieces, as bytes. They are cached in Arrow arrays, a fifth the size of a dictionary."""
         if len(self._known_pieces) > MAX_CACHED_PIECES or not self._cuts_texts:
             self._known_pieces = self._known_ids = pa.array([], pa.large_binary())
-        known = len(self._known_pieces)
-        numbered = pa.concat_arrays([self._known_pieces, pieces]).dictionary_encode()
-        new_ids = pa.array(map(self._encode_piece, numbered.dictionary[known:].to_numpy(False)), pa.large_binary())
-        self._known_pieces, self._known_ids = numbered.dictionary, pa.concat_arrays([self._known_ids, new_ids])
-        return self._known_ids.take(numbered.indices[known:])
-
-    def _encode_piece(self, piece: bytes) -> bytes:
-        text = piece.decode(errors="replace")
-        if self._cuts_texts and _PLAIN_WORD.fullmatch(text):
-            spelling, _ = charmap_decode(piece, None, _BYTE_CHARACTERS)
-            ids = [token.id for token in self._tokenizer.model.tokenize(spelling)]
-        else:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return array(self.id_type.char, ids).tobytes()
+        # The cache is looked up in the pieces and not the other way round, as theirs is the smaller hash table.
+        found = pc.index_in(self._known_pieces, pieces).fill_null(-1).to_numpy()
+        places = np.full(len(pieces), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = pieces.filter(places < 0)
+        places[places < 0] = len(found) + np.arange(len(new))
+        new_ids = pa.array(self._encode_new(new.to_numpy(zero_copy_only=False)), pa.large_binary())
+        self._known_pieces = pa.concat_arrays([self._known_pieces, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return self._known_ids.take(places)
+
+    def _encode_new(self, pieces: Iterable[bytes]) -> Iterator[bytes]:
+        tokenize_word, type_code = self._tokenizer.model.tokenize, self.id_type.char
+        for piece in pieces:
+            text = piece.decode(errors="replace")
+            if self._cuts_texts and _PLAIN_WORD.fullmatch(text):
+                spelling, _ = charmap_decode(piece, None, _BYTE_CHARACTERS)
+                ids = [token.id for token in tokenize_word(spelling)]
+            else:
+                ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+            yield array(type_code, ids).tobytes()
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
