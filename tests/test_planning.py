@@ -19,7 +19,18 @@ from stocktally.planning.orders import OrderPolicy, plan_purchases, recommend
 from stocktally.planning.queries import product_demand_forecast, purchase_plan
 from stocktally.sources.tables import SALES, read_source, read_sources, read_supply
 from stocktally.sql_definitions import statement
-from tests.support import SCHEMAS, arrow_table, assert_same_rows, defined, frame, rows_of, run_sql, sources, supply
+from tests.support import (
+    SCHEMAS,
+    arrow_table,
+    assert_same_rows,
+    defined,
+    frame,
+    named,
+    rows_of,
+    run_sql,
+    sources,
+    supply,
+)
 
 POSITION = {
     "vendor_number long": 1,
