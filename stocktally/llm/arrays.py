@@ -7,12 +7,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2 << 20
 # What a row counts for at least, so that a chunk of tiny texts does not hold too many rows.
 ROW_BYTES = 1024
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 
 
 def runs_within(weights: np.ndarray, budget: int) -> Iterator[slice]:
@@ -31,7 +32,14 @@ def text_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice
 
 
 def text_function(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
-    """A column function that passes the texts to ``function`` chunk by chunk."""
+    """A column function that passes the texts to ``function`` chunk by chunk.
+
+    Spark holds several copies of every batch outside the heap. Unless the session has chosen a batch size,
+    this therefore gives it a smaller one than Spark's default, which changes no result.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
 
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in columns:
