@@ -31,15 +31,18 @@ def text_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice
     return runs_within(np.maximum(byte_lengths(texts), ROW_BYTES), max_bytes)
 
 
-def text_function(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
-    """A column function that passes the texts to ``function`` chunk by chunk.
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size for Arrow batches, give it a smaller one than Spark's default.
 
-    Spark holds several copies of every batch outside the heap. Unless the session has chosen a batch size,
-    this therefore gives it a smaller one than Spark's default, which changes no result.
+    Spark holds several copies of every batch outside the heap. The size changes no result.
     """
-    settings = SparkSession.active().conf
-    if settings.get(BATCH_SETTING, None) is None:
-        settings.set(BATCH_SETTING, BATCH_BYTES)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def text_function(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
+    """A column function that passes the texts to ``function`` chunk by chunk, under :func:`use_small_batches`."""
+    use_small_batches(SparkSession.active())
 
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in columns:

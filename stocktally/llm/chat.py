@@ -13,19 +13,16 @@ from __future__ import annotations
 
 import json
 import re
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Encoding, Tokenizer
 
-from stocktally.llm.arrays import CHUNK_BYTES, list_array, runs_within
-from stocktally.llm.tokenizing import load_tokenizer, read_tokenizer
+from stocktally.llm.arrays import CHUNK_BYTES, ROW_BYTES, list_array, ranges, runs_within, use_small_batches
+from stocktally.llm.tokenizing import Encoder, load_tokenizer, read_tokenizer
 
 MARKERS = START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 ENCODED_TYPE = "text string, input_ids array<int>, loss_mask array<boolean>"
@@ -56,19 +53,15 @@ def unescape(text: str) -> str:
 
 
 class ChatTemplate:
-    """Renders, encodes and reads back single conversations, with the markers added to a tokenizer."""
+    """Renders, encodes and reads back conversations. The markers follow the last id of the tokenizer's vocabulary."""
 
     def __init__(self, settings: ChatSettings | None = None, tokenizer_path: str | None = None) -> None:
         self.settings = settings or ChatSettings()
         # A post-processor could trim white space from the offsets.
-        self.definition = json.dumps(json.loads(read_tokenizer(tokenizer_path)) | {"post_processor": None})
-
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
-        """The tokenizer, in which the markers follow the last id of the vocabulary."""
-        tokenizer = load_tokenizer(self.definition)
+        tokenizer = load_tokenizer(json.dumps(json.loads(read_tokenizer(tokenizer_path)) | {"post_processor": None}))
         tokenizer.add_special_tokens(list(MARKERS))
-        return tokenizer
+        self.marker_ids = np.array([tokenizer.token_to_id(marker) for marker in MARKERS])
+        self.encoder = Encoder(tokenizer.to_str(), np.uint32)
 
     def render(self, turns: Sequence[Turn]) -> tuple[str, list[tuple[int, int]]]:
         """The text of a conversation, and the ascending character spans that the loss is to cover."""
@@ -81,18 +74,24 @@ class ChatTemplate:
             pieces += [header, body, END]
         return "".join(pieces), spans
 
-    def encode(self, turns: Sequence[Turn]) -> tuple[str, np.ndarray, np.ndarray]:
-        """The text, the token ids and the loss mask of a conversation."""
-        text, spans = self.render(turns)
-        encoding = self.tokenizer.encode(text, add_special_tokens=False)
-        mask = np.zeros(len(encoding), bool)
-        for span in spans:
-            mask[_tokens_in(encoding, *span)] = True
-        return text, np.array(encoding.ids, np.int32), mask
+    def encode(self, conversations: Iterable[Sequence[Turn]]) -> pa.StructArray:
+        """The ``text``, the ``input_ids`` and the ``loss_mask`` of each conversation."""
+        texts, spans, length = [], [], 0
+        for text, own_spans in map(self.render, conversations):
+            texts.append(text)
+            spans += [(length + start, length + stop) for start, stop in own_spans]
+            length += len(text)
+        ids, counts, offsets = self.encoder.encode_with_offsets(texts)
+        fields = {
+            "text": pa.array(texts, pa.string()),
+            "input_ids": list_array(ids.astype(np.int32), counts),
+            "loss_mask": list_array(_overlapping(offsets, np.array(spans, np.int64).reshape(-1, 2).T), counts),
+        }
+        return pa.StructArray.from_arrays(fields.values(), fields)
 
     def read_turns(self, ids: np.ndarray) -> list[Turn]:
         """The roles and texts that token ids stand for; exactly the original ones if the tokenizer is lossless."""
-        borders = np.flatnonzero(np.isin(ids, [self.tokenizer.token_to_id(marker) for marker in MARKERS]))
+        borders = np.flatnonzero((ids == self.marker_ids[:, None]).any(axis=0))
         return [
             (self._read(ids[start + 1 : separator]), self._read(ids[separator + 1 : end]))
             for start, separator, end in borders.reshape(-1, len(MARKERS))
@@ -104,49 +103,53 @@ class ChatTemplate:
         return [self._read(ids[start:stop]) for start, stop in stretches]
 
     def _read(self, ids: np.ndarray) -> str:
-        return unescape(self.tokenizer.decode(ids.tolist(), skip_special_tokens=False))
+        return unescape(self.encoder.decode(ids))
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
     """One row per ``conv_id`` and ``part`` with the rendered ``text``, its ``input_ids`` and their ``loss_mask``.
 
-    Ordinary conversations have only part 0. The parts of a longer one, joined in order, equal its whole
-    encoding, because they meet at markers. Rows go by ``turn``, those without one last (in a null part), and
-    ties by role and text. Repeated rows are all rendered. A null role or text is empty, rows without a
-    ``conv_id`` form one conversation, and other columns are ignored.
+    An ordinary conversation is one part, which is marked as ``whole``. The parts of a longer one, joined in
+    order, equal its whole encoding, because they meet at markers. Rows go by ``turn``, those without one last
+    (in a null part), and ties by role and text. Repeated rows are all rendered. A null role or text is empty,
+    rows without a ``conv_id`` form one conversation, and other columns are ignored.
     """
     template = template or ChatTemplate()
-    role, text = (F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text"))
-    part = F.call_function("div", F.col("turn").cast("long"), F.lit(template.settings.part_turns))
-    rows = turns.select("conv_id", part.alias("part"), F.struct("turn", role, text).alias("turn"))
-    # Gathering before the shuffle would not make the texts any smaller.
-    parts = rows.repartition("conv_id", "part").groupBy("conv_id", "part")
-    size = F.sum(F.octet_length("turn.text")).alias("size")
-    parts = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"), size)
 
     def encode(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for roles, texts, sizes in batches:
-            for run in runs_within(sizes.to_numpy(), CHUNK_BYTES):
-                yield _encode_all(template, roles[run].to_pylist(), texts[run].to_pylist())
+            for run in runs_within(np.maximum(sizes.to_numpy(), ROW_BYTES), CHUNK_BYTES):
+                columns = zip(roles[run].to_pylist(), texts[run].to_pylist(), strict=True)
+                yield template.encode(list(zip(*conversation, strict=True)) for conversation in columns)
 
+    use_small_batches(turns.sparkSession)
     encoded = F.arrow_udf(encode, ENCODED_TYPE)("turns.role", "turns.text", "size")
-    return parts.select("conv_id", "part", encoded.alias("encoded")).select("conv_id", "part", "encoded.*")
-
-
-def _tokens_in(encoding: Encoding, start: int, stop: int) -> slice:
-    """The tokens that overlap a span of characters. Offsets ascend, so two binary searches find them."""
-    tokens = range(len(encoding))
-    first = bisect_right(tokens, start, key=lambda token: encoding.token_to_chars(token)[1])
-    return slice(first, bisect_left(tokens, stop, first, key=lambda token: encoding.token_to_chars(token)[0]))
-
-
-def _encode_all(template: ChatTemplate, roles: list[list[str]], texts: list[list[str]]) -> pa.Array:
-    conversations = (list(zip(*columns, strict=True)) for columns in zip(roles, texts, strict=True))
-    rendered, ids, masks = zip(*map(template.encode, conversations), strict=True)
-    lengths = np.fromiter(map(len, ids), np.int64)
-    fields = {
-        "text": pa.array(rendered, pa.string()),
-        "input_ids": list_array(np.concatenate(ids), lengths),
-        "loss_mask": list_array(np.concatenate(masks), lengths),
-    }
-    return pa.StructArray.from_arrays(fields.values(), fields)
+    parts = _gather_parts(turns, template.settings.part_turns).withColumn("encoded", encoded)
+    return parts.select("conv_id", "part", "whole", "encoded.*")
+
+
+def _gather_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Each part's sorted ``turns``, their ``size`` in bytes and whether they are the ``whole`` conversation."""
+    role, text = (F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text"))
+    part = F.call_function("div", F.col("turn").cast("long"), F.lit(part_turns))
+    rows = turns.select("conv_id", part.alias("part"), F.struct("turn", role, text).alias("turn"))
+
+    # Inside a struct, the null part counts like any other.
+    ends = rows.groupBy("conv_id").agg(F.min(F.struct("part")).alias("first"), F.max(F.struct("part")).alias("last"))
+    marks = ends.where(F.col("first") == F.col("last")).select("conv_id", "first.part")
+    # A mark travels with its part as a row without a turn. Gathering before the shuffle would shrink no text.
+    marked = rows.unionByName(marks, allowMissingColumns=True).repartition("conv_id", "part")
+    return marked.groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_list("turn")).alias("turns"),
+        F.sum(F.octet_length("turn.text")).alias("size"),
+        F.bool_or(F.col("turn").isNull()).alias("whole"),
+    )
+
+
+def _overlapping(tokens: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """Which tokens overlap a span. Both are ascending starts and stops, so two binary searches per span find them."""
+    (token_starts, token_stops), (starts, stops) = tokens, spans
+    first, beyond = np.searchsorted(token_stops, starts, "right"), np.searchsorted(token_starts, stops, "left")
+    mask = np.zeros(len(token_starts), bool)
+    mask[ranges(first, np.maximum(beyond - first, 0))] = True
+    return mask

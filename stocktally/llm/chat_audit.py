@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stocktally.llm.arrays import flat_values
 from stocktally.llm.chat import ChatTemplate
 
-READ_BACK_TYPE = "n_turns long, turns string, loss string"
+READING = "n_turns long, turns string, loss string, formatted_chars long"
 DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 BATCH_ROWS = 4096
 
@@ -24,41 +27,56 @@ def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     """Decode the ids of ``format_conversations`` and describe each ``conv_id`` by counts and SHA-256 digests.
 
     ``turns_sha256`` covers role, line break, text, line break of every turn, and ``loss_sha256`` the texts
-    under the mask with nothing between them. A conversation's parts pass through its digests one at a time.
+    under the mask with nothing between them. A conversation of one part is digested where it is decoded.
+    Only the texts of longer ones are shuffled, and they pass through their digests one part at a time.
     """
-    schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(DIGESTS)])
-    decoded_type = pa.struct(to_arrow_schema(StructType.fromDDL(READ_BACK_TYPE)))
-    digest_schema = to_arrow_schema(schema)
+    decoded_type = StructType().add("digests", StructType.fromDDL(DIGESTS)).add("reading", StructType.fromDDL(READING))
+    result_type = StructType([formatted.schema["conv_id"], decoded_type["digests"]])
+    decoded_schema, result_schema = to_arrow_schema(decoded_type), to_arrow_schema(result_type)
 
-    def decode(ids: pa.Array, masks: pa.Array) -> pa.Array:
-        return pa.array([_decoded(template, *part) for part in zip(ids, masks, strict=True)], decoded_type)
+    def decode(whole: pa.Array, ids: pa.Array, masks: pa.Array, lengths: pa.Array) -> pa.Array:
+        readings = map(partial(_reading, template), _lists(ids), _lists(masks), lengths.to_pylist())
+        rows = [
+            {"digests": _digests([reading])} if is_whole else {"reading": reading}
+            for is_whole, reading in zip(whole.to_pylist(), readings, strict=True)
+        ]
+        return pa.array(rows, pa.struct(decoded_schema))
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby((part for batch in batches for part in batch.to_pylist()), itemgetter("conv_id"))
-        rows = ({"conv_id": conv_id} | _digests(parts) for conv_id, parts in conversations)
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = _per_conversation(part for batch in batches for part in batch.to_pylist())
         while some := list(islice(rows, BATCH_ROWS)):
-            yield pa.RecordBatch.from_pylist(some, digest_schema)
+            yield pa.RecordBatch.from_pylist(some, result_schema)
 
-    decoded = F.arrow_udf(decode, READ_BACK_TYPE)("input_ids", "loss_mask")
-    parts = formatted.select("conv_id", "part", F.length("text").alias("formatted_chars"), decoded.alias("decoded"))
+    decoded = F.arrow_udf(decode, decoded_type)("whole", "input_ids", "loss_mask", F.length("text"))
+    parts = formatted.select("conv_id", "part", decoded.alias("decoded"))
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
-    return in_order.select("conv_id", "formatted_chars", "decoded.*").mapInArrow(digest, schema)
+    return in_order.select("conv_id", "decoded.*").mapInArrow(finish, result_type).select("conv_id", "digests.*")
 
 
-def _decoded(template: ChatTemplate, ids: pa.ListScalar, mask: pa.ListScalar) -> dict:
-    ids, mask = ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False)
+def _lists(column: pa.Array) -> list[np.ndarray]:
+    values, lengths = flat_values(column)
+    return np.split(values, np.cumsum(lengths))[:-1]
+
+
+def _reading(template: ChatTemplate, ids: np.ndarray, mask: np.ndarray, formatted_chars: int) -> dict:
     turns = template.read_turns(ids)
     return {
         "n_turns": len(turns),
         "turns": "".join(f"{role}\n{text}\n" for role, text in turns),
         "loss": "".join(template.read_masked(ids, mask)),
+        "formatted_chars": formatted_chars,
     }
 
 
-def _digests(parts: Iterable[dict]) -> dict:
+def _per_conversation(parts: Iterable[dict]) -> Iterator[dict]:
+    for (conv_id, finished), own in groupby(parts, itemgetter("conv_id", "digests")):
+        yield {"conv_id": conv_id, "digests": finished or _digests(part["reading"] for part in own)}
+
+
+def _digests(readings: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
-    for part in parts:
+    for part in readings:
         turns.update(part["turns"].encode())
         loss.update(part["loss"].encode())
         counts["n_turns"] += part["n_turns"]

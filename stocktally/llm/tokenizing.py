@@ -7,9 +7,10 @@ import os
 import re
 import string
 from array import array
-from codecs import charmap_decode
+from codecs import charmap_build, charmap_decode, charmap_encode
 from collections.abc import Iterable, Iterator
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from stocktally.llm.arrays import offsets_of
+from stocktally.llm.arrays import offsets_of, run_sums
 from stocktally.llm.words import Words, byte_flags, text_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -36,6 +37,8 @@ _WHITE_SPACE = _byte_table(string.whitespace.encode())
 _STARTS_VISIBLE_CHARACTER = _byte_table(bytes(set(range(0xC2, 0xF5)) - {0xC2, 0xE1, 0xE2, 0xE3}))
 # A word in Latin letters, which the byte-level pattern leaves whole.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# An added token within which no text is ever cut.
+_PLAIN_ADDED_TOKEN = re.compile(r"<\|[A-Za-z_]+\|>")
 
 
 def _byte_characters() -> str:
@@ -68,23 +71,25 @@ class Encoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
     A plain byte-level tokenizer never merges across certain borders, such as that between a letter and a
-    space. Texts are cut there and each different piece is encoded once. Other tokenizers get whole texts.
+    space. Texts are cut there and each different piece is encoded once. Its tokens spell the text out, so
+    their offsets are a running sum of their lengths. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str, id_type: type[np.unsignedinteger]) -> None:
         self.definition = definition
         self.id_type = np.dtype(id_type)
-        self._cuts_texts = _is_plain_byte_level(json.loads(definition))
+        self._is_byte_level = _is_plain_byte_level(json.loads(definition))
         self._known_pieces = self._known_ids = pa.array([], pa.large_binary())
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
+    def tokenizer(self) -> Tokenizer:
+        """The tokenizer itself, loaded where it is first needed."""
         return load_tokenizer(self.definition)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and their number per text. Null counts as empty."""
         data, offsets = text_bytes(texts)
-        is_start = _safe_cuts(data) if self._cuts_texts else np.zeros(len(data), bool)
+        is_start = _safe_cuts(data) if self._is_byte_level else np.zeros(len(data), bool)
         is_start[offsets[offsets < len(data)]] = True
         starts = np.flatnonzero(is_start)
         pieces = Words.cut(np.frombuffer(data, np.uint8), starts, np.diff(np.searchsorted(starts, offsets)))
@@ -92,9 +97,45 @@ class Encoder:
         counts = np.diff(borders[offsets_of(pieces.counts)]) // self.id_type.itemsize
         return np.frombuffer(encoded, self.id_type), counts
 
+    def encode_with_offsets(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like :meth:`encode`, with each token's start and stop in characters, counted through all the texts."""
+        if self._is_byte_level:
+            ids, counts = self.encode(pa.array(texts, pa.large_string()))
+            begun, touched = self._character_counts
+            stops = np.cumsum(begun[ids], dtype=np.int64)
+            return ids, counts, np.stack([stops - touched[ids], stops])
+        encodings = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), self.id_type)
+        offsets = np.fromiter(chain.from_iterable(each.offsets for each in encodings), (np.int64, 2))
+        counts = np.fromiter(map(len, encodings), np.int64)
+        return ids, counts, offsets.T + np.repeat(offsets_of(list(map(len, texts)))[:-1], counts)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that ids stand for, added tokens included."""
+        if self._is_byte_level:
+            return b"".join(self._spellings[ids].tolist()).decode(errors="replace")
+        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+
+    @cached_property
+    def _spellings(self) -> np.ndarray:
+        """The bytes of each id of a byte-level vocabulary."""
+        vocabulary, to_bytes = self.tokenizer.get_vocab(), charmap_build(_BYTE_CHARACTERS)
+        spellings = np.full(max(vocabulary.values()) + 1, b"", object)
+        for token, number in vocabulary.items():
+            spellings[number], _ = charmap_encode(token, "replace", to_bytes)
+        return spellings
+
+    @cached_property
+    def _character_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """How many characters begin in each id's bytes, and how many it touches: one more if it starts within one."""
+        data, offsets = text_bytes(pa.array(self._spellings, pa.large_binary()))
+        continues = np.frombuffer(data, np.uint8) >> 6 == 0b10
+        begun = run_sums((~continues).astype(np.int32), np.diff(offsets))
+        return begun, begun + continues[offsets[:-1]]
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """The ids of different pieces, as bytes. They are cached in Arrow arrays, a fifth the size of a dictionary."""
-        if len(self._known_pieces) > MAX_CACHED_PIECES or not self._cuts_texts:
+        if len(self._known_pieces) > MAX_CACHED_PIECES or not self._is_byte_level:
             self._known_pieces = self._known_ids = pa.array([], pa.large_binary())
         # The cache is looked up in the pieces and not the other way round, as theirs is the smaller hash table.
         found = pc.index_in(self._known_pieces, pieces).fill_null(-1).to_numpy()
@@ -108,23 +149,22 @@ class Encoder:
         return self._known_ids.take(places)
 
     def _encode_new(self, pieces: Iterable[bytes]) -> Iterator[bytes]:
-        tokenize_word, type_code = self._tokenizer.model.tokenize, self.id_type.char
+        tokenize_word, type_code = self.tokenizer.model.tokenize, self.id_type.char
         for piece in pieces:
             text = piece.decode(errors="replace")
-            if self._cuts_texts and _PLAIN_WORD.fullmatch(text):
+            if self._is_byte_level and _PLAIN_WORD.fullmatch(text):
                 spelling, _ = charmap_decode(piece, None, _BYTE_CHARACTERS)
                 ids = [token.id for token in tokenize_word(spelling)]
             else:
-                ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             yield array(type_code, ids).tobytes()
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    """Whether texts are split by the byte-level pattern alone, apart from added tokens of the form ``<|name|>``."""
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether tokens spell out a text's bytes, split only by the byte-level pattern and at tokens like ``<|name|>``."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     plain_tokens = (
-        token["content"] == f"<|{token['content'][2:-2]}|>"
-        and token["content"][2:-2].isalpha()
+        _PLAIN_ADDED_TOKEN.fullmatch(token["content"])
         and not (token["lstrip"] or token["rstrip"] or token["single_word"])
         for token in definition["added_tokens"]
     )
@@ -133,6 +173,8 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not definition.get("normalizer")
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(character in model["vocab"] for character in _BYTE_CHARACTERS)
         and all(plain_tokens)
     )
 
@@ -143,7 +185,7 @@ def _safe_cuts(data: bytes) -> np.ndarray:
     letter, mark, blank = (byte_flags(data, table) for table in (_ALPHANUMERIC, _PUNCTUATION, _WHITE_SPACE))
     cuts = np.zeros(len(data), bool)
     cuts[1:] = (letter | mark)[:-1] & blank[1:]
-    # A bar after a letter may belong to an added token.
-    cuts[1:] |= letter[:-1] & mark[1:] & (raw[1:] != ord("|"))
+    # A bar or an underscore after a letter may belong to an added token.
+    cuts[1:] |= letter[:-1] & mark[1:] & (raw[1:] != ord("|")) & (raw[1:] != ord("_"))
     cuts[:-1] |= (raw[:-1] == ord(" ")) & (letter | byte_flags(data, _STARTS_VISIBLE_CHARACTER))[1:]
     return cuts

@@ -9,7 +9,8 @@ from pyspark import cloudpickle
 LOAD_WITHOUT_THE_PACKAGE = "import pickle, sys; sys.modules['stocktally'] = None; pickle.load(sys.stdin.buffer)"
 # Per operator, the functions and classes that its tasks use.
 TASK_CODE = {
-    "chat": ["ChatTemplate", "_encode_all"],
+    "chat": ["ChatTemplate"],
+    "chat_audit": ["_lists", "_reading", "_per_conversation"],
     "decontamination": ["BenchmarkBlock"],
     "extraction": ["_parse", "_difference", "KeyRanges"],
     "jaccard": ["JaccardSettings", "_multiply"],
