@@ -17,12 +17,11 @@ FOREST_SCHEMA = "node long, root long, links long"
 def copy_classes(rows: DataFrame) -> DataFrame:
     """One row per ``node`` with the smallest node (``representative``) and number (``copies``) of its ``fingerprint``.
 
-    Of rows that share a node, the one with the greatest fingerprint stands for it. Rows without a node
-    are left out, and a row without a fingerprint is a class of its own.
+    Of rows that share a node, the greatest stands for it, compared by the other columns in their order.
+    Rows without a node are left out, and a row without a fingerprint is a class of its own.
     """
-    others = [name for name in rows.columns if name not in ("node", "fingerprint")]
     nodes = rows.where(F.col("node").isNotNull()).groupBy("node")
-    nodes = nodes.agg(F.max(F.struct("fingerprint", *others)).alias("chosen")).select("node", "chosen.*")
+    nodes = nodes.agg(F.max(F.struct(*rows.drop("node").columns)).alias("chosen")).select("node", "chosen.*")
     classes = nodes.groupBy("fingerprint").agg(F.min("node").alias("representative"), F.count("*").alias("copies"))
     return splittable_join(nodes, classes, ["fingerprint"], "left").withColumns(
         {"representative": F.coalesce("representative", "node"), "copies": F.coalesce("copies", F.lit(1))}

@@ -20,9 +20,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocktally.functions.names import quoted
 from stocktally.llm.arrays import flat_values, list_array, offsets_of, sorted_distinct, text_function
 from stocktally.llm.components import FOREST_SCHEMA, copy_classes, spanning_forest, with_components
 from stocktally.llm.sparse_product import overlap_counts
@@ -74,7 +75,7 @@ def jaccard_groups(docs: DataFrame, settings: JaccardSettings | None = None, cou
 
     Words are runs of anything but ASCII white space, with A to Z in lower case. A text with too few words
     is one shingle. A null text or one without words has no shingles and links with nothing. Rows without
-    an id are left out, and one of the rows that share an id stands for it, whatever their order.
+    an id are left out. Of rows that share an id, the one whose text has the greatest hash stands for it.
 
     ``count_links`` adds ``n_links``, the number of other documents linked directly. That takes work in the
     square of the largest group of near copies, which the groups alone do not need.
@@ -97,9 +98,25 @@ def jaccard_groups(docs: DataFrame, settings: JaccardSettings | None = None, cou
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings | None = None) -> DataFrame:
-    """Keep one row of every group of :func:`jaccard_groups`: that with the smallest id, with all its columns."""
+    """Keep one row of every group of :func:`jaccard_groups`: that with the smallest id, with all its columns.
+
+    If several rows have that id, the one whose text was compared stays; the other columns break a tie.
+    """
     firsts = jaccard_groups(docs, settings).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.dropDuplicates(["doc_id"]).join(firsts, "doc_id", "left_semi").to(docs.schema.toNullable())
+    rows = docs.select(
+        "doc_id",
+        _precedence(),
+        F.xxhash64(F.struct(*map(quoted, docs.drop("text").columns)).cast("string")).alias("rest"),
+        F.struct(*map(quoted, docs.columns)).alias("row"),
+    )
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("precedence"), "rest"))
+    standing = rows.withColumn("place", place).where(F.col("place") == 1)
+    return standing.join(firsts, "doc_id", "left_semi").select("row.*")
+
+
+def _precedence() -> Column:
+    """What decides between rows that share an id, in the same way in every pass and every retried task."""
+    return F.xxhash64("text").alias("precedence")
 
 
 def _shingle_sets(width: int, share: float) -> Column:
@@ -124,14 +141,15 @@ def _screened_members(texts: DataFrame, settings: JaccardSettings, results: Work
     """Every document with its class of equal sets, and whether it ``may_link`` to a different set."""
     sets = _shingle_sets(settings.shingle_words, SCREENING_FACTOR * (100 - settings.percent) / 100)
     with Workspace(results.spark) as work:
-        rows = texts.select("node", sets.alias("set")).select("node", "set.*")
+        rows = texts.select("node", _precedence(), sets.alias("set")).select("node", "precedence", "set.*")
         rows = work.store(rows.withColumn("row", F.monotonically_increasing_id()))
         columns = rows.select("row", F.explode("columns").alias("column")).groupBy("column")
         private = columns.agg(F.min("row").alias("row"), F.count("*").alias("rows")).where(F.col("rows") == 1)
         private = private.groupBy("row").agg(F.count("*").alias("private"))
         may_link = F.col("size") - F.coalesce("private", F.lit(0)) >= settings.least_overlap(F.col("size"))
-        screened = rows.join(private, "row", "left").select("node", "fingerprint", "size", may_link.alias("may_link"))
-        return results.store(copy_classes(work.store(screened)))
+        screened = rows.join(private, "row", "left").withColumn("may_link", may_link)
+        screened = work.store(screened.select("node", "precedence", "fingerprint", "size", "may_link"))
+        return results.store(copy_classes(screened).drop("precedence"))
 
 
 def _matrix_rows(texts: DataFrame, members: DataFrame, settings: JaccardSettings, results: Workspace) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stocktally.llm.components import connected_components
 from stocktally.llm.definitions import NEAR_DUPLICATE_GROUPS
@@ -95,6 +96,14 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert_same_table(found, with_clashes(table(spark, DOCUMENTS, kept)).toArrow())
 
 
+def test_of_rows_that_share_an_id_the_one_that_was_compared_stays(spark):
+    rng = random.Random(4)
+    texts = [prose(rng) for _ in range(40)]
+    rows = [(number // 2, text) for number, text in enumerate(texts)] + list(enumerate(texts, 100))
+    docs = table(spark, DOCUMENTS, rows).withColumn("tags", F.create_map(F.lit("kind"), F.lit("prose")))
+    assert_same_rows(drop_near_duplicates(docs).select("text"), zip(texts))
+
+
 def test_the_sample_corpus_matches_its_sql(spark, sample_dir):
     assert_same_table(near_duplicate_groups(spark, sample_dir), run_sql(sample_dir, NEAR_DUPLICATE_GROUPS))
 
