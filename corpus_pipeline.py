@@ -6,6 +6,8 @@ never repeats an earlier stage. All stages but the last return rows of the docum
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktally.llm.decontamination import drop_contaminated
@@ -14,7 +16,7 @@ from stocktally.llm.packing import pack_documents
 from stocktally.llm.quality import fit_quality, keep_good
 from stocktally.llm.tables import read_table, training_labels, trusted_ids
 from stocktally.llm.toxicity import drop_toxic, fit_toxicity
-from stocktally.sources.scratch import materialize
+from stocktally.sources.scratch import Workspace, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +54,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the documents in a corpus folder through all stages and return the packed pieces."""
+    """Take the documents in a corpus folder through all stages and return the packed pieces.
+
+    A stage's table is given back once the next is written, so at most two copies of the corpus are held.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *filters, last = (stage for _, stage in STAGES)
+    with ExitStack() as held:
+        for stage in filters:
+            with held.pop_all():
+                docs = held.enter_context(Workspace(spark)).store(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from stocktally.llm.tables import read_table
+from stocktally.sources.files import Location
 from stocktally.sources.scratch import materialize
 from tests.llm.support import CLASHING_NAMES, ODD_TEXTS, prose
 from tests.support import assert_same_rows, rows_of
@@ -79,5 +80,19 @@ def test_odd_rows_without_labels_or_a_benchmark_are_packed_once_each(spark, tmp_
     assert_same_rows(pieces.where("start = 0").select("doc_id"), zip(range(len(rows))))
 
 
+def test_a_stage_table_is_given_back_once_the_next_is_written(spark, tmp_path, monkeypatch):
+    inputs, alive = [], []
+
+    def passing_on(spark, docs, sf_dir):
+        inputs.append(Location(spark, docs.inputFiles()[0]))
+        alive.append([file.exists() for file in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("passing on", passing_on)] * 3)
+    assert corpus_pipeline.run(spark, write_corpus(tmp_path, [(1, "text")])).count() == 1
+    assert alive == [[True], [True, True], [True, False, True]]
+    assert [file.exists() for file in inputs] == [True, False, False]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []
