@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 
 from stocktally.llm.arrays import CHUNK_BYTES, ROW_BYTES, list_array, ranges, runs_within, use_small_batches
 from stocktally.llm.tokenizing import Encoder, load_tokenizer, read_tokenizer
+from stocktally.operators.joins import broadcast_if_few
+from stocktally.operators.ranking import running_totals
+from stocktally.sources.scratch import materialize
 
 MARKERS = START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 ENCODED_TYPE = "text string, input_ids array<int>, loss_mask array<boolean>"
@@ -34,7 +37,7 @@ Turn = tuple[str, str]
 class ChatSettings:
     """The loss covers the texts of the ``trained_roles``, and their end markers if ``train_on_end``.
 
-    Every ``part_turns`` turn numbers start a new output row, so that no task holds an endless conversation.
+    An output row holds at most ``part_turns`` turns, so that no task holds an endless conversation.
     """
 
     trained_roles: tuple[str, ...] = ("assistant",)
@@ -109,12 +112,19 @@ class ChatTemplate:
 def format_conversations(turns: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
     """One row per ``conv_id`` and ``part`` with the rendered ``text``, its ``input_ids`` and their ``loss_mask``.
 
-    An ordinary conversation is one part, which is marked as ``whole``. The parts of a longer one, joined in
-    order, equal its whole encoding, because they meet at markers. Rows go by ``turn``, those without one last
-    (in a null part), and ties by role and text. Repeated rows are all rendered. A null role or text is empty,
-    rows without a ``conv_id`` form one conversation, and other columns are ignored.
+    An ordinary conversation has only part 0, which is marked as ``whole``. The parts of a longer one, joined
+    in order, equal its whole encoding, because they meet at markers. Rows go by ``turn``, those without one
+    last, and ties by role and text. Repeated rows are all rendered. A null role or text is empty, rows without
+    a ``conv_id`` form one conversation, and other columns are ignored.
     """
     template = template or ChatTemplate()
+    role, text = (F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text"))
+    turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", role, text)
+    rows = _with_parts(turns.select("conv_id", turn.alias("turn")), template.settings.part_turns)
+    # Gathering before the shuffle would not make the texts any smaller.
+    parts = rows.repartition("conv_id", "part").groupBy("conv_id", "part", "whole")
+    size = F.sum(F.octet_length("turn.text")).alias("size")
+    parts = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"), size)
 
     def encode(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for roles, texts, sizes in batches:
@@ -124,26 +134,29 @@ def format_conversations(turns: DataFrame, template: ChatTemplate | None = None)
 
     use_small_batches(turns.sparkSession)
     encoded = F.arrow_udf(encode, ENCODED_TYPE)("turns.role", "turns.text", "size")
-    parts = _gather_parts(turns, template.settings.part_turns).withColumn("encoded", encoded)
-    return parts.select("conv_id", "part", "whole", "encoded.*")
+    return parts.withColumn("encoded", encoded).select("conv_id", "part", "whole", "encoded.*")
 
 
-def _gather_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Each part's sorted ``turns``, their ``size`` in bytes and whether they are the ``whole`` conversation."""
-    role, text = (F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text"))
-    part = F.call_function("div", F.col("turn").cast("long"), F.lit(part_turns))
-    rows = turns.select("conv_id", part.alias("part"), F.struct("turn", role, text).alias("turn"))
-
-    # Inside a struct, the null part counts like any other.
-    ends = rows.groupBy("conv_id").agg(F.min(F.struct("part")).alias("first"), F.max(F.struct("part")).alias("last"))
-    marks = ends.where(F.col("first") == F.col("last")).select("conv_id", "first.part")
-    # A mark travels with its part as a row without a turn. Gathering before the shuffle would shrink no text.
-    marked = rows.unionByName(marks, allowMissingColumns=True).repartition("conv_id", "part")
-    return marked.groupBy("conv_id", "part").agg(
-        F.sort_array(F.collect_list("turn")).alias("turns"),
-        F.sum(F.octet_length("turn.text")).alias("size"),
-        F.bool_or(F.col("turn").isNull()).alias("whole"),
-    )
+def _with_parts(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Add each row's ``part`` and whether that is the ``whole`` conversation.
+
+    Turn numbers can be missing, sparse or all alike, so long conversations are cut by counting their rows
+    in a range sort. Other conversations take no part in it.
+    """
+    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).count().where(F.col("count") > part_turns)
+    sizes, is_long = materialize(sizes), F.col("conv_id").eqNullSafe(F.col("long_id"))
+    uncut = rows.withColumns({"part": F.lit(0).cast("long"), "whole": F.lit(True)})
+    if sizes.isEmpty():
+        return uncut
+
+    first_rank = (F.col("running_total") - F.col("count") + 1).alias("first_rank")
+    starts = broadcast_if_few(materialize(running_totals(sizes, ["long_id"], "count").select("long_id", first_rank)))
+    # A stored number per row lets the sort spread repeated rows over tasks.
+    numbered = rows.join(starts, is_long).withColumns({"row": F.monotonically_increasing_id(), "one": F.lit(1)})
+    ranked = running_totals(materialize(numbered), ["conv_id", "turn", "row"], "one")
+    part = F.call_function("div", F.col("rank_no") - F.col("first_rank"), F.lit(part_turns))
+    cut = ranked.select(*rows.columns, part.alias("part"), F.lit(False).alias("whole"))
+    return uncut.join(starts, is_long, "left_anti").unionByName(cut)
 
 
 def _overlapping(tokens: np.ndarray, spans: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ import hypothesis
 import numpy as np
 import pytest
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stocktally.llm.chat import END, MARKERS, ChatSettings, ChatTemplate, escape, format_conversations, unescape
 from stocktally.llm.chat_audit import read_back
@@ -119,12 +120,18 @@ def test_parts_of_a_long_conversation_join_up_to_its_whole_encoding(spark):
     assert tuple(audit) == (7, *digests(turns), len(text))
 
 
-def test_only_the_single_part_of_a_conversation_is_whole(spark):
-    numbers = {1: [0, 1], 2: [0, 8], 3: [9, 9], 4: [None], 5: [0, None], None: [3]}
-    rows = [(key, number, None, None) for key, own in numbers.items() for number in own]
-    formatted = format_conversations(table(spark, TURNS, rows), ChatTemplate(ChatSettings(part_turns=8)))
-    assert_same_rows(formatted.where("whole").select("conv_id", "part"), [(1, 0), (3, 1), (4, None), (None, 0)])
-    assert formatted.count() == 8
+def test_parts_are_bounded_and_short_conversations_whole_whatever_their_turn_numbers(spark):
+    numbers = {1: [0, 10**12, None, None], 2: [5] * 9, 3: [None] * 8, None: [*range(0, 4000, 1000), None]}
+    rows = [(key, number, "assistant", f"{number}") for key, own in numbers.items() for number in own]
+    template = ChatTemplate(ChatSettings(part_turns=4))
+    formatted = format_conversations(table(spark, TURNS, rows[::-1]), template)
+
+    sizes = formatted.select("conv_id", "part", "whole", F.regexp_count("text", F.lit("im_end")))
+    cut = {2: [4, 4, 1], 3: [4, 4], None: [4, 1]}
+    parts = [(key, part, False, size) for key, own in cut.items() for part, size in enumerate(own)]
+    assert_same_rows(sizes, [(1, 0, True, 4), *parts])
+    expected = [(key, *digests([row[2:] for row in rows if row[0] == key])) for key in numbers]
+    assert_same_rows(read_back(formatted, template).drop("formatted_chars"), expected)
 
 
 def test_the_sample_conversations_survive_a_round_trip(spark, tiny_dir):
