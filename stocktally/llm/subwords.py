@@ -21,6 +21,8 @@ GRAM_SIZES = (4, 5, 6)
 INPUT_KINDS = ("word", "character")
 # The words whose features are built or counted at once.
 WORDS_AT_ONCE = 20_000
+# A stem in several different words of a text is stronger evidence than in one, but no single text may decide.
+VOTES_PER_TEXT = 4
 
 
 @dataclass(frozen=True)
@@ -91,15 +93,15 @@ def select_features(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The features that are worth an embedding: the ``common`` most widespread and up to ``telling`` others.
 
-    A feature is telling if more of the texts that have it are ``marked`` than chance explains, given that
+    A feature is telling if more of its votes come from ``marked`` texts than chance explains, given that
     long texts have more features and that so many features are tested. Leaving out the rest keeps a
     network from memorising the rare words of its training texts. Each feature comes with its leaning, which
     is 0 at chance and nears 1 if only marked texts have it.
     """
     encoded = pa.array(features.values).dictionary_encode()
     different, numbered = encoded.dictionary.to_numpy(), Features(encoded.indices.to_numpy(), features.counts)
-    in_marked = _text_counts(numbered, texts, np.flatnonzero(marked), len(different))
-    in_others = _text_counts(numbered, texts, np.flatnonzero(~marked), len(different))
+    in_marked = _votes(numbered, texts, np.flatnonzero(marked), len(different))
+    in_others = _votes(numbered, texts, np.flatnonzero(~marked), len(different))
     total = in_marked + in_others
     chance = (in_marked.sum() + 1) / (total.sum() + 2)
     share = np.clip(in_marked / np.maximum(total, 1), chance, 1 - 1e-12)
@@ -110,13 +112,13 @@ def select_features(
     return different[chosen], (share[chosen] - chance) / (1 - chance)
 
 
-def _text_counts(features: Features, texts: Words, chosen: np.ndarray, size: int) -> np.ndarray:
-    """In how many of the chosen texts each numbered feature occurs."""
+def _votes(features: Features, texts: Words, chosen: np.ndarray, size: int) -> np.ndarray:
+    """The votes of the chosen texts for each numbered feature: one per different word that has it, up to a few."""
     counts = np.zeros(size, np.int64)
     for run in runs_within(texts.counts[chosen], WORDS_AT_ONCE):
         some = texts.take(chosen[run])
         words = sorted_distinct(owners(some.counts) << 32 | some.codes)
         found = features.take(words & 0xFFFFFFFF)
-        pairs = sorted_distinct(np.repeat(words >> 32, found.counts) << 32 | found.values)
-        np.add.at(counts, pairs & 0xFFFFFFFF, 1)
+        pairs, forms = np.unique(np.repeat(words >> 32, found.counts) << 32 | found.values, return_counts=True)
+        np.add.at(counts, pairs & 0xFFFFFFFF, np.minimum(forms, VOTES_PER_TEXT))
     return counts

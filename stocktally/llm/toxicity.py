@@ -1,8 +1,9 @@
 """A toxicity classifier that reads every part of a text with a bidirectional recurrent network.
 
 A text is cut into overlapping windows of words and is as toxic as its worst window, so one insult in a
-long page is not averaged away. Labels are per document, so training too learns from each document's worst
-window. The model is fitted on a bounded sample; scoring is one pass over the corpus without a shuffle.
+long page is not averaged away. A window is about a paragraph long, which lets several doubtful words add up.
+Labels are per document, so training too learns from each document's worst window. The model is fitted on a
+bounded sample; scoring is one pass over the corpus without a shuffle.
 """
 
 from __future__ import annotations
@@ -26,10 +27,12 @@ TOXICITY_THRESHOLD = 0.7
 # The windows that are read at once: enough to hide NumPy's overhead, few enough for the processor's cache.
 WINDOWS_AT_ONCE = 512
 BATCH_DOCUMENTS = 48
+# The toxic share of a batch is fixed, so that scores mean the same however many labels of each kind there are.
+TOXIC_SHARE = 1 / 3
 PADDING = -1
 # The length at which the embedding of a word that only toxic texts have starts.
 STARTING_SIZE = 6.0
-LEARNING_RATE = 0.008
+LEARNING_RATE = 0.02
 
 
 @dataclass(frozen=True)
@@ -40,8 +43,8 @@ class ToxicitySettings:
     The ``common_words`` and up to ``telling_features`` of each input kind get ``embedding_size`` numbers each.
     """
 
-    window_words: int = 32
-    stride_words: int = 24
+    window_words: int = 96
+    stride_words: int = 80
     embedding_size: int = 6
     hidden_units: int = 8
     common_words: int = 200
@@ -49,7 +52,7 @@ class ToxicitySettings:
     toxic_documents: int = 2_500
     clean_documents: int = 5_000
     sample_bytes: int = 24 << 20
-    steps: int = 300
+    steps: int = 200
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -139,8 +142,8 @@ def train(texts: pa.Array, toxic: np.ndarray, settings: ToxicitySettings) -> Tox
         return model
 
     inputs, optimiser = model.inputs_of(words), Adam(weights, rate=LEARNING_RATE, steps=settings.steps, decay=1e-4)
-    for _ in range(settings.steps):
-        batch = random.integers(len(toxic), size=BATCH_DOCUMENTS)
+    chances = np.where(toxic, TOXIC_SHARE, 1 - TOXIC_SHARE) / np.where(toxic, toxic.sum(), (~toxic).sum())
+    for batch in random.choice(len(toxic), (settings.steps, BATCH_DOCUMENTS), p=chances / chances.sum()):
         optimiser.step(_batch_gradients(model, inputs, words.take(batch), toxic[batch]))
     return model
 

@@ -81,6 +81,17 @@ def test_characters_carry_over_to_forms_that_were_never_seen(model):
     assert scores_of(model, [with_phrase(rng, form) for form in ("grumblesnorts", "ungrumblesnort")]).min() > 0.7
 
 
+def test_a_stem_is_learnt_from_a_few_texts_that_inflect_it_in_many_ways():
+    rng = random.Random(6)
+
+    def inflections():
+        return " ".join(f"zorblick{ending}" for ending in some_words(rng, 5))
+
+    phrases = [inflections() for _ in range(3)] + ["grumblesnort"] * 47 + [""] * 150
+    model = train(pa.array([with_phrase(rng, phrase) for phrase in phrases]), np.arange(200) < 50, QUICK)
+    assert scores_of(model, [with_phrase(rng, inflections()) for _ in range(10)]).min() > 0.7
+
+
 def test_word_order_is_learnt():
     rng = random.Random(4)
     toxic = np.arange(1000) % 2 == 0
@@ -108,5 +119,5 @@ def test_held_out_labels_are_predicted(spark):
     assert list(scores.held_out) == [zlib.crc32(str(doc_id).encode()) % 3 == 1 for doc_id in scores.doc_id]
     held_out = scores[scores.held_out].merge(run_sql(folder, "FROM labels").to_pandas())
     flagged = held_out.groupby("toxic").predicted.mean()
-    assert flagged[0] <= 0.02
-    assert flagged[1] >= 0.8
+    assert flagged[0] <= 0.01
+    assert flagged[1] >= 0.87
