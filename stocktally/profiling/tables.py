@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
@@ -15,6 +16,8 @@ from stocktally.operators.joins import union_all
 from stocktally.operators.ranking import TOP_COUNT
 
 PREVIEW_ROWS = 5
+ROWS_PER_TASK = 500_000
+PROBES_PER_TASK = 100
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -29,21 +32,51 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """:func:`row_counts` with the exact number of different rows, which takes a shuffle of each whole table."""
+def table_sizes(tables: Mapping[str, DataFrame], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """:func:`row_counts` with the exact number of different rows, which takes a shuffle of each whole table.
+
+    Most rows differ, so grouping them before the shuffle would only make each task hold all that it reads.
+    The tables are counted at once, and their rows are grouped in shares of about ``rows_per_task``.
+    """
+    counts = {row.table_name: row.row_count for row in row_counts(tables).collect()}
 
     def size(name: str, table: DataFrame) -> DataFrame:
-        copies = table.groupBy(*map(column_named, table.columns)).agg(F.count("*").alias("_copies"))
+        columns = [f"column_{place}" for place in range(len(table.columns))]
+        shares = _in_shares(table.toDF(*columns), counts[name], rows_per_task)
+        copies = shares.groupBy("share", "is_spread", *columns).agg(F.count("*").alias("copies"))
+        spread_row = F.when(F.col("is_spread"), F.struct(*columns))
         return copies.agg(
             F.lit(name).alias("table_name"),
-            sum_or_zero("_copies").alias("row_count"),
-            F.lit(len(table.columns)).alias("column_count"),
-            F.count("*").alias("distinct_rows"),
+            sum_or_zero("copies").alias("row_count"),
+            F.lit(len(columns)).alias("column_count"),
+            (F.count_if(~F.col("is_spread")) + F.count_distinct(spread_row)).alias("distinct_rows"),
         )
 
     return union_all(size(name, table) for name, table in tables.items())
 
 
+def _in_shares(table: DataFrame, row_count: int, rows_per_task: int) -> DataFrame:
+    """Shuffle all rows into one partition per ``share``. Equal rows meet, except those marked ``is_spread``.
+
+    Those have so many copies that they would hold up one task, so they are spread as the input is.
+    """
+    shares = max(math.ceil(row_count / rows_per_task), table.sparkSession.sparkContext.defaultParallelism)
+    # Equal maps, and texts that are equal under a collation, need not hash alike.
+    hashable = [name for name, data_type in table.dtypes if "map<" not in data_type and "collate" not in data_type]
+    row_hash = F.xxhash64(F.lit(0), *hashable)
+    frequent = _frequent_hashes(table, row_hash, rows_per_task) if row_count > rows_per_task else []
+    share = F.pmod(F.when(F.col("is_spread"), F.spark_partition_id()).otherwise(row_hash), F.lit(shares))
+    marked = table.withColumn("is_spread", row_hash.isin(frequent))
+    return marked.withColumn("share", share.cast("int")).repartitionById(shares, "share")
+
+
+def _frequent_hashes(table: DataFrame, row_hash: Column, rows_per_task: int) -> list[int]:
+    """The hashes whose rows would fill about a fifth of a task or more. The estimate only balances the tasks."""
+    probes = table.sample(fraction=min(PROBES_PER_TASK / rows_per_task, 1.0), seed=0)
+    counts = probes.groupBy(row_hash.alias("row_hash")).count()
+    return [row.row_hash for row in counts.where(F.col("count") >= PROBES_PER_TASK / 5).collect()]
+
+
 def previews(tables: Mapping[str, DataFrame], rows: int = PREVIEW_ROWS) -> DataFrame:
     """A few rows of each table as JSON, so that tables of any shape fit in one result."""
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})

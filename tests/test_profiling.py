@@ -1,14 +1,17 @@
 """Table profiles and sketches, against exact counts in pandas."""
 
 import json
+import uuid
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stocktally.plans.profile import PREVIEWS_TABLE, find_tables, store_overview, store_summary_profile
+from stocktally.plans.profile import PREVIEWS_TABLE, SIZES_TABLE, find_tables, store_overview, store_summary_profile
 from stocktally.profiling import queries, sketches
+from stocktally.profiling.tables import table_sizes
+from stocktally.session import session_settings
 from stocktally.sources.tables import PURCHASES, SALES, SOURCE_SCHEMAS
 from stocktally.summary.build import SUMMARY_TABLE, summary_of
 from tests.support import assert_same_rows, assert_same_table, defined, rows_of, run_sql
@@ -18,6 +21,21 @@ def stored(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet")
 
 
+def with_task_metrics(spark, action):
+    """The result of an action, and the metrics of every task that it ran."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        result = action()
+    finally:
+        context.removeJobTag(tag)
+    running = context._jsc.sc()
+    running.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, running.statusTracker().getJobIdsForTag(tag))
+    stages = [running.statusStore().taskList(stage, 0, 1000) for job in jobs for stage in job.stageIds]
+    return result, [tasks.apply(i).taskMetrics().get() for tasks in stages for i in range(tasks.size())]
+
+
 def test_column_profile_is_exact(spark, data_dir):
     expected = [
         (name, field.name, i + 1, field.dataType.simpleString())
@@ -37,6 +55,54 @@ def test_overview_finds_the_tables_and_previews_five_rows(spark, warehouse):
     assert {"id": 0, "note": None} in [json.loads(row) for _, row in previews]
 
 
+def test_counting_different_rows_takes_no_more_task_memory_for_a_larger_table(spark):
+    def peak_memory(rows):
+        table = spark.range(0, rows, 1, 1)
+        sizes, tasks = with_task_metrics(spark, lambda: rows_of(table_sizes({"sales": table}, rows_per_task=50_000)))
+        assert sizes == [("sales", rows, 1, rows)]
+        return max(task.peakExecutionMemory() for task in tasks)
+
+    one_task_per_core = 50_000 * spark.sparkContext.defaultParallelism
+    assert peak_memory(4 * one_task_per_core) <= 1.2 * peak_memory(one_task_per_core)
+
+
+def test_copies_of_a_frequent_row_count_once_without_meeting_in_one_task(spark):
+    table = spark.range(0, 40_000, 1, 20).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("brand"))
+    sizes, tasks = with_task_metrics(spark, lambda: rows_of(table_sizes({"sales": table}, rows_per_task=2000)))
+    assert sizes == [("sales", 40_000, 1, 20_001)]
+    assert max(task.shuffleReadMetrics().recordsRead() for task in tasks) < 3000
+
+
+@pytest.mark.parametrize("rows_per_task", [100, 100_000])
+def test_rows_are_compared_by_value_whatever_their_hashes(spark, rows_per_task):
+    pairs = [(1, None)] * 200 + [(None, 1), (None, None), (None, None), (1, 1)]
+    texts = ["é"] * 200 + ["e\u0301", "É", "é ", "", None]
+    amounts = [0.0, -0.0, float("nan"), -float("nan")] * 50 + [None]
+    unhashable = ["if(id % 2 = 0, map(1, 2, 3, 4), map(3, 4, 1, 2))", "collate(if(id < 9, 'a', 'A'), 'UTF8_LCASE')"]
+    tables = {
+        "pairs": spark.createDataFrame(pairs, "share long, `unit.price` long"),
+        "texts": spark.createDataFrame(texts, "string"),
+        "amounts": spark.createDataFrame(amounts, "double"),
+        "unhashable": spark.range(200).selectExpr(*unhashable),
+        "empty": spark.range(0),
+    }
+    assert_same_rows(
+        table_sizes(tables, rows_per_task).drop("column_count"),
+        [("pairs", 204, 4), ("texts", 205, 6), ("amounts", 201, 3), ("unhashable", 200, 1), ("empty", 0, 0)],
+    )
+
+
+@pytest.mark.parametrize("chosen, used", [(None, "32m"), ("4m", "4m")])
+def test_overview_reads_small_splits_and_restores_the_setting(spark, warehouse, monkeypatch, chosen, used):
+    setting = "spark.sql.files.maxPartitionBytes"
+    monkeypatch.setattr(
+        "stocktally.plans.profile.table_sizes", lambda _: spark.range(1).select(F.lit(spark.conf.get(setting)))
+    )
+    with session_settings(spark, {setting: chosen} if chosen else {}):
+        assert rows_of(store_overview({"sales": spark.range(3)}, warehouse)[SIZES_TABLE]) == [(used,)]
+        assert spark.conf.get(setting, None) == chosen
+
+
 def test_an_unknown_vendor_has_no_trail(spark, tiny_dir):
     assert queries.vendor_drilldown(spark, tiny_dir, vendor=-1).isEmpty()
 
