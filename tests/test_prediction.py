@@ -100,6 +100,22 @@ def test_predictions_depend_neither_on_layout_nor_on_held_out_labels(summary, pr
     assert_same_rows(found, predictions[name][["brand", "prediction"]].astype(object).values, rel=1e-12)
 
 
+def test_the_fits_share_one_read_of_the_training_rows_and_release_them(spark, summary, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(quantity):
+        reads.add(1)
+        return quantity
+
+    # Repeated rows count each time, and rows without a brand are on neither side of the split.
+    rows = summary.union(summary).union(summary.withColumn("brand", F.lit(None)))
+    rows = rows.withColumn("total_purchase_quantity", counted("total_purchase_quantity"))
+    metrics = train_and_compare(rows, warehouse).first()
+    assert reads.value == metrics.train_rows + metrics.test_rows == 2 * summary.count()
+    assert not Split.of(rows).training.storageLevel.useDisk
+
+
 def test_metrics_describe_the_saved_models(summary, predictions, trained):
     expected = []
     for name, found in predictions.items():
