@@ -22,7 +22,7 @@ from stocktally.forecasting.series import History, long_series, vendor_days
 from stocktally.forecasting.settings import ADDITIVE, MULTIPLICATIVE, SEASONALITY_MODES, ForecastSettings
 from stocktally.plans.forecast import CSV_FOLDER, FORECAST_TABLE, forecast_file_index, run_forecast
 from stocktally.sources.tables import SALES, read_source
-from tests.support import assert_same_rows, defined, frame, rows_of
+from tests.support import assert_same_rows, defined, final_plan, frame, named, rows_of
 
 START = date(2021, 1, 1)
 BAND = ["yhat_lower", "yhat", "yhat_upper"]
@@ -380,3 +380,30 @@ def test_outputs_of_both_targets_are_listed(spark, awkward_dir):
 def test_impossible_settings_are_refused(choice):
     with pytest.raises(ValueError, match=next(iter(choice))):
         ForecastSettings(**choice)
+
+
+@pytest.mark.parametrize("vendor_count", [2, None])
+def test_a_history_ranks_by_all_sales_and_keeps_first_spellings(spark, vendor_count):
+    rows = [(1, "A", "2021-01-01", 1)] * 2 + [(1, "B", "2021-01-01", 50), (1, None, "2021-01-02", None)]
+    rows += [(1, "A", "2021-01-02", 1), (2, "C", "soon", 40), (3, "D", "2021-01-03", 30)]
+    rows += [(None, "E", "9999-12-31T23:00-05:00", 99)]
+    sales = frame(spark, SALES, named("vendor_no vendor_name sales_date sales_dollars", rows))
+    history = History.of(sales, vendor_count)
+
+    largest = [(1, "A", START, 2, None), (1, None, date(2021, 1, 2), None, None), (2, "C", None, 40, None)]
+    others = [] if vendor_count else [(3, "D", date(2021, 1, 3), 30, None)]
+    assert rows_of(history.days.orderBy(*KEY)) == largest + others
+    assert rows_of(spark.range(1).select(history.latest_day.cast("string"))) == [("+10000-01-01",)]
+
+
+@pytest.mark.parametrize("vendor_count", [2, None])
+def test_a_history_without_sales_has_no_latest_day(spark, empty_dir, vendor_count):
+    history = History.of(read_source(spark, empty_dir, SALES), vendor_count)
+    assert history.days.isEmpty()
+    assert rows_of(spark.range(1).select(history.latest_day)) == [(None,)]
+
+
+def test_readers_of_a_history_pass_over_no_other_vendors(spark):
+    history = History.of(frame(spark, SALES, daily_sales(1, [9] * 3) + daily_sales(2, [1] * 20)), 1)
+    assert spark.read.parquet(*history.days.inputFiles()).count() == 3
+    assert "FileScan" not in final_plan(spark.range(1).select(history.latest_day))
