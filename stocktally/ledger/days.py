Add up stock_position's sales before shuffling them

Symptom: stock_position shuffled one row per product and day of sales, although it only needs each product's total up to the report day.
Evidence: On 0.09 GB of input it wrote and read 162 MB of shuffle; 80 MB of that were 5,236,750 rows left from 6,024,000 sales.
Fix: product_days can bring earlier sales forward to a first day, and stock_position passes its report day, so each reading task sends one row per product. Later and undated sales are still ignored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 634 -> 381 s, shuffle 1.55 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 570 -> 268 MB; at 6 GB of input CPU 2453 -> 1438 s, shuffle 11.17 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 973 -> 436 MB; with hot keys, at 1 GB of input CPU 595 -> 402 s, shuffle 1.68 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 772 -> 369 MB.

@@ -16,14 +16,18 @@ WEEK_DAYS = 7
 STRAY_SHARE = 0.02
 
 
-def product_days(sales: DataFrame) -> DataFrame:
+def product_days(sales: DataFrame, first_day: Column | None = None) -> DataFrame:
     """Per vendor, brand and day ``ds`` (null if unreadable): net ``units`` and the sum of their ``squares``.
 
     ``credible_rows`` counts the sales that were not loaded before they took place, give or take a time zone.
+    Sales before ``first_day`` are brought forward to it, so days that are only added up are not shuffled one by one.
     """
     dated = with_sale_day(sales.withColumnRenamed("vendor_no", "vendor_number").dropna(subset=PRODUCT_KEY))
     is_premature = F.date_diff("ds", F.col("loaded_at").cast("date")) > 1
-    return dated.groupBy(*PRODUCT_KEY, "ds").agg(
+    day = F.col("ds")
+    if first_day is not None:
+        day = F.when(day < first_day, first_day).otherwise(day).alias("ds")
+    return dated.groupBy(*PRODUCT_KEY, day).agg(
         sum_or_zero("sales_quantity").alias("units"),
         sum_or_zero(F.pow("sales_quantity", 2)).alias("squares"),
         (F.count("*") - F.count_if(is_premature)).alias("credible_rows"),

@@ -50,7 +50,8 @@ def stock_aging(spark: SparkSession, data_dir: str, as_of: date | None = None) -
 
 def stock_position(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
     """Every product's units on hand and still on order."""
-    sold, purchases = product_days(read_source(spark, data_dir, SALES)), read_source(spark, data_dir, PURCHASES)
+    sold = product_days(read_source(spark, data_dir, SALES), first_day=F.lit(as_of))
+    purchases = read_source(spark, data_dir, PURCHASES)
     return supply.stock_positions(sold, purchases, read_supply(spark, data_dir), F.lit(as_of))
 
 

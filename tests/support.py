@@ -130,6 +130,19 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Run a query and return how many rows its shuffles wrote in all."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(i)) for i in range(node.children().size()))
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def t_tail_by_quadrature(t: float, degrees: float) -> float:
     """Student's two-sided tail by Simpson's rule, after substituting t = √v · tan θ."""
 

@@ -240,6 +240,15 @@ def test_an_excess_on_one_order_does_not_fill_another(ordering):
     assert in_order(found) == [(1, 10, 6, 22, 30, -2, 0 + 1 + 9), (2, 20, 0, 0, 0, 0, 0)]
 
 
+def test_earlier_sales_are_brought_forward_and_undated_ones_are_not(spark):
+    sales = [(1, 10, str(day(0)), 2)] * 2 + [(1, 10, str(day(3)), -1), (1, 10, str(day(5)), 4), (1, 10, str(day(6)), 8)]
+    sales += [(1, 10, None, 16), (1, 10, "soon", 32), (2, 20, str(day(1)), None)]
+    sales += [(None, 10, str(day(1)), 64), (1, None, str(day(1)), 64)]
+    shop = sources(spark, named("vendor_no brand sales_date sales_quantity", sales))
+    sold = product_days(shop.sales, first_day=F.lit(day(5))).select("vendor_number", "brand", "ds", "units")
+    assert in_order(sold) == [(1, 10, None, 48), (1, 10, day(5), 7), (1, 10, day(6), 8), (2, 20, day(5), 0)]
+
+
 def test_lead_times_are_weighted_by_the_units_of_matched_deliveries(ordering):
     shop, records = ordering
     found = delivery_performance(shop.purchases, records.deliveries, F.lit(day(50)))

@@ -10,7 +10,7 @@ from stocktally.functions.arithmetic import MONEY
 from stocktally.session import session_settings
 from stocktally.sources.tables import INVOICES, PRICES, PURCHASES, SALES, SOURCE_SCHEMAS, Sources
 from stocktally.summary.build import summary_of, vendor_summary
-from tests.support import EARLY_SKEW_SPLITS, final_plan
+from tests.support import EARLY_SKEW_SPLITS, final_plan, frame, named, rows_of, shuffled_rows
 
 QUERIES = named_queries()
 
@@ -106,6 +106,15 @@ def test_the_calendar_reads_no_names_and_takes_two_shuffles(plan_of):
     assert "vendor_name" not in plan
 
 
+def test_a_stock_position_does_not_shuffle_sales_day_by_day(spark, warehouse):
+    sales = named("vendor_no brand sales_date sales_quantity", [(1, 10, f"2024-01-{day}", 1) for day in range(10, 30)])
+    warehouse.replace(SALES, frame(spark, SALES, sales).coalesce(1))
+    warehouse.replace(PURCHASES, frame(spark, PURCHASES, []))
+    position = QUERIES["stock_position"](spark, warehouse.root)
+    assert shuffled_rows(position) <= 3
+    assert rows_of(position) == [(1, 10, 0, 0, 20, -20, 0)]
+
+
 def test_csv_lines_are_split_once_and_never_shuffled(plan_of):
     plan = plan_of(QUERIES["csv_sales_scan"])
     assert plan.count("split(") == 1
