Shuffle only purchases and deliveries by order in stock_position

Symptom: stock_position sent opening stock and sales through the shuffle by purchase order, though they belong to no order, and every row there carried five sums.
Evidence: On 0.09 GB of input that shuffle wrote 2,527,633 rows and 54 of the query's 79 MB.
Fix: Orders are settled from purchases and deliveries alone, with three sums. Opening stock and sales enter at the totals per product. A hot product is still spread by order, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 634 -> 381 s, shuffle 1.55 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 570 -> 268 MB; at 6 GB of input CPU 2453 -> 1438 s, shuffle 11.17 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 973 -> 436 MB; with hot keys, at 1 GB of input CPU 595 -> 402 s, shuffle 1.68 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 772 -> 369 MB.

@@ -27,23 +27,23 @@ def stock_positions(sold: DataFrame, purchases: DataFrame, supply: Supply, day:
     def entries(rows: DataFrame, dated_by: str, **amounts: Column | str) -> DataFrame:
         return rows.where(F.col(dated_by) <= day).select(*PRODUCT_KEY, *amounts.values()).toDF(*PRODUCT_KEY, *amounts)
 
-    settled = or_zero("quantity") + or_zero("cancelled")
+    lines = entries(purchases, "purchase_date", po_number="po_number", ordered=or_zero("quantity"))
+    receipts = entries(
+        supply.deliveries, "received_date", po_number="po_number", received_units="quantity", cancelled="cancelled"
+    )
+    orders = union_all([lines, receipts]).groupBy(*PRODUCT_KEY, "po_number").agg(
+        F.sum("received_units").alias("received_units"),
+        (F.sum("ordered") - sum_or_zero("received_units") - sum_or_zero("cancelled")).alias("due"),
+    )
+    # Counts and sales belong to no order, so they skip that shuffle.
     journals = [
+        orders,
         entries(supply.opening_stock, "counted_on", opening_units="quantity"),
-        entries(purchases, "purchase_date", po_number="po_number", ordered=or_zero("quantity")),
-        entries(supply.deliveries, "received_date", po_number="po_number", received_units="quantity", settled=settled),
         entries(sold, "ds", sold_units="units"),
     ]
-    orders = (
-        union_all(journals)
-        .dropna(subset=PRODUCT_KEY)
-        .groupBy(*PRODUCT_KEY, "po_number")
-        .agg(*(F.sum(name).alias(name) for name in (*_MOVEMENTS, "ordered", "settled")))
-        .withColumn("due", F.col("ordered") - or_zero("settled"))
-    )
     is_open = F.col("po_number").isNotNull() & (F.col("due") > 0)
     opening, received, sold_units = map(sum_or_zero, _MOVEMENTS)
-    return orders.groupBy(*PRODUCT_KEY).agg(
+    return union_all(journals).dropna(subset=PRODUCT_KEY).groupBy(*PRODUCT_KEY).agg(
         *(sum_or_zero(name).alias(name) for name in _MOVEMENTS),
         (opening + received - sold_units).alias("on_hand"),
         sum_or_zero(F.when(is_open, F.col("due"))).alias("on_order"),

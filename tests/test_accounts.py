@@ -14,7 +14,7 @@ from stocktally.ledger.supply import delivery_performance, stock_positions
 from stocktally.plans.profile import store_vendor
 from stocktally.summary import audit
 from stocktally.summary.build import profitable, vendor_summary
-from tests.support import named, rows_of, sources, supply
+from tests.support import named, rows_of, shuffled_rows, sources, supply
 
 JAN, FEB, NEXT_JAN = date(2023, 1, 1), date(2023, 2, 1), date(2024, 1, 1)
 
@@ -240,6 +240,23 @@ def test_an_excess_on_one_order_does_not_fill_another(ordering):
     assert in_order(found) == [(1, 10, 6, 22, 30, -2, 0 + 1 + 9), (2, 20, 0, 0, 0, 0, 0)]
 
 
+def test_only_a_numbered_order_with_a_purchase_line_can_be_open(spark):
+    lines = [(1, 10, 1, JAN, 5)] * 2 + [(1, 10, 2, JAN, None), (1, 10, None, JAN, 7), (None, 10, 1, JAN, 9)]
+    receipts = [(1, 10, 1, JAN, None, 3)] * 2 + [(1, 10, 2, JAN, -2, None), (1, 10, 3, JAN, -8, -1)]
+    receipts += [(1, 10, None, JAN, 1, 0), (1, None, 1, JAN, 9, 0), (3, 30, 1, JAN, None, None)]
+    shop = sources(spark, purchases=named("vendor_number brand po_number purchase_date quantity", lines))
+    deliveries = named("vendor_number brand po_number received_date quantity cancelled", receipts)
+    found = stock_positions(product_days(shop.sales), shop.purchases, supply(spark, deliveries=deliveries), F.lit(JAN))
+    assert in_order(found) == [(1, 10, 0, -9, 0, -9, 4 + 2), (3, 30, 0, 0, 0, 0, 0)]
+
+
+def test_opening_stock_skips_the_shuffle_by_order(spark):
+    counts = named("vendor_number brand counted_on quantity", [(1, brand, JAN, 1) for brand in range(10)])
+    shop = sources(spark)
+    found = stock_positions(product_days(shop.sales), shop.purchases, supply(spark, counts), F.lit(JAN))
+    assert shuffled_rows(found) == len(counts)
+
+
 def test_earlier_sales_are_brought_forward_and_undated_ones_are_not(spark):
     sales = [(1, 10, str(day(0)), 2)] * 2 + [(1, 10, str(day(3)), -1), (1, 10, str(day(5)), 4), (1, 10, str(day(6)), 8)]
     sales += [(1, 10, None, 16), (1, 10, "soon", 32), (2, 20, str(day(1)), None)]
