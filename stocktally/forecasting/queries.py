@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktally.forecasting import features, model, outlook, series
@@ -25,9 +25,11 @@ def top_vendor_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.largest_vendors(_sales(spark, data_dir))
 
 
-def forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_series(spark: SparkSession, data_dir: str, **derived: Column) -> DataFrame:
     """One clean daily series per vendor with enough history to forecast."""
-    return series.long_series(series.vendor_days(_sales(spark, data_dir)))
+    days = series.vendor_days(_sales(spark, data_dir), **derived)
+    # Narrow rows compress so well that tasks sized by their bytes would each sort too many of them.
+    return series.long_series(series.spread_by_vendor(days))
 
 
 def series_extent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,9 @@ def forecast_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days at which each vendor's trend of sales dollars may change slope."""
-    return features.changepoints(forecast_series(spark, data_dir), "sales_dollars")
+    # Only which days have dollars matters here, so a mark is shuffled in place of the amount.
+    has_dollars = F.when(F.col("sales_dollars").isNotNull(), True)
+    return features.changepoints(forecast_series(spark, data_dir, has_dollars=has_dollars), "has_dollars")
 
 
 def seasonality_features(spark: SparkSession, data_dir: str) -> DataFrame:

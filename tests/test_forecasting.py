@@ -1,5 +1,6 @@
 """Forecasts: planted effects are recovered, fits are at their optimum, and accuracy holds on held-out days."""
 
+import re
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -407,3 +408,20 @@ def test_readers_of_a_history_pass_over_no_other_vendors(spark):
     history = History.of(frame(spark, SALES, daily_sales(1, [9] * 3) + daily_sales(2, [1] * 20)), 1)
     assert spark.read.parquet(*history.days.inputFiles()).count() == 3
     assert "FileScan" not in final_plan(spark.range(1).select(history.latest_day))
+
+
+def test_changepoints_count_only_days_whose_first_spelling_has_dollars(spark, warehouse):
+    days = [START + timedelta(offset) for offset in range(14)]
+    rows = daily_sales(1, [0, -1] * 7) * 2 + daily_sales(2, [1] * 13) + daily_sales(None, [1] * 14)
+    rows += named("vendor_no vendor_name sales_date", [(1, None, str(days[0])), (1, "A", str(days[3])), (2, "V2", "")])
+    warehouse.replace(SALES, frame(spark, SALES, rows))
+
+    expected = [(1, number, days[offset], (offset - 1) / 12) for number, offset in enumerate([2, *range(4, 11)], 1)]
+    assert_same_rows(queries.trend_changepoints(spark, warehouse.root), expected)
+
+
+def test_changepoints_move_no_amounts_after_the_daily_totals(spark, tiny_dir, capsys):
+    queries.trend_changepoints(spark, tiny_dir).explain("formatted")
+    _, by_day, by_vendor = re.findall(r"Exchange\nInput .*\nArguments: .*", capsys.readouterr().out)
+    assert "sales_dollars" not in by_day + by_vendor
+    assert "REPARTITION_BY_NUM" in by_vendor
